@@ -31,7 +31,8 @@ def first_point(geometry: str = "geometry") -> Column:
 
 def is_open_sql(ring: str) -> str:
     """SQL for whether a ring ends somewhere else than it starts."""
-    return f"(size({ring}) > 0 AND get({ring}, 0) <> try_element_at({ring}, -1))"
+    first, last = f"get({ring}, 0)", f"try_element_at({ring}, -1)"
+    return f"(size({ring}) > 0 AND ({first}.x <> {last}.x OR {first}.y <> {last}.y))"
 
 
 def closed_sql(ring: str) -> str:

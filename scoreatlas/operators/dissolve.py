@@ -24,6 +24,7 @@ from scoreatlas.operators.graph import connected_components
 from scoreatlas.operators.ranking import running_totals
 from scoreatlas.operators.vertices import explode_segments, orient_segments
 from scoreatlas.storage.scratch import stage, stage_measured
+from scoreatlas.tasks import batch_udf
 
 # Grid points per degree. Products of two coordinate differences still fit a 64-bit integer.
 GRID = 10_000_000
@@ -167,7 +168,7 @@ def dissolve(features: DataFrame, by: str, key: str = "fid", cell_segments: int
     outlines = _outlines(edges, stage(_covered_spans(edges, strip=int(4 * (mean_height or 0)) + 1)))
 
     pieces = running_totals(outlines.withColumn("first_edge", F.expr("outline[0]")), ["group"], ["first_edge"])
-    return pieces.withColumn("geometry", F.arrow_udf(_polygons, GEOMETRY_TYPE)("outline")).selectExpr(
+    return pieces.withColumn("geometry", batch_udf(_polygons, GEOMETRY_TYPE)("outline")).selectExpr(
         f"group AS `{by}`",
         "rows_before + 1 AS piece_no",
         f"aggregate(geometry[0], 0D, (area, ring) -> area - {signed_area_sql('ring')}) AS area_deg2",

@@ -14,6 +14,7 @@ from scoreatlas.kernels.rings import Rings, offsets_of
 from scoreatlas.kernels.thinning import refine, split_stretches
 from scoreatlas.operators.simplify import NUMBERED_GEOMETRY_TYPE
 from scoreatlas.storage.scratch import stage
+from scoreatlas.tasks import batch_udf
 
 MIN_RING_LOCATIONS = 3
 
@@ -80,10 +81,10 @@ def simplify_shared_borders(features: DataFrame, tolerance: float, key: str = "f
 
     anchored = stage(
         _with_positions(features, _anchors(features), key, "anchors").withColumn(
-            "own_props", F.arrow_udf(find_props, NUMBERED_GEOMETRY_TYPE)("geometry", "anchors")
+            "own_props", batch_udf(find_props, NUMBERED_GEOMETRY_TYPE)("geometry", "anchors")
         )
     )
     props = anchored.selectExpr("inline(flatten(flatten(own_props)))").select("x", "y").distinct()
     propped = _with_positions(anchored.drop("own_props"), props, key, "props")
-    thinned = F.arrow_udf(thin, NUMBERED_GEOMETRY_TYPE)("geometry", "anchors", "props")
+    thinned = batch_udf(thin, NUMBERED_GEOMETRY_TYPE)("geometry", "anchors", "props")
     return propped.withColumn("geometry", thinned).select(*features.columns)

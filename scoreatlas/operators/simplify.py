@@ -15,6 +15,7 @@ from scoreatlas.functions.mercator import TILE_PIXELS, to_unit_square
 from scoreatlas.kernels.rings import Rings
 from scoreatlas.kernels.thinning import refine, thin_soundly
 from scoreatlas.operators.vertices import POSITION, attribute_columns, explode_points
+from scoreatlas.tasks import batch_udf
 
 # Tolerances in degrees for printed and for zoomable maps, and the zoom levels of the latter.
 STATIC_TOLERANCE = 0.025
@@ -41,7 +42,7 @@ def simplify_boundaries(features: DataFrame, tolerance: float, preserve_topology
             return rings.to_arrow(thin_soundly(rings, tolerance))
         return rings.to_arrow(refine(rings.points, rings.ends(), tolerance))
 
-    return features.withColumn("geometry", F.arrow_udf(thin, NUMBERED_GEOMETRY_TYPE)("geometry"))
+    return features.withColumn("geometry", batch_udf(thin, NUMBERED_GEOMETRY_TYPE)("geometry"))
 
 
 def plain_geometry(features: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def grade_by_zoom(features: DataFrame, pixels: float, zooms: Sequence[int] = ZOO
             keep = finer
         return rings.to_arrow(keep, min_zoom=min_zoom)
 
-    graded = F.arrow_udf(grade, "array<array<array<struct<x:double,y:double,point_no:int,min_zoom:int>>>>")
+    graded = batch_udf(grade, "array<array<array<struct<x:double,y:double,point_no:int,min_zoom:int>>>>")
     return features.withColumn("geometry", graded(to_unit_square()))
 
 

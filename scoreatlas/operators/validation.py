@@ -9,6 +9,7 @@ from scoreatlas.functions.geometry import NEGLIGIBLE_AREA, is_open_sql, point_co
 from scoreatlas.kernels.predicates import locate, self_crossing
 from scoreatlas.kernels.rings import Rings, owners
 from scoreatlas.operators.vertices import attribute_columns
+from scoreatlas.tasks import batch_udf
 
 # Faults that one ring shows by itself. `place` is the ring's index in its polygon.
 _RING_FAULTS = {
@@ -47,7 +48,7 @@ def validate_boundaries(features: DataFrame) -> DataFrame:
     def in_some_ring(fault: str) -> str:
         return f"exists(geometry, polygon -> size(filter(polygon, (ring, place) -> {fault})) > 0)"
 
-    between_segments = F.arrow_udf(_faults_between_segments, "crossing boolean, stray_hole boolean")
+    between_segments = batch_udf(_faults_between_segments, "crossing boolean, stray_hole boolean")
     checked = features.withColumns({"no_points": point_count() == 0, "faults": between_segments("geometry")})
     ring_flags = [F.expr(f"NOT no_points AND {in_some_ring(fault)} AS {name}") for name, fault in _RING_FAULTS.items()]
     return checked.select(*attribute_columns(features), "geometry", "no_points", *ring_flags, "faults.*")

@@ -31,7 +31,7 @@ def _commands() -> Column:
     pen = "IF(i > 0, ring[i - 1], IF(r > 0, element_at(rings[r - 1], -1), (0 AS x, 0 AS y)))"
     dx, dy = (f"shiftleft(p.{axis} - {pen}.{axis}, 1) ^ shiftright(p.{axis} - {pen}.{axis}, 31)" for axis in "xy")
     point = f"IF(i > 0, array({dx}, {dy}), array({8 + _MOVE_TO}, {dx}, {dy}, 8 * (size(ring) - 1) + {_LINE_TO}))"
-    ring = f"array_append(flatten(transform(ring, (p, i) -> {point})), {8 + _CLOSE_PATH})"
+    ring = f"concat(flatten(transform(ring, (p, i) -> {point})), array({8 + _CLOSE_PATH}))"
     return F.expr(f"flatten(transform(rings, (ring, r) -> {ring}))")
 
 
@@ -44,6 +44,15 @@ def _pack_varints(lists: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def _encode_geometry(shapes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns("commands").append_column("commands", _pack_varints(batch["commands"]))
+
+    drawn = shapes.withColumn("rings", F.flatten("geometry")).select(*columns, _commands().alias("commands"))
+    return drawn.mapInArrow(pack, drawn.withColumn("commands", F.lit(None).cast("binary")).schema)
+
+
 def _varint(value: int) -> bytes:
     return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
 
@@ -96,8 +105,7 @@ def write_vector_tiles(shapes: DataFrame, folder: str, properties: Sequence[str]
     valid tile, so that a crowded tile neither overloads one task nor loses features.
     """
     page_key = (*TILE, "page")
-    commands = F.arrow_udf(_pack_varints, "binary")(_commands()).alias("commands")
-    encoded = shapes.withColumn("rings", F.flatten("geometry")).select(*TILE, "layer", *properties, commands)
+    encoded = _encode_geometry(shapes, [*TILE, "layer", *properties])
     encoded, contents = stage_measured(encoded, F.collect_set(F.struct("layer", "zoom")))
 
     size = F.octet_length("commands") + F.octet_length(F.concat_ws("", *properties))

@@ -5,11 +5,13 @@ large member has to fit in memory. Spark decides which copy of a name wins befor
 """
 
 import hashlib
+import io
 import lzma
 import shutil
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import groupby
 
 import pyarrow as pa
@@ -31,11 +33,34 @@ _MEMBER_SCHEMA = (
 )
 
 
+class _ArchiveFile(io.BufferedReader):
+    """``zipfile`` probes before the start of a short archive, and expects an ``OSError`` for that."""
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if whence == io.SEEK_END and self.raw.size() + offset < 0:
+            raise io.UnsupportedOperation("Cannot seek before the start")
+        return super().seek(offset, whence)
+
+
+@contextmanager
+def _open_archive(folder: str, file_path: str) -> Iterator[zipfile.ZipFile]:
+    with _ArchiveFile(Folder(folder).open(file_path)) as file:
+        try:
+            archive = zipfile.ZipFile(file)
+        except zipfile.BadZipFile as error:
+            # zipfile also reports a failing storage as a bad archive.
+            if isinstance(error.__context__, OSError) and not isinstance(error.__context__, io.UnsupportedOperation):
+                raise error.__context__ from None
+            raise
+        with archive:
+            yield archive
+
+
 def _list_members(archives: Iterator[dict]) -> Iterator[dict]:
     """One row per entry, or a row without an entry for an archive whose directory is damaged."""
     for archive in archives:
         try:
-            with Folder(archive["folder"]).open(archive["file_path"]) as file, zipfile.ZipFile(file) as opened:
+            with _open_archive(archive["folder"], archive["file_path"]) as opened:
                 entries = opened.infolist()
                 if any(not 0 <= info.header_offset < archive["n_bytes"] for info in entries):
                     raise zipfile.BadZipFile("A member lies outside the file")
@@ -56,7 +81,7 @@ def _list_members(archives: Iterator[dict]) -> Iterator[dict]:
 def _with_archive(members: Iterator[dict]) -> Iterator[tuple[dict, zipfile.ZipFile]]:
     """Pair members with their archive, which is opened once for a run of its members."""
     for (folder, file_path), run in groupby(members, lambda member: (member["folder"], member["file_path"])):
-        with Folder(folder).open(file_path) as file, zipfile.ZipFile(file) as archive:
+        with _open_archive(folder, file_path) as archive:
             for member in run:
                 yield member, archive
 

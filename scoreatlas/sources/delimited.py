@@ -20,6 +20,7 @@ from scoreatlas.exam import RECORD_COLUMNS
 from scoreatlas.sources.folders import task_count
 from scoreatlas.storage.filesystem import Folder
 from scoreatlas.storage.scratch import stage
+from scoreatlas.tasks import batch_udf
 
 ASCII, UTF8, LATIN1 = "US-ASCII", "UTF-8", "ISO-8859-1"
 BLOCK_BYTES = 2 << 20
@@ -91,7 +92,7 @@ def _layouts(files: DataFrame, separator: str, charset: str | None, tasks: int,
     else:
         verdict = F.expr(f"IF(bool_and(is_valid_utf8(string(block))), '{UTF8}', '{LATIN1}') AS charset")
         known = _blocks(files, "0L", tasks, block_bytes).groupBy(*files.columns).agg(verdict)
-    read_header = F.arrow_udf(_headers, "written string, folded string, data_start bigint").asNondeterministic()
+    read_header = batch_udf(_headers, "written string, folded string, data_start bigint")
     headed = known.repartition(tasks).withColumn("first", read_header("folder", "file_path", "charset"))
     return headed.where("first.written IS NOT NULL").select(
         *known.columns,

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from scoreatlas.storage.filesystem import Folder
 
-INVENTORY = "delivery-inventory.parquet"
+# The underscore hides the inventory from a stream that watches the folder.
+INVENTORY = "_inventory/files"
 _INVENTORY_SCHEMA = "file_path string, delivered_at timestamp_ntz, n_bytes bigint"
 
 # How much one task reads, and what opening a file costs in the same unit.

@@ -1,6 +1,5 @@
 """The few parts of the shapefile and dBASE formats that polygon layers need."""
 
-import codecs
 import io
 import re
 import struct
@@ -66,10 +65,12 @@ class AttributeTable(NamedTuple):
 def charset_of(code_page: bytes) -> str:
     """The codec that a ``.cpg`` file names, as in ``UTF-8``, ``ANSI 1252`` or ``88591``."""
     name = re.sub(r"^8859-?", "ISO-8859-", code_page.decode("ascii", "ignore").strip())
+    name = re.sub(r"^(?:ANSI |OEM )?(\d+)$", r"cp\1", name)
     try:
-        return codecs.lookup(re.sub(r"^(?:ANSI |OEM )?(\d+)$", r"cp\1", name)).name
+        b"text".decode(name, "replace")
     except (LookupError, ValueError):
         return DEFAULT_CHARSET
+    return name
 
 
 def record_offsets(shapes: pa.NativeFile, index: bytes) -> np.ndarray:

@@ -1,10 +1,11 @@
-"""Running Python over rows that each stand for a piece of file work."""
+"""Running Python inside Spark tasks, always on Arrow batches."""
 
 from collections.abc import Callable, Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,15 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def batch_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    """A column function on Arrow arrays that runs once per row.
+
+    Unless told otherwise, the optimiser copies a function into the filters that it pushes down or
+    infers from an ``explode``, and so runs it twice.
+    """
+    return F.arrow_udf(function, return_type).asNondeterministic()
+
+
 def map_rows(work: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
     """Pass each partition through ``function`` as dictionaries, transferred in Arrow batches.
 
