@@ -1,26 +1,30 @@
-"""Typing of raw text. Text that cannot be read becomes null and never stops a job."""
+"""Typing of raw text. Text that cannot be read becomes null and never stops a job.
+
+These expressions are kept short on purpose: ten of them end up in one generated method, and the JVM
+does not compile a method of more than 8,000 bytes.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's cast also accepts Java literals such as '1d' and '0x1p3', and handles other bad text by
-# catching an exception. Screening for words and these characters costs a fraction of either a
-# regular expression or those exceptions.
-_NEVER_IN_A_DECIMAL = ",dDfFxX"
+# Spark's cast also accepts 'NaN' and Java literals such as '1d', and it handles other bad text by
+# catching an exception, which is slow. So it only sees texts made of these characters.
+_DECIMAL_CHARACTERS = r"^[-+.0123456789eE \t\n\x0B\f\r]++\z"
+
+
+def _decimal_sql(column: str) -> str:
+    return f"IF(`{column}` RLIKE r'{_DECIMAL_CHARACTERS}', try_cast(`{column}` AS DOUBLE), NULL)"
 
 
 def number(column: str) -> Column:
     """The value of a text that is a finite decimal, apart from surrounding white space."""
-    suspect = " OR ".join(f"contains(`{column}`, '{character}')" for character in _NEVER_IN_A_DECIMAL)
-    value = f"try_cast(IF(`{column}` >= 'A' OR {suspect}, NULL, `{column}`) AS DOUBLE)"
-    return F.expr(f"nanvl(nullif(nullif({value}, double('inf')), double('-inf')), double(NULL))")
+    # Modulo infinity, a finite value stays as it is and an overflow such as '1e999' becomes NaN.
+    return F.expr(f"nanvl({_decimal_sql(column)} % double('inf'), double(NULL))")
 
 
 def has_number(column: str, value: int) -> Column:
     """Whether a text's number equals ``value``. Only spellings longer than one digit are parsed."""
-    return F.when(F.expr(f"octet_length(`{column}`) = 1"), F.expr(f"`{column}` = '{value}'")).otherwise(
-        number(column) == value
-    )
+    return F.expr(f"IF(octet_length(`{column}`) = 1, `{column}` = '{value}', {_decimal_sql(column)} = {value})")
 
 
 def flag(column: str) -> Column:

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from scoreatlas.exam import ANALYSIS_COLUMNS, CANDIDATE, CITY, HEAD_COUNT, SCORES, STATE
 from scoreatlas.operators.corrections import apply_corrections, deciding_corrections, upserted
-from scoreatlas.operators.profiles import city_totals, filter_cohort, profile_of_totals, score_totals, total_columns
+from scoreatlas.operators.profiles import (
+    city_totals,
+    filter_cohort,
+    merge_totals,
+    profile_of_totals,
+    score_totals,
+    total_columns,
+)
 from scoreatlas.sources.tables import SCHEMAS
 from scoreatlas.storage.scratch import stage_measured, workspace, write_table
 from scoreatlas.storage.versions import current_version, load_table, new_version, require_version
@@ -82,7 +89,7 @@ def store_city_profile(records: DataFrame, folder: str) -> None:
 
 def load_city_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The stored city profile as of the last finished batch."""
-    return profile_of_totals(load_table(spark, folder, "profile"), [CITY, STATE])
+    return profile_of_totals(load_table(spark, folder, "profile"))
 
 
 def apply_batch(batch: DataFrame, folder: str, **notes: str) -> None:
@@ -105,7 +112,7 @@ def apply_batch(batch: DataFrame, folder: str, **notes: str) -> None:
             removed = score_totals(leaving, [CITY, STATE]).withColumns({name: -F.col(name) for name in total_columns()})
             added = city_totals(upserted(after.decided).join(touched, CANDIDATE, "left_semi"))
             changes = load_table(spark, folder, "profile").unionByName(removed).unionByName(added)
-            totals = changes.groupBy(CITY, STATE).agg(*[F.expr(f"sum({name}) AS {name}") for name in total_columns()])
+            totals = merge_totals(changes, [CITY, STATE])
         totals.where(F.col(HEAD_COUNT) > 0).write.parquet(f"{path}/profile")
 
 

@@ -10,7 +10,7 @@ from scoreatlas.storage.versions import new_version
 
 
 class ScreenedRecords(NamedTuple):
-    """The two stored tables. Quarantined records list their ``failures``."""
+    """The two stored tables. Quarantined records map their failing columns to reasons in ``failures``."""
 
     clean: DataFrame
     quarantine: DataFrame
@@ -18,7 +18,7 @@ class ScreenedRecords(NamedTuple):
 
 def screen_records(records: DataFrame, dictionary: DataFrame, output: str) -> ScreenedRecords:
     """Publish the tables ``table=clean`` and ``table=quarantine`` together, in one pass over the records."""
-    checked = with_failures(records, dictionary).withColumn("table", F.expr("IF(size(failures) > 0, 'quarantine', 'clean')"))
+    checked = with_failures(records, dictionary).withColumn("table", F.expr("nvl2(failures, 'quarantine', 'clean')"))
     with new_version(output) as path:
         checked.write.partitionBy("table").parquet(path)
     stored = records.sparkSession.read.schema(checked.schema).parquet(path)

@@ -1,7 +1,7 @@
 """A batch of nested geometries as flat arrays, so that NumPy can treat all its rings at once."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -35,18 +35,6 @@ def twice_signed_area(ring: np.ndarray) -> float:
     return np.vdot(ring[:-1] - ring[:1], ring[1:] - ring[:1]).imag
 
 
-def geometry_column(features: Sequence[Sequence[Sequence[np.ndarray]] | None]) -> pa.Array:
-    """The Arrow column for features given as lists of polygons, each a list of rings of complex points."""
-    polygons = [polygon for feature in features for polygon in feature or ()]
-    rings = [ring for polygon in polygons for ring in polygon]
-    points = np.concatenate([np.empty(0, dtype=complex), *rings])
-    column = pa.StructArray.from_arrays([points.real, points.imag], ["x", "y"])
-    for lists in (rings, polygons):
-        column = pa.ListArray.from_arrays(offsets_of([len(items) for items in lists]), column)
-    is_null = pa.array([feature is None for feature in features], pa.bool_())
-    return pa.ListArray.from_arrays(offsets_of([len(feature or ()) for feature in features]), column, mask=is_null)
-
-
 def _unnest(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return offsets_of(lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
 
@@ -63,6 +51,7 @@ class Rings:
 
     @classmethod
     def from_arrow(cls, geometry: pa.Array) -> "Rings":
+        """From a geometry column."""
         feature_offsets, polygons = _unnest(geometry)
         polygon_offsets, rings = _unnest(polygons)
         ring_offsets, stored = _unnest(rings)
@@ -70,6 +59,19 @@ class Rings:
         points.real, points.imag = (stored.field(axis).to_numpy(zero_copy_only=False) for axis in "xy")
         return cls(points, ring_offsets, polygon_offsets, feature_offsets, geometry.is_null())
 
+    @classmethod
+    def from_lists(cls, features: Sequence[Sequence[Sequence[np.ndarray]] | None]) -> "Rings":
+        """From features given as lists of polygons, each a list of arrays of complex points."""
+        polygons = [polygon for feature in features for polygon in feature or ()]
+        rings = [ring for polygon in polygons for ring in polygon]
+        return cls(
+            np.concatenate([np.empty(0, dtype=complex), *rings]),
+            offsets_of([len(ring) for ring in rings]),
+            offsets_of([len(polygon) for polygon in polygons]),
+            offsets_of([len(feature or ()) for feature in features]),
+            pa.array([feature is None for feature in features], pa.bool_()),
+        )
+
     @property
     def n_features(self) -> int:
         return len(self.feature_offsets) - 1
@@ -89,10 +91,19 @@ class Rings:
         """The feature of each point."""
         return owners(self.point_offsets)
 
+    @cached_property
+    def following(self) -> np.ndarray:
+        """The index of each point's successor in its ring; the first point follows the last."""
+        return self.segments(np.ones(len(self.points), dtype=bool))[1]
+
+    @cached_property
+    def point_no(self) -> np.ndarray:
+        """Each point's place in its ring, from 1."""
+        return (np.arange(len(self.points)) - self.ring_offsets[self.ring] + 1).astype(np.int32)
+
     def ends(self) -> np.ndarray:
         """A mask of the first and the last point of every ring."""
-        index = np.arange(len(self.points))
-        return (index == self.ring_offsets[self.ring]) | (index == self.ring_offsets[self.ring + 1] - 1)
+        return (self.point_no == 1) | (self.point_no == np.diff(self.ring_offsets)[self.ring])
 
     def segments(self, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end indices of the segments between kept points, ring ends joined to ring starts."""
@@ -100,11 +111,19 @@ class Rings:
         ring = self.ring[start]
         return start, np.where(start == self.ring_offsets[ring + 1] - 1, self.ring_offsets[ring], np.roll(start, -1))
 
-    def to_arrow(self, keep: np.ndarray, **fields: np.ndarray) -> pa.Array:
-        """Geometries of the kept points, each with its stored ``point_no`` and any further fields."""
-        point_no = (np.arange(len(keep)) - self.ring_offsets[self.ring] + 1).astype(np.int32)
-        columns = {"x": self.points.real, "y": self.points.imag, "point_no": point_no, **fields}
-        points = pa.StructArray.from_arrays([column[keep] for column in columns.values()], list(columns))
-        rings = pa.ListArray.from_arrays(offsets_of(keep)[self.ring_offsets], points)
-        polygons = pa.ListArray.from_arrays(self.polygon_offsets, rings)
+    def with_points(self, points: np.ndarray, counts: np.ndarray | None = None) -> "Rings":
+        """The same rings with other points; ``counts`` tells how many of them replace each present one."""
+        ring_offsets = self.ring_offsets if counts is None else offsets_of(counts)[self.ring_offsets]
+        return replace(self, points=points, ring_offsets=ring_offsets)
+
+    def to_arrow(self, **fields: np.ndarray) -> pa.Array:
+        """The geometry column, with any further fields on its points."""
+        columns = {"x": self.points.real, "y": self.points.imag, **fields}
+        points = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+        polygons = pa.ListArray.from_arrays(self.polygon_offsets, pa.ListArray.from_arrays(self.ring_offsets, points))
         return pa.ListArray.from_arrays(self.feature_offsets, polygons, mask=self.is_null)
+
+    def numbered(self, keep: np.ndarray, **fields: np.ndarray) -> pa.Array:
+        """The geometry column of the kept points, each with its present ``point_no`` and any further fields."""
+        kept = {name: values[keep] for name, values in {"point_no": self.point_no, **fields}.items()}
+        return self.with_points(self.points[keep], keep).to_arrow(**kept)

@@ -20,13 +20,13 @@ Centres = list[list[float]]
 
 
 def _squared_distances(centres: Centres) -> str:
-    table = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    squares = "zip_with(point, centre, (p, c) -> (p - c) * (p - c))"
-    return f"transform(CAST(array({table}) AS array<array<double>>), centre -> aggregate({squares}, 0D, (a, b) -> a + b))"
+    sums = [" + ".join(f"pow(point[{i}] - {value!r}D, 2)" for i, value in enumerate(centre)) for centre in centres]
+    return f"CAST(array({', '.join(sums)}) AS array<double>)"
 
 
 def _nearest(centres: Centres) -> Column:
-    return F.expr(f"array_min(transform({_squared_distances(centres)}, (distance, type) -> (distance AS distance, type AS type)))")
+    distances = _squared_distances(centres)
+    return F.expr(f"int(array_position({distances}, array_min({distances})))")
 
 
 def _means(typed: DataFrame, dimensions: int, moved: Column) -> list:
@@ -39,7 +39,7 @@ def _means(typed: DataFrame, dimensions: int, moved: Column) -> list:
 def _add_centres(points: DataFrame, centres: Centres, k: int) -> Centres:
     """Make up for types that lost all points, with the points farthest from any centre."""
     while len(centres) < k:
-        farthest = F.max(F.struct(_nearest(centres)["distance"], "point"))["point"]
+        farthest = F.expr(f"max((array_min({_squared_distances(centres)}), point)).point")
         centres = [*centres, points.select(farthest).first()[0]]
     return centres
 
@@ -59,7 +59,7 @@ def k_means(table: DataFrame, features: Sequence[str], order: Sequence[str], k:
     assignment = F.col("type")
     means = _means(points, len(features), F.lit(True))
     while True:
-        following = _nearest(_add_centres(points, [mean.centre for mean in means], k))["type"]
+        following = _nearest(_add_centres(points, [mean.centre for mean in means], k))
         reassigned = points.select("point", assignment.alias("earlier"), following.alias("type"))
         next_means = _means(reassigned, len(features), F.expr("type <> earlier"))
         settled = sum(mean.moved for mean in next_means) <= MAX_MISPLACED * sum(mean.size for mean in next_means)

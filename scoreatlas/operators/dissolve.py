@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scoreatlas.functions.geometry import GEOMETRY_TYPE, signed_area_sql
 from scoreatlas.kernels.outlines import chain_rings, cut_points
-from scoreatlas.kernels.rings import geometry_column, twice_signed_area
+from scoreatlas.kernels.rings import Rings, twice_signed_area
 from scoreatlas.operators.graph import connected_components
 from scoreatlas.operators.ranking import running_totals
 from scoreatlas.operators.vertices import explode_segments, orient_segments
@@ -146,7 +146,7 @@ def _polygons(outlines: pa.Array) -> pa.Array:
     for outline in outlines:
         rings = sorted(chain_rings(*_ends(pa.RecordBatch.from_struct_array(outline.values))), key=twice_signed_area)
         features.append([[ring.real / GRID + 1j * (ring.imag / GRID) for ring in rings]])
-    return geometry_column(features)
+    return Rings.from_lists(features).to_arrow()
 
 
 def dissolve(features: DataFrame, by: str, key: str = "fid", cell_segments: int = CELL_SEGMENTS) -> DataFrame:

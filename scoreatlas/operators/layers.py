@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scoreatlas.exam import CITY, COMPOSITE, SCORES, STATE
 from scoreatlas.functions.labels import city_popup, state_popup
 from scoreatlas.operators.columns import cast_keys
-from scoreatlas.operators.profiles import city_totals, drop_unscored, profile_of_totals, round_composite
+from scoreatlas.operators.profiles import city_totals, drop_unscored, merge_totals, profile_of_totals, round_composite
 from scoreatlas.operators.scales import color_scale
 from scoreatlas.storage.scratch import stage
 
@@ -78,12 +78,13 @@ class ScoreMaps:
 
     def scored_cities(self) -> DataFrame:
         """The cities that have a composite, with it and their head count."""
-        joined = join_city_stats(self.cities, profile_of_totals(self.totals, [CITY, STATE]))
+        joined = join_city_stats(self.cities, profile_of_totals(self.totals))
         return drop_unscored(joined).drop(*SCORES).withColumnRenamed(STATE, "sg_uf")
 
     def scored_states(self) -> DataFrame:
         """All states, with composite and head count where they have candidates."""
-        return join_state_stats(self.outlines(), profile_of_totals(self.totals, [STATE])).drop(*SCORES)
+        profile = profile_of_totals(merge_totals(self.totals, [STATE]))
+        return join_state_stats(self.outlines(), profile).drop(*SCORES)
 
     def outlines(self) -> DataFrame:
         """The states without figures, to be drawn over the cities."""

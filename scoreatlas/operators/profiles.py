@@ -99,14 +99,20 @@ def city_totals(records: DataFrame) -> DataFrame:
     return score_totals(filter_cohort(records), [CITY, STATE])
 
 
-def _means_of_totals(measures: Sequence[str]) -> list[Column]:
-    means = [F.expr(f"try_divide(sum(`sum_{name}`), sum(`n_{name}`)) AS `{name}`") for name in measures]
-    return [F.expr(f"sum({HEAD_COUNT}) AS {HEAD_COUNT}"), *means]
+def _sums(measures: Sequence[str]) -> list[Column]:
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in total_columns(measures)]
 
 
-def profile_of_totals(totals: DataFrame, keys: Sequence[str], measures: Sequence[str] = SCORES) -> DataFrame:
-    """The profile by ``keys`` of the candidates behind some finer totals."""
-    return composite_score(totals.groupBy(*keys).agg(*_means_of_totals(measures)), measures)
+def merge_totals(totals: DataFrame, keys: Sequence[str], measures: Sequence[str] = SCORES) -> DataFrame:
+    """Add totals up to one row per ``keys``."""
+    return totals.groupBy(*keys).agg(*_sums(measures))
+
+
+def profile_of_totals(totals: DataFrame, measures: Sequence[str] = SCORES) -> DataFrame:
+    """Turn each row of totals into head count, means and composite."""
+    keys = [column for column in totals.columns if column not in total_columns(measures)]
+    means = [F.expr(f"try_divide(`sum_{name}`, `n_{name}`) AS `{name}`") for name in measures]
+    return composite_score(totals.select(*keys, HEAD_COUNT, *means), measures)
 
 
 def level_profiles(
@@ -124,5 +130,5 @@ def level_profiles(
 
     names = F.create_map(*[F.lit(item) for name, level in levels.items() for item in (grouping_id(level), name)])
     grouped = totals.groupingSets([list(level) for level in levels.values()], *keys)
-    profiles = grouped.agg(names[F.grouping_id().cast("int")].alias(label), *_means_of_totals(measures))
-    return composite_score(profiles.select(label, *keys, HEAD_COUNT, *measures), measures)
+    merged = grouped.agg(names[F.grouping_id().cast("int")].alias(label), *_sums(measures))
+    return profile_of_totals(merged.select(label, *keys, *total_columns(measures)), measures)

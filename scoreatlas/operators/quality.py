@@ -1,5 +1,6 @@
 """Checks of raw candidate records: what typing, filtering and joining would silently lose."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -116,17 +117,19 @@ def _rules(dictionary: DataFrame, columns: Sequence[str], max_inline_codes: int)
 
 def _number_fault(rule: Row) -> Column:
     value = number(rule.column_name)
-    outside = (value < F.lit(rule.min_value)) | (value > F.lit(rule.max_value))
-    return F.when(value.isNull(), "not_a_number").when(outside, "out_of_range")
+    low = -math.inf if rule.min_value is None else rule.min_value
+    high = math.inf if rule.max_value is None else rule.max_value
+    return F.when(value.between(low, high), None).when(value.isNull(), "not_a_number").otherwise("out_of_range")
 
 
 def with_failures(records: DataFrame, dictionary: DataFrame, max_inline_codes: int = MAX_INLINE_CODES) -> DataFrame:
-    """Add ``failures``: the (``column_name``, ``raw_value``, ``reason``) of each text the dictionary rules out.
+    """Add ``failures``: a map from each column whose text the dictionary rules out to the reason.
 
-    Nulls always pass. The check is one projection, without a shuffle unless a code list is long.
+    It is null for a sound record. Nulls always pass. The check is one projection, without a shuffle
+    unless a code list is long.
     """
     texts = [name for name, kind in records.dtypes if kind == "string"]
-    checked, failures = records, []
+    checked, entries = records, []
     for rule in sorted(_rules(dictionary, texts, max_inline_codes), key=lambda rule: rule.column_name):
         name = rule.column_name
         if rule.kind == "number":
@@ -139,8 +142,7 @@ def with_failures(records: DataFrame, dictionary: DataFrame, max_inline_codes: i
             reason = F.when(F.isnull(f"_known_{name}"), "unknown_code")
         else:
             continue
-        failures.append(F.struct(F.lit(name), F.col(name), reason))
-    listed = F.array(*[failure.cast("struct<column_name:string,raw_value:string,reason:string>") for failure in failures])
-    listed = listed.cast("array<struct<column_name:string,raw_value:string,reason:string>>")
-    found = F.filter(listed, lambda failure: failure.raw_value.isNotNull() & failure.reason.isNotNull())
-    return checked.select(*records.columns, found.alias("failures"))
+        entries.append(F.when(F.isnotnull(name), F.concat(F.lit(f"{name}\t"), reason)))
+    # Joining texts skips the nulls in generated code; filtering an array would be interpreted.
+    listed = checked.select(*records.columns, F.concat_ws("\n", *entries).alias("failures"))
+    return listed.withColumn("failures", F.expr(r"str_to_map(nullif(failures, ''), '\n', '\t')"))

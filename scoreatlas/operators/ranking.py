@@ -86,7 +86,6 @@ def rank_within(table: DataFrame, value: str, scopes: Mapping[str, str | None])
     counts = value_counts(
         memberships.unpivot(value, list(scopes), "_scope", "_group").dropna(), ["_scope", "_group"], value
     )
-    counts = stage(counts)
     for scope, key in scopes.items():
         ranks = counts.where(F.col("_scope") == scope).select(
             *([F.col("_group").alias(key)] if key else []),

@@ -72,12 +72,12 @@ def simplify_shared_borders(features: DataFrame, tolerance: float, key: str = "f
         keep = thinned = refine(rings.points, _mask(rings, anchors), tolerance)
         while (collapsed := _too_few_locations(rings, keep) & ~keep).any():
             keep = _with_repeats(rings, split_stretches(rings.points, keep, collapsed))
-        return rings.to_arrow(keep & ~thinned)
+        return rings.numbered(keep & ~thinned)
 
     def thin(geometry: pa.Array, anchors: pa.Array, props: pa.Array) -> pa.Array:
         rings = Rings.from_arrow(geometry)
         keep = refine(rings.points, _mask(rings, anchors), tolerance) | _mask(rings, props)
-        return rings.to_arrow(_with_repeats(rings, refine(rings.points, keep, tolerance)))
+        return rings.numbered(_with_repeats(rings, refine(rings.points, keep, tolerance)))
 
     anchored = stage(
         _with_positions(features, _anchors(features), key, "anchors").withColumn(

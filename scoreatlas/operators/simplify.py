@@ -39,8 +39,8 @@ def simplify_boundaries(features: DataFrame, tolerance: float, preserve_topology
     def thin(geometry: pa.Array) -> pa.Array:
         rings = Rings.from_arrow(geometry)
         if preserve_topology:
-            return rings.to_arrow(thin_soundly(rings, tolerance))
-        return rings.to_arrow(refine(rings.points, rings.ends(), tolerance))
+            return rings.numbered(thin_soundly(rings, tolerance))
+        return rings.numbered(refine(rings.points, rings.ends(), tolerance))
 
     return features.withColumn("geometry", batch_udf(thin, NUMBERED_GEOMETRY_TYPE)("geometry"))
 
@@ -51,7 +51,7 @@ def plain_geometry(features: DataFrame) -> DataFrame:
     return features.withColumn("geometry", F.expr(plain))
 
 
-def grade_by_zoom(features: DataFrame, pixels: float, zooms: Sequence[int] = ZOOMS) -> DataFrame:
+def _grade_by_zoom(features: DataFrame, pixels: float, zooms: Sequence[int]) -> DataFrame:
     """Project features onto the Web Mercator unit square and mark each point with its ``min_zoom``.
 
     The points marked up to some zoom outline the feature to within ``pixels`` there. Each zoom only
@@ -66,7 +66,7 @@ def grade_by_zoom(features: DataFrame, pixels: float, zooms: Sequence[int] = ZOO
             finer = refine(rings.points, keep, pixels / (TILE_PIXELS << zoom))
             min_zoom[finer & ~keep] = zoom
             keep = finer
-        return rings.to_arrow(keep, min_zoom=min_zoom)
+        return rings.numbered(keep, min_zoom=min_zoom)
 
     graded = batch_udf(grade, "array<array<array<struct<x:double,y:double,point_no:int,min_zoom:int>>>>")
     return features.withColumn("geometry", graded(to_unit_square()))
@@ -74,7 +74,7 @@ def grade_by_zoom(features: DataFrame, pixels: float, zooms: Sequence[int] = ZOO
 
 def project_zoom_levels(features: DataFrame, pixels: float, zooms: Sequence[int] = ZOOMS) -> DataFrame:
     """Per ``zoom``, the points that it can show, in Web Mercator pixels ``px`` and ``py``."""
-    points = explode_points(grade_by_zoom(features, pixels, zooms))
+    points = explode_points(_grade_by_zoom(features, pixels, zooms))
     shown = points.withColumn("zoom", F.explode(F.lit(list(zooms)))).where("zoom >= min_zoom")
     pixel = [F.expr(f"{axis} * shiftleft({TILE_PIXELS}L, zoom) AS p{axis}") for axis in "xy"]
     return shown.select("zoom", *attribute_columns(features), *POSITION, *pixel)

@@ -2,14 +2,19 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.functions.geometry import signed_area_sql
-from scoreatlas.functions.mercator import TILE_PIXELS, tile_number_sql, unit_x_sql, unit_y_sql
+from scoreatlas.functions.geometry import GEOMETRY_TYPE, coordinates, point_count
+from scoreatlas.functions.mercator import TILE_PIXELS, tile_number_sql, to_unit_square, unit_x_sql, unit_y_sql
+from scoreatlas.kernels.clipping import clip_to_band, drawable
+from scoreatlas.kernels.rings import Rings
+from scoreatlas.kernels.thinning import refine
 from scoreatlas.operators.measures import with_box
-from scoreatlas.operators.simplify import ZOOMS, grade_by_zoom
+from scoreatlas.operators.simplify import ZOOMS
 from scoreatlas.operators.vertices import attribute_columns
+from scoreatlas.tasks import batch_udf
 
 # A tile's side in its own units, and how far shapes run past it so that strokes join up.
 TILE_EXTENT = 4096
@@ -26,7 +31,7 @@ def tile_index(features: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
         return f"explode(sequence({tile_number_sql(first)}, {tile_number_sql(last)}))"
 
     return (
-        with_box(features.where("exists(flatten(geometry), ring -> size(ring) > 0)"))
+        with_box(features.where(point_count() > 0))
         .withColumn("zoom", F.explode(F.lit(list(zooms))))
         .withColumn("tile_x", F.expr(tiles(unit_x_sql("x_min"), unit_x_sql("x_max"))))
         .withColumn("tile_y", F.expr(tiles(unit_y_sql("y_max"), unit_y_sql("y_min"))))
@@ -34,56 +39,53 @@ def tile_index(features: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
     )
 
 
-def _map_rings(shapes: DataFrame, ring: str) -> DataFrame:
-    """Replace each ``ring``, at ``place`` in its polygon, by an expression."""
-    return shapes.withColumn("geometry", F.expr(f"transform(geometry, polygon -> transform(polygon, (ring, place) -> {ring}))"))
+def _at_zooms(features: DataFrame, pixels: float, zooms: Sequence[int]) -> DataFrame:
+    """Repeat features per ``zoom``, thinned, in tile units from the north-west corner of the world."""
+
+    def thin(geometry: pa.Array, zoom: pa.Array) -> pa.Array:
+        rings = Rings.from_arrow(geometry)
+        points = rings.points * (TILE_EXTENT * 2.0 ** zoom.to_numpy())[rings.feature]
+        keep = refine(points, rings.ends(), pixels * _PIXEL)
+        return drawable(rings.with_points(points[keep], keep)).to_arrow()
+
+    x, y = (f"p.{axis} * shiftleft({TILE_EXTENT}L, zoom)" for axis in "xy")
+    steps = ((0, 0), (_PIXEL, 0), (_PIXEL, _PIXEL), (0, _PIXEL))
+    corners = ", ".join(f"({x} + {dx} AS x, {y} + {dy} AS y)" for dx, dy in steps)
+    dot = F.expr(f"transform(slice(flatten(flatten(geometry)), 1, 1), p -> array(array({corners})))")
+    return (
+        features.where(point_count() > 0)
+        .withColumn("geometry", to_unit_square())
+        .withColumn("zoom", F.explode(F.lit(list(zooms))))
+        .withColumn("thinned", batch_udf(thin, GEOMETRY_TYPE)("geometry", "zoom"))
+        .withColumn("geometry", F.when(point_count("thinned") > 0, F.col("thinned")).otherwise(dot))
+        .drop("thinned")
+    )
 
 
 def _cut_along(shapes: DataFrame, axis: str) -> DataFrame:
-    """Repeat shapes for each tile column or row that they reach, clipped to it (Sutherland and Hodgman, 1974)."""
-    other = "y" if axis == "x" else "x"
-    values = f"flatten(flatten(geometry)).{axis}"
-    first = f"greatest(floor((lowest - {TILE_BUFFER}) / {TILE_EXTENT}), 0)"
-    last = f"least(floor((highest + {TILE_BUFFER}) / {TILE_EXTENT}), shiftleft(1, zoom) - 1)"
-    low, high = f"(tile_{axis} * {TILE_EXTENT}D - {TILE_BUFFER})", f"((tile_{axis} + 1) * {TILE_EXTENT}D + {TILE_BUFFER})"
-    following = "ring[(i + 1) % size(ring)]"
-
-    def meeting(limit: str) -> str:
-        share = f"({limit} - p.{axis}) / ({following}.{axis} - p.{axis})"
-        point = {axis: limit, other: f"p.{other} + {share} * ({following}.{other} - p.{other})"}
-        return f"IF((p.{axis} < {limit}) <> ({following}.{axis} < {limit}), ({point['x']} AS x, {point['y']} AS y), NULL)"
-
-    near, far = f"IF(p.{axis} < {low}, {low}, {high})", f"IF(p.{axis} < {low}, {high}, {low})"
-    steps = f"array(IF(p.{axis} >= {low} AND p.{axis} <= {high}, p, NULL), {meeting(near)}, {meeting(far)})"
-    clipped = f"array_compact(flatten(transform(ring, (p, i) -> {steps})))"
-    strips = shapes.withColumns({"lowest": F.expr(f"array_min({values})"), "highest": F.expr(f"array_max({values})")})
-    strips = strips.withColumn(f"tile_{axis}", F.expr(f"explode(IF(lowest IS NULL, NULL, sequence(int({first}), int({last}))))"))
-    return _map_rings(strips, f"IF(lowest >= {low} AND highest <= {high}, ring, {clipped})").drop("lowest", "highest")
+    """Repeat shapes for each tile column or row that they reach, clipped to it and measured from its edge."""
+
+    def clip(geometry: pa.Array, tile: pa.Array) -> pa.Array:
+        rings = Rings.from_arrow(geometry)
+        edge = (tile.to_numpy() * float(TILE_EXTENT))[rings.feature] * (1 if axis == "x" else 1j)
+        local = rings.with_points(rings.points - edge)
+        return drawable(clip_to_band(local, axis, -TILE_BUFFER, TILE_EXTENT + TILE_BUFFER)).to_arrow()
+
+    first = F.greatest(F.floor((F.array_min(coordinates(axis)) - TILE_BUFFER) / TILE_EXTENT), F.lit(0))
+    last = F.least(F.floor((F.array_max(coordinates(axis)) + TILE_BUFFER) / TILE_EXTENT), F.expr("(1 << zoom) - 1"))
+    return (
+        shapes.withColumn(f"tile_{axis}", F.explode(F.sequence(first.cast("int"), last.cast("int"))))
+        .withColumn("geometry", batch_udf(clip, GEOMETRY_TYPE)("geometry", f"tile_{axis}"))
+        .where(point_count() > 0)
+    )
 
 
 def cut_tiles(features: DataFrame, pixels: float, zooms: Sequence[int] = ZOOMS) -> DataFrame:
-    """One row per tile and feature in it, thinned to ``pixels`` and clipped to the tile.
+    """One row per tile and feature in it, thinned to ``pixels`` and clipped to the tile, without a shuffle.
 
-    Coordinates are whole tile units from the tile's north-west corner. Rings are not closed; outer
-    ones have a positive area and holes a negative one. A feature smaller than a pixel is drawn as
-    one, so that none is missing at any zoom.
+    Coordinates are whole tile units from the tile's north-west corner. Rings are open, or empty where
+    nothing is left of them; outer ones have a positive area and holes a negative one. A feature that
+    thinning would collapse is drawn as one pixel, so that none is missing at any zoom.
     """
-    shapes = grade_by_zoom(features, pixels, zooms).withColumn("zoom", F.explode(F.lit(list(zooms))))
-    world = f"shiftleft({TILE_EXTENT}L, zoom)"
-    shapes = _map_rings(shapes, f"transform(filter(ring, p -> p.min_zoom <= zoom), p -> (p.x * {world} AS x, p.y * {world} AS y))")
-
-    half = _PIXEL // 2
-    corners = ", ".join(f"(p.x + {dx * half} AS x, p.y + {dy * half} AS y)" for dx, dy in ((-1, -1), (1, -1), (1, 1), (-1, 1)))
-    dot = f"transform(slice(flatten(flatten(geometry)), 1, 1), p -> array(array({corners})))"
-    visible = f"exists(geometry, polygon -> size(polygon) > 0 AND abs({signed_area_sql('polygon[0]')}) >= {_PIXEL**2})"
-    shapes = _cut_along(_cut_along(shapes.withColumn("geometry", F.expr(f"IF({visible}, geometry, {dot})")), "x"), "y")
-
-    local = ", ".join(f"int(rint(p.{axis}) - tile_{axis} * {TILE_EXTENT}D) AS {axis}" for axis in "xy")
-    shapes = _map_rings(shapes, f"transform(ring, p -> ({local}))")
-    shapes = _map_rings(shapes, "filter(ring, (p, i) -> p <> ring[(i + 1) % size(ring)])")
-    winding = f"int(sign({signed_area_sql('ring')})) * IF(place = 0, 1, -1)"
-    shapes = _map_rings(shapes, f"array(reverse(ring), NULL, ring)[{winding} + 1]")
-    with_area = "transform(filter(geometry, polygon -> get(polygon, 0) IS NOT NULL), polygon -> array_compact(polygon))"
-    # Exploding drops the empty shapes. A filter would be pushed down and repeat all the clipping.
-    drawn = F.expr(f"explode(filter(array({with_area}), shape -> size(shape) > 0)) AS geometry")
-    return shapes.select(*TILE, *attribute_columns(features), drawn)
+    shapes = _cut_along(_cut_along(_at_zooms(features, pixels, zooms), "x"), "y")
+    return shapes.select(*TILE, *attribute_columns(features), "geometry")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from scoreatlas.exam import CITY, COMPOSITE, HEAD_COUNT
 from scoreatlas.operators.layers import ScoreMaps, union_layers
-from scoreatlas.operators.profiles import city_totals, drop_unscored, filter_cohort, profile_of_totals, round_composite
+from scoreatlas.operators.profiles import drop_unscored, filter_cohort, profile_of_totals, round_composite, score_totals
 from scoreatlas.operators.simplify import simplify_boundaries
 from scoreatlas.sources.folders import land_files, list_files
-from scoreatlas.sources.tables import read_table
+from scoreatlas.sources.tables import read_table, use_all_cores
 from scoreatlas.storage.scratch import scratch_folder, stage
 
 
@@ -22,9 +22,10 @@ def cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_cohort(microdata(spark, data_dir))
 
 
-def cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city boundaries."""
-    return read_table(spark, data_dir, "city_boundaries")
+def cities(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The city boundaries; ``spread`` them over all cores ahead of heavy geometry."""
+    features = read_table(spark, data_dir, "city_boundaries")
+    return use_all_cores(features, "fid") if spread else features
 
 
 def states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +33,15 @@ def states(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_boundaries")
 
 
-def all_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_boundaries(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """``layer``, ``fid`` and ``geometry`` of cities and states."""
-    return union_layers(city=cities(spark, data_dir), state=states(spark, data_dir)).select("layer", "fid", "geometry")
+    both = union_layers(city=cities(spark, data_dir, spread), state=states(spark, data_dir))
+    return both.select("layer", "fid", "geometry")
 
 
-def score_maps(spark: SparkSession, data_dir: str, tolerance: float | None = None) -> ScoreMaps:
+def score_maps(spark: SparkSession, data_dir: str, tolerance: float | None = None, spread: bool = False) -> ScoreMaps:
     """The city and state maps, on boundaries simplified at ``tolerance`` if one is given."""
-    layers = [cities(spark, data_dir), states(spark, data_dir)]
+    layers = [cities(spark, data_dir, spread or tolerance is not None), states(spark, data_dir)]
     if tolerance is not None:
         layers = [simplify_boundaries(layer, tolerance) for layer in layers]
     return ScoreMaps.of(microdata(spark, data_dir), *layers)
@@ -47,14 +49,14 @@ def score_maps(spark: SparkSession, data_dir: str, tolerance: float | None = Non
 
 def scores_of_totals(totals: DataFrame, boundaries: DataFrame) -> DataFrame:
     """``geocodigo``, rounded ``score`` and head count of each scored city with a boundary, whatever its state."""
-    profile = round_composite(drop_unscored(profile_of_totals(totals, [CITY])))
+    profile = round_composite(drop_unscored(profile_of_totals(totals)))
     scores = profile.select(F.col(CITY).alias("geocodigo"), F.col(COMPOSITE).alias("score"), HEAD_COUNT)
     return scores.join(boundaries.select("geocodigo").distinct(), "geocodigo", "left_semi")
 
 
 def city_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``geocodigo`` and ``score`` of the scored cities, staged so that the candidates are scanned once."""
-    return stage(scores_of_totals(city_totals(microdata(spark, data_dir)), cities(spark, data_dir)).drop(HEAD_COUNT))
+    return stage(scores_of_totals(score_totals(cohort(spark, data_dir), [CITY]), cities(spark, data_dir)).drop(HEAD_COUNT))
 
 
 def landed_folder(spark: SparkSession, data_dir: str, name: str) -> str:

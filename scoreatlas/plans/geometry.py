@@ -43,17 +43,17 @@ def project_equal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_and_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area and centre of gravity of every city feature, to anchor labels."""
-    return measures.area_and_centroid(cities(spark, data_dir).select("fid", "geometry"))
+    return measures.area_and_centroid(cities(spark, data_dir, spread=True).select("fid", "geometry"))
 
 
 def validate_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geometry faults of every feature of both layers."""
-    return validation.validate_boundaries(all_boundaries(spark, data_dir)).drop("geometry")
+    return validation.validate_boundaries(all_boundaries(spark, data_dir, spread=True)).drop("geometry")
 
 
 def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of both layers that stay at the printed and at the zoomable tolerance."""
-    features = all_boundaries(spark, data_dir)
+    features = all_boundaries(spark, data_dir, spread=True)
     coarse, fine = (
         simplify.simplify_boundaries(features, tolerance).withColumn("tolerance_deg", F.lit(tolerance))
         for tolerance in (simplify.STATIC_TOLERANCE, simplify.INTERACTIVE_TOLERANCE)
@@ -63,14 +63,14 @@ def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simplify_shared_borders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city points that stay when neighbours are simplified together, leaving no gaps between them."""
-    features = cities(spark, data_dir).select("fid", "geometry")
+    features = cities(spark, data_dir, spread=True).select("fid", "geometry")
     return vertices.explode_points(shared_borders.simplify_shared_borders(features, simplify.INTERACTIVE_TOLERANCE))
 
 
 def project_zoom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pixel outlines of both layers for zooms 4 to 8, thinned to what each zoom can show."""
     return union_layers(
-        city=simplify.project_zoom_levels(cities(spark, data_dir).select("fid", "geometry"), simplify.CITY_PIXELS),
+        city=simplify.project_zoom_levels(cities(spark, data_dir, spread=True).select("fid", "geometry"), simplify.CITY_PIXELS),
         state=simplify.project_zoom_levels(states(spark, data_dir).select("fid", "geometry"), simplify.STATE_PIXELS),
     )
 

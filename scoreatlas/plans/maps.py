@@ -72,7 +72,7 @@ def save_layers(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def export_geojson(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export both coloured layers in full detail as GeoJSON lines, and read them back."""
-    maps, folder = score_maps(spark, data_dir), _maps_folder(spark, output)
+    maps, folder = score_maps(spark, data_dir, spread=True), _maps_folder(spark, output)
     exported = union_layers(
         city=geojson.export_geojson(maps.styled_cities(), folder, "city", WEB_PROPERTIES),
         state=geojson.export_geojson(maps.styled_states(), folder, "state", WEB_PROPERTIES),
@@ -82,7 +82,7 @@ def export_geojson(spark: SparkSession, data_dir: str, output: str | None = None
 
 def vector_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cut both coloured layers into vector tiles for zooms 4 to 8. Returns one row per written file."""
-    maps = score_maps(spark, data_dir)
+    maps = score_maps(spark, data_dir, spread=True)
     shapes = union_layers(
         city=cut_tiles(maps.styled_cities(), CITY_PIXELS), state=cut_tiles(maps.styled_states(), STATE_PIXELS)
     )

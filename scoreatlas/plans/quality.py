@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreatlas.exam import CANDIDATE
+from scoreatlas.exam import CANDIDATE, RECORD_COLUMNS
 from scoreatlas.jobs.screening import screen_records
 from scoreatlas.operators import quality
 from scoreatlas.plans.common import cities, microdata
@@ -30,4 +30,7 @@ def validate_against_dictionary(spark: SparkSession, data_dir: str, output: str
     """Store the records as a clean and a quarantined table, and return each candidate's failing values."""
     dictionary = read_table(spark, data_dir, "data_dictionary")
     screened = screen_records(microdata(spark, data_dir), dictionary, output or scratch_folder(spark, "screened"))
-    return screened.quarantine.select(CANDIDATE, F.inline("failures")).distinct()
+    raw_values = F.create_map(*[part for name in RECORD_COLUMNS[1:] for part in (F.lit(name), name)])
+    failures = screened.quarantine.select("*", F.explode("failures").alias("column_name", "reason"))
+    raw_value = raw_values[F.col("column_name")].alias("raw_value")
+    return failures.select(CANDIDATE, "column_name", raw_value, "reason").distinct()

@@ -8,10 +8,10 @@ from scoreatlas.functions.geometry import first_point
 from scoreatlas.operators import classes, neighbours
 from scoreatlas.operators.containment import locate_points, rasterize
 from scoreatlas.operators.dissolve import dissolve
-from scoreatlas.operators.profiles import city_totals, profile_of_totals, round_composite
+from scoreatlas.operators.profiles import merge_totals, profile_of_totals, round_composite, score_totals
 from scoreatlas.operators.ranking import top_per_group
 from scoreatlas.operators.validation import validate_boundaries
-from scoreatlas.plans.common import cities, city_scores, cohort, microdata, score_maps, scores_of_totals, states
+from scoreatlas.plans.common import cities, city_scores, cohort, score_maps, scores_of_totals, states
 from scoreatlas.storage.scratch import stage
 
 
@@ -27,13 +27,13 @@ def natural_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dissolve_score_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound features of each quantile class merged into connected pieces, for a much lighter map."""
-    classed = cities(spark, data_dir).join(quantile_classes(spark, data_dir), "geocodigo")
+    classed = cities(spark, data_dir, spread=True).join(quantile_classes(spark, data_dir), "geocodigo")
     return dissolve(validate_boundaries(classed).where("NOT (crossing OR stray_hole)"), "class_no")
 
 
 def city_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cities border each other, and along how much border."""
-    return neighbours.adjacency(cities(spark, data_dir))
+    return neighbours.adjacency(cities(spark, data_dir, spread=True))
 
 
 def local_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def local_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_score_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous areas of cities that score above the national composite."""
-    totals, features = stage(city_totals(microdata(spark, data_dir))), cities(spark, data_dir)
-    national = round_composite(profile_of_totals(totals, [])).select(COMPOSITE).scalar()
+    totals, features = stage(score_totals(cohort(spark, data_dir), [CITY])), cities(spark, data_dir)
+    national = round_composite(profile_of_totals(merge_totals(totals, []))).select(COMPOSITE).scalar()
     above = stage(scores_of_totals(totals, features).where(F.col("score") > national))
     return neighbours.contiguous_clusters(above, features).drop(HEAD_COUNT)
 
@@ -77,5 +77,5 @@ def rasterize_choropleth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coloured city map as a grid of 0.025-degree cells, for maps with too many polygons to draw."""
     styled = score_maps(spark, data_dir).styled_cities().drop("geometry")
     colours = stage(top_per_group(styled, ["fid"], [F.asc_nulls_last("sg_uf")], 1).select("fid", COMPOSITE, "fill"))
-    cells = rasterize(cities(spark, data_dir).join(colours, "fid", "left_semi"))
+    cells = rasterize(cities(spark, data_dir, spread=True).join(colours, "fid", "left_semi"))
     return cells.join(colours, "fid").select("cell_x", "cell_y", *colours.columns)

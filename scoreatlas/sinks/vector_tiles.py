@@ -8,15 +8,16 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.kernels.rings import offsets_of
+from scoreatlas.kernels.rings import Rings, offsets_of
 from scoreatlas.operators.tiles import TILE, TILE_EXTENT
+from scoreatlas.sources.folders import task_count
 from scoreatlas.storage.filesystem import Folder
 from scoreatlas.storage.scratch import stage_measured, write_table
 from scoreatlas.storage.versions import new_version
-from scoreatlas.tasks import map_rows
+from scoreatlas.tasks import batch_udf, map_rows
 
 PAGE_BYTES = 8 << 20
 
@@ -26,31 +27,27 @@ _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 _MANIFEST_SCHEMA = "zoom int, tile_x int, tile_y int, page int, tile_path string, n_features bigint, n_bytes bigint"
 
 
-def _commands() -> Column:
-    """A cut geometry as drawing commands, each followed by zigzag-coded steps of the pen."""
-    pen = "IF(i > 0, ring[i - 1], IF(r > 0, element_at(rings[r - 1], -1), (0 AS x, 0 AS y)))"
-    dx, dy = (f"shiftleft(p.{axis} - {pen}.{axis}, 1) ^ shiftright(p.{axis} - {pen}.{axis}, 31)" for axis in "xy")
-    point = f"IF(i > 0, array({dx}, {dy}), array({8 + _MOVE_TO}, {dx}, {dy}, 8 * (size(ring) - 1) + {_LINE_TO}))"
-    ring = f"concat(flatten(transform(ring, (p, i) -> {point})), array({8 + _CLOSE_PATH}))"
-    return F.expr(f"flatten(transform(rings, (ring, r) -> {ring}))")
-
-
-def _pack_varints(lists: pa.Array) -> pa.Array:
-    """Each list of non-negative integers as protocol-buffer varints."""
-    shifted = lists.flatten().to_numpy()[:, None] >> np.arange(0, 32, 7)
-    used = (shifted > 0) | (np.arange(5) == 0)
-    data = ((shifted & 0x7F) | (shifted > 0x7F) << 7)[used].astype(np.uint8)
-    offsets = offsets_of(used.sum(axis=1))[offsets_of(lists.value_lengths().to_numpy())].astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def _encode_geometry(shapes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.drop_columns("commands").append_column("commands", _pack_varints(batch["commands"]))
-
-    drawn = shapes.withColumn("rings", F.flatten("geometry")).select(*columns, _commands().alias("commands"))
-    return drawn.mapInArrow(pack, drawn.withColumn("commands", F.lit(None).cast("binary")).schema)
+def _drawing_commands(geometry: pa.Array) -> pa.Array:
+    """Each cut geometry as varints: commands, each followed by its zigzag-coded steps of the pen."""
+    rings = Rings.from_arrow(geometry)
+    pen = np.where(np.diff(rings.feature, prepend=-1) > 0, 0, np.roll(rings.points, 1))
+    dx, dy = (part.astype(np.int64) for part in ((rings.points - pen).real, (rings.points - pen).imag))
+    size = np.diff(rings.ring_offsets)[rings.ring]
+    slots = np.column_stack(
+        [
+            np.where(rings.point_no == 1, 1 << 3 | _MOVE_TO, -1),
+            dx << 1 ^ dx >> 63,
+            dy << 1 ^ dy >> 63,
+            np.where(rings.point_no == 1, (size - 1) << 3 | _LINE_TO, -1),
+            np.where(rings.point_no == size, 1 << 3 | _CLOSE_PATH, -1),
+        ]
+    )
+    septets = slots[slots >= 0][:, None] >> np.arange(0, 32, 7)
+    used = (septets > 0) | (np.arange(5) == 0)
+    data = (septets & 0x7F | (septets > 0x7F) << 7)[used].astype(np.uint8)
+    offsets = offsets_of(used.sum(axis=1))[offsets_of((slots >= 0).sum(axis=1))[rings.point_offsets]]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(geometry), buffers)
 
 
 def _varint(value: int) -> bytes:
@@ -105,13 +102,15 @@ def write_vector_tiles(shapes: DataFrame, folder: str, properties: Sequence[str]
     valid tile, so that a crowded tile neither overloads one task nor loses features.
     """
     page_key = (*TILE, "page")
-    encoded = _encode_geometry(shapes, [*TILE, "layer", *properties])
+    commands = batch_udf(_drawing_commands, "binary")("geometry").alias("commands")
+    encoded = shapes.select(*TILE, "layer", *properties, commands)
     encoded, contents = stage_measured(encoded, F.collect_set(F.struct("layer", "zoom")))
 
     size = F.octet_length("commands") + F.octet_length(F.concat_ws("", *properties))
     crowded = encoded.groupBy(*TILE).agg(F.ceil(F.sum(size) / page_bytes).alias("n_pages")).where("n_pages > 1")
     page = F.coalesce(F.pmod(F.xxhash64("commands", *properties), "n_pages"), F.lit(0)).cast("int")
     paged = encoded.join(crowded, list(TILE), "left").withColumn("page", page)
+    tasks = task_count(encoded, size)
 
     with new_version(folder) as path:
 
@@ -124,7 +123,7 @@ def write_vector_tiles(shapes: DataFrame, folder: str, properties: Sequence[str]
                 target.write(name, tile)
                 yield rows[0] | {"tile_path": name, "n_features": len(rows), "n_bytes": len(tile)}
 
-        ordered = paged.repartition(*page_key).sortWithinPartitions(*page_key, "layer", *properties)
+        ordered = paged.repartition(tasks, *page_key).sortWithinPartitions(*page_key, "layer", *properties)
         manifest = write_table(map_rows(ordered, write, _MANIFEST_SCHEMA), f"{path}/manifest")
         fields = {name: "String" if kind == "string" else "Number" for name, kind in shapes.select(*properties).dtypes}
         Folder(path).write("tiles.json", _describe(contents, fields))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from scoreatlas.kernels.predicates import locate
-from scoreatlas.kernels.rings import geometry_column, offsets_of, twice_signed_area
+from scoreatlas.kernels.rings import Rings, offsets_of, twice_signed_area
 
 FILE_CODE = 9994
 FILE_HEADER_BYTES = 100
@@ -143,4 +143,4 @@ def _polygons(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
 def read_geometries(data: bytes, offsets: Sequence[int], wanted: Sequence[int]) -> pa.Array:
     """The geometry column for the ``wanted`` records of a stretch of ``.shp`` data."""
     shapes = [_rings(memoryview(data)[offsets[i] + RECORD_HEADER_BYTES : offsets[i + 1]]) for i in wanted]
-    return geometry_column([rings and _polygons(rings) for rings in shapes])
+    return Rings.from_lists([rings and _polygons(rings) for rings in shapes]).to_arrow()

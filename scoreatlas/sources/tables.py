@@ -31,3 +31,12 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def use_all_cores(table: DataFrame, key: str) -> DataFrame:
+    """Deal a table of few files over all cores, ahead of work that costs far more than reading it.
+
+    A table with at least as many files as cores is left as it is, without a shuffle.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, key) if len(table.inputFiles()) < cores else table

@@ -46,7 +46,7 @@ def allowance(rings, tolerance):
 
 def thinned_by_kernel(geometry, tolerance):
     rings = Rings.from_arrow(pa.array([geometry], GEOMETRY))
-    (polygons,) = rings.to_arrow(thin_soundly(rings, tolerance)).to_pylist()
+    (polygons,) = rings.numbered(thin_soundly(rings, tolerance)).to_pylist()
     return {
         (polygon_no, ring_no): [point["point_no"] - 1 for point in points]
         for polygon_no, polygon in enumerate(polygons, start=1)
