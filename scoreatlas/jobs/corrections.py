@@ -40,8 +40,8 @@ class CandidateTable:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CandidateTable":
         version = require_version(folder)
-        if "first_load" in version.notes:
-            first_load, decided = version.notes["first_load"], spark.read.parquet(f"{version.path}/decided")
+        if "builds_on" in version.notes:
+            (first_load,), decided = version.notes["builds_on"], spark.read.parquet(f"{version.path}/decided")
         else:
             first_load, decided = version.name, _no_corrections(spark)
         return cls(first_load, spark.read.parquet(f"{folder}/{first_load}/records"), decided)
@@ -72,7 +72,7 @@ def store_candidates(records: DataFrame, folder: str) -> None:
 def merge_corrections(corrections: DataFrame, folder: str) -> None:
     """Merge corrections into a candidate table. Merging the same ones again changes nothing."""
     table = CandidateTable.load(corrections.sparkSession, folder)
-    with new_version(folder, first_load=table.first_load) as path:
+    with new_version(folder, builds_on=[table.first_load]) as path:
         table.write_merged(corrections, path)
 
 
@@ -101,7 +101,7 @@ def apply_batch(batch: DataFrame, folder: str, **notes: str) -> None:
     spark = batch.sparkSession
     before = CandidateTable.load(spark, folder)
     touched = batch.select(CANDIDATE).distinct()
-    with workspace(spark), new_version(folder, first_load=before.first_load, **notes) as path:
+    with workspace(spark), new_version(folder, builds_on=[before.first_load], **notes) as path:
         after = before.write_merged(batch, path)
         leaving, largest = stage_measured(
             filter_cohort(before.rows().join(touched, CANDIDATE, "left_semi")), F.max(F.greatest(*map(F.abs, SCORES)))

@@ -44,7 +44,7 @@ def _add_centres(points: DataFrame, centres: Centres, k: int) -> Centres:
     return centres
 
 
-def k_means(table: DataFrame, features: Sequence[str], order: Sequence[str], k: int = 5) -> DataFrame:
+def k_means(table: DataFrame, features: Sequence[str], order: Sequence[Column | str], k: int = 5) -> DataFrame:
     """Add ``type_no`` and the ``centre_distance`` to the mean of that type.
 
     Types are numbered by the ascending sum of their centre. There are ``k``, or one per distinct point

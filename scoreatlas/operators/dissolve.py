@@ -98,6 +98,8 @@ def _with_cycles(edges: DataFrame) -> DataFrame:
             x1, y1, atan2(y2 - y1, x2 - x1), 2 * id,
             x2, y2, atan2(y1 - y2, x1 - x2), 2 * id + 1) AS (x, y, angle, left_side)""",
     )
+    # Ranges rather than hashes keep neighbouring points in one task, which then finds most cycles by itself.
+    spokes = spokes.repartitionByRange("group", "x", "y")
     around = Window.partitionBy("group", "x", "y").orderBy("angle")
     following = F.coalesce(F.lead("left_side").over(around), F.first("left_side").over(around))
     cycles = connected_components(spokes.select("left_side", following.bitwiseXOR(1)))

@@ -59,9 +59,11 @@ def subject_correlations(cohort: DataFrame) -> DataFrame:
     subjects = list(combinations(SUBJECTS, 2))
     stacked = ", ".join(f"({i} AS pair, {a} AS a, {b} AS b)" for i, (a, b) in enumerate(combinations(SCORES, 2)))
     pairs = cohort.selectExpr(STATE, f"inline(array({stacked}))")
-    varies = " AND ".join(f"min({x} + 0 * {y}) < max({x} + 0 * {y})" for x, y in ("ab", "ba"))
+    # Merged partial moments leave a constant column a tiny variance, so its extremes decide instead.
+    varies = " AND ".join(f"min(nvl2({y}, {x}, NULL)) < max(nvl2({y}, {x}, NULL))" for x, y in ("ab", "ba"))
+    pearson = "try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b) * regr_syy(a, b)))"
     correlations = _by_state_and_country(pairs, ["pair"]).agg(
-        F.expr(_SCOPE), F.expr("count(a, b) AS n_pairs"), F.expr(f"IF({varies}, corr(a, b), NULL) AS correlation")
+        F.expr(_SCOPE), F.expr("count(a, b) AS n_pairs"), F.expr(f"IF({varies}, {pearson}, NULL) AS correlation")
     )
     names = [F.lit(list(side))[F.col("pair")].alias(f"subject_{x}") for x, side in zip("ab", zip(*subjects))]
     return correlations.select("scope", STATE, *names, "n_pairs", "correlation")

@@ -61,19 +61,31 @@ def _relabel(table: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return table.join(renames, column, "left").withColumn(column, F.coalesce("renamed", column)).drop("renamed")
 
 
+def _contract(reached: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``component`` so far, and the edges that are left between those components.
+
+    A node that several tasks saw goes to its best root, and links that to its other roots. Any other
+    node simply follows its root, so only the first aggregation has to shuffle them all.
+    """
+    best = reached.groupBy("node").agg(F.min_by("root", "rank").alias("component"), F.count("*").alias("n_roots"))
+    shared = stage(best.where("n_roots > 1").drop("n_roots"))
+    followed = _relabel(reached, "root", shared)
+    labels = followed.join(shared, "node", "left_anti").selectExpr("node", "root AS component").union(shared)
+    links = followed.join(shared, "node").where("root <> component")
+    return labels, links.selectExpr("least(root, component) AS a", "greatest(root, component) AS b").distinct()
+
+
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """For every ``node`` in a two-column edge table, its ``component``: one of the nodes it is connected to."""
     edges, n_edges = stage_measured(edges.toDF("a", "b"))
     passes = []
     while n_edges > task_edges:
-        reached = stage(_connect_within_tasks(edges, len(passes), task_edges))
-        labels = stage(reached.groupBy("node").agg(F.min_by("root", "rank").alias("component")))
-        contracted = _relabel(_relabel(reached, "node", labels).select("node", "root").distinct(), "root", labels)
-        remaining = contracted.where("node <> root").selectExpr("least(node, root) AS a", "greatest(node, root) AS b")
-        edges, n_edges = stage_measured(remaining.distinct())
+        labels, remaining = _contract(stage(_connect_within_tasks(edges, len(passes), task_edges)))
+        edges, n_edges = stage_measured(remaining)
         passes.append(labels)
 
-    components = _connect_within_tasks(edges.coalesce(1), len(passes), task_edges).selectExpr("node", "root AS component")
+    finished = _connect_within_tasks(edges.coalesce(1), len(passes), task_edges)
+    components = stage(finished.selectExpr("node", "root AS component"))
     for labels in reversed(passes):
-        components = _relabel(labels, "component", components)
-    return stage(components.select("node", "component"))
+        components = stage(_relabel(labels, "component", components).select("node", "component"))
+    return components

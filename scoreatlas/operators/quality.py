@@ -38,6 +38,8 @@ def cast_loss_audit(
     ]
     cells = records.select(*outcomes).unpivot([], list(parsed), "column_name", "outcome")
     counts = cells.groupBy("column_name", "outcome.missing", "outcome.lost").count()
+    every_column = records.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(parsed))))
+    counts = counts.union(every_column.selectExpr("*", "true", "NULL", "0"))
     top = "min(IF(lost IS NULL, NULL, (-count AS fewest, lost)))"
     return counts.groupBy("column_name").agg(
         F.expr("sum(IF(missing, count, 0)) AS n_null"),
@@ -115,8 +117,7 @@ def _rules(dictionary: DataFrame, columns: Sequence[str], max_inline_codes: int)
     return listed.agg(F.expr("collect_set(IF(few, code, NULL)) AS codes")).select("*", "first.*").collect()
 
 
-def _number_fault(rule: Row) -> Column:
-    value = number(rule.column_name)
+def _number_fault(value: Column, rule: Row) -> Column:
     low = -math.inf if rule.min_value is None else rule.min_value
     high = math.inf if rule.max_value is None else rule.max_value
     return F.when(value.between(low, high), None).when(value.isNull(), "not_a_number").otherwise("out_of_range")
@@ -133,7 +134,8 @@ def with_failures(records: DataFrame, dictionary: DataFrame, max_inline_codes: i
     for rule in sorted(_rules(dictionary, texts, max_inline_codes), key=lambda rule: rule.column_name):
         name = rule.column_name
         if rule.kind == "number":
-            reason = _number_fault(rule)
+            checked = checked.withColumn(f"_number_{name}", number(name))
+            reason = _number_fault(F.col(f"_number_{name}"), rule)
         elif rule.kind == "code" and rule.few:
             reason = F.when(~F.col(name).isin(rule.codes), "unknown_code")
         elif rule.kind == "code":

@@ -1,4 +1,4 @@
-"""Checks of each feature's geometry."""
+"""Finding and repairing faults in each feature's geometry."""
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from scoreatlas.functions.geometry import NEGLIGIBLE_AREA, is_open_sql, point_count, signed_area_sql
 from scoreatlas.kernels.predicates import locate, self_crossing
 from scoreatlas.kernels.rings import Rings, owners
-from scoreatlas.operators.vertices import attribute_columns
+from scoreatlas.operators.dissolve import dissolve
+from scoreatlas.operators.vertices import attribute_columns, collect_region_parts, replace_geometry
+from scoreatlas.storage.scratch import stage
 from scoreatlas.tasks import batch_udf
 
 # Faults that one ring shows by itself. `place` is the ring's index in its polygon.
@@ -52,3 +54,17 @@ def validate_boundaries(features: DataFrame) -> DataFrame:
     checked = features.withColumns({"no_points": point_count() == 0, "faults": between_segments("geometry")})
     ring_flags = [F.expr(f"NOT no_points AND {in_some_ring(fault)} AS {name}") for name, fault in _RING_FAULTS.items()]
     return checked.select(*attribute_columns(features), "geometry", "no_points", *ring_flags, "faults.*")
+
+
+def repair_boundaries(features: DataFrame, key: str = "fid") -> DataFrame:
+    """Rebuild the features that have a fault from the area they enclose, and flag them as ``repaired``.
+
+    A crossing splits a ring into lobes, a stray hole becomes an island, and whatever encloses nothing
+    goes. Sound features and those without points stay as they are.
+    """
+    faulty = F.expr(" OR ".join([*_RING_FAULTS, "crossing", "stray_hole"])).alias("repaired")
+    checked = stage(validate_boundaries(features).select(*attribute_columns(features), faulty, "geometry"))
+    pieces = dissolve(checked.where("repaired"), by=key, key=key)
+    rebuilt = replace_geometry(checked.where("repaired"), collect_region_parts(pieces, key, "piece_no"), [key])
+    emptied = rebuilt.withColumn("geometry", F.coalesce("geometry", F.array()))
+    return checked.where("NOT repaired").unionByName(emptied)

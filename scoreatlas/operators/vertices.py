@@ -110,20 +110,14 @@ def assign_feature_ids(features: DataFrame, order: Sequence[str]) -> DataFrame:
     return numbered.select(*features.columns, F.expr("string(rows_before + 1) AS feature_id"))
 
 
-def collect_region_parts(features: DataFrame, region: str, key: str = "fid", name: str = "nome") -> DataFrame:
+def collect_region_parts(features: DataFrame, region: str, key: str = "fid", keep: Sequence[str] = ()) -> DataFrame:
     """One multipolygon per region code, of all its features' polygons by ascending ``key``.
 
-    The result holds a region in one row, so a region must fit in one. Where it may not, leave the
-    features apart: every other operator takes them as they are.
+    Columns in ``keep`` take their first non-null value. The result holds a region in one row, so a
+    region must fit in one. Where it may not, leave the features apart: the other operators take them so.
     """
-    grouped = (
-        features.where(F.col(region).isNotNull())
-        .groupBy(region)
-        .agg(
-            F.expr(f"min_by(`{name}`, `{key}`) FILTER (WHERE `{name}` IS NOT NULL)").alias(name),
-            F.count("*").alias("n_features"),
-            F.expr(f"collect_list(struct(`{key}`, geometry)) FILTER (WHERE size(geometry) > 0) AS parts"),
-        )
-    )
+    firsts = [F.expr(f"min_by(`{name}`, `{key}`) FILTER (WHERE `{name}` IS NOT NULL)").alias(name) for name in keep]
+    parts = F.expr(f"collect_list(struct(`{key}`, geometry)) FILTER (WHERE size(geometry) > 0) AS parts")
+    grouped = features.dropna(subset=region).groupBy(region).agg(*firsts, F.count("*").alias("n_features"), parts)
     merged = grouped.withColumn("geometry", F.expr("flatten(sort_array(parts).geometry)"))
-    return merged.select(region, name, "n_features", F.size("geometry").alias("n_polygons"), "geometry")
+    return merged.select(region, *keep, "n_features", F.size("geometry").alias("n_polygons"), "geometry")

@@ -43,7 +43,8 @@ def impute_essay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_typology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five types of city by their pattern of subject means, for a categorical map."""
     profile = city_profile(microdata(spark, data_dir)).where(F.col(CITY).isNotNull())
-    typed = k_means(profile, SCORES, order=[COMPOSITE, CITY, STATE])
+    # Rounding keeps the last bits of a mean, which vary between runs, from deciding ties.
+    typed = k_means(profile, SCORES, order=[F.round(COMPOSITE, 6), CITY, STATE])
     return typed.select(CITY, STATE, COMPOSITE, "type_no", "centre_distance")
 
 

@@ -15,7 +15,7 @@ def assign_feature_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_region_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One multipolygon per city code, exclaves included."""
-    return vertices.collect_region_parts(cities(spark, data_dir), "geocodigo")
+    return vertices.collect_region_parts(cities(spark, data_dir), "geocodigo", keep=["nome"])
 
 
 def explode_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,11 @@ def validate_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_boundaries(all_boundaries(spark, data_dir, spread=True)).drop("geometry")
 
 
+def repair_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city boundaries with every faulty geometry rebuilt as valid polygons over the same area."""
+    return validation.repair_boundaries(cities(spark, data_dir, spread=True))
+
+
 def simplify_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of both layers that stay at the printed and at the zoomable tolerance."""
     features = all_boundaries(spark, data_dir, spread=True)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreatlas.exam import COMPOSITE, HEAD_COUNT
+from scoreatlas.functions.colors import MISSING_FILL
 from scoreatlas.jobs.interactive_maps import build_interactive_maps
 from scoreatlas.jobs.static_maps import build_static_maps
 from scoreatlas.operators.layers import union_layers
+from scoreatlas.operators.shared_borders import simplify_shared_borders
 from scoreatlas.operators.simplify import (
     CITY_PIXELS,
     INTERACTIVE_TOLERANCE,
@@ -14,7 +16,7 @@ from scoreatlas.operators.simplify import (
     plain_geometry,
 )
 from scoreatlas.operators.tiles import cut_tiles
-from scoreatlas.operators.vertices import POSITION, explode_points
+from scoreatlas.operators.vertices import POSITION, explode_points, join_vertex_attributes
 from scoreatlas.plans.common import landed_folder, score_maps
 from scoreatlas.sinks import geojson
 from scoreatlas.sinks.layers import load_layer, save_layer
@@ -42,6 +44,18 @@ def static_state_layer(spark: SparkSession, data_dir: str, output: str | None =
     return save_layer(layer, _maps_folder(spark, output), "static_state")
 
 
+def seamless_city_layer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save and return the vertices of a printed city map that has no gaps or slivers between neighbours.
+
+    All cities are simplified together, so the unscored ones stay too, in grey.
+    """
+    maps = score_maps(spark, data_dir, spread=True)
+    vertices = explode_points(simplify_shared_borders(maps.cities.drop("geocodigo"), STATIC_TOLERANCE))
+    figures = maps.styled_cities().select("fid", "sg_uf", HEAD_COUNT, COMPOSITE, "fill")
+    layer = join_vertex_attributes(vertices, figures).fillna({"fill": MISSING_FILL})
+    return save_layer(layer, _maps_folder(spark, output), "seamless_city")
+
+
 def _exported(features: DataFrame, folder: str, layer: str, properties: list[str]) -> DataFrame:
     stored = stage(plain_geometry(features.select(*properties, "geometry")))
     geojson.export_geojson(stored, folder, layer, properties)

@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from scoreatlas.storage.scratch import write_table
 
@@ -12,7 +11,5 @@ logger = logging.getLogger(__name__)
 
 def report_unreadable(inputs: DataFrame, what: str, path: str) -> None:
     """Store the full list of unreadable inputs at a new path, and warn if it is not empty."""
-    seen = Observation()
-    write_table(inputs.observe(seen, F.count("*").alias("count")), path)
-    if count := seen.get["count"]:
+    if count := write_table(inputs, path).count():
         logger.warning("Unreadable %s: %d, listed in %s", what, count, path)

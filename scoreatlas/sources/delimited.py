@@ -124,10 +124,11 @@ def read_delimited(
     pass that finds this out.
     """
     tasks = task_count(files)
-    places = F.transform(F.lit([name.lower() for name in columns]), lambda name: F.array_position("layout", name))
+    names = F.lit([name.lower() for name in columns])
+    places = F.transform(names, lambda name: F.array_position("layout", name).cast("int") - 1)
     layouts = _layouts(files, separator, charset, tasks, block_bytes).withColumn("places", places)
     lines = _data_lines(layouts.drop("header", "layout"), separator, tasks, block_bytes)
-    values = [f"nullif(get(fields, int(places[{i}]) - 1), '') AS `{name}`" for i, name in enumerate(columns)]
+    values = [f"nullif(get(fields, get(places, {i})), '') AS `{name}`" for i, name in enumerate(columns)]
     return lines.selectExpr(*keep, *values)
 
 

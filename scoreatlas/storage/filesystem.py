@@ -3,6 +3,7 @@
 import os
 import posixpath
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -48,28 +49,21 @@ class Folder:
         with self.open(name) as file:
             return file.read()
 
-    def create(self, name: str) -> pa.NativeFile:
-        """Open a file for writing, making its parent folders."""
-        return self.filesystem.open_output_stream(self._with_parents(name), compression=None)
-
     def write(self, name: str, content: bytes) -> None:
-        with self.create(name) as file:
+        """Write a whole file. Several attempts of a task may do so at the same time."""
+        with self.replace(name, draft=posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft")) as file:
             file.write(content)
 
     @contextmanager
     def replace(self, name: str, draft: str) -> Iterator[pa.NativeFile]:
         """Write under the name ``draft``, then rename, so that ``name`` is never seen half written."""
-        target = self._with_parents(name)
-        with self.create(draft) as file:
-            yield file
-        self.filesystem.move(f"{self.root}/{draft}", target)
-
-    def _with_parents(self, name: str) -> str:
         if escapes_folder(name):
             raise ValueError(f"{name!r} would be written outside {self.root}")
-        path = posixpath.normpath(f"{self.root}/{name}")
-        self.filesystem.create_dir(posixpath.dirname(path))
-        return path
+        target, draft = (posixpath.normpath(f"{self.root}/{path}") for path in (name, draft))
+        self.filesystem.create_dir(posixpath.dirname(target))
+        with self.filesystem.open_output_stream(draft, compression=None) as file:
+            yield file
+        self.filesystem.move(draft, target)
 
 
 def escapes_folder(name: str) -> bool:

@@ -7,8 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from scoreatlas.storage.filesystem import resolve
 
@@ -69,7 +68,6 @@ def stage(table: DataFrame) -> DataFrame:
 
 
 def stage_measured(table: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
-    """Like :func:`stage`, and also return an aggregate taken on the way: by default the row count."""
-    seen = Observation()
-    staged = stage(table.observe(seen, (F.count("*") if measure is None else measure).alias("value")))
-    return staged, seen.get["value"]
+    """Like :func:`stage`, and also return one aggregate of the stored rows: by default their number."""
+    staged = stage(table)
+    return staged, staged.count() if measure is None else staged.select(measure).first()[0]

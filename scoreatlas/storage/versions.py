@@ -2,16 +2,18 @@
 
 An output folder holds one subfolder per run and a small file, ``CURRENT``, that names the one in
 force. A run writes its subfolder first and the pointer last, so readers find the old output or the
-new one whenever the run stops, and a job may read the table that it is replacing. Superseded
-subfolders are left to the storage's retention rules. Each output has one writer at a time.
+new one whenever the run stops, and a job may read the table that it is replacing. Nothing is deleted
+here: :func:`superseded_versions` tells a retention job what may go. Each output has one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreatlas.storage.filesystem import Folder
@@ -53,8 +55,15 @@ def new_version(folder: str, **notes: Any) -> Iterator[str]:
     number = previous.number + 1 if previous else 1
     name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
     yield f"{folder}/{name}"
-    with Folder(folder).replace(POINTER, draft=f".{name}.draft") as pointer:
-        pointer.write(json.dumps({"number": number, "name": name, "notes": notes}).encode())
+    Folder(folder).write(POINTER, json.dumps({"number": number, "name": name, "notes": notes}).encode())
+
+
+def superseded_versions(folder: str) -> list[str]:
+    """The earlier versions, finished or not, other than those the current one lists in its ``builds_on`` note."""
+    version, files = require_version(folder), Folder(folder)
+    names = {info.base_name for info in files.filesystem.get_file_info(fs.FileSelector(files.root))}
+    unused = (re.fullmatch(r"v(\d+)-[0-9a-f]{8}", name) for name in names - set(version.notes.get("builds_on", ())))
+    return sorted(f"{folder}/{name[0]}" for name in unused if name and int(name[1]) < version.number)
 
 
 def publish_table(table: DataFrame, folder: str, **notes: Any) -> DataFrame:

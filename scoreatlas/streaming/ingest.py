@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scoreatlas.exam import ANALYSIS_COLUMNS
 from scoreatlas.jobs.inputs import typed_records
+from scoreatlas.operators.columns import typed_subset
 from scoreatlas.storage.filesystem import path_of
 from scoreatlas.storage.scratch import stage
-from scoreatlas.storage.versions import current_version, publish_table, require_version
+from scoreatlas.storage.versions import current_version, publish_table
 from scoreatlas.streaming.runner import start_publishing, table_folder
 
 
 def _append_records(files: DataFrame, folder: str, batch_id: int) -> None:
-    """Each version holds one batch's records and names the earlier versions that it adds to."""
+    """Each version holds one batch's records and names the earlier versions that it builds on."""
     earlier = current_version(folder)
-    adds_to = [*earlier.notes["adds_to"], earlier.name] if earlier else []
-    publish_table(typed_records(stage(files)), folder, batch_id=batch_id, adds_to=adds_to)
+    builds_on = [*earlier.notes["builds_on"], earlier.name] if earlier else []
+    publish_table(typed_records(stage(files)), folder, batch_id=batch_id, builds_on=builds_on)
 
 
 def ingest_arriving_files(
@@ -36,7 +38,10 @@ def ingest_arriving_files(
 
 
 def load_ingested(spark: SparkSession, output: str) -> DataFrame:
-    """The records of all finished batches."""
+    """The records of all finished batches; none before the first file has arrived."""
     folder = table_folder(output)
-    version = require_version(folder)
-    return spark.read.parquet(*[f"{folder}/{name}" for name in version.notes["adds_to"]], version.path)
+    version = current_version(folder)
+    if version is None:
+        texts = [F.lit(None).cast("string").alias(name) for name in ("file_path", *ANALYSIS_COLUMNS)]
+        return typed_subset(spark.range(0).select(*texts), keep=["file_path"])
+    return spark.read.parquet(*[f"{folder}/{name}" for name in version.notes["builds_on"]], version.path)

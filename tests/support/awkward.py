@@ -50,6 +50,7 @@ def _microdata():
         candidate(7, "020", "AA", 650),
         candidate(8, "021", "AA", 650),
         candidate(9, "022", "AA", 650),
+        *[candidate(20 + i, "030", "EE", [0.1, 500 + i, 500, 600 - i * i, None]) for i in range(3)],
         candidate(10, "\U0001f5fa", "AA", 0.1),
     ]
     return records + records[::7] + records[-1:] * 2

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreatlas.operators.dissolve import dissolve
+from scoreatlas.operators.validation import validate_boundaries
+from scoreatlas.plans import geometry as geometry_queries
 from scoreatlas.plans import spatial
 from scoreatlas.plans.geometry_sql import BOUNDARY_FAULTS
 from scoreatlas.plans.spatial_sql import QUANTILE_CLASSES
@@ -53,7 +55,6 @@ def cover_counts(probes, shapes):
 
 def assert_is_union(pieces, geometries):
     assert sorted(piece["piece_no"] for piece in pieces) == list(range(1, len(pieces) + 1))
-    members = [list(rings_of(geometry).values()) for geometry in geometries]
     outlines = [list(rings_of(piece["geometry"]).values()) for piece in pieces]
     for piece, rings in zip(pieces, outlines):
         assert len(piece["geometry"]) == 1
@@ -63,7 +64,12 @@ def assert_is_union(pieces, geometries):
     all_rings = [points for rings in outlines for points in rings]
     assert not has_crossing(all_rings)
     assert set(Counter(frozenset(segment) for points in all_rings for segment in segments_of(points)).values()) <= {1}
+    assert_same_ground([piece["geometry"] for piece in pieces], geometries)
 
+
+def assert_same_ground(merged, geometries):
+    """Just beside every border, old or new, one merged shape covers what any of the geometries covers."""
+    outlines, members = ([list(rings_of(shape).values()) for shape in shapes] for shapes in (merged, geometries))
     borders = [(complex(*a), complex(*b)) for rings in members + outlines for points in rings for a, b in segments_of(points)]
     probes = np.array([a + 0.37 * (b - a) + side * (b - a) / abs(b - a) for a, b in borders for side in (3e-6j, -3e-6j)])
     in_members, unsure = cover_counts(probes, members)
@@ -111,3 +117,20 @@ def test_score_classes_are_the_union_of_their_sound_cities(spark, data_dir):
     for class_no, rows in grouped(sql_rows(members, data_dir), "class_no").items():
         assert_is_union(pieces.pop(class_no, []), [row["geometry"] for row in rows])
     assert not pieces
+
+
+def test_repaired_cities_have_no_faults_and_cover_the_same_ground(spark, data_dir):
+    faults = "short_ring OR open_ring OR repeated_point OR wrong_winding OR crossing OR stray_hole"
+    repaired = geometry_queries.repair_boundaries(spark, data_dir)
+    assert validate_boundaries(repaired).where(faults).isEmpty()
+
+    rows = grouped(rows_of(repaired), "fid")
+    stored = f"""
+        SELECT city_boundaries.*, {faults} AS repaired
+        FROM city_boundaries JOIN ({BOUNDARY_FAULTS}) USING (fid) WHERE layer = 'city'"""
+    for city in sql_rows(stored, data_dir):
+        (row,) = rows.pop((city["fid"],))
+        if city["repaired"]:
+            assert_same_ground([row.pop("geometry")], [city.pop("geometry")])
+        assert row == city
+    assert not rows

@@ -16,8 +16,10 @@ from scoreatlas.operators.shared_borders import simplify_shared_borders
 from scoreatlas.operators.simplify import simplify_boundaries
 from scoreatlas.operators.vertices import explode_points
 from scoreatlas.plans import geometry as queries
+from scoreatlas.plans import maps
+from scoreatlas.plans.styling_sql import STYLED_FEATURES
 from tests.support.builders import GEOMETRY, box, features, random_walks, ring
-from tests.support.compare import grouped, rows_of, stored_rows
+from tests.support.compare import grouped, rows_of, sql_rows, stored_rows
 from tests.support.plain_geometry import (
     assert_sound,
     assert_within_tolerance,
@@ -132,6 +134,20 @@ def test_neighbours_keep_identical_borders(spark, data_dir):
     assert_borders_stay_shared(geometries, rows_of(queries.simplify_shared_borders(spark, data_dir)), 0.008)
 
 
+def test_the_seamless_map_colours_every_city_on_shared_borders(spark, data_dir):
+    vertices = rows_of(maps.seamless_city_layer(spark, data_dir))
+    columns = ("fid", "nome", "sg_uf", "head_count", "nota_med", "fill")
+    expected = f"""
+        SELECT c.fid, c.nome, sg_uf, head_count, nota_med, coalesce(fill, '#808080') AS fill
+        FROM city_boundaries AS c LEFT JOIN {STYLED_FEATURES} AS s ON c.fid = s.fid AND layer = 'city'
+        WHERE len(flatten(flatten(geometry))) > 0"""
+    by_row = grouped(vertices, *columns)
+    assert by_row.keys() == grouped(sql_rows(expected, data_dir), *columns).keys()
+    once_per_feature = [row for rows in {key[0]: rows for key, rows in by_row.items()}.values() for row in rows]
+    geometries = {row["fid"]: row["geometry"] for row in stored_rows(data_dir, "city_boundaries")}
+    assert_borders_stay_shared(geometries, once_per_feature, 0.025)
+
+
 @pytest.mark.parametrize("tolerance", [0.8, 30.0])
 def test_borders_stay_shared_among_paths_that_merge_repeat_and_turn_back(spark, tolerance):
     geometries = random_walks(count=150, steps=25, spread=120, seed=1)
