@@ -58,10 +58,12 @@ def signed_area_sql(ring: str) -> str:
 
 def area_moment_sql(ring: str, axis: str) -> str:
     """SQL for the signed area times the offset of the centroid from the first point, along one axis."""
-    return _shoelace_sql(ring, f"(({ring}[i].{axis} - {ring}[0].{axis}) + ({ring}[i + 1].{axis} - {ring}[0].{axis})) / 6")
+    origin = f"{ring}[0].{axis}"
+    return _shoelace_sql(ring, f"(({ring}[i].{axis} - {origin}) + ({ring}[i + 1].{axis} - {origin})) / 6")
 
 
 def path_length(path: str) -> Column:
     """The sum of the distances between a path's consecutive points."""
     step = f"hypot({path}[i].x - {path}[i - 1].x, {path}[i].y - {path}[i - 1].y)"
-    return F.expr(f"IF(size({path}) < 2, 0D, aggregate(sequence(1, size({path}) - 1), 0D, (total, i) -> total + {step}))")
+    total = f"aggregate(sequence(1, size({path}) - 1), 0D, (total, i) -> total + {step})"
+    return F.expr(f"IF(size({path}) < 2, 0D, {total})")

@@ -28,7 +28,8 @@ _NEWTON_STEPS = 60
 
 def _solve(cells: pa.Table, factors: Sequence[str], logistic: bool) -> np.ndarray:
     """Fitted values by Newton's method. They are unique even where the effects are not."""
-    codes = [cells[factor].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy() for factor in factors]
+    categories = [cells[factor].combine_chunks().dictionary_encode(null_encoding="encode") for factor in factors]
+    codes = [category.indices.to_numpy() for category in categories]
     design = np.hstack([code[:, None] == np.arange(code.max() + 1) for code in codes]).astype(float)
     n = cells["n"].to_numpy()
     observed = cells["total"].to_numpy() / n
@@ -54,7 +55,8 @@ def _backfit(cells: DataFrame, factors: Sequence[str], logistic: bool) -> DataFr
     limited = f"least(greatest(effect, -{_MAX_LOG_ODDS}D), {_MAX_LOG_ODDS}D)"
     fitted = f"1 / (1 + exp(-{limited}))" if logistic else "effect"
     residual = "sum(total - n * fitted)"
-    step = f"least(greatest({residual} / sum(n * fitted * (1 - fitted)), -1), 1)" if logistic else f"{residual} / sum(n)"
+    newton_step = f"least(greatest({residual} / sum(n * fitted * (1 - fitted)), -1), 1)"
+    step = newton_step if logistic else f"{residual} / sum(n)"
     tolerance = 1e-4 if logistic else 1e-10
 
     columns = cells.columns
@@ -94,7 +96,8 @@ def fit_additive(
 
 def value_added(rows: DataFrame, value: str, factors: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, the ``observed_mean`` of ``value``, and the ``expected_mean`` given its rows' factors."""
-    groups = stage(rows.dropna(subset=value).groupBy(*keys, *factors).agg(F.count("*").alias("n"), F.sum(value).alias("total")))
+    alike = rows.dropna(subset=value).groupBy(*keys, *factors)
+    groups = stage(alike.agg(F.count("*").alias("n"), F.sum(value).alias("total")))
     fit = fit_additive(groups.groupBy(*factors).agg(F.sum("n").alias("n"), F.sum("total").alias("total")), factors)
     return (
         join_null_safe(groups, fit, factors)

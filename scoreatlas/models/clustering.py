@@ -30,7 +30,7 @@ def _nearest(centres: Centres) -> Column:
 
 
 def _means(typed: DataFrame, dimensions: int, moved: Column) -> list:
-    """Per ``type``, in ascending order of its centre's sum: ``centre``, ``size`` and the points that ``moved`` to it."""
+    """Per ``type``, by ascending sum of its centre: ``centre``, ``size`` and the points that ``moved`` to it."""
     centre = F.expr(f"array({', '.join(f'avg(point[{i}])' for i in range(dimensions))}) AS centre")
     means = typed.groupBy("type").agg(centre, F.count("*").alias("size"), F.count_if(moved).alias("moved")).collect()
     return sorted(means, key=lambda mean: (sum(mean.centre), mean.centre))
@@ -52,7 +52,9 @@ def k_means(table: DataFrame, features: Sequence[str], order: Sequence[Column |
     """
     ordered = running_totals(table.dropna(subset=list(features)), [], order)
     small, spare = f"(rows_total DIV {k})", f"(rows_total % {k})"
-    group = f"IF(rows_before < {spare} * ({small} + 1), rows_before DIV ({small} + 1), (rows_before - {spare}) DIV {small})"
+    group = f"""IF(rows_before < {spare} * ({small} + 1),
+        rows_before DIV ({small} + 1),
+        (rows_before - {spare}) DIV {small})"""
     points = stage(ordered.select(*table.columns, F.array(*features).alias("point"), F.expr(f"int({group}) AS type")))
     k = points.select("point").distinct().limit(k).count()
 

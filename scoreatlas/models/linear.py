@@ -31,7 +31,8 @@ def moments(table: DataFrame, columns: Sequence[str]) -> Moments:
         [f"double(min(`{column}`) < max(`{column}`))" for column in columns],
         [f"covar_pop(`{a}`, `{b}`)" for a, b in combinations_with_replacement(columns, 2)],
     ]
-    n, *summary = table.dropna(subset=list(columns)).selectExpr("count(*)", *[f"array({', '.join(items)})" for items in lists]).first()
+    arrays = [f"array({', '.join(items)})" for items in lists]
+    n, *summary = table.dropna(subset=list(columns)).selectExpr("count(*)", *arrays).first()
     means, varies, products = (np.array(values, dtype=float) for values in summary)
     covariance = np.zeros((len(columns), len(columns)))
     upper = np.triu_indices(len(columns))
@@ -50,7 +51,10 @@ def impute_linearly(table: DataFrame, target: str, predictors: Sequence[str]) ->
         scale = np.where(summary.deviations > 0, summary.deviations, 1)[:-1]
         correlation = summary.covariance[:-1, :-1] / np.outer(scale, scale)
         slopes = np.linalg.lstsq(correlation, summary.covariance[:-1, -1] / scale, rcond=1e-12)[0] / scale
-        terms = [(F.col(name) - mean) * slope for name, mean, slope in zip(predictors, summary.means.tolist(), slopes.tolist())]
+        terms = [
+            (F.col(name) - mean) * slope
+            for name, mean, slope in zip(predictors, summary.means.tolist(), slopes.tolist())
+        ]
         prediction = sum(terms, F.lit(float(summary.means[-1])))
     lacking = table.where(F.col(target).isNull()).dropna(subset=list(predictors))
     return lacking.withColumns({"prediction": prediction, "n_train": F.lit(summary.n).cast("bigint")})

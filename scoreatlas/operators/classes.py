@@ -16,22 +16,20 @@ CLASSES = 5
 MAX_BINS = 20_000
 
 
-def _with_limits(table: DataFrame, classed_values: DataFrame, value: str) -> DataFrame:
-    limits = classed_values.groupBy("class_no").agg(F.min(value).alias("class_min"), F.max(value).alias("class_max"))
-    # One row per class.
-    return table.join(F.broadcast(limits), "class_no").select(*table.columns, "class_min", "class_max")
-
-
 def quantile_classes(table: DataFrame, value: str, classes: int = CLASSES) -> DataFrame:
     """Add ``class_no``, ``class_min`` and ``class_max`` for classes that are equally full, ties permitting."""
     class_no = f"int({classes} * rows_before DIV rows_total) + 1 AS class_no"
     classed = value_counts(table.dropna(subset=value), [], value).selectExpr(value, class_no)
-    return table.join(_with_limits(classed, classed, value), value).select(*table.columns, "class_no", "class_min", "class_max")
+    limits = classed.groupBy("class_no").agg(F.min(value).alias("class_min"), F.max(value).alias("class_max"))
+    # The broadcast side has one row per class.
+    described = classed.join(F.broadcast(limits), "class_no")
+    return table.join(described, value).select(*table.columns, "class_no", "class_min", "class_max")
 
 
 def _histogram(table: DataFrame, value: str, max_bins: int) -> DataFrame:
     """Bins of ``low``, ``high``, ``rows`` and ``mean``: one per distinct value, or coarser if those are too many."""
-    values = table.groupBy(value).count().selectExpr(f"{value} AS low", f"{value} AS high", "count AS rows", f"{value} AS mean")
+    counts = table.groupBy(value).count()
+    values = counts.selectExpr(f"{value} AS low", f"{value} AS high", "count AS rows", f"{value} AS mean")
     bins, n_bins = stage_measured(values)
     width = None
     while n_bins > max_bins:

@@ -53,7 +53,8 @@ def rasterize(features: DataFrame, cells_per_degree: int = 40, key: str = "fid")
         .withColumn("cell_y", F.expr(f"explode(sequence({next_centre('y1')}, {next_centre('y2')} - 1))"))
         .withColumn("y", F.expr(f"(cell_y + 0.5D) / {cells_per_degree}"))
     )
-    rows = crossings.groupBy(key, "cell_y").agg(F.expr(f"sort_array(collect_list({next_centre(_CROSSING_X)})) AS edges"))
+    edges = F.expr(f"sort_array(collect_list({next_centre(_CROSSING_X)})) AS edges")
+    rows = crossings.groupBy(key, "cell_y").agg(edges)
     spans = rows.withColumn("i", F.expr("explode(sequence(1, size(edges) - 1, 2))")).where("edges[i - 1] < edges[i]")
     covered = spans.select(F.expr("explode(sequence(edges[i - 1], edges[i] - 1)) AS cell_x"), "cell_y", key)
     return covered.groupBy("cell_x", "cell_y").agg(F.min(key).alias(key))

@@ -69,7 +69,9 @@ def subject_correlations(cohort: DataFrame) -> DataFrame:
     return correlations.select("scope", STATE, *names, "n_pairs", "correlation")
 
 
-def approx_score_quantiles(cohort: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 5000) -> DataFrame:
+def approx_score_quantiles(
+    cohort: DataFrame, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 5000
+) -> DataFrame:
     """Percentiles of each subject per state and overall, off by at most 1 / ``accuracy`` of the ranks."""
     shares = [percent / 100 for percent in percentiles]
     sketches = [
@@ -78,7 +80,12 @@ def approx_score_quantiles(cohort: DataFrame, percentiles: Sequence[int] = PERCE
     ]
     summary = by_subject(_by_state_and_country(cohort).agg(F.expr(_SCOPE), *sketches), ["scope", STATE], "sketch")
     return summary.select("*", F.posexplode("sketch.scores").alias("i", "score")).select(
-        "scope", STATE, "subject", F.lit(list(percentiles))[F.col("i")].alias("pct"), F.expr("sketch.n AS n_scores"), "score"
+        "scope",
+        STATE,
+        "subject",
+        F.lit(list(percentiles))[F.col("i")].alias("pct"),
+        F.expr("sketch.n AS n_scores"),
+        "score",
     )
 
 
@@ -99,7 +106,9 @@ def approx_distinct_counts(records: DataFrame, columns: Mapping[str, str], preci
     return merged.select("scope", STATE, "n_rows", *columns)
 
 
-def stratified_sample(population: DataFrame, strata: Sequence[str], key: str, one_in: int = 10, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    population: DataFrame, strata: Sequence[str], key: str, one_in: int = 10, seed: int = 0
+) -> DataFrame:
     """Draw exactly one in ``one_in`` of each stratum, rounded up, adding ``stratum_size`` and ``weight``.
 
     Rows are drawn in the order of a seeded hash of their unique ``key``, so the sample does not depend

@@ -36,7 +36,7 @@ def adjacency(features: DataFrame, code: str = "geocodigo") -> DataFrame:
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("inline(array((city_a AS city, city_b AS neighbour), (city_b AS city, city_a AS neighbour)))")
+    return pairs.selectExpr("stack(2, city_a, city_b, city_b, city_a) AS (city, neighbour)")
 
 
 def local_outliers(scores: DataFrame, pairs: DataFrame, code: str = "geocodigo") -> DataFrame:
@@ -45,7 +45,9 @@ def local_outliers(scores: DataFrame, pairs: DataFrame, code: str = "geocodigo")
     around = theirs.groupBy(F.col("city").alias(code)).agg(
         F.count("*").alias("n"), F.avg("score").alias("mean"), F.min("score").alias("low"), F.max("score").alias("high")
     )
-    kind = "CASE WHEN n IS NULL THEN 'alone' WHEN score > high THEN 'peak' WHEN score < low THEN 'pit' ELSE 'between' END"
+    kind = """CASE
+        WHEN n IS NULL THEN 'alone' WHEN score > high THEN 'peak' WHEN score < low THEN 'pit' ELSE 'between'
+    END"""
     return scores.join(around, code, "left").selectExpr(
         code, "score", "coalesce(n, 0) AS n_neighbours", "mean AS neighbour_mean", f"{kind} AS kind"
     )

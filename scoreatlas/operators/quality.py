@@ -85,10 +85,13 @@ def key_reconciliation(records: DataFrame, cities: DataFrame) -> DataFrame:
         WHEN n_features > 1 THEN 'several_features'
         ELSE 'ok'
     END"""
-    return both_sides.where("city_code IS NOT NULL").groupBy("city_code").agg(*sums).withColumn("status", F.expr(status))
+    codes = both_sides.where("city_code IS NOT NULL").groupBy("city_code").agg(*sums)
+    return codes.withColumn("status", F.expr(status))
 
 
-def duplicate_records(records: DataFrame, key: str = CANDIDATE, compared: Sequence[str] = ANALYSIS_COLUMNS) -> DataFrame:
+def duplicate_records(
+    records: DataFrame, key: str = CANDIDATE, compared: Sequence[str] = ANALYSIS_COLUMNS
+) -> DataFrame:
     """The keys delivered more than once: in how many records, files and versions, and in which file last.
 
     ``records`` needs ``file_path`` and ``delivered_at``. Spark shuffles distinct counts by key and
@@ -111,7 +114,8 @@ def _rules(dictionary: DataFrame, columns: Sequence[str], max_inline_codes: int)
     """One row per described column: ``kind`` and limits of its first entry, and its ``codes`` if they are few."""
     entries = dictionary.where(F.col("column_name").isin(*columns))
     rules = entries.groupBy("column_name").agg(
-        F.expr("min_by((kind, min_value, max_value), entry_id) AS first"), (F.count("code") <= max_inline_codes).alias("few")
+        F.expr("min_by((kind, min_value, max_value), entry_id) AS first"),
+        (F.count("code") <= max_inline_codes).alias("few"),
     )
     listed = entries.join(rules, "column_name").groupBy("column_name", "first", "few")
     return listed.agg(F.expr("collect_set(IF(few, code, NULL)) AS codes")).select("*", "first.*").collect()

@@ -39,7 +39,9 @@ def running_totals(
         window = Window.partitionBy(*group).orderBy(*sort)
         frames = {"before": -1, "total": Window.unboundedFollowing}
         return {
-            f"{name}_{part}": F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, end)), F.lit(0))
+            f"{name}_{part}": F.coalesce(
+                F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, end)), F.lit(0)
+            )
             for name, value in values.items()
             for part, end in frames.items()
         }

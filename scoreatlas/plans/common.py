@@ -56,7 +56,8 @@ def scores_of_totals(totals: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 def city_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``geocodigo`` and ``score`` of the scored cities, staged so that the candidates are scanned once."""
-    return stage(scores_of_totals(score_totals(cohort(spark, data_dir), [CITY]), cities(spark, data_dir)).drop(HEAD_COUNT))
+    totals = score_totals(cohort(spark, data_dir), [CITY])
+    return stage(scores_of_totals(totals, cities(spark, data_dir)).drop(HEAD_COUNT))
 
 
 def landed_folder(spark: SparkSession, data_dir: str, name: str) -> str:

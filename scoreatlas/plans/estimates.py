@@ -25,7 +25,8 @@ def shrunken_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's mean beside what its candidates' income, school type and sex predict."""
-    return additive.value_added(_with_mean_score(spark, data_dir), "mean_score", [INCOME, SCHOOL_TYPE, SEX], [CITY, STATE])
+    circumstances = [INCOME, SCHOOL_TYPE, SEX]
+    return additive.value_added(_with_mean_score(spark, data_dir), "mean_score", circumstances, [CITY, STATE])
 
 
 def absence_model(spark: SparkSession, data_dir: str) -> DataFrame:

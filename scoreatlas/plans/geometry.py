@@ -75,7 +75,9 @@ def simplify_shared_borders(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_zoom_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pixel outlines of both layers for zooms 4 to 8, thinned to what each zoom can show."""
     return union_layers(
-        city=simplify.project_zoom_levels(cities(spark, data_dir, spread=True).select("fid", "geometry"), simplify.CITY_PIXELS),
+        city=simplify.project_zoom_levels(
+            cities(spark, data_dir, spread=True).select("fid", "geometry"), simplify.CITY_PIXELS
+        ),
         state=simplify.project_zoom_levels(states(spark, data_dir).select("fid", "geometry"), simplify.STATE_PIXELS),
     )
 

@@ -14,7 +14,8 @@ REGION_PARTS = """
 
 CITY_VERTICES = f"""
     WITH pieces AS (
-        SELECT layer, fid, polygon_no, ring_no, row_number() OVER (PARTITION BY fid ORDER BY polygon_no, ring_no) AS piece
+        SELECT layer, fid, polygon_no, ring_no,
+               row_number() OVER (PARTITION BY fid ORDER BY polygon_no, ring_no) AS piece
         FROM {RINGS} WHERE layer = 'city')
     SELECT fid, polygon_no, ring_no, point_no, x, y, ring_no > 1 AS hole, piece, fid || '.' || piece AS ring_group,
            geocodigo, nome
@@ -59,7 +60,8 @@ AREAS_AND_CENTROIDS = f"""
 
 
 def _side(segment: str, x: str, y: str) -> str:
-    return f"sign(({segment}.next_x - {segment}.x) * ({y} - {segment}.y) - ({segment}.next_y - {segment}.y) * ({x} - {segment}.x))"
+    dx, dy = (f"({segment}.next_{axis} - {segment}.{axis})" for axis in "xy")
+    return f"sign({dx} * ({y} - {segment}.y) - {dy} * ({x} - {segment}.x))"
 
 
 def _flagged(faulty: str) -> str:
@@ -79,7 +81,8 @@ _STRAY_HOLE = f"""
     SELECT layer, fid FROM (FROM points WHERE ring_no > 1 AND point_no = 1) AS h
     LEFT JOIN (FROM points WHERE ring_no = 1) AS s USING (layer, fid, polygon_no)
     GROUP BY layer, fid, polygon_no, h.ring_no
-    HAVING count(*) FILTER ((s.y > h.y) <> (s.next_y > h.y) AND {_side("s", "h.x", "h.y")} = sign(s.next_y - s.y)) % 2 = 0
+    HAVING count(*) FILTER ((s.y > h.y) <> (s.next_y > h.y)
+                            AND {_side("s", "h.x", "h.y")} = sign(s.next_y - s.y)) % 2 = 0
        AND count(*) FILTER ({_side("s", "h.x", "h.y")} = 0
                             AND (s.x - h.x) * (s.next_x - h.x) <= 0 AND (s.y - h.y) * (s.next_y - h.y) <= 0) = 0"""
 

@@ -80,7 +80,8 @@ def save_layers(spark: SparkSession, data_dir: str, output: str | None = None) -
     maps, folder = score_maps(spark, data_dir), _maps_folder(spark, output)
     styled = {"city": maps.styled_cities(), "state": maps.styled_states()}
     for layer in ("city", "state", "state"):
-        save_layer(styled[layer].select("fid", "sg_uf", "nome", HEAD_COUNT, COMPOSITE, "fill", "geometry"), folder, layer)
+        stored = styled[layer].select("fid", "sg_uf", "nome", HEAD_COUNT, COMPOSITE, "fill", "geometry")
+        save_layer(stored, folder, layer)
     return union_layers(**{layer: load_layer(spark, folder, layer) for layer in styled})
 
 

@@ -20,7 +20,9 @@ def _label(column: str) -> str:
     return f"coalesce((SELECT first(code_label ORDER BY entry_id) {entries}), 'unknown')"
 
 
-_GROUPED_NAMES = ", ".join(f"if(grouping({name}) = 0, '{name}', NULL)" for name in ("sg_uf", "sex", "school_type", "income"))
+_GROUPED_NAMES = ", ".join(
+    f"if(grouping({name}) = 0, '{name}', NULL)" for name in ("sg_uf", "sex", "school_type", "income")
+)
 
 SUBGROUP_PROFILES = f"""
     SELECT coalesce(nullif(concat_ws(',', {_GROUPED_NAMES}), ''), 'all') AS grouped_by,

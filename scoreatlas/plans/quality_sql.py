@@ -5,7 +5,9 @@ from scoreatlas.plans.common_sql import COHORT, IN_COHORT, flag, number, typed
 
 
 def _cells(columns: tuple[str, ...]) -> str:
-    selects = [f"SELECT {CANDIDATE}, '{column}' AS column_name, {column} AS raw_value FROM microdata" for column in columns]
+    selects = [
+        f"SELECT {CANDIDATE}, '{column}' AS column_name, {column} AS raw_value FROM microdata" for column in columns
+    ]
     return f"({' UNION ALL '.join(selects)})"
 
 
@@ -26,7 +28,8 @@ CAST_LOSSES = " UNION ALL ".join(
 _FATES = ("trainee", "unknown_flag", "expelled", "absent", "unknown_attendance", "cohort")
 
 COHORT_FUNNEL = f"""
-    SELECT {STATE}, count(*) AS n_rows, {", ".join(f"count(*) FILTER (fate = '{fate}') AS n_{fate}" for fate in _FATES)},
+    SELECT {STATE}, count(*) AS n_rows,
+           {", ".join(f"count(*) FILTER (fate = '{fate}') AS n_{fate}" for fate in _FATES)},
            count(*) FILTER (fate = 'cohort') / count(*) AS cohort_share
     FROM (SELECT {STATE}, CASE
               WHEN {IN_COHORT} THEN 'cohort'
@@ -41,7 +44,8 @@ COHORT_FUNNEL = f"""
 KEY_RECONCILIATION = f"""
     WITH mapped AS (SELECT geocodigo AS city_code, count(*) AS features FROM city_boundaries GROUP BY 1),
     sat AS (SELECT {CITY} AS city_code, count(*) AS heads, count(DISTINCT [{STATE}]) AS states FROM {COHORT} GROUP BY 1)
-    SELECT city_code, coalesce(features, 0) AS n_features, coalesce(heads, 0) AS head_count, coalesce(states, 0) AS n_states,
+    SELECT city_code, coalesce(features, 0) AS n_features, coalesce(heads, 0) AS head_count,
+           coalesce(states, 0) AS n_states,
            CASE WHEN features IS NULL THEN 'no_boundary' WHEN heads IS NULL THEN 'no_candidates'
                 WHEN states > 1 THEN 'several_states' WHEN features > 1 THEN 'several_features' ELSE 'ok' END AS status
     FROM mapped FULL JOIN sat USING (city_code) WHERE city_code IS NOT NULL"""
@@ -51,8 +55,10 @@ DICTIONARY_FAILURES = f"""
     SELECT DISTINCT * FROM (
         SELECT {CANDIDATE}, column_name, raw_value, CASE
             WHEN kind = 'code' AND NOT EXISTS (
-                FROM data_dictionary AS d WHERE d.column_name = rules.column_name AND d.code = raw_value) THEN 'unknown_code'
+                FROM data_dictionary AS d WHERE d.column_name = rules.column_name AND d.code = raw_value
+            ) THEN 'unknown_code'
             WHEN kind = 'number' AND value IS NULL THEN 'not_a_number'
             WHEN kind = 'number' AND (value < min_value OR value > max_value) THEN 'out_of_range' END AS reason
-        FROM (SELECT *, {number("raw_value")} AS value FROM {_cells(RECORD_COLUMNS[1:])}) JOIN rules USING (column_name))
+        FROM (SELECT *, {number("raw_value")} AS value FROM {_cells(RECORD_COLUMNS[1:])})
+        JOIN rules USING (column_name))
     WHERE raw_value IS NOT NULL AND reason IS NOT NULL"""

@@ -37,7 +37,8 @@ def city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fully scored candidate's exact rank in the country, the state and the city."""
-    candidates = cohort(spark, data_dir).select(CANDIDATE, CITY, STATE, F.round(row_mean(SCORES), 6).alias("mean_score"))
+    mean_score = F.round(row_mean(SCORES), 6).alias("mean_score")
+    candidates = cohort(spark, data_dir).select(CANDIDATE, CITY, STATE, mean_score)
     scopes = {"country": None, "state": STATE, "city": CITY}
     ranked = rank_within(stage(candidates.distinct()).dropna(subset="mean_score"), "mean_score", scopes)
     ranks = [f"{scope}_rank" for scope in scopes]

@@ -69,7 +69,9 @@ def locate_cities_in_states(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(by_city, "geocodigo", "left")
         .join(by_state, ["geocodigo", "sigla"], "left")
         .fillna(0, [HEAD_COUNT, "n_matching"])
-        .selectExpr("fid", "geocodigo", "sigla", HEAD_COUNT, f"nvl2(sigla, {HEAD_COUNT} - n_matching, NULL) AS n_mismatched")
+        .selectExpr(
+            "fid", "geocodigo", "sigla", HEAD_COUNT, f"nvl2(sigla, {HEAD_COUNT} - n_matching, NULL) AS n_mismatched"
+        )
     )
 
 

@@ -26,7 +26,8 @@ LOCAL_OUTLIERS = f"""
     SELECT own.geocodigo, own.score, count(other.score) AS n_neighbours, avg(other.score) AS neighbour_mean,
            CASE WHEN count(other.score) = 0 THEN 'alone' WHEN bool_and(own.score > other.score) THEN 'peak'
                 WHEN bool_and(own.score < other.score) THEN 'pit' ELSE 'between' END AS kind
-    FROM scores AS own LEFT JOIN {_LINKS} ON city = own.geocodigo LEFT JOIN scores AS other ON neighbour = other.geocodigo
+    FROM scores AS own
+    LEFT JOIN {_LINKS} ON city = own.geocodigo LEFT JOIN scores AS other ON neighbour = other.geocodigo
     GROUP BY 1, 2"""
 
 HIGH_SCORE_CLUSTERS = f"""
@@ -68,7 +69,7 @@ CITIES_IN_STATES = f"""
 CHOROPLETH_CELLS = f"""
     WITH points AS MATERIALIZED (FROM {POINTS} WHERE layer = 'city'),
     near AS (
-        SELECT *, unnest(range(CAST(least(y, next_y) * 40 - 2 AS INTEGER), CAST(greatest(y, next_y) * 40 + 2 AS INTEGER)))
+        SELECT *, unnest(range(CAST(least(y, next_y) * 40 - 2 AS INT), CAST(greatest(y, next_y) * 40 + 2 AS INT)))
                   AS cell_y
         FROM points),
     box_columns AS (

@@ -62,5 +62,6 @@ def graticule(spark: SparkSession, data_dir: str) -> DataFrame:
 def subject_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """One city map per subject, each coloured on its own range."""
     means = by_subject(stage(join_city_stats(spark, data_dir)), ["fid", STATE, HEAD_COUNT], "mean_score")
-    colored = scales.color_scale(means.withColumn("mean_score", round_score("mean_score")), "mean_score", by=["subject"])
+    rounded = means.withColumn("mean_score", round_score("mean_score"))
+    colored = scales.color_scale(rounded, "mean_score", by=["subject"])
     return colored.select("subject", "fid", STATE, HEAD_COUNT, "mean_score", "fill")

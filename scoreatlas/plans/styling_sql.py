@@ -7,7 +7,7 @@ from scoreatlas.plans.profiles_sql import CITY_PROFILE, STATE_PROFILE
 
 
 def _scaled(value: str, low: str, high: str) -> str:
-    return f"(CASE WHEN {value} IS NULL THEN NULL WHEN {low} = {high} THEN 0.5 ELSE ({value} - {low}) / ({high} - {low}) END)"
+    return f"if({value} IS NULL, NULL, if({low} = {high}, 0.5, ({value} - {low}) / ({high} - {low})))"
 
 
 def _fill(scaled: str) -> str:
@@ -57,13 +57,15 @@ STATE_STATS = f"""
     FROM state_boundaries LEFT JOIN ({STATE_PROFILE}) ON sigla = {STATE}"""
 
 _MAPPED = f"""(
-    SELECT 'city' AS layer, fid, {STATE} AS sg_uf, nome, head_count, nota_med FROM ({CITY_STATS}) WHERE nota_med IS NOT NULL
+    SELECT 'city' AS layer, fid, {STATE} AS sg_uf, nome, head_count, nota_med
+    FROM ({CITY_STATS}) WHERE nota_med IS NOT NULL
     UNION ALL SELECT 'state', fid, sigla, nome, head_count, nota_med FROM ({STATE_STATS}))"""
 
 STYLED_FEATURES = f"""(
     SELECT *, {_fill("scaled")} AS fill,
            if(layer = 'city',
-              '<strong>Cidade: </strong>' || {_escaped("nome")} || '<br><strong>Estado: </strong>' || {_escaped("sg_uf")},
+              '<strong>Cidade: </strong>' || {_escaped("nome")}
+              || '<br><strong>Estado: </strong>' || {_escaped("sg_uf")},
               '<strong>Estado: </strong>' || {_escaped("nome")})
            || '<br><strong>Média das notas: </strong>' || coalesce({_plain("nota_med")}, 'NA')
            || '<br><strong>nº de provas analisadas: </strong>' || coalesce(CAST(head_count AS VARCHAR), 'NA') AS popup
@@ -81,7 +83,8 @@ FEATURE_POPUPS = f"SELECT layer, fid, sg_uf, popup FROM {STYLED_FEATURES}"
 _DOMAINS = f"(SELECT layer, domain_min AS low, domain_max AS high FROM ({VALUE_DOMAINS}))"
 
 LEGEND_BREAKS = f"""
-    SELECT layer, place AS break_no, tick AS break_value, {_fill("scaled")} AS fill, '   ' || {_plain("tick")} AS break_label
+    SELECT layer, place AS break_no, tick AS break_value, {_fill("scaled")} AS fill,
+           '   ' || {_plain("tick")} AS break_label
     FROM (SELECT *, {_scaled("tick", "low", "high")} AS scaled FROM {_breaks(_DOMAINS, "layer")})"""
 
 _AXES = f"""(

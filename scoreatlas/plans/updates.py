@@ -30,7 +30,8 @@ def upsert_corrections(spark: SparkSession, data_dir: str, output: str | None =
 def refresh_city_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored city profile after the corrections were applied in batches, in order of arrival."""
     changes = read_table(spark, data_dir, "corrections")
-    return corrections.refresh_city_profile(microdata(spark, data_dir), changes, output or scratch_folder(spark, "profile"))
+    folder = output or scratch_folder(spark, "profile")
+    return corrections.refresh_city_profile(microdata(spark, data_dir), changes, folder)
 
 
 def stream_city_profile(spark: SparkSession, data_dir: str) -> DataFrame:

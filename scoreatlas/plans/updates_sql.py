@@ -10,7 +10,8 @@ _DECIDING = f"""(
     QUALIFY row_number() OVER (PARTITION BY {CANDIDATE} ORDER BY issued_at DESC, correction_id DESC) = 1)"""
 
 CORRECTED_CANDIDATES = f"""
-    SELECT DISTINCT {_RECORD}, CAST(NULL AS BIGINT) AS correction_id FROM microdata ANTI JOIN corrections USING ({CANDIDATE})
+    SELECT DISTINCT {_RECORD}, CAST(NULL AS BIGINT) AS correction_id
+    FROM microdata ANTI JOIN corrections USING ({CANDIDATE})
     UNION ALL SELECT {_RECORD}, correction_id FROM {_DECIDING} WHERE change_type = 'upsert'"""
 
 CORRECTED_CITY_PROFILE = f"""
@@ -18,7 +19,8 @@ CORRECTED_CITY_PROFILE = f"""
     FROM ({typed(f"({CORRECTED_CANDIDATES})")}) WHERE {IN_COHORT} GROUP BY 1, 2"""
 
 LATEST_CORRECTIONS = f"""
-    SELECT {CANDIDATE}, correction_id, change_type, coalesce(change_type = 'upsert' AND {IN_COHORT}, false) AS in_cohort,
+    SELECT {CANDIDATE}, correction_id, change_type,
+           coalesce(change_type = 'upsert' AND {IN_COHORT}, false) AS in_cohort,
            n_corrections
     FROM ({typed(_DECIDING)})"""
 

@@ -95,7 +95,9 @@ def _describe(contents: Sequence[tuple[str, int]], fields: dict[str, str]) -> by
     return json.dumps(description, indent=2).encode()
 
 
-def write_vector_tiles(shapes: DataFrame, folder: str, properties: Sequence[str], page_bytes: int = PAGE_BYTES) -> DataFrame:
+def write_vector_tiles(
+    shapes: DataFrame, folder: str, properties: Sequence[str], page_bytes: int = PAGE_BYTES
+) -> DataFrame:
     """Publish cut shapes, tagged with their ``layer``, as tiles. Returns the stored manifest of files.
 
     A tile much larger than ``page_bytes`` is dealt over pages ``y.mvt``, ``y.1.mvt`` and so on, each a
@@ -118,7 +120,8 @@ def write_vector_tiles(shapes: DataFrame, folder: str, properties: Sequence[str]
             target = Folder(path)
             for (zoom, x, y, page_no), group in groupby(features, itemgetter(*page_key)):
                 rows = list(group)
-                tile = b"".join(_layer(name, members, properties) for name, members in groupby(rows, itemgetter("layer")))
+                layers = groupby(rows, itemgetter("layer"))
+                tile = b"".join(_layer(name, members, properties) for name, members in layers)
                 name = f"{zoom}/{x}/{y}.{page_no}.mvt" if page_no else f"{zoom}/{x}/{y}.mvt"
                 target.write(name, tile)
                 yield rows[0] | {"tile_path": name, "n_features": len(rows), "n_bytes": len(tile)}

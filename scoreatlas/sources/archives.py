@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import groupby
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,7 +132,8 @@ def extract_archives(archives: DataFrame, target: str) -> DataFrame:
     # joined back by archive as well as by name.
     latest = F.max(F.struct("delivered_at", "file_path", "folder", "entry")).alias("latest")
     winners = members.where("NOT escapes").groupBy("member").agg(latest).select("member", "latest.*")
-    written = stage(map_rows(_spread(winners, tasks), write_members, "file_path string, member string, written boolean"))
+    receipts = "file_path string, member string, written boolean"
+    written = stage(map_rows(_spread(winners, tasks), write_members, receipts))
 
     status = "CASE WHEN escapes THEN 'rejected' WHEN written THEN 'written' ELSE 'overwritten' END AS status"
     manifest = members.join(written, ["file_path", "member"], "left").selectExpr(

@@ -106,7 +106,8 @@ def _data_lines(layouts: DataFrame, separator: str, tasks: int, block_bytes: int
     """One row per non-empty ``line`` after the header, with its ``fields``."""
     lines = F.expr(r"explode(split(replace(decode(block, charset), '\r\n', '\n'), '\n')) AS line")
     blocks = _blocks(layouts, "data_start", tasks, block_bytes)
-    return blocks.select(*layouts.columns, lines).where("line <> ''").withColumn("fields", split_fields("line", separator))
+    records = blocks.select(*layouts.columns, lines).where("line <> ''")
+    return records.withColumn("fields", split_fields("line", separator))
 
 
 def read_delimited(
@@ -124,11 +125,12 @@ def read_delimited(
     pass that finds this out.
     """
     tasks = task_count(files)
-    names = F.lit([name.lower() for name in columns])
-    places = F.transform(names, lambda name: F.array_position("layout", name).cast("int") - 1)
-    layouts = _layouts(files, separator, charset, tasks, block_bytes).withColumn("places", places)
+    places = {
+        f"place_{i}": F.array_position("layout", name.lower()).cast("int") - 1 for i, name in enumerate(columns)
+    }
+    layouts = _layouts(files, separator, charset, tasks, block_bytes).withColumns(places)
     lines = _data_lines(layouts.drop("header", "layout"), separator, tasks, block_bytes)
-    values = [f"nullif(get(fields, get(places, {i})), '') AS `{name}`" for i, name in enumerate(columns)]
+    values = [f"nullif(get(fields, {place}), '') AS `{name}`" for place, name in zip(places, columns)]
     return lines.selectExpr(*keep, *values)
 
 
@@ -169,7 +171,9 @@ def profile_encodings(files: DataFrame, head_lines: int = 1000, block_bytes: int
         "file_path", "start", rf"split(decode(block, '{LATIN1}'), '\n') AS parts"
     )
     lines = parts.selectExpr(
-        "file_path", "start", "posexplode_outer(slice(parts, 1, size(parts) - int(element_at(parts, -1) = ''))) AS (i, line)"
+        "file_path",
+        "start",
+        "posexplode_outer(slice(parts, 1, size(parts) - int(element_at(parts, -1) = ''))) AS (i, line)",
     ).selectExpr(
         "*",
         "octet_length(line) > length(line) AS non_ascii",

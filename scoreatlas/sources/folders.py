@@ -53,7 +53,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     if source.exists(INVENTORY):
         files = spark.read.schema(_INVENTORY_SCHEMA).parquet(f"{folder}/{INVENTORY}")
     else:
-        found = [info for info in source.filesystem.get_file_info(fs.FileSelector(source.root, recursive=True)) if info.is_file]
+        entries = source.filesystem.get_file_info(fs.FileSelector(source.root, recursive=True))
+        found = [info for info in entries if info.is_file]
         listing = {
             "file_path": pa.array([info.path[len(source.root) + 1 :] for info in found], pa.string()),
             "delivered_at": pa.array([info.mtime_ns // 1000 for info in found], pa.timestamp("us")),

@@ -129,7 +129,7 @@ def _polygons(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
         return [rings]
     areas = np.array([twice_signed_area(ring) for ring in rings])
     outers = np.array([i for i in np.argsort(-areas, kind="stable") if areas[i] < 0], dtype=int)
-    limits = [(ring.real.min(), ring.imag.min(), ring.real.max(), ring.imag.max()) for ring in map(rings.__getitem__, outers)]
+    limits = [(rings[i].real.min(), rings[i].imag.min(), rings[i].real.max(), rings[i].imag.max()) for i in outers]
     west, south, east, north = np.reshape(limits, (-1, 4)).T
     polygons = {i: [rings[i]] for i in outers}
     for i in np.flatnonzero(areas >= 0):

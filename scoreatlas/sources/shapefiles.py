@@ -113,7 +113,9 @@ def read_boundaries(
                 yield pa.RecordBatch.from_pylist([{"source": run["source"], "reason": str(problem)}], arrow_columns)
             else:
                 count = len(columns["record_no"])
-                yield pa.record_batch([[run["source"]] * count, *columns.values(), [None] * count], schema=arrow_columns)
+                yield pa.record_batch(
+                    [[run["source"]] * count, *columns.values(), [None] * count], schema=arrow_columns
+                )
 
     tasks = task_count(files)
     runs = map_rows(list_layers(files).repartition(tasks), plan, _RUN_SCHEMA)

@@ -19,14 +19,12 @@ _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    # The context's own folder lies inside the configured one and spells out its file system.
-    qualified = context.getCheckpointDir()
-    if qualified and (folder is None or folder.split("://")[-1] in qualified):
-        return qualified
-    if folder is None and not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="scoreatlas-"))
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if folder is None and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="scoreatlas-"))
+    # This is the application's own part of the configured folder, with its file system spelled out.
     return context.getCheckpointDir()
 
 

@@ -33,7 +33,9 @@ def ingest_arriving_files(
     arrivals = spark.readStream.format("binaryFile").options(**options)
     arrivals = arrivals.schema("path string, modificationTime timestamp, length bigint, content binary").load(inbox)
     within_inbox = F.substr(F.regexp_replace("path", "^[^/]*:(//[^/]*)?", ""), F.lit(len(path_of(inbox)) + 2))
-    files = arrivals.select(F.lit(inbox).alias("folder"), within_inbox.alias("file_path"), F.col("length").alias("n_bytes"))
+    files = arrivals.select(
+        F.lit(inbox).alias("folder"), within_inbox.alias("file_path"), F.col("length").alias("n_bytes")
+    )
     return start_publishing(files, output, "append", _append_records, interval)
 
 

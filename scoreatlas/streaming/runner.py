@@ -44,7 +44,8 @@ def start_publishing(
         with workspace(batch.sparkSession):
             publish(batch, table_folder(output), batch_id)
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint").foreachBatch(handle)
+    writer = stream.writeStream.foreachBatch(handle).outputMode(mode)
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint")
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
@@ -58,4 +59,5 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = R
     if n_files < max(batches, 2):
         folder, n_files = scratch_folder(spark, name), batches
         table.repartition(batches).write.parquet(folder)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches)).parquet(folder)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches))
+    return reader.parquet(folder)

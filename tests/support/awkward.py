@@ -8,9 +8,27 @@ import zipfile
 from scoreatlas.exam import ANALYSIS_COLUMNS, CANDIDATE
 from tests.support.builders import archive, box, candidate, correction, day, delimited, ring, shapefile, square
 
-ODD_NUMBERS = ("", " ", "NA", "NaN", " NaN", "-Infinity", "1e999", "512,3", "1d", "0x1p3", "1_0", ".", " 7 ", "5.", ".5e3", "-0")
+ODD_NUMBERS = (
+    "",
+    " ",
+    "NA",
+    "NaN",
+    " NaN",
+    "-Infinity",
+    "1e999",
+    "512,3",
+    "1d",
+    "0x1p3",
+    "1_0",
+    ".",
+    " 7 ",
+    "5.",
+    ".5e3",
+    "-0",
+)
 ODD_FLAGS = ("1", " no ", "FALSE", "Y", "0.0", "", "sim", None)
 
+GEOGRAPHIC_WKT = 'GEOGCS["Base",DATUM["D",SPHEROID["Oval",6378137.0,wide]],UNIT["Degree",0.017],AUTHORITY["X",4000]]'
 PROJECTED_WKT = """PROJCS [ "Plana, [UNIT]" ,
     GEOGCS["Base", DATUM["São Tomé", SPHEROID["Oval", 6.378E6, 298.25, AUTHORITY["X", "1"]]], UNIT["Degree", 0.017]],
     PARAMETER["UNIT", 0], UNIT ["Meter", 1, AUTHORITY["X", 2]], AUTHORITY["X", "31983"]]"""
@@ -19,8 +37,8 @@ PROJECTED_WKT = """PROJCS [ "Plana, [UNIT]" ,
 def _crowd(first, count, seed):
     """Ordinary candidates, a third of them in one city."""
     dice = random.Random(seed)
-    homes = [("001", "AA")] * 4 + [("002", "AA"), ("002", "BB"), ("010", "BB"), ("011", "BB"), ("012", "CC"), ("013", "AA")]
-    homes += [("014", None), ("015", "aa")]
+    homes = [("001", "AA")] * 4 + [("002", "AA"), ("002", "BB"), ("010", "BB"), ("011", "BB"), ("012", "CC")]
+    homes += [("013", "AA"), ("014", None), ("015", "aa")]
     for number in range(first, first + count):
         talent = dice.gauss(500, 60)
         yield candidate(
@@ -96,7 +114,11 @@ def _cities():
         ("012", "Laço", [[ring((0, 3), (1.003, 4), (1.003, 3), (0, 4), (0, 3))]]),
         ("013", "Buraco solto", [[box(3, 3, 4, 4), box(5, 3, 5.5, 3.5)[::-1]], [[]], [], [ring((9, 9))]]),
         ("014", "Calombo", [[bump, box(10.49, 1.002, 10.51, 1.01)[::-1]]]),
-        ("015", "Repetida", [[ring((1, 1), (1, 1), (1, 2), (1.5, 2.001), (1.5, 2.001), (2, 2), (2, 1), (1, 1), (1, 1))]]),
+        (
+            "015",
+            "Repetida",
+            [[ring((1, 1), (1, 1), (1, 2), (1.5, 2.001), (1.5, 2.001), (2, 2), (2, 1), (1, 1), (1, 1))]],
+        ),
         ("020", "Sem forma", None),
         ("021", "Forma vazia", []),
         ("022", "Minúscula", [[box(-170.000001, 80, -170, 80.000001)], [_wavy(30, 89, 0.004, 12)]]),
@@ -123,7 +145,8 @@ def _states():
 def _csv_files():
     people = list(_crowd(5000, 120, seed=2))
     accented = candidate(5000, "001", "AA", no_municipio_residencia="São João")
-    quoted = '"NU_INSCRICAO";"TX_""X""";tx_observacao;TX_OBSERVACAO;\n"7";"";"a;""b""";c;\n8\n9;;;;;\n;;;;\n8\n \n"";""""'
+    quoted = '"NU_INSCRICAO";"TX_""X""";tx_observacao;TX_OBSERVACAO;\n'
+    quoted += '"7";"";"a;""b""";c;\n8\n9;;;;;\n;;;;\n8\n \n"";""""'
     contents = {
         "a/plain.csv": delimited(people[:60]),
         "a/again.csv": delimited(people[:60]),
@@ -144,7 +167,11 @@ def _zip_archives():
     stored = archive(("fine.txt", b"fine"), ("D/data.csv", b"payload"), compression=zipfile.ZIP_STORED)
     return [
         ("1.zip", day(3), archive(("D/", b""), ("D/data.csv", old), ("D/data.csv", new), ("leia é.txt", b""))),
-        ("2.zip", day(1), archive(("D/data.csv", old), ("D/_more.CSV", other), ("../out.csv", old), ("/root.csv", old))),
+        (
+            "2.zip",
+            day(1),
+            archive(("D/data.csv", old), ("D/_more.CSV", other), ("../out.csv", old), ("/root.csv", old)),
+        ),
         ("3a.zip", day(2), archive(("notes..txt", b"a"), ("NOTES..txt", b"A"))),
         ("3b.zip", day(2), archive(("notes..txt", b"b"), ("D/../up.txt", b"up"))),
         ("checksum.zip", day(9), stored.replace(b"payload", b"paYload")),
@@ -156,24 +183,36 @@ def _zip_archives():
 
 
 def _shape_files():
-    nested = [box(2, 2, 3, 3)[::-1], box(0, 0, 9, 9), box(1, 1, 4, 4), box(0.5, 0.5, 5, 5)[::-1], box(20, 0, 21, 1)[::-1]]
+    nested = [
+        box(2, 2, 3, 3)[::-1],
+        box(0, 0, 9, 9),
+        box(1, 1, 4, 4),
+        box(0.5, 0.5, 5, 5)[::-1],
+        box(20, 0, 21, 1)[::-1],
+    ]
     touching = [box(10, 0, 14, 4), ring((10, 2), (12, 1), (12, 3), (10, 2))]
     names = {"NOME": ["São & João", "Apagada", "", "Toque", "Onda"], "GEOCODIGO": ["001", "002", "002", "010", "011"]}
     one = ([[box(0, 0, 1, 1)]], {"GEOCODIGO": ["013"]})
     files = {
         **shapefile("municipios/a", [nested, one[0][0], None, touching, [_wavy(30, 5, 1, 300)]], names, deleted=[2]),
-        **shapefile("municipios/b.2", one[0], {"GEOCODIGO": ["012"], "NOME": ["Ação"]}, charset="utf-8", numeric=["GEOCODIGO"]),
+        **shapefile(
+            "municipios/b.2", one[0], {"GEOCODIGO": ["012"], "NOME": ["Ação"]}, charset="utf-8", numeric=["GEOCODIGO"]
+        ),
         **shapefile("municipios/cut", *one),
         **shapefile("municipios/no_table", *one),
         **shapefile("municipios/no_shapes", *one),
         **shapefile("municipios/unequal", one[0], {"GEOCODIGO": ["013", "014"]}),
         **shapefile("municipios/none", [], {"GEOCODIGO": []}),
         **shapefile("outros/lines", *one, shape_type=3),
-        **shapefile("uf/all", [[_wavy(5, 5, 12, 300)], None, one[0][0]], {"SIGLA": ["AA", "BB", "ZZ"], "NOME": ["Alfa", "Beta", ""]}),
+        **shapefile(
+            "uf/all",
+            [[_wavy(5, 5, 12, 300)], None, one[0][0]],
+            {"SIGLA": ["AA", "BB", "ZZ"], "NOME": ["Alfa", "Beta", ""]},
+        ),
         "municipios/b.2.cpg": b"UTF-8\r\n",
         "municipios/a.prj": PROJECTED_WKT.encode(),
         "municipios/cut.prj": b"not a coordinate system",
-        "uf/all.prj": b'GEOGCS["Base",DATUM["D",SPHEROID["Oval",6378137.0,wide]],UNIT["Degree",0.017],AUTHORITY["X",4000]]',
+        "uf/all.prj": GEOGRAPHIC_WKT.encode(),
     }
     files["municipios/cut.shp"] = files["municipios/cut.shp"][:-8]
     for lost in ("municipios/b.2.shx", "municipios/no_table.dbf", "municipios/no_shapes.shp"):

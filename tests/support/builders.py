@@ -70,12 +70,23 @@ def candidate(number, city, state, scores=500, trainee="0", attendance="1111", *
     """A raw record. ``scores`` is one value for all five subjects, or five values."""
     scores = scores if isinstance(scores, list | tuple) else [scores] * 5
     texts = {name: None if score is None else str(score) for name, score in zip(SCORES, scores)}
-    return {CANDIDATE: number, CITY: city, STATE: state, TRAINEE: trainee, **dict(zip(ATTENDANCE, attendance)), **texts, **others}
+    return {
+        CANDIDATE: number,
+        CITY: city,
+        STATE: state,
+        TRAINEE: trainee,
+        **dict(zip(ATTENDANCE, attendance)),
+        **texts,
+        **others,
+    }
 
 
 def correction(correction_id, record, issued, received=None):
     """An upsert of a record, or a delete if ``record`` is a registration number."""
-    change = {"change_type": "upsert", **record} if isinstance(record, dict) else {"change_type": "delete", CANDIDATE: record}
+    if isinstance(record, dict):
+        change = {"change_type": "upsert", **record}
+    else:
+        change = {"change_type": "delete", CANDIDATE: record}
     received = issued if received is None else received
     return {"correction_id": correction_id, "issued_at": day(issued), "received_at": day(received), **change}
 
@@ -112,7 +123,8 @@ def features(spark, geometries):
 
 
 def delimited(records, columns=RECORD_COLUMNS, charset="utf-8", newline="\n"):
-    lines = [[name.upper() for name in columns]] + [[str(record.get(name) or "") for name in columns] for record in records]
+    lines = [[name.upper() for name in columns]]
+    lines += [[str(record.get(name) or "") for name in columns] for record in records]
     return "".join(";".join(line) + newline for line in lines).encode(charset)
 
 
@@ -133,7 +145,9 @@ def shapefile(source, shapes, fields, deleted=(), shape_type=5, charset="latin-1
         if rings is not None:
             starts = [sum(map(len, rings[:i])) for i in range(len(rings))]
             values = [value for points in rings for point in points for value in point.values()]
-            content = struct.pack(f"<i32x{2 + len(rings)}i{len(values)}d", shape_type, len(rings), len(values) // 2, *starts, *values)
+            content = struct.pack(
+                f"<i32x{2 + len(rings)}i{len(values)}d", shape_type, len(rings), len(values) // 2, *starts, *values
+            )
         index += struct.pack(">2i", 50 + len(body) // 2, len(content) // 2)
         body += struct.pack(">2i", number, len(content) // 2) + content
 
@@ -146,5 +160,6 @@ def shapefile(source, shapes, fields, deleted=(), shape_type=5, charset="latin-1
         table += struct.pack("<11sc4xB15x", name.encode(), b"N" if name in numeric else b"C", width)
     table += b"\r"
     for number, record in enumerate(records, start=1):
-        table += (b"*" if number in deleted else b" ") + b"".join(value.encode(charset).center(width) for value in record)
+        table += b"*" if number in deleted else b" "
+        table += b"".join(value.encode(charset).center(width) for value in record)
     return {f"{source}.shp": with_header(body), f"{source}.shx": with_header(index), f"{source}.dbf": table + b"\x1a"}

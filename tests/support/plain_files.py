@@ -42,7 +42,13 @@ def unpack(archives):
     """Unpack rows of the archive table one after another. Returns the manifest and the folder's files."""
     manifest, folder, writers = [], {}, {}
     for row in sorted(archives, key=lambda row: (row["delivered_at"], row["archive_path"])):
-        entry = {"archive_path": row["archive_path"], "member": None, "status": "unreadable", "n_bytes": None, "sha256": None}
+        entry = {
+            "archive_path": row["archive_path"],
+            "member": None,
+            "status": "unreadable",
+            "n_bytes": None,
+            "sha256": None,
+        }
         try:
             packed = zipfile.ZipFile(io.BytesIO(row["content"]))
             members = {info.filename: packed.read(info) for info in packed.infolist() if not info.is_dir()}
@@ -60,7 +66,9 @@ def unpack(archives):
 
 
 def unpacked_records(archives):
-    return delimited_records({name: data for name, data in unpack(archives)[1].items() if name.lower().endswith(".csv")})
+    return delimited_records(
+        {name: data for name, data in unpack(archives)[1].items() if name.lower().endswith(".csv")}
+    )
 
 
 def _shapes(data):
@@ -83,9 +91,13 @@ def _geometry(rings):
     areas = [signed_area(ring) for ring in rings]
     owners = []
     for i, ring in enumerate(rings):
-        around = [j for j, outer in enumerate(rings) if areas[j] < 0 <= areas[i] and all(covers(outer, p) for p in ring)]
+        around = [
+            j for j, outer in enumerate(rings) if areas[j] < 0 <= areas[i] and all(covers(outer, p) for p in ring)
+        ]
         owners.append(max(around, key=areas.__getitem__, default=i))
-    polygons = [[i] + [j for j in range(len(rings)) if owners[j] == i != j] for i in range(len(rings)) if owners[i] == i]
+    polygons = [
+        [i] + [j for j in range(len(rings)) if owners[j] == i != j] for i in range(len(rings)) if owners[i] == i
+    ]
     return [[[{"x": x, "y": y} for x, y in rings[i]] for i in polygon] for polygon in polygons]
 
 
@@ -95,7 +107,8 @@ def _attributes(data, charset):
     for number in range(count):
         record = io.BytesIO(data[start + number * width :][:width])
         deleted = record.read(1) == b"*"
-        yield None if deleted else {name: record.read(size).decode(charset).strip(" ") or None for name, size in columns}
+        values = {name: record.read(size).decode(charset).strip(" ") or None for name, size in columns}
+        yield None if deleted else values
 
 
 def boundary_features(files):
@@ -110,5 +123,7 @@ def boundary_features(files):
         for record_no, (rings, record) in enumerate(zip(shapes, records), start=1):
             if record is not None and len(shapes) == len(records):
                 names = {"code": record.get("GEOCODIGO", record.get("SIGLA")), "nome": record.get("NOME")}
-                found.append({"source": source, "record_no": record_no, **names, "geometry": rings and _geometry(rings)})
+                found.append(
+                    {"source": source, "record_no": record_no, **names, "geometry": rings and _geometry(rings)}
+                )
     return found

@@ -38,7 +38,8 @@ def distance_to_segment(p, a, b):
 def is_inside(point, rings):
     x, y = point
     segments = (segment for ring in rings for segment in segments_of(ring))
-    return sum((ay > y) != (by > y) and x < ax + (bx - ax) * (y - ay) / (by - ay) for (ax, ay), (bx, by) in segments) % 2 == 1
+    crossed = ((ay > y) != (by > y) and x < ax + (bx - ax) * (y - ay) / (by - ay) for (ax, ay), (bx, by) in segments)
+    return sum(crossed) % 2 == 1
 
 
 def _turn(*points):

@@ -41,6 +41,8 @@ def test_damage_at_any_byte_never_stops_the_job(spark, tmp_path):
     # Deliberately corrupted archives, made up for the test.
     sound = archive(("a.csv", b"abc" * 50))
     damaged = {f"{i}.zip": sound[:i] + bytes([sound[i] ^ 0xFF]) + sound[i + 1 :] for i in range(len(sound))}
-    manifest = rows_of(extract_archives(list_files(spark, write_files(tmp_path / "inbox", damaged)), str(tmp_path / "target")))
+    manifest = rows_of(
+        extract_archives(list_files(spark, write_files(tmp_path / "inbox", damaged)), str(tmp_path / "target"))
+    )
     assert {row["sha256"] for row in manifest} == {None, hashlib.sha256(b"abc" * 50).hexdigest()}
     assert files_in(tmp_path / "target") == {"a.csv": b"abc" * 50}

@@ -64,7 +64,11 @@ def test_quarantine_holds_the_malformed_lines_once_after_a_rerun(spark, data_dir
         wanted = len(fields_of(header))
         for line in lines:
             if (found := len(fields_of(line))) != wanted:
-                counts = {"expected_fields": wanted, "found_fields": found, "reason": "short" if found < wanted else "long"}
+                counts = {
+                    "expected_fields": wanted,
+                    "found_fields": found,
+                    "reason": "short" if found < wanted else "long",
+                }
                 expected.append({"file_path": path, "raw_line": line, **counts})
     for _ in range(2):
         queries.quarantine_malformed_lines(spark, data_dir, str(tmp_path))

@@ -26,14 +26,20 @@ ARRANGEMENTS = {
     "part of a border": ([[[box(0, 0, 1, 3)]], square(1, 1)], [(4, 0)]),
     "inside another": ([[[box(-3, -3, 3, 3)]], square(0, 0)], [(36, 0)]),
     "around a gap": ([square(x, y) for x in range(3) for y in range(3) if (x, y) != (1, 1)], [(8, 1)]),
-    "gap touching the outside": ([square(x, y) for x in range(3) for y in range(3) if (x, y) not in ((1, 1), (2, 2))], [(7, 1)]),
+    "gap touching the outside": (
+        [square(x, y) for x in range(3) for y in range(3) if (x, y) not in ((1, 1), (2, 2))],
+        [(7, 1)],
+    ),
     "four corners around a gap": ([square(1, 0), square(0, 1), square(2, 1), square(1, 2)], [(1, 0)] * 4),
     "filled hole": ([[[box(0, 0, 3, 3), box(1, 1, 2, 2)]], square(1, 1)], [(9, 0)]),
     "island in a lake": ([[[box(0, 0, 9, 5), box(1, 1, 4, 4), box(6, 2, 7, 3)]], square(2, 2)], [(1, 0), (35, 2)]),
     "bow tie through a point": ([[[ring((0, 0), (1, 1), (2, 2), (2, 0), (1, 1), (0, 2))]]], [(1, 0), (1, 0)]),
     "polygon stored twice": ([square(0, 0) + square(0, 0) + square(5, 5)], [(1, 0)]),
     "spike and nothing": ([[[ring((0, 0), (0, 1), (0, 5), (0, 1), (1, 1), (1, 0))]], None, [[ring((7, 7))]]], [(1, 0)]),
-    "the whole world": ([[[ring((-180, -90), (-180, 90), (180, 90))]], [[ring((-180, 90), (180, -90), (-180, -90))]]], [(48600, 0)]),
+    "the whole world": (
+        [[[ring((-180, -90), (-180, 90), (180, 90))]], [[ring((-180, 90), (180, -90), (-180, -90))]]],
+        [(48600, 0)],
+    ),
 }
 
 
@@ -41,7 +47,9 @@ def cover_counts(probes, shapes):
     """For each probe, in how many of the shapes it lies, and whether it is too near a border to tell."""
     counts, unsure = np.zeros(len(probes), dtype=int), np.zeros(len(probes), dtype=bool)
     for rings in shapes:
-        segments = np.array([[complex(*a), complex(*b)] for points in rings for a, b in segments_of(points)]).reshape(-1, 2)
+        segments = np.array(
+            [[complex(*a), complex(*b)] for points in rings for a, b in segments_of(points)]
+        ).reshape(-1, 2)
         a, b = segments.T
         if not len(a):
             continue
@@ -70,8 +78,12 @@ def assert_is_union(pieces, geometries):
 def assert_same_ground(merged, geometries):
     """Just beside every border, old or new, one merged shape covers what any of the geometries covers."""
     outlines, members = ([list(rings_of(shape).values()) for shape in shapes] for shapes in (merged, geometries))
-    borders = [(complex(*a), complex(*b)) for rings in members + outlines for points in rings for a, b in segments_of(points)]
-    probes = np.array([a + 0.37 * (b - a) + side * (b - a) / abs(b - a) for a, b in borders for side in (3e-6j, -3e-6j)])
+    borders = [
+        (complex(*a), complex(*b)) for rings in members + outlines for points in rings for a, b in segments_of(points)
+    ]
+    probes = np.array(
+        [a + 0.37 * (b - a) + side * (b - a) / abs(b - a) for a, b in borders for side in (3e-6j, -3e-6j)]
+    )
     in_members, unsure = cover_counts(probes, members)
     assert (cover_counts(probes, outlines)[0] == (in_members > 0))[~unsure].all()
 
@@ -102,7 +114,9 @@ def test_random_overlaps_also_in_crowded_cells(spark):
         return [[[ring(*[point() for _ in range(dice.choice([3, 4, 5]))])]] for _ in range(count)]
 
     groups = {f"lattice {i}": shapes(4, lambda: (dice.randint(-4, 4), dice.randint(-4, 4))) for i in range(40)}
-    groups |= {f"grid steps {i}": shapes(5, lambda: (dice.randint(-9, 9) / 1e7, dice.randint(-9, 9) / 1e7)) for i in range(40)}
+    groups |= {
+        f"grid steps {i}": shapes(5, lambda: (dice.randint(-9, 9) / 1e7, dice.randint(-9, 9) / 1e7)) for i in range(40)
+    }
     groups["crowd"] = shapes(25, lambda: (round(dice.uniform(160, 175), 6), round(dice.uniform(-80, -65), 6)))
     pieces = dissolve_groups(spark, groups, cell_segments=40)
     for name, geometries in groups.items():

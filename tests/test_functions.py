@@ -17,18 +17,40 @@ from tests.support.awkward import ODD_NUMBERS
 
 
 def evaluate(spark, expression, kind, values):
-    return [row[0] for row in spark.createDataFrame([(value,) for value in values], f"v {kind}").select(expression).collect()]
+    return [
+        row[0]
+        for row in spark.createDataFrame([(value,) for value in values], f"v {kind}").select(expression).collect()
+    ]
 
 
 @pytest.mark.parametrize(
     ("function", "kind", "cases"),
     [
-        (flag, "string", {"1": True, " Yes\t": True, "T": True, "0": False, "nO ": False, "0.0": None, "": None, None: None}),
-        (round_score, "double", {712.25: 712.2, 512.35: 512.4, 0.25 + 5e-10: 0.2, 0.25 + 5e-9: 0.3, -0.35: -0.4, 1e308: 1e308}),
+        (
+            flag,
+            "string",
+            {"1": True, " Yes\t": True, "T": True, "0": False, "nO ": False, "0.0": None, "": None, None: None},
+        ),
+        (
+            round_score,
+            "double",
+            {712.25: 712.2, 512.35: 512.4, 0.25 + 5e-10: 0.2, 0.25 + 5e-9: 0.3, -0.35: -0.4, 1e308: 1e308},
+        ),
         (lon_label, "double", {-50.0: "50° O", 10.0: "10° E", -0.0: "0°", -47.5: "47.5° O", None: None}),
         (lat_label, "string", {"-20": "20° S", "5": "5° N", "0": "0°", "norte": None}),
-        (ramp_color, "double", {0.0: "#FCFDBF", 0.1: "#FDCE96", 0.5: "#B53975", 0.6: "#8C2981", 1.0: "#000004", None: "#808080"}),
-        (lambda v: plain_decimal(F.col(v)), "double", {560.0: "560", 712.2: "712.2", 12345678.5: "12345678.5", 2e-7: "0.0000002"}),
+        (
+            ramp_color,
+            "double",
+            {0.0: "#FCFDBF", 0.1: "#FDCE96", 0.5: "#B53975", 0.6: "#8C2981", 1.0: "#000004", None: "#808080"},
+        ),
+        (
+            lambda v: plain_decimal(F.col(v)), "double", {
+                560.0: "560",
+                712.2: "712.2",
+                12345678.5: "12345678.5",
+                2e-7: "0.0000002",
+            }
+        ),
     ],
 )
 def test_values(spark, function, kind, cases):
@@ -39,7 +61,10 @@ def test_values(spark, function, kind, cases):
 @given(st.lists(st.text("0111..eE+- \tdfxp,Nn", max_size=6), min_size=100, max_size=200))
 def test_numbers_are_exactly_the_finite_decimals(spark, texts):
     texts = [*texts, *ODD_NUMBERS]
-    values = [float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text.strip()) else math.nan for text in texts]
+    values = [
+        float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text.strip()) else math.nan
+        for text in texts
+    ]
     found = evaluate(spark, F.struct(number("v"), F.coalesce(has_number("v", 1), F.lit(False))), "string", texts)
     assert found == [(value if math.isfinite(value) else None, value == 1) for value in values]
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from scoreatlas.exam import ANALYSIS_COLUMNS
+from scoreatlas.exam import ANALYSIS_COLUMNS, CITY, STATE
 from scoreatlas.jobs import static_maps
 from scoreatlas.plans import maps, profiles
 from scoreatlas.plans.common_sql import FEATURES, rounded
@@ -46,7 +46,9 @@ def assert_vertices_of(vertices, expected, tolerance):
 def assert_simplified_from(geometry, stored, tolerance):
     def indices(kept, points):
         remaining = enumerate(points)
-        return [next(i for i, point in remaining if point == wanted) for wanted in kept[:-1]] + [len(points) - 1][: len(kept)]
+        return [
+            next(i for i, point in remaining if point == wanted) for wanted in kept[:-1]
+        ] + [len(points) - 1][: len(kept)]
 
     assert (geometry and [len(polygon) for polygon in geometry]) == (stored and [len(polygon) for polygon in stored])
     rings = rings_of(stored)
@@ -58,7 +60,9 @@ def multipolygon(geometry):
     for polygon in geometry or []:
         rings = [points + points[:1] if points[:1] != points[-1:] else points for points in map(points_of, polygon)]
         if rings and len(rings[0]) >= 4:
-            wound = [points[::-1] if signed_area(points) * (-1 if i else 1) < 0 else points for i, points in enumerate(rings)]
+            wound = [
+                points[::-1] if signed_area(points) * (-1 if i else 1) < 0 else points for i, points in enumerate(rings)
+            ]
             polygons.append([[list(point) for point in points] for points in wound if len(points) >= 4])
     return {"type": "MultiPolygon", "coordinates": polygons} if polygons else None
 
@@ -76,7 +80,10 @@ def test_static_layer(spark, data_dir, tmp_path, query, layer, statement):
 
 @pytest.mark.parametrize(
     ("query", "layer", "statement"),
-    [(maps.interactive_city_layer, "interactive_city", CITY_MAP), (maps.interactive_state_layer, "interactive_state", STATE_MAP)],
+    [
+        (maps.interactive_city_layer, "interactive_city", CITY_MAP),
+        (maps.interactive_state_layer, "interactive_state", STATE_MAP),
+    ],
     ids=["city", "state"],
 )
 def test_interactive_layer(spark, data_dir, tmp_path, query, layer, statement):
@@ -100,7 +107,10 @@ def test_geojson_parses_back_to_the_stored_features(spark, data_dir):
         properties, geometry = {name: feature[name] for name in maps.WEB_PROPERTIES}, multipolygon(feature["geometry"])
         assert json.loads(row["feature"]) == {"type": "Feature", "properties": properties, "geometry": geometry}
         polygons = geometry["coordinates"] if geometry else []
-        assert (row["n_polygons"], row["n_points"]) == (len(polygons), sum(len(ring) for rings in polygons for ring in rings))
+        assert (row["n_polygons"], row["n_points"]) == (
+            len(polygons),
+            sum(len(ring) for rings in polygons for ring in rings),
+        )
     assert not exported
 
 
@@ -136,8 +146,12 @@ def test_static_job(spark, data_dir, tmp_path):
     saved = static_maps.load_static_maps(spark, str(tmp_path / "maps"))
     assert_vertices_of(saved.city_map, expected(CITY_MAP), 0.025)
     assert_vertices_of(saved.state_map, expected(STATE_MAP), 0.025)
-    vertices = grouped(rows_of(saved.city_map.where("z = 1")) + rows_of(saved.state_map), "source", "record_no", "sg_uf")
-    assert all(row.n_points == len(vertices.get((row.source, row.record_no, row.sg_uf), [])) for row in result.collect())
+    vertices = grouped(
+        rows_of(saved.city_map.where("z = 1")) + rows_of(saved.state_map), "source", "record_no", "sg_uf"
+    )
+    assert all(
+        row.n_points == len(vertices.get((row.source, row.record_no, row.sg_uf), [])) for row in result.collect()
+    )
     assert_same_rows(rows_of(saved.legends), sql_rows(LEGEND_BREAKS, tmp_path))
     state_grid = f"FROM ({GRATICULE}) WHERE layer = 'state'"
     assert_same_rows(rows_of(saved.grid_lines.where("layer = 'state'")), sql_rows(state_grid, tmp_path))
@@ -197,9 +211,12 @@ def test_edition_trend(spark, data_dir, tmp_path):
     }
     expected = {}
     for year, records in editions.items():
-        columns = f"{year} AS edition, co_municipio_residencia, sg_uf_residencia, head_count, {rounded('nota_med')} AS nota_med"
-        for row in sql_rows(f"SELECT {columns} FROM ({CITY_PROFILE})", write_tables(tmp_path, microdata=pick(records, *ANALYSIS_COLUMNS))):
-            expected[year, row["co_municipio_residencia"], row["sg_uf_residencia"]] = row
+        columns = f"{year} AS edition, {CITY}, {STATE}, head_count, {rounded('nota_med')} AS nota_med"
+        for row in sql_rows(
+            f"SELECT {columns} FROM ({CITY_PROFILE})",
+            write_tables(tmp_path, microdata=pick(records, *ANALYSIS_COLUMNS)),
+        ):
+            expected[year, row[CITY], row[STATE]] = row
     for (year, city, state), row in expected.items():
         now, before = row["nota_med"], expected.get((year - 1, city, state), {}).get("nota_med")
         row |= {"previous_nota_med": before, "nota_change": None if None in (now, before) else round(now - before, 1)}

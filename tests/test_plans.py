@@ -60,8 +60,8 @@ def test_delimited_lines_are_never_shuffled_or_joined(explain):
     assert "Join" not in after_reading
 
 
-def test_each_layer_is_simplified_once_per_tolerance(explain):
-    assert explain(geometry.simplify_boundaries).count("ArrowEvalPython") == 4
+def test_boundaries_are_simplified_once_per_tolerance(explain):
+    assert explain(geometry.simplify_boundaries).count("ArrowEvalPython") == 2
 
 
 def test_the_best_schools_are_picked_before_the_shuffle(explain):

@@ -52,7 +52,9 @@ def test_states_weigh_candidates_and_not_cities(raw):
 
 def test_unscored_cities_go_and_unscored_states_turn_grey(spark, raw):
     maps = ScoreMaps.of(raw, frame(spark, "city_boundaries", CITIES), frame(spark, "state_boundaries", STATES))
-    assert {row["geocodigo"]: row["geometry"] for row in rows_of(maps.styled_cities())} == {f"00{i}": square(i, 0) for i in (1, 2, 3)}
+    assert {
+        row["geocodigo"]: row["geometry"] for row in rows_of(maps.styled_cities())
+    } == {f"00{i}": square(i, 0) for i in (1, 2, 3)}
     fills = dict(maps.styled_states().select("sigla", "fill").collect())
     assert fills == {"AA": "#FCFDBF", "BB": "#000004", "CC": "#808080", "DD": "#808080"}
 
@@ -66,7 +68,9 @@ def test_numeric_codes_are_joined_as_text(spark):
 
 def test_a_minimum_head_count_dethrones_a_one_candidate_city(spark, tmp_path):
     folder = write_tables(tmp_path, microdata=RECORDS, city_boundaries=CITIES)
-    assert [rankings.top_regions(spark, folder, least).first().co_municipio_residencia for least in (1, 2)] == ["003", "001"]
+    assert [
+        rankings.top_regions(spark, folder, least).first().co_municipio_residencia for least in (1, 2)
+    ] == ["003", "001"]
 
 
 def test_preview_shows_ten_stored_rows(spark, data_dir):

@@ -49,7 +49,13 @@ def test_a_layer_spelled_out_byte_by_byte(spark, tmp_path):
     table += b"GEOCODIGO\0\0N\0\0\0\0\x06\x02" + bytes(14) + b"\r" + b"  42.00"
     folder = write_files(tmp_path, {"T.SHP": bytes.fromhex(header + record + points), "T.DBF": table})
     assert rows_of(read_boundaries(list_files(spark, folder)).features) == [
-        {"source": "T", "record_no": 1, "code": "42", "nome": None, "geometry": [[ring((0, 0), (0, 1), (1, 0), (0, 0))]]}
+        {
+            "source": "T",
+            "record_no": 1,
+            "code": "42",
+            "nome": None,
+            "geometry": [[ring((0, 0), (0, 1), (1, 0), (0, 0))]],
+        }
     ]
 
 
@@ -75,7 +81,14 @@ def test_damage_in_one_run_withholds_the_whole_layer(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("code_page", "encoded"),
-    [(b"UTF-8\r\n", b"\xc3\xa7"), (b"65001", b"\xc3\xa7"), (b"88591", b"\xe7"), (b"OEM 850", b"\x87"), (b"hex", b"\xe7"), (b"", b"\xe7")],
+    [
+        (b"UTF-8\r\n", b"\xc3\xa7"),
+        (b"65001", b"\xc3\xa7"),
+        (b"88591", b"\xe7"),
+        (b"OEM 850", b"\x87"),
+        (b"hex", b"\xe7"),
+        (b"", b"\xe7"),
+    ],
 )
 def test_code_page_spellings(code_page, encoded):
     assert encoded.decode(charset_of(code_page)) == "ç"

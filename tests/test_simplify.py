@@ -88,7 +88,9 @@ def test_thinning_ignores_direction(path):
 def test_a_tight_spiral_does_not_cross_itself(monkeypatch, chunk):
     monkeypatch.setattr(ring_arrays, "CHUNK", chunk)
     turns = [i / 10 for i in range(250)]
-    outward, inward = ([((width + t / 20) * math.cos(t), (width + t / 20) * math.sin(t)) for t in turns] for width in (1.1, 1.0))
+    outward, inward = (
+        [((width + t / 20) * math.cos(t), (width + t / 20) * math.sin(t)) for t in turns] for width in (1.1, 1.0)
+    )
     geometry = [[ring(*outward, *inward[::-1], outward[0])]]
     (points,) = rings_of(geometry).values()
     assert not has_crossing([points])
@@ -101,7 +103,9 @@ def test_a_bump_stays_only_for_the_hole_in_it(spark):
     table = features(spark, [[[bump]], [[bump, box(4.9, 10.1, 5.1, 10.3)[::-1]]]])
 
     def keeps_bump(**options):
-        return sorted(row.fid for row in explode_points(simplify_boundaries(table, 1.0, **options)).where("y = 10.9").collect())
+        return sorted(
+            row.fid for row in explode_points(simplify_boundaries(table, 1.0, **options)).where("y = 10.9").collect()
+        )
 
     assert keeps_bump() == [2]
     assert keeps_bump(preserve_topology=False) == []
@@ -109,7 +113,9 @@ def test_a_bump_stays_only_for_the_hole_in_it(spark):
 
 def assert_borders_stay_shared(geometries, vertices, tolerance):
     kept = {fid: kept_indices(rows) for (fid,), rows in grouped(vertices, "fid").items()}
-    rings = {(fid, place): points for fid, shape in geometries.items() for place, points in rings_of(shape).items() if points}
+    rings = {
+        (fid, place): points for fid, shape in geometries.items() for place, points in rings_of(shape).items() if points
+    }
     staying = {(row["x"], row["y"]) for row in vertices}
     joined_to = defaultdict(set)
     for a, b in (segment for points in rings.values() for segment in segments_of(points)):
@@ -165,7 +171,10 @@ def test_zoom_levels_are_projected_and_thinned(spark, data_dir):
             rings = {place: [mercator(point, 256 << zoom) for point in points] for place, points in stored.items()}
             rows = vertices.pop((layer, fid, zoom), [])
             kept = kept_indices(rows)
-            assert all(math.dist(rings[r["polygon_no"], r["ring_no"]][r["point_no"] - 1], (r["px"], r["py"])) < 1e-7 for r in rows)
+            assert all(
+                math.dist(rings[r["polygon_no"], r["ring_no"]][r["point_no"] - 1], (r["px"], r["py"])) < 1e-7
+                for r in rows
+            )
             for place, points in rings.items():
                 assert_within_tolerance(points, kept.get(place, []), pixels)
             spare[layer, zoom] += allowance(rings, pixels) - len(rows)

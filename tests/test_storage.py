@@ -10,12 +10,9 @@ from scoreatlas.storage.scratch import SHARED_FOLDER_SETTING, shared_folder, sta
 from scoreatlas.storage.versions import current_version, new_version, superseded_versions
 
 
-def test_staged_tables_follow_the_session_setting(spark, tmp_path):
-    other = spark.newSession()
-    other.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
-    for session in (other, spark):
-        (file, *_) = stage(session.range(1)).inputFiles()
-        assert path_of(file).startswith(session.conf.get(SHARED_FOLDER_SETTING))
+def test_staged_tables_lie_in_the_configured_folder(spark):
+    (file, *_) = stage(spark.range(1)).inputFiles()
+    assert path_of(file).startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -32,7 +32,9 @@ def tables(tmp_path):
 def test_a_merge_is_all_or_nothing_and_may_be_repeated(spark, tables, tmp_path):
     folder, changes = str(tmp_path / "candidates"), read_table(spark, tables, "corrections")
     corrections.store_candidates(read_table(spark, tables, "microdata"), folder)
-    failing = changes.withColumn("nu_nota_ch", F.when(F.col("correction_id") == 70, F.raise_error("stopped")).otherwise("1"))
+    failing = changes.withColumn(
+        "nu_nota_ch", F.when(F.col("correction_id") == 70, F.raise_error("stopped")).otherwise("1")
+    )
     with pytest.raises(Exception, match="stopped"):
         corrections.merge_corrections(failing, folder)
     assert corrections.load_candidates(spark, folder).where("correction_id IS NOT NULL").isEmpty()
@@ -54,7 +56,9 @@ def test_a_refresh_resumes_after_the_last_finished_batch(spark, tables, tmp_path
         patch.setattr(corrections, "apply_batch", apply_then_stop)
         corrections.refresh_city_profile(*inputs, folder, batches=5)
     for _ in range(2):
-        assert_matches_sql(corrections.refresh_city_profile(*inputs, folder), updates_sql.CORRECTED_CITY_PROFILE, tables)
+        assert_matches_sql(
+            corrections.refresh_city_profile(*inputs, folder), updates_sql.CORRECTED_CITY_PROFILE, tables
+        )
         assert require_version(folder).number == 4
 
     corrections.apply_batch(inputs[1], folder)
@@ -83,7 +87,9 @@ def run_until_published(start, monkeypatch):
     ],
     ids=["profile", "latest", "daily"],
 )
-def test_a_stream_resumes_without_losing_or_recounting_rows(spark, tables, tmp_path, monkeypatch, track, table, statement):
+def test_a_stream_resumes_without_losing_or_recounting_rows(
+    spark, tables, tmp_path, monkeypatch, track, table, statement
+):
     rows, inbox, output = awkward_tables()[table], Path(tmp_path, "inbox"), str(tmp_path / "output")
     inbox.mkdir()
 
@@ -100,7 +106,9 @@ def test_a_stream_resumes_without_losing_or_recounting_rows(spark, tables, tmp_p
 
 def test_each_arriving_file_is_ingested_once(spark, tmp_path, monkeypatch):
     content = delimited([candidate(1, "001", "AA")])
-    inbox, output = write_files(tmp_path / "in box", {"first.csv": content, ".uploading": content}), str(tmp_path / "output")
+    inbox, output = write_files(
+        tmp_path / "in box", {"first.csv": content, ".uploading": content}
+    ), str(tmp_path / "output")
     run_until_published(lambda: ingest_arriving_files(spark, inbox, output), monkeypatch)
     write_files(inbox, {"later/second.csv": content})
     for _ in range(2):

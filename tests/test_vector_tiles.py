@@ -20,7 +20,9 @@ from tests.support.tile_reader import tile_features
 
 def read_back(manifest, folder):
     root = Path(require_version(str(folder)).path)
-    assert sorted(row["tile_path"] for row in manifest) == sorted(str(path.relative_to(root)) for path in root.rglob("*.mvt"))
+    assert sorted(row["tile_path"] for row in manifest) == sorted(
+        str(path.relative_to(root)) for path in root.rglob("*.mvt")
+    )
     found = []
     for tile in manifest:
         data = (root / tile["tile_path"]).read_bytes()
@@ -46,13 +48,21 @@ def test_tiles_show_every_feature_where_it_lies(spark, data_dir, tmp_path):
             rings = [[mercator(point, 4096 << zoom) for point in points] for points in stored]
             for _ in range(4):
                 x, y = (dice.uniform(min(values) - 50, max(values) + 50) for values in zip(*rings[0]))
-                if y > 0 and all(distance_to_segment((x, y), a, b) > 32 for points in rings for a, b in zip(points, points[1:] + points)):
-                    assert is_inside((x % 4096, y % 4096), tiles.get((x // 4096, y // 4096), [])) == is_inside((x, y), rings)
+                if y > 0 and all(
+                    distance_to_segment((x, y), a, b) > 32
+                    for points in rings
+                    for a, b in zip(points, points[1:] + points)
+                ):
+                    assert is_inside(
+                        (x % 4096, y % 4096), tiles.get((x // 4096, y // 4096), [])
+                    ) == is_inside((x, y), rings)
     assert not by_feature
 
 
 def test_a_crowded_tile_is_paged_without_loss(spark, tmp_path):
-    crowd = features(spark, [[[box(1 + i / 50, 1, 2 + i / 50, 2)]] for i in range(200)]).withColumn("layer", F.lit("city"))
+    crowd = features(
+        spark, [[[box(1 + i / 50, 1, 2 + i / 50, 2)]] for i in range(200)]
+    ).withColumn("layer", F.lit("city"))
     manifest = rows_of(write_vector_tiles(cut_tiles(crowd, 0.5, zooms=[4]), str(tmp_path), ["fid"], page_bytes=500))
     assert len(manifest) > 3
     assert {"4/8/7.mvt", "4/8/7.1.mvt"} <= {row["tile_path"] for row in manifest}
