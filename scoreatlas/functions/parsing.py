@@ -19,7 +19,9 @@ def _decimal_sql(column: str) -> str:
 def number(column: str) -> Column:
     """The value of a text that is a finite decimal, apart from surrounding white space."""
     # Modulo infinity, a finite value stays as it is and an overflow such as '1e999' becomes NaN.
-    return F.expr(f"nanvl({_decimal_sql(column)} % double('inf'), double(NULL))")
+    finite = f"nanvl({_decimal_sql(column)} % double('inf'), double(NULL))"
+    # Most attendance codes are '1', which needs no parsing.
+    return F.expr(f"IF(`{column}` = '1', 1D, {finite})")
 
 
 def has_number(column: str, value: int) -> Column:

@@ -7,10 +7,11 @@ from scoreatlas.exam import ANALYSIS_COLUMNS
 from scoreatlas.operators.columns import typed_subset
 from scoreatlas.operators.simplify import simplify_boundaries
 from scoreatlas.sinks.reports import report_unreadable
+from scoreatlas.sources.archives import extract_archives, extracted_data_files
 from scoreatlas.sources.delimited import malformed_lines, read_delimited
 from scoreatlas.sources.folders import list_files
 from scoreatlas.sources.shapefiles import read_boundaries
-from scoreatlas.storage.scratch import stage
+from scoreatlas.storage.scratch import scratch_folder, stage
 from scoreatlas.storage.versions import publish_table
 
 # The subfolders of a shapefile folder that hold city and state layers.
@@ -18,9 +19,22 @@ CITY_LAYERS = "municipios/"
 STATE_LAYERS = "uf/"
 
 
+def raw_records(files: DataFrame, charset: str | None = None) -> DataFrame:
+    """The records of delimited files as ``file_path`` and the twelve analysis columns, still text."""
+    return read_delimited(files, ANALYSIS_COLUMNS, charset=charset)
+
+
 def typed_records(files: DataFrame, charset: str | None = None) -> DataFrame:
-    """The records of delimited files as ``file_path`` and the twelve typed analysis columns."""
-    return typed_subset(read_delimited(files, ANALYSIS_COLUMNS, charset=charset), keep=["file_path"])
+    """:func:`raw_records` with the flag and the numbers typed."""
+    return typed_subset(raw_records(files, charset), keep=["file_path"])
+
+
+def unpacked_records(spark: SparkSession, archive_folder: str, report_path: str) -> DataFrame:
+    """:func:`raw_records` of the data files in a folder of archives. Unreadable archives are reported."""
+    unpacked = scratch_folder(spark, "unpacked")
+    manifest = extract_archives(list_files(spark, archive_folder), unpacked)
+    report_unreadable(manifest.where("status = 'unreadable'"), "archives", report_path)
+    return raw_records(stage(extracted_data_files(manifest, unpacked)))
 
 
 def ingest_microdata(

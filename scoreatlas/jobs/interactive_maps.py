@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreatlas.exam import COMPOSITE
-from scoreatlas.jobs.inputs import map_boundaries, typed_records
+from scoreatlas.jobs.inputs import map_boundaries, unpacked_records
+from scoreatlas.jobs.steps import concurrently
 from scoreatlas.operators.layers import ScoreMaps, stack_layers, union_layers
+from scoreatlas.operators.profiles import city_totals
 from scoreatlas.operators.scales import legend_breaks
 from scoreatlas.operators.simplify import INTERACTIVE_TOLERANCE
 from scoreatlas.sinks.geojson import write_geojson
-from scoreatlas.sinks.reports import report_unreadable
-from scoreatlas.sources.archives import extract_archives, extracted_data_files
-from scoreatlas.sources.folders import list_files
-from scoreatlas.storage.scratch import scratch_folder, workspace
+from scoreatlas.storage.scratch import stage, workspace
 from scoreatlas.storage.versions import new_version
 
 PROPERTIES = ("layer", "z", "source", "record_no", "sg_uf", "code", COMPOSITE, "fill", "popup")
@@ -26,14 +25,17 @@ def build_interactive_maps(
     however the run ends. Returns every exported feature, state outlines included, as read back.
     """
     with workspace(spark), new_version(output) as path:
-        unpacked = scratch_folder(spark, "unpacked")
-        manifest = extract_archives(list_files(spark, archive_folder), unpacked)
-        report_unreadable(manifest.where("status = 'unreadable'"), "archives", f"{path}/unreadable_archives")
-        cities, states = map_boundaries(spark, shape_folder, tolerance, f"{path}/unreadable_layers")
-        maps = ScoreMaps.of(typed_records(extracted_data_files(manifest, unpacked)), cities, states)
-
+        totals, (cities, states) = concurrently(
+            spark,
+            lambda: stage(city_totals(unpacked_records(spark, archive_folder, f"{path}/unreadable_archives"))),
+            lambda: map_boundaries(spark, shape_folder, tolerance, f"{path}/unreadable_layers"),
+        )
+        maps = ScoreMaps(totals, cities, states)
         scored = union_layers(city=maps.scored_cities(), state=maps.scored_states())
-        legend_breaks(scored, COMPOSITE, by=["layer"]).write.json(f"{path}/legends")
-        city_map = write_geojson(maps.city_map(), f"{path}/city_map", PROPERTIES)
-        state_map = write_geojson(stack_layers(state=maps.styled_states()), f"{path}/state_map", PROPERTIES)
+        city_map, state_map, _ = concurrently(
+            spark,
+            lambda: write_geojson(maps.city_map(), f"{path}/city_map", PROPERTIES),
+            lambda: write_geojson(stack_layers(state=maps.styled_states()), f"{path}/state_map", PROPERTIES),
+            lambda: legend_breaks(scored, COMPOSITE, by=["layer"]).write.json(f"{path}/legends"),
+        )
     return city_map.unionByName(state_map)

@@ -1,18 +1,21 @@
 """From delimited files and shapefiles to the saved tables behind the printed city and state maps."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreatlas.exam import COMPOSITE, HEAD_COUNT
 from scoreatlas.functions.geometry import point_count
-from scoreatlas.jobs.inputs import map_boundaries, typed_records
+from scoreatlas.jobs.inputs import map_boundaries, raw_records
+from scoreatlas.jobs.steps import concurrently
 from scoreatlas.operators.layers import ScoreMaps, stack_layers, union_layers
+from scoreatlas.operators.profiles import city_totals
 from scoreatlas.operators.scales import graticule, legend_breaks
 from scoreatlas.operators.simplify import STATIC_TOLERANCE
 from scoreatlas.operators.vertices import explode_points
 from scoreatlas.sources.folders import list_files
-from scoreatlas.storage.scratch import stage, workspace
+from scoreatlas.storage.scratch import stage, workspace, write_table
 from scoreatlas.storage.versions import load_table, new_version
 
 _IDENTITY = ("source", "record_no", "sg_uf", "code", "nome")
@@ -51,11 +54,14 @@ def build_static_maps(
     All tables replace the earlier output together, and working tables are released however the run ends.
     """
     with workspace(spark), new_version(output) as path:
-        cities, states = map_boundaries(spark, shape_folder, tolerance, f"{path}/unreadable_layers")
-        maps = ScoreMaps.of(typed_records(list_files(spark, csv_folder)), cities, states)
-        for name, table in _draw(maps)._asdict().items():
-            table.write.parquet(f"{path}/{name}")
-    return load_static_maps(spark, output)
+        totals, (cities, states) = concurrently(
+            spark,
+            lambda: stage(city_totals(raw_records(list_files(spark, csv_folder)))),
+            lambda: map_boundaries(spark, shape_folder, tolerance, f"{path}/unreadable_layers"),
+        )
+        tables = _draw(ScoreMaps(totals, cities, states))._asdict()
+        saved = concurrently(spark, *[partial(write_table, table, f"{path}/{name}") for name, table in tables.items()])
+    return StaticMaps(*saved)
 
 
 def load_static_maps(spark: SparkSession, output: str) -> StaticMaps:

@@ -96,8 +96,8 @@ def fit_additive(
 
 def value_added(rows: DataFrame, value: str, factors: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, the ``observed_mean`` of ``value``, and the ``expected_mean`` given its rows' factors."""
-    alike = rows.dropna(subset=value).groupBy(*keys, *factors)
-    groups = stage(alike.agg(F.count("*").alias("n"), F.sum(value).alias("total")))
+    alike = rows.groupBy(*keys, *factors)
+    groups = stage(alike.agg(F.count(value).alias("n"), F.sum(value).alias("total")).where("n > 0"))
     fit = fit_additive(groups.groupBy(*factors).agg(F.sum("n").alias("n"), F.sum("total").alias("total")), factors)
     return (
         join_null_safe(groups, fit, factors)

@@ -13,9 +13,10 @@ def shrunken_means(rows: DataFrame, value: str, key: str) -> DataFrame:
     no evidence that groups differ, every weight is 0.
     """
     groups = stage(
-        rows.dropna(subset=[key, value])
+        rows.dropna(subset=key)
         .groupBy(key)
-        .agg(F.count("*").alias("n_rows"), F.avg(value).alias("raw_mean"), F.var_pop(value).alias("variance"))
+        .agg(F.count(value).alias("n_rows"), F.avg(value).alias("raw_mean"), F.var_pop(value).alias("variance"))
+        .where("n_rows > 0")
     )
     within = "try_divide(sum(n_rows * variance), sum(n_rows) - count(*))"
     prior = groups.selectExpr(

@@ -1,6 +1,5 @@
 """Checks of raw candidate records: what typing, filtering and joining would silently lose."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -24,7 +23,7 @@ from scoreatlas.operators.columns import cast_flags, cast_measures
 from scoreatlas.operators.profiles import filter_cohort, group_count
 
 # A column's allowed codes become part of the plan up to this many; a longer list is joined instead.
-MAX_INLINE_CODES = 1000
+MAX_INLINE_CODES = 100
 
 
 def cast_loss_audit(
@@ -121,10 +120,18 @@ def _rules(dictionary: DataFrame, columns: Sequence[str], max_inline_codes: int)
     return listed.agg(F.expr("collect_set(IF(few, code, NULL)) AS codes")).select("*", "first.*").collect()
 
 
-def _number_fault(value: Column, rule: Row) -> Column:
-    low = -math.inf if rule.min_value is None else rule.min_value
-    high = math.inf if rule.max_value is None else rule.max_value
-    return F.when(value.between(low, high), None).when(value.isNull(), "not_a_number").otherwise("out_of_range")
+def _with_faults(records: DataFrame, rule: Row, dictionary: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The records with any helper column that a rule needs, and the condition for each of its reasons."""
+    name, helper = rule.column_name, f"_checked_{rule.column_name}"
+    if rule.kind == "number":
+        outside = (F.col(helper) < F.lit(rule.min_value)) | (F.col(helper) > F.lit(rule.max_value))
+        return records.withColumn(helper, number(name)), {"not_a_number": F.isnull(helper), "out_of_range": outside}
+    if rule.kind != "code":
+        return records, {}
+    if rule.few:
+        return records, {"unknown_code": ~F.array_contains(F.lit(rule.codes).cast("array<string>"), F.col(name))}
+    codes = dictionary.where(F.col("column_name") == name).select(F.col("code").alias(helper)).distinct()
+    return records.join(codes, F.col(name) == F.col(helper), "left"), {"unknown_code": F.isnull(helper)}
 
 
 def with_failures(records: DataFrame, dictionary: DataFrame, max_inline_codes: int = MAX_INLINE_CODES) -> DataFrame:
@@ -136,19 +143,9 @@ def with_failures(records: DataFrame, dictionary: DataFrame, max_inline_codes: i
     texts = [name for name, kind in records.dtypes if kind == "string"]
     checked, entries = records, []
     for rule in sorted(_rules(dictionary, texts, max_inline_codes), key=lambda rule: rule.column_name):
+        checked, faults = _with_faults(checked, rule, dictionary)
         name = rule.column_name
-        if rule.kind == "number":
-            checked = checked.withColumn(f"_number_{name}", number(name))
-            reason = _number_fault(F.col(f"_number_{name}"), rule)
-        elif rule.kind == "code" and rule.few:
-            reason = F.when(~F.col(name).isin(rule.codes), "unknown_code")
-        elif rule.kind == "code":
-            codes = dictionary.where(F.col("column_name") == name).select(F.col("code").alias(name)).distinct()
-            checked = checked.join(codes.withColumn(f"_known_{name}", F.lit(True)), name, "left")
-            reason = F.when(F.isnull(f"_known_{name}"), "unknown_code")
-        else:
-            continue
-        entries.append(F.when(F.isnotnull(name), F.concat(F.lit(f"{name}\t"), reason)))
+        entries += [F.when(F.isnotnull(name) & fault, f"{name}\t{reason}") for reason, fault in faults.items()]
     # Joining texts skips the nulls in generated code; filtering an array would be interpreted.
     listed = checked.select(*records.columns, F.concat_ws("\n", *entries).alias("failures"))
     return listed.withColumn("failures", F.expr(r"str_to_map(nullif(failures, ''), '\n', '\t')"))

@@ -1,9 +1,12 @@
 """Inputs that many queries start from."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreatlas.exam import CITY, COMPOSITE, HEAD_COUNT
+from scoreatlas.jobs.steps import concurrently
 from scoreatlas.operators.layers import ScoreMaps, union_layers
 from scoreatlas.operators.profiles import drop_unscored, filter_cohort, profile_of_totals, round_composite, score_totals
 from scoreatlas.operators.simplify import simplify_boundaries
@@ -67,6 +70,11 @@ def landed_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     return folder
 
 
+def landed_folders(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """:func:`landed_folder` for several tables at once."""
+    return concurrently(spark, *[partial(landed_folder, spark, data_dir, name) for name in names])
+
+
 def landed_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file table of :func:`landed_folder`."""
     return list_files(spark, landed_folder(spark, data_dir, name))

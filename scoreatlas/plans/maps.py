@@ -17,7 +17,7 @@ from scoreatlas.operators.simplify import (
 )
 from scoreatlas.operators.tiles import cut_tiles
 from scoreatlas.operators.vertices import POSITION, explode_points, join_vertex_attributes
-from scoreatlas.plans.common import landed_folder, score_maps
+from scoreatlas.plans.common import landed_folders, score_maps
 from scoreatlas.sinks import geojson
 from scoreatlas.sinks.layers import load_layer, save_layer
 from scoreatlas.sinks.vector_tiles import write_vector_tiles
@@ -106,12 +106,12 @@ def vector_tiles(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def static_maps_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the printed maps from delimited files and shapefiles. Returns one row per mapped feature."""
-    csv_folder, shape_folder = (landed_folder(spark, data_dir, name) for name in ("csv_files", "shape_files"))
+    csv_folder, shape_folder = landed_folders(spark, data_dir, "csv_files", "shape_files")
     return build_static_maps(spark, csv_folder, shape_folder, _maps_folder(spark, output)).features
 
 
 def interactive_maps_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the zoomable maps from zip archives and shapefiles. Returns one row per mapped feature."""
-    archive_folder, shape_folder = (landed_folder(spark, data_dir, name) for name in ("zip_archives", "shape_files"))
+    archive_folder, shape_folder = landed_folders(spark, data_dir, "zip_archives", "shape_files")
     exported = build_interactive_maps(spark, archive_folder, shape_folder, _maps_folder(spark, output))
     return exported.where("layer <> 'outline'").drop("z", "n_polygons", "feature")

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from scoreatlas.exam import CITY, COMPOSITE, HEAD_COUNT, INCOME, SCHOOL_TYPE, SEX, STATE
 from scoreatlas.functions.numbers import round_score
-from scoreatlas.jobs.inputs import typed_records
+from scoreatlas.jobs.inputs import raw_records, unpacked_records
 from scoreatlas.operators import profiles
 from scoreatlas.operators.columns import decode_labels
 from scoreatlas.operators.layers import with_region
-from scoreatlas.plans.common import cohort, landed_files, microdata, states
-from scoreatlas.sources.archives import extract_archives, extracted_data_files
+from scoreatlas.plans.common import cohort, landed_folders, microdata, states
+from scoreatlas.sources.folders import list_files
 from scoreatlas.sources.tables import read_table
 from scoreatlas.storage.scratch import scratch_folder
 
@@ -56,11 +56,10 @@ def edition_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The 2021 edition comes as archives, 2022 as delimited files and 2023 as a table.
     """
-    unpacked = scratch_folder(spark, "unpacked")
-    manifest = extract_archives(landed_files(spark, data_dir, "zip_archives"), unpacked)
+    archive_folder, csv_folder = landed_folders(spark, data_dir, "zip_archives", "csv_files")
     editions = {
-        2021: typed_records(extracted_data_files(manifest, unpacked)),
-        2022: typed_records(landed_files(spark, data_dir, "csv_files")),
+        2021: unpacked_records(spark, archive_folder, scratch_folder(spark, "unreadable_archives")),
+        2022: raw_records(list_files(spark, csv_folder)),
         2023: microdata(spark, data_dir),
     }
     yearly = [

@@ -107,7 +107,8 @@ def _data_lines(layouts: DataFrame, separator: str, tasks: int, block_bytes: int
     lines = F.expr(r"explode(split(replace(decode(block, charset), '\r\n', '\n'), '\n')) AS line")
     blocks = _blocks(layouts, "data_start", tasks, block_bytes)
     records = blocks.select(*layouts.columns, lines).where("line <> ''")
-    return records.withColumn("fields", split_fields("line", separator))
+    # Filters cannot pass a generator. Through a projection, each one would split the line again.
+    return records.withColumn("fields", F.explode(F.array(split_fields("line", separator))))
 
 
 def read_delimited(

@@ -6,6 +6,7 @@ import pytest
 
 from scoreatlas.exam import ANALYSIS_COLUMNS
 from scoreatlas.operators.columns import typed_subset
+from scoreatlas.operators.profiles import filter_cohort
 from scoreatlas.operators.quality import with_failures
 from scoreatlas.plans import files, geometry, profiles, quality, rankings
 from scoreatlas.sources.tables import read_table
@@ -60,6 +61,13 @@ def test_delimited_lines_are_never_shuffled_or_joined(explain):
     assert "Join" not in after_reading
 
 
+def test_filters_do_not_split_a_line_again(explain):
+    def cohort_of_files(spark, tables):
+        return filter_cohort(files.read_delimited(spark, tables))
+
+    assert explain(cohort_of_files).count("split(line") == 1
+
+
 def test_boundaries_are_simplified_once_per_tolerance(explain):
     assert explain(geometry.simplify_boundaries).count("ArrowEvalPython") == 2
 
