@@ -54,15 +54,28 @@ def overlapping_boxes(group: np.ndarray, limits: np.ndarray) -> Iterator[tuple[n
         yield i[touch], j[touch]
 
 
+def _level_segments(
+    probes: np.ndarray, points: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Chunks of (probe index, a, b) for the segments of each probe's ring that reach its latitude."""
+    rings, ring_of_probe = np.unique(starts + 1j * stops, return_inverse=True)
+    first, stop = rings.real.astype(np.int64), rings.imag.astype(np.int64)
+    order = np.lexsort((probes.imag, ring_of_probe))
+    levels = (ring_of_probe + 1j * probes.imag)[order]
+    for ring, index in expand_ranges(first, stop):
+        a, b = points[index], points[np.where(index + 1 == stop[ring], first[ring], index + 1)]
+        low = np.searchsorted(levels, ring + 1j * np.minimum(a.imag, b.imag))
+        high = np.searchsorted(levels, ring + 1j * np.maximum(a.imag, b.imag), side="right")
+        for segment, place in expand_ranges(low, high):
+            yield order[place], a[segment], b[segment]
+
+
 def locate(probes: np.ndarray, points: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """1, 0 or -1 for each probe that is inside, on or outside its ring ``points[start:stop]``."""
     crossings = np.zeros(len(probes), dtype=np.int64)
     on_border = np.zeros(len(probes), dtype=bool)
-    for probe, index in expand_ranges(starts, stops):
-        p, a, b = probes[probe], points[index], points[np.where(index + 1 == stops[probe], starts[probe], index + 1)]
-        west, south, east, north = boxes(a, b)
-        level = (south <= p.imag) & (p.imag <= north)
-        probe, p, a, b, west, east = (values[level] for values in (probe, p, a, b, west, east))
+    for probe, a, b in _level_segments(probes, points, starts, stops):
+        p, (west, _, east, _) = probes[probe], boxes(a, b)
         sides = side(a, b, p)
         on_border[probe[(sides == 0) & (west <= p.real) & (p.real <= east)]] = True
         passes_east = ((a.imag > p.imag) != (b.imag > p.imag)) & ((sides > 0) == (b.imag > a.imag))

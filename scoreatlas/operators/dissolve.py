@@ -22,7 +22,7 @@ from scoreatlas.kernels.outlines import chain_rings, cut_points
 from scoreatlas.kernels.rings import Rings, twice_signed_area
 from scoreatlas.operators.graph import connected_components
 from scoreatlas.operators.ranking import running_totals
-from scoreatlas.operators.vertices import explode_segments, orient_segments
+from scoreatlas.operators.vertices import SEGMENT, explode_segments, orient_segments
 from scoreatlas.storage.scratch import stage, stage_measured
 from scoreatlas.tasks import batch_udf
 
@@ -33,7 +33,7 @@ GRID = 10_000_000
 CELL_SEGMENTS = 100_000
 _FIRST_CELL_BITS, _SPLIT_BITS = 26, 3
 
-_SEGMENT = ["group", "x1", "y1", "x2", "y2"]
+_SEGMENT = ["group", *SEGMENT]
 _CELL = ["group", "bits", "cell_x", "cell_y"]
 
 

@@ -13,23 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreatlas.operators.graph import TASK_EDGES, connected_components
-from scoreatlas.operators.vertices import explode_segments
+from scoreatlas.operators.vertices import SEGMENT, explode_segments
 from scoreatlas.storage.scratch import stage, stage_measured
 from scoreatlas.tasks import arrow_schema
 
 _ESTIMATE_SCHEMA = "city string, hops int, estimate double"
 
 
+def _owned_segments(features: DataFrame, code: str) -> DataFrame:
+    """Each segment once per ``city`` that has it, however many copies of a feature there are."""
+    return explode_segments(features.select(F.col(code).alias("city"), "geometry").dropna()).distinct()
+
+
 def adjacency(features: DataFrame, code: str = "geocodigo") -> DataFrame:
     """Pairs ``city_a`` < ``city_b`` with a segment in common, their ``n_segments`` and ``border_deg``.
 
-    It is an equi-join on the segments' ends, after copies are merged, so every joined row is a true
-    piece of border and no pair of features is ever compared.
+    It is an equi-join on the segments' ends, so the only pairs ever formed are those of the result.
     """
-    segments = explode_segments(features.select(F.col(code).alias("city"), "geometry").dropna()).distinct()
+    segments = _owned_segments(features, code)
     first, second = (segments.withColumnRenamed("city", name) for name in ("city_a", "city_b"))
     # The hint keeps Spark from broadcasting segments on its estimate for the unexploded features.
-    shared = first.join(second.hint("merge"), ["x1", "y1", "x2", "y2"]).where("city_a < city_b")
+    shared = first.join(second.hint("merge"), list(SEGMENT)).where("city_a < city_b")
     return shared.groupBy("city_a", "city_b").agg(
         F.count("*").alias("n_segments"), F.expr("sum(hypot(x2 - x1, y2 - y1)) AS border_deg")
     )
@@ -58,8 +62,11 @@ def contiguous_clusters(regions: DataFrame, features: DataFrame, code: str = "ge
 
     Adds ``cluster_id`` (the smallest code), ``cluster_cities`` and the summed ``cluster_head_count``.
     """
-    pairs = adjacency(features.join(regions, code, "left_semi"), code)
-    components = connected_components(pairs.select("city_a", "city_b")).withColumnRenamed("node", code)
+    # Linking every owner of a segment to its first owner connects as much as pairing them all would.
+    segments = _owned_segments(features.join(regions, code, "left_semi"), code)
+    shared = segments.groupBy(*SEGMENT).agg(F.min("city").alias("first"), F.count("*").alias("n")).where("n > 1")
+    links = segments.join(shared.hint("merge"), list(SEGMENT)).select("city", "first").distinct()
+    components = connected_components(links).withColumnRenamed("node", code)
     members = regions.join(components, code, "left").withColumn("component", F.coalesce("component", code))
     clusters = members.groupBy("component").agg(
         F.min(code).alias("cluster_id"),

@@ -47,6 +47,7 @@ def running_totals(
         }
 
     within = sums(amounts, ["_range", *by], order)
+    # This window spans a whole group, but sees only one subtotal per range of it.
     across = sums({name: F.col(f"_{name}") for name in amounts}, by, ["_range"])
     subtotals = ranged.groupBy("_range", *by).agg(*[F.sum(value).alias(f"_{name}") for name, value in amounts.items()])
     straddling = subtotals.select(
@@ -95,7 +96,8 @@ def rank_within(table: DataFrame, value: str, scopes: Mapping[str, str | None])
             F.expr(f"rows_total - rows_before - rows + 1 AS {scope}_rank"),
             F.expr(f"rows_before / rows_total AS {scope}_share_below"),
         )
-        table = table.join(ranks, [key, value] if key else [value], "left")
+        # Once staged, the ranks of a coarse scope are seen to be small, and the table is not shuffled for them.
+        table = table.join(stage(ranks), [key, value] if key else [value], "left")
     return table
 
 

@@ -9,6 +9,7 @@ from scoreatlas.functions.geometry import closed_sql, path_length
 from scoreatlas.operators.ranking import running_totals
 
 POSITION = ("polygon_no", "ring_no", "point_no")
+SEGMENT = ("x1", "y1", "x2", "y2")
 
 
 def attribute_columns(features: DataFrame) -> list[str]:

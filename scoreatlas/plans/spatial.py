@@ -27,7 +27,7 @@ def natural_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dissolve_score_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound features of each quantile class merged into connected pieces, for a much lighter map."""
-    classed = cities(spark, data_dir, spread=True).join(quantile_classes(spark, data_dir), "geocodigo")
+    classed = cities(spark, data_dir, spread=True).join(stage(quantile_classes(spark, data_dir)), "geocodigo")
     return dissolve(validate_boundaries(classed).where("NOT (crossing OR stray_hole)"), "class_no")
 
 

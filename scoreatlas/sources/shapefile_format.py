@@ -9,8 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from scoreatlas.kernels.predicates import locate
-from scoreatlas.kernels.rings import Rings, offsets_of, twice_signed_area
+from scoreatlas.kernels.predicates import locate, overlapping_boxes
+from scoreatlas.kernels.rings import Rings, expand_ranges, offsets_of, twice_signed_area
 
 FILE_CODE = 9994
 FILE_HEADER_BYTES = 100
@@ -116,28 +116,39 @@ def _rings(content: memoryview) -> list[np.ndarray] | None:
     return [points[start:stop] for start, stop in zip(starts, (*starts[1:], n_points))]
 
 
-def _contains(outer: np.ndarray, ring: np.ndarray) -> bool:
-    """Judged by the ring's first point that is not on the outer ring itself."""
-    whole = np.array([0]), np.array([len(outer)])
-    places = (locate(ring[i : i + 1], outer, *whole)[0] for i in range(len(ring)))
-    return next((place > 0 for place in places if place != 0), len(ring) > 0)
+def _owners(rings: list[np.ndarray]) -> np.ndarray:
+    """For each ring that is not clockwise, the smallest clockwise ring around it; otherwise the ring itself."""
+    points, offsets = np.concatenate(rings), offsets_of([len(ring) for ring in rings])
+    areas = np.array([twice_signed_area(ring) for ring in rings])
+    filled = np.flatnonzero(np.diff(offsets))
+    extremes = [
+        end.reduceat(axis, offsets[filled]) for end in (np.minimum, np.maximum) for axis in (points.real, points.imag)
+    ]
+    nested = []
+    for i, j in overlapping_boxes(np.zeros(len(filled)), np.array(extremes)):
+        pairs = filled[np.hstack([[i, j], [j, i]])]
+        hole, outer = pairs[:, (areas[pairs[0]] >= 0) & (areas[pairs[1]] < 0)]
+        inside = np.ones(len(hole), dtype=bool)
+        for pair, index in expand_ranges(offsets[hole], offsets[hole + 1]):
+            inside[pair[locate(points[index], points, offsets[outer[pair]], offsets[outer[pair] + 1]) < 0]] = False
+        nested += zip(areas[outer[inside]], hole[inside], outer[inside])
+    owners = np.arange(len(rings))
+    # Clockwise areas are negative, so the smallest ring comes last, and the first of equal ones.
+    for _, hole, outer in sorted(nested, key=lambda found: (found[0], -found[2])):
+        owners[hole] = outer
+    return owners
 
 
 def _polygons(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """Group rings: one that is not clockwise is a hole of the smallest clockwise ring around it, if any."""
+    """Group a record's rings into polygons, keeping their order in the file."""
     if len(rings) == 1:
         return [rings]
-    areas = np.array([twice_signed_area(ring) for ring in rings])
-    outers = np.array([i for i in np.argsort(-areas, kind="stable") if areas[i] < 0], dtype=int)
-    limits = [(rings[i].real.min(), rings[i].imag.min(), rings[i].real.max(), rings[i].imag.max()) for i in outers]
-    west, south, east, north = np.reshape(limits, (-1, 4)).T
-    polygons = {i: [rings[i]] for i in outers}
-    for i in np.flatnonzero(areas >= 0):
-        p = rings[i][0] if len(rings[i]) else 0j
-        around = outers[(west <= p.real) & (p.real <= east) & (south <= p.imag) & (p.imag <= north)]
-        owner = next((outer for outer in around if _contains(rings[outer], rings[i])), i)
-        polygons.setdefault(owner, []).append(rings[i])
-    return [polygons[i] for i in sorted(polygons)]
+    owners = _owners(rings)
+    polygons = {i: [rings[i]] for i, owner in enumerate(owners) if owner == i}
+    for i, owner in enumerate(owners):
+        if owner != i:
+            polygons[owner].append(rings[i])
+    return list(polygons.values())
 
 
 def read_geometries(data: bytes, offsets: Sequence[int], wanted: Sequence[int]) -> pa.Array:

@@ -70,6 +70,13 @@ def test_runs_of_records_give_the_same_features_with_any_index(spark, tmp_path):
     assert_same_rows(rows_of(found.features), boundary_features(files))
 
 
+def test_rings_without_points_or_area_stay_in_their_feature(spark, tmp_path):
+    outer, flat, astride = box(0, 0, 9, 9), ring((1, 1), (2, 2), (1, 1)), box(8, 8, 10, 10)[::-1]
+    files = shapefile("odd", [[[], []], [], [outer, [], astride, flat]], {"GEOCODIGO": ["1", "2", "3"]})
+    found = read_boundaries(list_files(spark, write_files(tmp_path, files))).features.orderBy("record_no")
+    assert [row["geometry"] for row in rows_of(found)] == [[[[]], [[]]], [], [[outer, flat], [[]], [astride]]]
+
+
 def test_damage_in_one_run_withholds_the_whole_layer(spark, tmp_path):
     files = shapefile("sheet", [[box(i, 0, i + 1, 1)] for i in range(20)], {"GEOCODIGO": ["1"] * 20})
     # The last record is made to claim far more points than it holds.
