@@ -39,6 +39,7 @@ class CandidateTable:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CandidateTable":
+        """The state published in a folder."""
         version = require_version(folder)
         if "builds_on" in version.notes:
             (first_load,), decided = version.notes["builds_on"], spark.read.parquet(f"{version.path}/decided")
@@ -47,10 +48,12 @@ class CandidateTable:
         return cls(first_load, spark.read.parquet(f"{folder}/{first_load}/records"), decided)
 
     def write_merged(self, corrections: DataFrame, path: str) -> "CandidateTable":
+        """The state after more corrections, its changed part written under ``path``."""
         decided = deciding_corrections(self.decided.unionByName(corrections.select(*self.decided.columns)))
         return CandidateTable(self.first_load, self.records, write_table(decided, f"{path}/decided"))
 
     def rows(self) -> DataFrame:
+        """The current record of every candidate."""
         return apply_corrections(self.records, self.decided)
 
 

@@ -7,7 +7,7 @@ steps is one aggregation that returns a row per type.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scoreatlas.operators.ranking import running_totals
@@ -29,7 +29,7 @@ def _nearest(centres: Centres) -> Column:
     return F.expr(f"int(array_position({distances}, array_min({distances})))")
 
 
-def _means(typed: DataFrame, dimensions: int, moved: Column) -> list:
+def _means(typed: DataFrame, dimensions: int, moved: Column) -> list[Row]:
     """Per ``type``, by ascending sum of its centre: ``centre``, ``size`` and the points that ``moved`` to it."""
     centre = F.expr(f"array({', '.join(f'avg(point[{i}])' for i in range(dimensions))}) AS centre")
     means = typed.groupBy("type").agg(centre, F.count("*").alias("size"), F.count_if(moved).alias("moved")).collect()
@@ -60,8 +60,11 @@ def k_means(table: DataFrame, features: Sequence[str], order: Sequence[Column |
 
     assignment = F.col("type")
     means = _means(points, len(features), F.lit(True))
-    while True:
-        following = _nearest(_add_centres(points, [mean.centre for mean in means], k))
+    tried = []
+    # Only rounding can bring centres back, among points that differ in their last bits.
+    while (centres := [mean.centre for mean in means]) not in tried:
+        tried.append(centres)
+        following = _nearest(_add_centres(points, centres, k))
         reassigned = points.select("point", assignment.alias("earlier"), following.alias("type"))
         next_means = _means(reassigned, len(features), F.expr("type <> earlier"))
         settled = sum(mean.moved for mean in next_means) <= MAX_MISPLACED * sum(mean.size for mean in next_means)
@@ -70,5 +73,5 @@ def k_means(table: DataFrame, features: Sequence[str], order: Sequence[Column |
         assignment, means = following, next_means
 
     type_no = F.array_position(F.lit([mean.type for mean in means]).cast("array<int>"), assignment).cast("int")
-    distance = F.expr(f"sqrt({_squared_distances([mean.centre for mean in means])}[type_no - 1]) AS centre_distance")
+    distance = F.expr(f"sqrt({_squared_distances(centres)}[type_no - 1]) AS centre_distance")
     return points.withColumn("type_no", type_no).select(*table.columns, "type_no", distance)

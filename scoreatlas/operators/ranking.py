@@ -20,6 +20,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def _window_sums(amounts: Mapping[str, Column], by: Sequence[str], order: Sequence[Column | str]) -> dict[str, Column]:
+    window, sums = Window.partitionBy(*by).orderBy(*order), {}
+    for part, last_row in (("before", -1), ("total", Window.unboundedFollowing)):
+        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
+        sums |= {f"{name}_{part}": F.coalesce(F.sum(amount).over(frame), F.lit(0)) for name, amount in amounts.items()}
+    return sums
+
+
 def running_totals(
     table: DataFrame,
     by: Sequence[str],
@@ -34,21 +42,13 @@ def running_totals(
     amounts = amounts or {"rows": F.lit(1)}
     # Range bounds come from a sample, so the ranges are stored: both uses must see the same ones.
     ranged = stage(table.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    # One range per task. Hashing their numbers would give some tasks several and others none.
+    tasks = max(len(ranged.inputFiles()), table.sparkSession.sparkContext.defaultParallelism)
+    dealt = ranged.repartitionById(tasks, "_range")
 
-    def sums(values: Mapping[str, Column], group: Sequence[str], sort: Sequence[Column | str]) -> dict[str, Column]:
-        window = Window.partitionBy(*group).orderBy(*sort)
-        frames = {"before": -1, "total": Window.unboundedFollowing}
-        return {
-            f"{name}_{part}": F.coalesce(
-                F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, end)), F.lit(0)
-            )
-            for name, value in values.items()
-            for part, end in frames.items()
-        }
-
-    within = sums(amounts, ["_range", *by], order)
+    within = _window_sums(amounts, ["_range", *by], order)
     # This window spans a whole group, but sees only one subtotal per range of it.
-    across = sums({name: F.col(f"_{name}") for name in amounts}, by, ["_range"])
+    across = _window_sums({name: F.col(f"_{name}") for name in amounts}, by, ["_range"])
     subtotals = ranged.groupBy("_range", *by).agg(*[F.sum(value).alias(f"_{name}") for name, value in amounts.items()])
     straddling = subtotals.select(
         "_range",
@@ -58,7 +58,7 @@ def running_totals(
     ).where("_n_ranges > 1")
 
     # Only the first and the last group of a range can straddle: at most two rows per partition.
-    joined = join_null_safe(ranged.withColumns(within), F.broadcast(straddling), ["_range", *by], "left")
+    joined = join_null_safe(dealt.withColumns(within), F.broadcast(straddling), ["_range", *by], "left")
     corrected = [
         F.expr(expression)
         for name in amounts

@@ -12,8 +12,6 @@ SETTINGS = {
     # The JVM only interprets longer methods; Spark then does better with several short ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # A file stream would otherwise start one task per new file just to look up its size.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

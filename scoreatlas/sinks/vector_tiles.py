@@ -21,8 +21,15 @@ from scoreatlas.tasks import batch_udf, map_rows
 
 PAGE_BYTES = 8 << 20
 
-# Drawing commands of the format.
+# Drawing commands of the format, its version and polygon type, and the field numbers of its messages.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
+_VERSION, _POLYGON = 2, 3
+_FIELDS = {
+    "tile": {"layer": 3},
+    "layer": {"name": 1, "feature": 2, "key": 3, "value": 4, "extent": 5, "version": 15},
+    "feature": {"tags": 2, "type": 3, "geometry": 4},
+    "value": {"str": 1, "float": 3, "int": 4, "bool": 7},
+}
 
 _MANIFEST_SCHEMA = "zoom int, tile_x int, tile_y int, page int, tile_path string, n_features bigint, n_bytes bigint"
 
@@ -54,32 +61,35 @@ def _varint(value: int) -> bytes:
     return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
 
 
-def _field(number: int, value: int | bytes) -> bytes:
-    if isinstance(value, int):
-        return _varint(number << 3) + _varint(value)
-    return _varint(number << 3 | 2) + _varint(len(value)) + value
-
-
-def _value(value: str | float | int) -> bytes:
-    if isinstance(value, str):
-        return _field(1, value.encode())
-    if isinstance(value, float):
-        return _varint(3 << 3 | 1) + struct.pack("<d", value)
-    return _field(4, value % (1 << 64))
+def _encode(message: str, **fields: int | float | str | bytes) -> bytes:
+    """Fields of a message as protocol buffers. Results for the same message may be joined."""
+    data = b""
+    for name, value in fields.items():
+        tag = _FIELDS[message][name] << 3
+        if isinstance(value, int):
+            data += _varint(tag) + _varint(value % (1 << 64))
+        elif isinstance(value, float):
+            data += _varint(tag | 1) + struct.pack("<d", value)
+        else:
+            content = value.encode() if isinstance(value, str) else value
+            data += _varint(tag | 2) + _varint(len(content)) + content
+    return data
 
 
 def _layer(name: str, features: Iterable[dict], properties: Sequence[str]) -> bytes:
-    """A tile's layer: version, name, polygon features, their shared keys and values, and the extent."""
-    parts, values = [_field(15, 2), _field(1, name.encode())], {}
+    """A tile's layer. Features name their properties by place in the layer's lists of keys and values."""
+    parts, values = [_encode("layer", version=_VERSION, name=name, extent=TILE_EXTENT)], {}
     for feature in features:
-        tags = b"".join(
-            _varint(key) + _varint(values.setdefault(_value(feature[column]), len(values)))
-            for key, column in enumerate(properties)
-            if feature[column] is not None
-        )
-        parts.append(_field(2, _field(2, tags) + _field(3, 3) + _field(4, feature["commands"])))
-    parts += [_field(3, column.encode()) for column in properties] + [_field(4, value) for value in values]
-    return _field(3, b"".join([*parts, _field(5, TILE_EXTENT)]))
+        tags = b""
+        for key, column in enumerate(properties):
+            if (value := feature[column]) is not None:
+                encoded = _encode("value", **{type(value).__name__: value})
+                tags += _varint(key) + _varint(values.setdefault(encoded, len(values)))
+        shape = _encode("feature", tags=tags, type=_POLYGON, geometry=feature["commands"])
+        parts.append(_encode("layer", feature=shape))
+    parts += [_encode("layer", key=column) for column in properties]
+    parts += [_encode("layer", value=value) for value in values]
+    return _encode("tile", layer=b"".join(parts))
 
 
 def _describe(contents: Sequence[tuple[str, int]], fields: dict[str, str]) -> bytes:

@@ -5,7 +5,8 @@ batch that made it, so a batch that Spark repeats after a stop is recognised and
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +31,24 @@ def publish_whole(result: DataFrame, folder: str, batch_id: int) -> None:
     publish_table(result, folder, batch_id=batch_id)
 
 
+@contextmanager
+def _one_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Limit the tasks of a stream started in this block, which keeps a copy of the session's settings.
+
+    A stream's partitions are never merged at run time. Every batch commits a state store for each
+    shuffle partition, and may start a task for each new file just to look up its size.
+    """
+    names = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    original = {name: spark.conf.get(name) for name in names}
+    for name, value in original.items():
+        spark.conf.set(name, min(int(value), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        for name, value in original.items():
+            spark.conf.set(name, value)
+
+
 def start_publishing(
     stream: DataFrame, output: str, mode: str, publish: Publisher, interval: str | None = None
 ) -> StreamingQuery:
@@ -46,7 +65,8 @@ def start_publishing(
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode)
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    with _one_task_per_core(stream.sparkSession):
+        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:

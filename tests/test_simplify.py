@@ -1,8 +1,9 @@
 """Thinning boundaries: alone, with shared borders, and per zoom level."""
 
 import math
+import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
@@ -84,6 +85,28 @@ def test_thinning_ignores_direction(path):
     assert keep == keep[::-1]
 
 
+def untangled(path):
+    """A ring through the same points that does not cross itself."""
+    while has_crossing([path]):
+        for i, j in combinations(range(len(path)), 2):
+            if has_crossing([[path[i - 1], path[i]], [path[j - 1], path[j]]]):
+                path[i:j] = path[i:j][::-1]
+    return path
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_jagged_rings_with_islands_stay_sound(seed):
+    dice = random.Random(seed)
+    rings = [untangled([(dice.randrange(16), dice.randrange(16)) for _ in range(30)])]
+    for x, y in ((dice.randrange(32) / 2, dice.randrange(32) / 2) for _ in range(12)):
+        island = [(x, y), (x + 0.5, y), (x + 0.5, y + 0.25), (x, y + 0.5)]
+        if not has_crossing([*rings, island]):
+            rings.append(island)
+    geometry = [[ring(*points, points[0]) for points in rings]]
+    for tolerance in (1, 3, 30):
+        assert_sound(rings_of(geometry), thinned_by_kernel(geometry, tolerance), tolerance)
+
+
 @pytest.mark.parametrize("chunk", [3, ring_arrays.CHUNK])
 def test_a_tight_spiral_does_not_cross_itself(monkeypatch, chunk):
     monkeypatch.setattr(ring_arrays, "CHUNK", chunk)
