@@ -5,14 +5,16 @@ and ``delivered_at``. Filter it to choose what is read.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreatlas.storage.filesystem import Folder
+from scoreatlas.storage.scratch import stage_measured
+from scoreatlas.tasks import map_rows
 
 # The underscore hides the inventory from a stream that watches the folder.
 INVENTORY = "_inventory/files"
@@ -43,24 +45,38 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
     rows.mapInArrow(write, _INVENTORY_SCHEMA).write.parquet(f"{folder}/{INVENTORY}")
 
 
+def _walk(spark: SparkSession, folder: str) -> DataFrame:
+    """List a folder tree level by level, the subfolders of a level being shared among tasks."""
+
+    def children(parents: Iterator[dict]) -> Iterator[dict]:
+        for parent in parents:
+            for info in Folder(folder).entries(parent["prefix"]):
+                path = parent["prefix"] + info.base_name
+                if info.is_file:
+                    yield {"file_path": path, "delivered_at": info.mtime_ns // 1000, "n_bytes": info.size}
+                else:
+                    yield {"prefix": f"{path}/"}
+
+    levels, parents, n_parents = [], spark.range(1).select(F.lit("").alias("prefix")), 1
+    while n_parents:
+        parents = parents.repartition(min(n_parents, spark.sparkContext.defaultParallelism))
+        entries = map_rows(parents, children, f"{_INVENTORY_SCHEMA}, prefix string")
+        entries, n_parents = stage_measured(entries, F.count("prefix"))
+        levels.append(entries.where("prefix IS NULL").drop("prefix"))
+        parents = entries.select("prefix").dropna()
+    return reduce(DataFrame.union, levels)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The file table of a folder and its subfolders.
 
     It comes from the folder's inventory if there is one. Otherwise the folder is listed, and a file
     counts as delivered when it was last modified.
     """
-    source = Folder(folder)
-    if source.exists(INVENTORY):
+    if Folder(folder).exists(INVENTORY):
         files = spark.read.schema(_INVENTORY_SCHEMA).parquet(f"{folder}/{INVENTORY}")
     else:
-        entries = source.filesystem.get_file_info(fs.FileSelector(source.root, recursive=True))
-        found = [info for info in entries if info.is_file]
-        listing = {
-            "file_path": pa.array([info.path[len(source.root) + 1 :] for info in found], pa.string()),
-            "delivered_at": pa.array([info.mtime_ns // 1000 for info in found], pa.timestamp("us")),
-            "n_bytes": pa.array([info.size for info in found], pa.int64()),
-        }
-        files = spark.createDataFrame(pa.table(listing), _INVENTORY_SCHEMA)
+        files = _walk(spark, folder)
     return files.withColumn("folder", F.lit(folder))
 
 

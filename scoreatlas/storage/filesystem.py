@@ -39,13 +39,20 @@ class Folder:
         self.filesystem, self.root = resolve(uri)
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self.filesystem.get_file_info(f"{self.root}/{name}").type != fs.FileType.NotFound
 
+    def entries(self, name: str = "") -> list[fs.FileInfo]:
+        """The files and folders directly inside a subfolder."""
+        found = self.filesystem.get_file_info(fs.FileSelector(f"{self.root}/{name}"))
+        return [info for info in found if info.type in (fs.FileType.File, fs.FileType.Directory)]
+
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for reading at any position."""
         return self.filesystem.open_input_file(f"{self.root}/{name}")
 
     def read(self, name: str) -> bytes:
+        """The whole content of a small file."""
         with self.open(name) as file:
             return file.read()
 

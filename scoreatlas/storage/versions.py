@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreatlas.storage.filesystem import Folder
@@ -60,8 +59,7 @@ def new_version(folder: str, **notes: Any) -> Iterator[str]:
 
 def superseded_versions(folder: str) -> list[str]:
     """The earlier versions, finished or not, other than those the current one lists in its ``builds_on`` note."""
-    version, files = require_version(folder), Folder(folder)
-    names = {info.base_name for info in files.filesystem.get_file_info(fs.FileSelector(files.root))}
+    version, names = require_version(folder), {info.base_name for info in Folder(folder).entries()}
     unused = (re.fullmatch(r"v(\d+)-[0-9a-f]{8}", name) for name in names - set(version.notes.get("builds_on", ())))
     return sorted(f"{folder}/{name[0]}" for name in unused if name and int(name[1]) < version.number)
 
