@@ -50,19 +50,19 @@ def workspace(spark: SparkSession) -> Iterator[None]:
         filesystem.delete_dir(made_here)
 
 
-def write_table(table: DataFrame, folder: str) -> DataFrame:
+def write_table(table: DataFrame, folder: str, **options: str) -> DataFrame:
     """Write Parquet to a folder that does not exist yet, and return the stored rows."""
-    table.write.parquet(folder)
+    table.write.options(**options).parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
-def stage(table: DataFrame) -> DataFrame:
+def stage(table: DataFrame, **options: str) -> DataFrame:
     """Compute a table once and continue from its stored copy.
 
     The copy cuts the lineage and survives lost executors. It also has a true size, so Spark's
     broadcast threshold is checked against real bytes rather than against an estimate.
     """
-    return write_table(table, scratch_folder(table.sparkSession, "stage"))
+    return write_table(table, scratch_folder(table.sparkSession, "stage"), **options)
 
 
 def stage_measured(table: DataFrame, measure: Column | None = None) -> tuple[DataFrame, Any]:
