@@ -18,6 +18,18 @@ from scoreatlas.storage.scratch import stage, stage_measured
 TASK_EDGES = 1_000_000
 
 
+def lowest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and edges from ``a`` to ``b``, the lowest node that each is connected to."""
+    root = np.arange(n_nodes)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    return root
+
+
 def _roots(edges: pa.Table) -> pa.RecordBatch:
     """Each node of some edges with the lowest-ranked node that those edges connect it to."""
     nodes, ranks = (
@@ -28,14 +40,7 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
     rank = np.empty(len(coded.dictionary), dtype=np.int64)
     rank[coded.indices.to_numpy()] = ranks.to_numpy()
     order = np.argsort(rank)
-    a, b = np.split(np.argsort(order)[coded.indices.to_numpy()], 2)
-    root = np.arange(len(order))
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root[root] != root).any():
-            root = root[root]
-        a, b = root[a], root[b]
+    root = lowest_reachable(*np.split(np.argsort(order)[coded.indices.to_numpy()], 2), len(order))
     ranked = coded.dictionary.take(order)
     return pa.record_batch({"node": ranked, "root": ranked.take(root), "rank": rank[order][root]})
 
