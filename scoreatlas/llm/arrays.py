@@ -1,0 +1,111 @@
+"""Arrow batches as flat NumPy arrays, cut to sizes that bound a task's memory."""
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+
+from scoreatlas.kernels.rings import offsets_of
+from scoreatlas.tasks import batch_udf
+
+SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1 << 14
+
+# The constants of SplitMix64.
+GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit integers, one to one."""
+    values = values.astype(np.uint64, copy=False) + GOLDEN
+    for shift, factor in ((30, _MIX_1), (27, _MIX_2)):
+        values ^= values >> np.uint64(shift)
+        values *= factor
+    return values ^ (values >> np.uint64(31))
+
+
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """The indices of several ranges, one range after the other."""
+    offsets = offsets_of(sizes)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+
+
+def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each list of values; zero for an empty one."""
+    filled = np.diff(offsets) > 0
+    totals = np.zeros(len(filled), values.dtype)
+    totals[filled] = np.add.reduceat(values, offsets[:-1][filled])
+    return totals
+
+
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    edges = np.ones(len(values) + 1, bool)
+    edges[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(edges)
+
+
+def find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are in a sorted table, and where in the table those are."""
+    if not len(table):
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    places = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
+    found = np.flatnonzero(table[places] == wanted)
+    return found, places[found]
+
+
+def from_binary(values: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The content of a string or binary array without nulls, and the offsets of its values, in ``dtype`` units."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    flat = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return flat, (offsets - offsets[0]) // flat.itemsize
+
+
+def to_binary(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list of numbers as one binary value."""
+    buffers = [None, pa.py_buffer(np.asarray(offsets, np.int64) * flat.itemsize), pa.py_buffer(flat.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def slices(offsets: np.ndarray, most_size: int = SLICE_BYTES, most_rows: int = SLICE_ROWS) -> Iterator[slice]:
+    """Cut rows into slices of bounded size. A row that is larger than the bound is a slice by itself."""
+    start = 0
+    while start < len(offsets) - 1:
+        fitting = int(np.searchsorted(offsets, offsets[start] + most_size, "right")) - 1
+        stop = min(max(fitting, start + 1), start + most_rows)
+        yield slice(start, stop)
+        start = stop
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches, cut by the size of their ``text``."""
+    for batch in batches:
+        for rows in slices(from_binary(batch["text"])[1], most_bytes):
+            yield batch[rows]
+
+
+def text_udf(function: Callable[[pa.Array], pa.Array], return_type: str) -> Callable[[Column], Column]:
+    """A column function that hands ``function`` a bounded amount of text at a time."""
+
+    def by_slice(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(texts[rows]) for rows in slices(from_binary(texts)[1])])
+
+    return batch_udf(by_slice, return_type)
+
+
+def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Stream batches that are sorted by an integer column group by group, without gathering a group."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            for start, stop in pairwise(run_offsets(keys)):
+                yield int(keys[start]), batch[start:stop]
+
+    for value, group in groupby(runs(), itemgetter(0)):
+        yield value, map(itemgetter(1), group)
