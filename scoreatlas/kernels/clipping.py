@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from scoreatlas.kernels.rings import Rings, owners
+from scoreatlas.kernels.arrays import owners
+from scoreatlas.kernels.rings import Rings
 
 
 def clip_to_band(rings: Rings, axis: str, low: float, high: float) -> Rings:

@@ -5,7 +5,8 @@ from fractions import Fraction
 
 import numpy as np
 
-from scoreatlas.kernels.rings import Rings, expand_ranges
+from scoreatlas.kernels.arrays import expand_ranges
+from scoreatlas.kernels.rings import Rings
 
 # Relative error of a cross product in doubles (Shewchuk, 1997), rounded up.
 _CROSS_PRODUCT_ERROR = 4e-16

@@ -7,27 +7,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-# Index pairs are produced in chunks of about this size, which bounds a task's memory.
-CHUNK = 1 << 20
-
-
-def owners(offsets: np.ndarray) -> np.ndarray:
-    """For lists given by their offsets, the list that each element belongs to."""
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-
-
-def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """Where each list starts, and where the last one ends."""
-    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-
-
-def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunks of (range number, index) that together list every index of every range."""
-    offsets = offsets_of(stops - starts)
-    cuts = np.unique([*np.searchsorted(offsets, np.arange(0, offsets[-1], CHUNK)), len(starts)])
-    for low, high in zip(cuts, cuts[1:]):
-        which = low + owners(offsets[low : high + 1])
-        yield which, np.arange(offsets[low], offsets[high]) - offsets[which] + starts[which]
+from scoreatlas.kernels.arrays import offsets_of, owners
 
 
 def twice_signed_area(ring: np.ndarray) -> float:

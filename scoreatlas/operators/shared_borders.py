@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.kernels.rings import Rings, offsets_of
+from scoreatlas.kernels.arrays import offsets_of
+from scoreatlas.kernels.rings import Rings
 from scoreatlas.kernels.thinning import refine, split_stretches
 from scoreatlas.operators.simplify import NUMBERED_GEOMETRY_TYPE
 from scoreatlas.storage.scratch import stage

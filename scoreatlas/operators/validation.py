@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreatlas.functions.geometry import NEGLIGIBLE_AREA, is_open_sql, point_count, signed_area_sql
+from scoreatlas.kernels.arrays import owners
 from scoreatlas.kernels.predicates import locate, self_crossing
-from scoreatlas.kernels.rings import Rings, owners
+from scoreatlas.kernels.rings import Rings
 from scoreatlas.operators.dissolve import dissolve
 from scoreatlas.operators.vertices import attribute_columns, collect_region_parts, replace_geometry
 from scoreatlas.storage.scratch import stage

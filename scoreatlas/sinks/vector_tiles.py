@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.kernels.rings import Rings, offsets_of
+from scoreatlas.kernels.arrays import offsets_of
+from scoreatlas.kernels.rings import Rings
 from scoreatlas.operators.tiles import TILE, TILE_EXTENT
 from scoreatlas.sources.folders import task_count
 from scoreatlas.storage.filesystem import Folder

@@ -9,8 +9,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from scoreatlas.kernels.arrays import expand_ranges, offsets_of
 from scoreatlas.kernels.predicates import locate, overlapping_boxes
-from scoreatlas.kernels.rings import Rings, expand_ranges, offsets_of, twice_signed_area
+from scoreatlas.kernels.rings import Rings, twice_signed_area
 
 FILE_CODE = 9994
 FILE_HEADER_BYTES = 100

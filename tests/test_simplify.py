@@ -16,8 +16,7 @@ from scoreatlas.kernels.thinning import refine, thin_soundly
 from scoreatlas.operators.shared_borders import simplify_shared_borders
 from scoreatlas.operators.simplify import simplify_boundaries
 from scoreatlas.operators.vertices import explode_points
-from scoreatlas.plans import geometry as queries
-from scoreatlas.plans import maps
+from scoreatlas.plans import geometry as queries, maps
 from scoreatlas.plans.styling_sql import STYLED_FEATURES
 from tests.support.builders import GEOMETRY, box, features, random_walks, ring
 from tests.support.compare import grouped, rows_of, sql_rows, stored_rows
