@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.kernels.rings import offsets_of, owners
-from scoreatlas.llm.arrays import SLICE_ROWS, find, from_binary, groups, mix, run_offsets, sums, text_slices, to_binary
+from scoreatlas.kernels.arrays import find, from_binary, offsets_of, owners, run_offsets, sums, to_binary
+from scoreatlas.llm.batches import SLICE_ROWS, groups, text_slices
+from scoreatlas.llm.hashing import mix
 from scoreatlas.llm.skew import shuffle_partitions
 from scoreatlas.llm.tables import doc_id, whole_text
 from scoreatlas.llm.words import lower_case_shingles

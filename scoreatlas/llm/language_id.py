@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.kernels.rings import offsets_of, owners
-from scoreatlas.llm.arrays import from_binary, groups, run_offsets, sums, text_slices, text_udf
+from scoreatlas.kernels.arrays import from_binary, offsets_of, owners, run_offsets, sums
+from scoreatlas.llm.batches import groups, text_slices, text_udf
 from scoreatlas.llm.tables import doc_id, whole_text
 from scoreatlas.llm.words import fold_letters
 from scoreatlas.operators.ranking import top_per_group

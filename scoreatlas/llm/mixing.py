@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.llm.arrays import mix
+from scoreatlas.llm.hashing import mix
 from scoreatlas.llm.skew import count_lanes, rank_by_draw
 from scoreatlas.llm.tables import doc_id, whole_row
 from scoreatlas.llm.words import WORD_PATTERN

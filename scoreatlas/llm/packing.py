@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreatlas.llm.arrays import ranges, text_slices, to_binary
+from scoreatlas.kernels.arrays import ranges, to_binary
+from scoreatlas.llm.batches import text_slices
 from scoreatlas.llm.pack_plan import Slot, lay_out, plan_packs
 from scoreatlas.llm.skew import count_lanes, rank_by_draw
 from scoreatlas.llm.tables import doc_id, whole_text

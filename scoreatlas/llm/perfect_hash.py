@@ -8,8 +8,8 @@ from itertools import count
 
 import numpy as np
 
-from scoreatlas.kernels.rings import offsets_of
-from scoreatlas.llm.arrays import mix
+from scoreatlas.kernels.arrays import offsets_of
+from scoreatlas.llm.hashing import mix
 
 DISPLACEMENT = np.dtype("<i4")
 

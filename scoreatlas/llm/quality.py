@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreatlas.kernels.rings import owners
-from scoreatlas.llm.arrays import find, from_binary, mix, text_udf
+from scoreatlas.kernels.arrays import find, from_binary, owners
+from scoreatlas.llm.batches import text_udf
+from scoreatlas.llm.hashing import mix
 from scoreatlas.llm.skew import join_lookup
 from scoreatlas.llm.tables import doc_id, whole_row, whole_text
 from scoreatlas.llm.words import Spans, find_spans, find_words, hash_spans, in_range, shingles

@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreatlas.kernels.rings import offsets_of
+from scoreatlas.kernels.arrays import offsets_of, ranges, slices, to_binary
 from scoreatlas.llm import perfect_hash
-from scoreatlas.llm.arrays import groups, mix, ranges, slices, text_slices, to_binary
+from scoreatlas.llm.batches import groups, text_slices
+from scoreatlas.llm.hashing import mix
 from scoreatlas.llm.perfect_hash import DISPLACEMENT, bucket_count, bucket_of, slot_of
 from scoreatlas.llm.skew import shuffle_partitions
 from scoreatlas.llm.tables import doc_id, whole_text

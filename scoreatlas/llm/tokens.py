@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from scoreatlas.llm.arrays import from_binary, to_binary
+from scoreatlas.kernels.arrays import from_binary, to_binary
 from scoreatlas.llm.words import in_range
 
 # In a DataFrame, ids are one binary value of little-endian unsigned 32-bit integers.

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.llm.arrays import find, run_offsets, sums, text_slices, text_udf
+from scoreatlas.kernels.arrays import find, run_offsets, sums
+from scoreatlas.llm.batches import text_slices, text_udf
 from scoreatlas.llm.skew import join_lookup
 from scoreatlas.llm.tables import doc_id, whole_text
 from scoreatlas.llm.words import find_spans, fold_letters, hash_spans

@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from scoreatlas.kernels.rings import offsets_of, owners
-from scoreatlas.llm.arrays import GOLDEN, from_binary, mix, ranges, sums
+from scoreatlas.kernels.arrays import from_binary, offsets_of, owners, ranges, sums
+from scoreatlas.llm.hashing import GOLDEN, mix
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
