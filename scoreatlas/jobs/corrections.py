@@ -1,18 +1,19 @@
 """Keeping a stored candidate table, and a city profile of it, current as corrections arrive.
 
-The table has two parts. The first load is written once. Each merge rewrites only the second part,
-the deciding correction of every corrected candidate, so it costs as much as the corrections and not
-as much as the table. Every state is a published version: a stop leaves the last one readable.
+The table is a first load, which is written once in buckets of candidates, and a log of the corrections merged since.
+A merge appends to the log, so it costs as much as its corrections and not as much as the table. Every state is a
+published version: a stop leaves the last one readable.
 """
 
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreatlas.exam import ANALYSIS_COLUMNS, CANDIDATE, CITY, HEAD_COUNT, SCORES, STATE
-from scoreatlas.operators.corrections import apply_corrections, deciding_corrections, upserted
+from scoreatlas.operators.corrections import apply_corrections, deciding_corrections
 from scoreatlas.operators.profiles import (
     city_totals,
     filter_cohort,
@@ -23,60 +24,88 @@ from scoreatlas.operators.profiles import (
 )
 from scoreatlas.sources.tables import SCHEMAS
 from scoreatlas.storage.scratch import stage_measured, workspace, write_table
-from scoreatlas.storage.versions import current_version, load_table, new_version, require_version
+from scoreatlas.storage.versions import current_version, new_part, new_version, require_version
 
+BUCKET_RECORDS = 2_000_000
 # Subtracting a score beyond this from a sum would cost the remaining scores their precision.
 MAX_SUBTRACTED_SCORE = 1e6
 
+_RECORDS = f"{CANDIDATE} bigint, {', '.join(f'{name} string' for name in ANALYSIS_COLUMNS)}, bucket int"
+_LOG = f"{SCHEMAS['corrections']}, bucket int"
+
+
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(CANDIDATE), F.lit(n_buckets)).cast("int")
+
+
+def _read_log(spark: SparkSession, parts: Sequence[str]) -> DataFrame:
+    if not parts:
+        return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_LOG}>>")))
+    return spark.read.schema(_LOG).parquet(*[f"{part}/corrections" for part in parts])
+
 
 @dataclass(frozen=True)
 class CandidateTable:
-    """One state of a stored candidate table. ``first_load`` names the version that holds ``records``."""
+    """One state of a stored candidate table. Its ``records`` and its ``log`` both have a ``bucket``."""
 
-    first_load: str
+    n_buckets: int
     records: DataFrame
-    decided: DataFrame
+    log: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CandidateTable":
         """The state published in a folder."""
         version = require_version(folder)
-        if "builds_on" in version.notes:
-            (first_load,), decided = version.notes["builds_on"], spark.read.parquet(f"{version.path}/decided")
-        else:
-            first_load, decided = version.name, _no_corrections(spark)
-        return cls(first_load, spark.read.parquet(f"{folder}/{first_load}/records"), decided)
+        first_load, *merges = version.parts
+        records = spark.read.schema(_RECORDS).parquet(f"{first_load}/records")
+        return cls(version.notes["n_buckets"], records, _read_log(spark, merges))
+
+    def touched_by(self, corrections: DataFrame) -> "CandidateTable":
+        """The part of the table that holds the corrections' candidates. Other buckets are not read."""
+        in_reach = F.col("bucket").isin(corrections.select(F.collect_set(_bucket(self.n_buckets))).first()[0])
+        records, log = (
+            part.where(in_reach).join(corrections, CANDIDATE, "left_semi") for part in (self.records, self.log)
+        )
+        return replace(self, records=records, log=log)
 
-    def write_merged(self, corrections: DataFrame, path: str) -> "CandidateTable":
-        """The state after more corrections, its changed part written under ``path``."""
-        decided = deciding_corrections(self.decided.unionByName(corrections.select(*self.decided.columns)))
-        return CandidateTable(self.first_load, self.records, write_table(decided, f"{path}/decided"))
+    def entries(self, corrections: DataFrame) -> DataFrame:
+        """Corrections as rows of the log."""
+        return corrections.withColumn("bucket", _bucket(self.n_buckets)).select(self.log.columns)
 
     def rows(self) -> DataFrame:
         """The current record of every candidate."""
-        return apply_corrections(self.records, self.decided)
+        return apply_corrections(self.records.drop("bucket"), deciding_corrections(self.log))
 
 
-def _no_corrections(spark: SparkSession) -> DataFrame:
-    nothing = spark.range(0).select(F.lit(None).cast(f"struct<{SCHEMAS['corrections']}>").alias("correction"))
-    return nothing.select("correction.*").drop("received_at")
+@contextmanager
+def _first_load(records: DataFrame, folder: str, bucket_records: int) -> Iterator[str]:
+    n_buckets = records.count() // bucket_records + 1
+    distinct = records.select(CANDIDATE, *ANALYSIS_COLUMNS).distinct().withColumn("bucket", _bucket(n_buckets))
+    with new_version(folder, n_buckets=n_buckets) as path:
+        distinct.repartitionById(n_buckets, "bucket").write.partitionBy("bucket").parquet(f"{path}/records")
+        yield path
 
 
-def _write_first_load(records: DataFrame, path: str) -> DataFrame:
-    return write_table(records.select(CANDIDATE, *ANALYSIS_COLUMNS).distinct(), f"{path}/records")
+@contextmanager
+def _merge(table: CandidateTable, corrections: DataFrame, folder: str) -> Iterator[str]:
+    with new_part(folder, n_buckets=table.n_buckets) as (path, merged):
+        entries = _read_log(corrections.sparkSession, merged).unionByName(table.entries(corrections)).distinct()
+        # In this order, Parquet's statistics let a reader skip the buckets that it does not need.
+        entries.sort("bucket", CANDIDATE, "correction_id").write.parquet(f"{path}/corrections")
+        yield path
 
 
-def store_candidates(records: DataFrame, folder: str) -> None:
+def store_candidates(records: DataFrame, folder: str, bucket_records: int = BUCKET_RECORDS) -> None:
     """Start a candidate table from raw records, copies counting once."""
-    with new_version(folder) as path:
-        _write_first_load(records, path)
+    with _first_load(records, folder, bucket_records):
+        pass
 
 
 def merge_corrections(corrections: DataFrame, folder: str) -> None:
     """Merge corrections into a candidate table. Merging the same ones again changes nothing."""
     table = CandidateTable.load(corrections.sparkSession, folder)
-    with new_version(folder, builds_on=[table.first_load]) as path:
-        table.write_merged(corrections, path)
+    with _merge(table, corrections.join(table.log, "correction_id", "left_anti"), folder):
+        pass
 
 
 def load_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,58 +113,62 @@ def load_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return CandidateTable.load(spark, folder).rows()
 
 
-def store_city_profile(records: DataFrame, folder: str) -> None:
+def store_city_profile(records: DataFrame, folder: str, bucket_records: int = BUCKET_RECORDS) -> None:
     """Start a candidate table that has a city profile. Change it only by :func:`apply_batch`."""
-    with new_version(folder) as path:
-        city_totals(_write_first_load(records, path)).write.parquet(f"{path}/profile")
+    with _first_load(records, folder, bucket_records) as path:
+        stored = records.sparkSession.read.schema(_RECORDS).parquet(f"{path}/records")
+        write_table(city_totals(stored), f"{path}/profile")
+
+
+def _stored_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{require_version(folder).path}/profile")
 
 
 def load_city_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The stored city profile as of the last finished batch."""
-    return profile_of_totals(load_table(spark, folder, "profile"))
+    return profile_of_totals(_stored_totals(spark, folder))
 
 
-def apply_batch(batch: DataFrame, folder: str, **notes: str) -> None:
+def apply_batch(batch: DataFrame, folder: str) -> None:
     """Merge corrections and move the profile with them, both in one version.
 
     The batch's candidates are taken out of the totals as they were and put back as they now are, so
     a correction that is stale, or was applied before, cancels out.
     """
     spark = batch.sparkSession
-    before = CandidateTable.load(spark, folder)
-    touched = batch.select(CANDIDATE).distinct()
-    with workspace(spark), new_version(folder, builds_on=[before.first_load], **notes) as path:
-        after = before.write_merged(batch, path)
-        leaving, largest = stage_measured(
-            filter_cohort(before.rows().join(touched, CANDIDATE, "left_semi")), F.max(F.greatest(*map(F.abs, SCORES)))
-        )
+    table = CandidateTable.load(spark, folder)
+
+    def corrected(part: CandidateTable) -> DataFrame:
+        return city_totals(replace(part, log=part.log.unionByName(part.entries(batch))).rows())
+
+    with workspace(spark), _merge(table, batch, folder) as path:
+        touched = table.touched_by(batch)
+        leaving, largest = stage_measured(filter_cohort(touched.rows()), F.max(F.greatest(*map(F.abs, SCORES))))
         if largest is not None and largest > MAX_SUBTRACTED_SCORE:
-            totals = city_totals(after.rows())
+            totals = corrected(table)
         else:
             removed = score_totals(leaving, [CITY, STATE]).withColumns({name: -F.col(name) for name in total_columns()})
-            added = city_totals(upserted(after.decided).join(touched, CANDIDATE, "left_semi"))
-            changes = load_table(spark, folder, "profile").unionByName(removed).unionByName(added)
-            totals = merge_totals(changes, [CITY, STATE])
+            # Every touched candidate now has a correction, so the first load has no say in what is added.
+            added = corrected(replace(touched, records=touched.records.limit(0)))
+            totals = merge_totals(_stored_totals(spark, folder).unionByName(removed).unionByName(added), [CITY, STATE])
         totals.where(F.col(HEAD_COUNT) > 0).write.parquet(f"{path}/profile")
 
 
 def refresh_city_profile(records: DataFrame, corrections: DataFrame, folder: str, batches: int = 2) -> DataFrame:
     """Bring a stored city profile up to date and return it.
 
-    The first run stores the profile of ``records``. Corrections received since the last finished
-    batch are then applied in ``batches`` equal spans of ``received_at``.
+    The first run stores the profile of ``records``. Every correction whose id is not yet in the table's log is
+    then applied, however early it was received, in ``batches`` equal spans of ``received_at``.
     """
+    spark = records.sparkSession
     if current_version(folder) is None:
         store_city_profile(records, folder)
-
-    def received(comparison: str, moment: datetime | str) -> str:
-        return f"received_at {comparison} TIMESTAMP_NTZ '{moment}'"
-
-    done_until = require_version(folder).notes.get("received_until")
-    pending = corrections.where(received(">", done_until)) if done_until else corrections
-    first, last = pending.agg(F.min("received_at"), F.max("received_at")).first()
-    ends = {first + (last - first) * step / batches for step in range(1, batches + 1)} if first else ()
-    for end in sorted(ends):
-        apply_batch(pending.where(received("<=", end)), folder, received_until=str(end))
-        pending = pending.where(received(">", end))
-    return load_city_profile(records.sparkSession, folder)
+    with workspace(spark):
+        unseen = corrections.join(CandidateTable.load(spark, folder).log, "correction_id", "left_anti")
+        pending, (first, last) = stage_measured(unseen, F.expr("(min(received_at), max(received_at))"))
+        ends = {first + (last - first) * step / batches for step in range(1, batches + 1)} if first else ()
+        for end in sorted(ends):
+            due = F.expr(f"received_at <= TIMESTAMP_NTZ '{end}'")
+            apply_batch(pending.where(due), folder)
+            pending = pending.where(~due)
+    return load_city_profile(spark, folder)

@@ -12,7 +12,7 @@ from scoreatlas.sources.folders import list_files
 from scoreatlas.sources.tables import read_table
 from scoreatlas.storage.scratch import scratch_folder
 from scoreatlas.storage.versions import current_version, load_table
-from scoreatlas.streaming.corrections import track_daily_corrections, track_latest_corrections
+from scoreatlas.streaming.corrections import load_latest_corrections, track_daily_corrections, track_latest_corrections
 from scoreatlas.streaming.ingest import ingest_arriving_files, load_ingested
 from scoreatlas.streaming.profiles import track_city_profile
 from scoreatlas.streaming.runner import REPLAY_BATCHES, replay_table, table_folder
@@ -45,7 +45,7 @@ def stream_latest_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's deciding correction after streaming the whole feed."""
     output = scratch_folder(spark, "stream")
     track_latest_corrections(replay_table(spark, data_dir, "corrections"), output).awaitTermination()
-    return load_table(spark, table_folder(output))
+    return load_latest_corrections(spark, output)
 
 
 def stream_daily_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreatlas.storage.filesystem import Folder
+from scoreatlas.storage.filesystem import Folder, qualified
 from scoreatlas.storage.scratch import stage_measured
 from scoreatlas.tasks import map_rows
 
-# The underscore hides the inventory from a stream that watches the folder.
 INVENTORY = "_inventory/files"
 _INVENTORY_SCHEMA = "file_path string, delivered_at timestamp_ntz, n_bytes bigint"
 
@@ -31,6 +30,7 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
     An inventory stored with the files keeps their ``delivered_at``, if given, and spares later
     readers a listing.
     """
+    folder = qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = Folder(folder)
@@ -73,6 +73,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     It comes from the folder's inventory if there is one. Otherwise the folder is listed, and a file
     counts as delivered when it was last modified.
     """
+    folder = qualified(folder)
     if Folder(folder).exists(INVENTORY):
         files = spark.read.schema(_INVENTORY_SCHEMA).parquet(f"{folder}/{INVENTORY}")
     else:

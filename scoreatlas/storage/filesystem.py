@@ -9,11 +9,30 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+_URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
+
+
+def qualified(folder: str) -> str:
+    """A spelling of a folder that means the same place to Spark and to PyArrow, on every machine.
+
+    Spark looks for a path without a scheme on its default file system, while PyArrow would take the local disk.
+    """
+    if _URI.fullmatch(folder):
+        return folder
+    spark = SparkSession.getActiveSession()
+    default = spark.sql("SET fs.defaultFS").first().value if spark else "file:///"
+    if default.startswith("file:"):
+        return os.path.abspath(folder)
+    if not folder.startswith("/"):
+        raise ValueError(f"Give {folder!r} as an absolute path or a URI: the default file system is {default}")
+    return default.removesuffix("/") + folder
 
 
 def _split(uri: str) -> tuple[str, str, str]:
     """Scheme, authority and absolute path. As in Spark, ``%``, ``?`` and ``#`` are ordinary characters."""
-    parts = re.fullmatch(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)?", uri, re.DOTALL)
+    parts = _URI.fullmatch(uri)
     scheme, authority, path = parts.groups("") if parts else ("file", "", os.path.abspath(uri))
     return scheme, authority, posixpath.normpath(path or "/").rstrip("/")
 

@@ -9,16 +9,18 @@ here: :func:`superseded_versions` tells a retention job what may go. Each output
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreatlas.storage.filesystem import Folder
+from scoreatlas.storage.filesystem import Folder, qualified
 from scoreatlas.storage.scratch import write_table
 
 POINTER = "CURRENT"
+# How many parts of one tier are merged into a part of the next.
+FAN_IN = 8
 
 
 class Version(NamedTuple):
@@ -29,9 +31,15 @@ class Version(NamedTuple):
     path: str
     notes: dict[str, Any]
 
+    @property
+    def parts(self) -> list[str]:
+        """The paths of the versions that this one builds on, oldest first, and then its own."""
+        return [self.path.removesuffix(self.name) + name for name in (*self.notes.get("builds_on", ()), self.name)]
+
 
 def current_version(folder: str) -> Version | None:
     """The version in force, or ``None`` if nothing was published yet."""
+    folder = qualified(folder)
     files = Folder(folder)
     if not files.exists(POINTER):
         return None
@@ -50,6 +58,7 @@ def require_version(folder: str) -> Version:
 @contextmanager
 def new_version(folder: str, **notes: Any) -> Iterator[str]:
     """Yield a path to write to. It replaces the current version once the block ends without error."""
+    folder = qualified(folder)
     previous = current_version(folder)
     number = previous.number + 1 if previous else 1
     name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
@@ -57,8 +66,26 @@ def new_version(folder: str, **notes: Any) -> Iterator[str]:
     Folder(folder).write(POINTER, json.dumps({"number": number, "name": name, "notes": notes}).encode())
 
 
+@contextmanager
+def new_part(folder: str, **notes: Any) -> Iterator[tuple[str, list[str]]]:
+    """Like :func:`new_version`, for an output that grows by parts instead of being rewritten.
+
+    Yields the new path and the earlier parts whose rows must be copied into it. Those are mostly none, but now
+    and then the latest parts are merged. So the number of parts, and how often a row is rewritten, grow only
+    with the logarithm of the number of additions. A first version from :func:`new_version` is never merged.
+    """
+    previous = current_version(folder)
+    parts, tiers, tier = (previous.parts, previous.notes.get("tiers", [None]), 0) if previous else ([], [], 0)
+    while tiers[1 - FAN_IN :] == [tier] * (FAN_IN - 1):
+        tiers, tier = tiers[: 1 - FAN_IN], tier + 1
+    builds_on = [part.rpartition("/")[2] for part in parts[: len(tiers)]]
+    with new_version(folder, builds_on=builds_on, tiers=[*tiers, tier], **notes) as path:
+        yield path, parts[len(tiers) :]
+
+
 def superseded_versions(folder: str) -> list[str]:
     """The earlier versions, finished or not, other than those the current one lists in its ``builds_on`` note."""
+    folder = qualified(folder)
     version, names = require_version(folder), {info.base_name for info in Folder(folder).entries()}
     unused = (re.fullmatch(r"v(\d+)-[0-9a-f]{8}", name) for name in names - set(version.notes.get("builds_on", ())))
     return sorted(f"{folder}/{name[0]}" for name in unused if name and int(name[1]) < version.number)
@@ -70,6 +97,16 @@ def publish_table(table: DataFrame, folder: str, **notes: Any) -> DataFrame:
         return write_table(table, path)
 
 
-def load_table(spark: SparkSession, folder: str, part: str = "") -> DataFrame:
-    """The table published in a folder, or one named part of an output that has several."""
-    return spark.read.parquet(f"{require_version(folder).path}/{part}")
+def append_table(
+    table: DataFrame, folder: str, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows, **notes: Any
+) -> None:
+    """Add rows to the table in an output folder. ``compact`` may thin out the rows of parts that are merged."""
+    with new_part(folder, **notes) as (path, merged):
+        if merged:
+            table = compact(table.union(table.sparkSession.read.schema(table.schema).parquet(*merged)))
+        table.write.parquet(path)
+
+
+def load_table(spark: SparkSession, folder: str, name: str = "") -> DataFrame:
+    """The table published in a folder, or one named table of an output that has several."""
+    return spark.read.parquet(*[f"{path}/{name}" for path in require_version(folder).parts])

@@ -1,30 +1,35 @@
 """Views of the correction feed.
 
 Copies and late rows may arrive at any distance, and none may be lost or counted twice, so these jobs
-set no watermark: their state holds every correction id. Give a long-lived feed Spark's RocksDB state
-store, which keeps that state on disk.
+set no watermark: their state holds every correction id, and is therefore kept on disk.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoreatlas.exam import CANDIDATE, STATE
 from scoreatlas.operators.corrections import deciding
 from scoreatlas.operators.profiles import in_cohort
-from scoreatlas.storage.scratch import stage
-from scoreatlas.storage.versions import current_version, publish_table
-from scoreatlas.streaming.runner import publish_whole, start_publishing
+from scoreatlas.storage.versions import append_table, load_table
+from scoreatlas.streaming.runner import publish_whole, start_publishing, state_on_disk, table_folder
 
 LATE_AFTER_HOURS = 24
 
 
+def _newest(states: DataFrame) -> DataFrame:
+    """Each candidate's last state. Every new state of a candidate counts more corrections than the one before."""
+    return states.groupBy(CANDIDATE).agg(F.max_by(F.struct("*"), "n_corrections").alias("state")).select("state.*")
+
+
 def _upsert_candidates(changed: DataFrame, folder: str, batch_id: int) -> None:
-    if earlier := current_version(folder):
-        changed = stage(changed)
-        stored = changed.sparkSession.read.schema(changed.schema).parquet(earlier.path)
-        changed = stored.join(changed, CANDIDATE, "left_anti").unionByName(changed)
-    publish_table(changed, folder, batch_id=batch_id)
+    """Write only the changed candidates. Their older rows are dropped on reading, and when parts are merged."""
+    append_table(changed, folder, _newest, batch_id=batch_id)
+
+
+def load_latest_corrections(spark: SparkSession, output: str) -> DataFrame:
+    """The table that :func:`track_latest_corrections` keeps, as of its last finished batch."""
+    return _newest(load_table(spark, table_folder(output)))
 
 
 def track_latest_corrections(corrections: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -37,7 +42,8 @@ def track_latest_corrections(corrections: DataFrame, output: str, interval: str
         .agg(deciding("change_type", "in_cohort").alias("latest"), F.count("*").alias("n_corrections"))
         .select(CANDIDATE, "latest.correction_id", "latest.change_type", "latest.in_cohort", "n_corrections")
     )
-    return start_publishing(latest, output, "update", _upsert_candidates, interval)
+    with state_on_disk(corrections.sparkSession):
+        return start_publishing(latest, output, "update", _upsert_candidates, interval)
 
 
 def track_daily_corrections(corrections: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -58,4 +64,5 @@ def track_daily_corrections(corrections: DataFrame, output: str, interval: str |
             F.count_if("is_late").alias("n_late"),
         )
     )
-    return start_publishing(daily, output, "complete", publish_whole, interval)
+    with state_on_disk(corrections.sparkSession):
+        return start_publishing(daily, output, "complete", publish_whole, interval)

@@ -1,4 +1,9 @@
-"""Ingesting delimited files as they are delivered, each exactly once."""
+"""Ingesting delimited files as they are delivered, each exactly once.
+
+Spark's own file streams skip names that start with ``.`` or ``_``. So the inbox is listed into a ledger of
+deliveries, and the stream reads that. It carries only names and sizes; each batch is then read like any set of
+delimited files, by byte range.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,43 +12,55 @@ from pyspark.sql.streaming import StreamingQuery
 from scoreatlas.exam import ANALYSIS_COLUMNS
 from scoreatlas.jobs.inputs import typed_records
 from scoreatlas.operators.columns import typed_subset
-from scoreatlas.storage.filesystem import path_of
-from scoreatlas.storage.scratch import stage
-from scoreatlas.storage.versions import current_version, publish_table
+from scoreatlas.sources.folders import list_files
+from scoreatlas.storage.filesystem import qualified, resolve
+from scoreatlas.storage.scratch import stage_measured, workspace
+from scoreatlas.storage.versions import append_table, current_version, load_table
 from scoreatlas.streaming.runner import start_publishing, table_folder
 
+_DELIVERIES = "file_path string, folder string, n_bytes bigint"
+
 
-def _append_records(files: DataFrame, folder: str, batch_id: int) -> None:
-    """Each version holds one batch's records and names the earlier versions that it builds on."""
-    earlier = current_version(folder)
-    builds_on = [*earlier.notes["builds_on"], earlier.name] if earlier else []
-    publish_table(typed_records(stage(files)), folder, batch_id=batch_id, builds_on=builds_on)
+def _record_deliveries(spark: SparkSession, inbox: str, ledger: str, files_per_batch: int) -> None:
+    """Append the files that the ledger lacks, in one ledger file per batch."""
+    filesystem, path = resolve(ledger)
+    filesystem.create_dir(path)
+    with workspace(spark):
+        recorded = spark.read.schema(_DELIVERIES).parquet(ledger)
+        arrived, n_files = stage_measured(list_files(spark, inbox).join(recorded, "file_path", "left_anti"))
+        if n_files:
+            arrived.select(recorded.columns).repartition(-(-n_files // files_per_batch)).write.parquet(ledger, "append")
 
 
 def ingest_arriving_files(
     spark: SparkSession, inbox: str, output: str, files_per_batch: int = 10_000, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the typed records of every new file under ``inbox`` to one table.
+    """Append the typed records of every new file under ``inbox``, whatever its name, to one table.
 
-    The stream carries only names and sizes. Each batch is then read like any set of delimited files,
-    by byte range. As usual in Spark, names that start with ``.`` or ``_`` are ignored, so a sender can
-    upload under such a name and rename when the file is complete.
+    A path is read once, so a sender should upload elsewhere and move the file in when it is complete. With an
+    ``interval`` the inbox is watched; without one the stream ends after the files that are there now.
     """
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    arrivals = spark.readStream.format("binaryFile").options(**options)
-    arrivals = arrivals.schema("path string, modificationTime timestamp, length bigint, content binary").load(inbox)
-    within_inbox = F.substr(F.regexp_replace("path", "^[^/]*:(//[^/]*)?", ""), F.lit(len(path_of(inbox)) + 2))
-    files = arrivals.select(
-        F.lit(inbox).alias("folder"), within_inbox.alias("file_path"), F.col("length").alias("n_bytes")
-    )
-    return start_publishing(files, output, "append", _append_records, interval)
+    ledger = qualified(f"{output}/deliveries")
+
+    def append_records(batch: DataFrame, folder: str, batch_id: int) -> None:
+        files, n_files = stage_measured(batch.dropna(subset="file_path"))
+        if n_files:
+            append_table(typed_records(files), folder, batch_id=batch_id)
+        elif interval:
+            _record_deliveries(spark, inbox, ledger, files_per_batch)
+
+    _record_deliveries(spark, inbox, ledger, files_per_batch)
+    deliveries = spark.readStream.schema(_DELIVERIES).options(maxFilesPerTrigger=1, maxFileAge="36500d").parquet(ledger)
+    if interval:
+        # A tick makes a batch at every trigger, so that an idle stream looks at the inbox again.
+        ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        deliveries = deliveries.unionByName(ticks, allowMissingColumns=True).select(deliveries.columns)
+    return start_publishing(deliveries, output, "append", append_records, interval)
 
 
 def load_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The records of all finished batches; none before the first file has arrived."""
-    folder = table_folder(output)
-    version = current_version(folder)
-    if version is None:
+    if current_version(table_folder(output)) is None:
         texts = [F.lit(None).cast("string").alias(name) for name in ("file_path", *ANALYSIS_COLUMNS)]
         return typed_subset(spark.range(0).select(*texts), keep=["file_path"])
-    return spark.read.parquet(*[f"{folder}/{name}" for name in version.notes["builds_on"]], version.path)
+    return load_table(spark, table_folder(output))

@@ -2,6 +2,7 @@
 
 A job's output folder holds its ``checkpoint`` and its ``table``. Each version of the table notes the
 batch that made it, so a batch that Spark repeats after a stop is recognised and not applied twice.
+A stream keeps, for good, the ``spark.sql.shuffle.partitions`` that it was first started with.
 """
 
 import math
@@ -16,6 +17,8 @@ from scoreatlas.storage.scratch import scratch_folder, workspace
 from scoreatlas.storage.versions import current_version, publish_table
 
 REPLAY_BATCHES = 3
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # A function of (batch, table folder, batch id) that publishes a version noting that ``batch_id``.
 Publisher = Callable[[DataFrame, str, int], object]
@@ -32,21 +35,16 @@ def publish_whole(result: DataFrame, folder: str, batch_id: int) -> None:
 
 
 @contextmanager
-def _one_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Limit the tasks of a stream started in this block, which keeps a copy of the session's settings.
-
-    A stream's partitions are never merged at run time. Every batch commits a state store for each
-    shuffle partition, and may start a task for each new file just to look up its size.
-    """
-    names = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
-    original = {name: spark.conf.get(name) for name in names}
-    for name, value in original.items():
-        spark.conf.set(name, min(int(value), spark.sparkContext.defaultParallelism))
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give a stream started in this block RocksDB as its state store, unless the session has chosen a store."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
     try:
         yield
     finally:
-        for name, value in original.items():
-            spark.conf.set(name, value)
+        spark.conf.unset(STATE_STORE_SETTING)
 
 
 def start_publishing(
@@ -65,8 +63,7 @@ def start_publishing(
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(mode)
     writer = writer.option("checkpointLocation", f"{output}/checkpoint")
-    with _one_task_per_core(stream.sparkSession):
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:

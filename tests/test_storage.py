@@ -5,9 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from scoreatlas.storage.filesystem import Folder, path_of
+from scoreatlas.storage.filesystem import Folder, path_of, qualified
 from scoreatlas.storage.scratch import SHARED_FOLDER_SETTING, shared_folder, stage, workspace
-from scoreatlas.storage.versions import current_version, new_version, superseded_versions
+from scoreatlas.storage.versions import current_version, new_part, new_version, superseded_versions
 
 
 def test_staged_tables_lie_in_the_configured_folder(spark):
@@ -55,3 +55,27 @@ def test_nothing_is_written_outside_a_folder(tmp_path, name):
 @pytest.mark.parametrize("uri", ["/a/b 50%#1", "file:/a/b 50%#1/", "file:///a//b 50%#1", "hdfs://name:8020/a/b 50%#1"])
 def test_paths_in_uris_are_literal(uri):
     assert path_of(uri) == "/a/b 50%#1"
+
+
+def test_a_path_without_a_scheme_is_on_the_file_system_that_spark_uses(spark):
+    assert qualified("out") == str(Path("out").absolute())
+    spark.conf.set("fs.defaultFS", "hdfs://name:8020/")
+    try:
+        assert [qualified(path) for path in ("/data/out", "s3a://b/c")] == ["hdfs://name:8020/data/out", "s3a://b/c"]
+        with pytest.raises(ValueError, match="absolute path"):
+            current_version("out")
+    finally:
+        spark.conf.unset("fs.defaultFS")
+
+
+def test_a_growing_output_keeps_few_parts_and_rewrites_little(tmp_path):
+    folder, n_written = str(tmp_path), 0
+    for number in range(200):
+        with new_part(folder) as (path, merged):
+            content = b"".join(Folder(part).read("data") for part in merged) + bytes([number])
+            Folder(path).write("data", content)
+        n_written += len(content)
+        assert len(current_version(folder).parts) <= 16
+    parts = current_version(folder).parts
+    assert b"".join(Folder(part).read("data") for part in parts) == bytes(range(200)) and n_written <= 3 * 200
+    assert len(set(superseded_versions(folder)) - set(parts)) == 200 - len(parts)

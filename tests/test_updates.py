@@ -1,5 +1,6 @@
 """Stopping and resuming the correction jobs and the streams."""
 
+import time
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,13 +14,15 @@ from scoreatlas.jobs import corrections
 from scoreatlas.plans import profiles_sql, updates, updates_sql
 from scoreatlas.plans.common_sql import IN_COHORT, ROW_MEAN, typed
 from scoreatlas.sources.tables import SCHEMAS, read_table
+from scoreatlas.storage import versions
+from scoreatlas.storage.filesystem import path_of
 from scoreatlas.storage.versions import load_table, require_version
 from scoreatlas.streaming import runner
-from scoreatlas.streaming.corrections import track_daily_corrections, track_latest_corrections
+from scoreatlas.streaming.corrections import load_latest_corrections, track_daily_corrections, track_latest_corrections
 from scoreatlas.streaming.ingest import ingest_arriving_files, load_ingested
 from scoreatlas.streaming.profiles import track_city_profile
 from tests.support.awkward import awkward_tables
-from tests.support.builders import arrow_table, candidate, delimited, write_files, write_tables
+from tests.support.builders import arrow_table, candidate, correction, delimited, frame, write_files, write_tables
 from tests.support.compare import assert_matches_sql, pick, stored_files
 from tests.support.plain_files import delimited_records
 
@@ -48,8 +51,8 @@ def test_a_refresh_resumes_after_the_last_finished_batch(spark, tables, tmp_path
     folder, apply_batch = str(tmp_path / "profile"), corrections.apply_batch
     inputs = read_table(spark, tables, "microdata"), read_table(spark, tables, "corrections")
 
-    def apply_then_stop(*args, **notes):
-        apply_batch(*args, **notes)
+    def apply_then_stop(*args):
+        apply_batch(*args)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -65,6 +68,35 @@ def test_a_refresh_resumes_after_the_last_finished_batch(spark, tables, tmp_path
     assert_matches_sql(corrections.load_city_profile(spark, folder), updates_sql.CORRECTED_CITY_PROFILE, tables)
 
 
+def test_a_later_refresh_applies_corrections_that_were_received_no_later(spark, tmp_path):
+    records = frame(spark, "microdata", [candidate(n, "001", "AA", 100 * n) for n in (1, 2, 3, 4)])
+    changes = [correction(1, candidate(1, "001", "AA", 700), 5)]
+
+    def refreshed():
+        profile = corrections.refresh_city_profile(records, frame(spark, "corrections", changes), str(tmp_path))
+        return profile.select("head_count", "nota_med").collect()
+
+    assert refreshed() == [(4, 400)]
+    changes += [correction(2, 2, 5), correction(3, 3, 1)]
+    assert refreshed() == refreshed() == [(2, 550)]
+
+
+def test_a_batch_reads_only_its_buckets_and_merged_parts_lose_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "FAN_IN", 2)
+    folder, records = str(tmp_path), frame(spark, "microdata", [candidate(n, "001", "AA") for n in range(100)])
+    corrections.store_city_profile(records, folder, bucket_records=10)
+    stored = corrections.CandidateTable.load(spark, folder).records
+    touched = [row.nu_inscricao for row in stored.where("bucket = 0").head(3)]
+    for file in stored.inputFiles():
+        if "/bucket=0/" not in file:
+            # Made-up damage, which would stop any job that read the file.
+            Path(path_of(file)).write_bytes(b"unreadable")
+    for number in (*touched, touched[0]):
+        corrections.apply_batch(frame(spark, "corrections", [correction(number, number, 1)]), folder)
+    assert corrections.load_city_profile(spark, folder).first().head_count == 97
+    assert len(require_version(folder).parts) == 2
+
+
 def run_until_published(start, monkeypatch):
     """Stop a stream at the worst moment: its batch is published, but Spark has not recorded that."""
 
@@ -101,19 +133,48 @@ def test_a_stream_resumes_without_losing_or_recounting_rows(
     assert load_table(spark, runner.table_folder(output)).count() > 0
     pq.write_table(arrow_table(table, rows[2:]), inbox / "second.parquet")
     start().awaitTermination()
-    assert_matches_sql(load_table(spark, runner.table_folder(output)), statement, tables)
-
-
-def test_each_arriving_file_is_ingested_once(spark, tmp_path, monkeypatch):
-    content = delimited([candidate(1, "001", "AA")])
-    inbox, output = write_files(
-        tmp_path / "in box", {"first.csv": content, ".uploading": content}
-    ), str(tmp_path / "output")
+    stored = load_table(spark, runner.table_folder(output))
+    stored = load_latest_corrections(spark, output) if track is track_latest_corrections else stored
+    assert_matches_sql(stored, statement, tables)
+
+
+def test_a_correction_stream_keeps_the_sessions_partitions_on_disk_and_writes_only_changes(spark, tmp_path):
+    session, output = spark.newSession(), str(tmp_path / "output")
+    n_partitions = spark.sparkContext.defaultParallelism + 3
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    Path(tmp_path, "inbox").mkdir()
+    for name, rows in (("many", [correction(n, n, 1) for n in range(100)]), ("one", [correction(100, 7, 2)])):
+        pq.write_table(arrow_table("corrections", rows), tmp_path / "inbox" / name)
+        feed = session.readStream.schema(SCHEMAS["corrections"]).parquet(str(tmp_path / "inbox"))
+        (stream := track_latest_corrections(feed, output)).awaitTermination()
+    for state in stream.lastProgress.stateOperators:
+        assert state.numShufflePartitions == n_partitions and "rocksdbSstFileSize" in state.customMetrics
+    assert spark.read.parquet(require_version(runner.table_folder(output)).path).count() == 1
+    latest = load_latest_corrections(spark, output).select("nu_inscricao", "correction_id")
+    assert sorted(latest.collect()) == [(n, 100 if n == 7 else n) for n in range(100)]
+
+
+def test_each_arriving_file_is_ingested_once_whatever_its_name(spark, tmp_path, monkeypatch):
+    content, names = delimited([candidate(1, "001", "AA")]), [".b.csv", "_a.csv", "_d/c.csv", "first.csv", "k=v/e.csv"]
+    inbox, output = write_files(tmp_path / "in box", dict.fromkeys(names[:2], content)), str(tmp_path / "output")
     run_until_published(lambda: ingest_arriving_files(spark, inbox, output), monkeypatch)
-    write_files(inbox, {"later/second.csv": content})
+    write_files(inbox, dict.fromkeys(names[2:], content))
     for _ in range(2):
         ingest_arriving_files(spark, inbox, output).awaitTermination()
-    assert sorted(row.file_path for row in load_ingested(spark, output).collect()) == ["first.csv", "later/second.csv"]
+    assert sorted(row.file_path for row in load_ingested(spark, output).collect()) == names
+
+
+def test_a_running_stream_notices_a_new_file(spark, tmp_path):
+    write_files(tmp_path, {"upload": delimited([candidate(1, "001", "AA")])})
+    Path(tmp_path, "inbox").mkdir()
+    stream = ingest_arriving_files(spark, str(tmp_path / "inbox"), str(tmp_path / "output"), interval="1 second")
+    try:
+        Path(tmp_path, "upload").rename(tmp_path / "inbox" / "_late.csv")
+        deadline = time.monotonic() + 120
+        while load_ingested(spark, str(tmp_path / "output")).isEmpty():
+            assert not stream.awaitTermination(1) and time.monotonic() < deadline
+    finally:
+        stream.stop()
 
 
 def test_streamed_files_give_the_records_of_a_whole_file_read(spark, data_dir, tmp_path):
