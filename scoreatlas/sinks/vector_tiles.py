@@ -1,96 +1,50 @@
-"""A ``zoom/x/y.mvt`` folder in the open vector tile format, version 2.1, which web maps load piecemeal."""
+"""A ``zoom/x/y.mvt`` folder of vector tiles, which web maps load piecemeal."""
 
 import json
-import struct
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.kernels.arrays import offsets_of
-from scoreatlas.kernels.rings import Rings
-from scoreatlas.operators.tiles import TILE, TILE_EXTENT
+from scoreatlas.kernels.arrays import run_offsets
+from scoreatlas.operators.tiles import TILE
+from scoreatlas.sinks.tile_format import MAX_PROPERTIES, encode_records, layer_preamble, layer_start, place_values
 from scoreatlas.sources.folders import task_count
 from scoreatlas.storage.filesystem import Folder
 from scoreatlas.storage.scratch import stage_measured, write_table
 from scoreatlas.storage.versions import new_version
-from scoreatlas.tasks import batch_udf, map_rows
-
-PAGE_BYTES = 8 << 20
-
-# Drawing commands of the format, its version and polygon type, and the field numbers of its messages.
-_MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
-_VERSION, _POLYGON = 2, 3
-_FIELDS = {
-    "tile": {"layer": 3},
-    "layer": {"name": 1, "feature": 2, "key": 3, "value": 4, "extent": 5, "version": 15},
-    "feature": {"tags": 2, "type": 3, "geometry": 4},
-    "value": {"str": 1, "float": 3, "int": 4, "bool": 7},
-}
-
-_MANIFEST_SCHEMA = "zoom int, tile_x int, tile_y int, page int, tile_path string, n_features bigint, n_bytes bigint"
-
-
-def _drawing_commands(geometry: pa.Array) -> pa.Array:
-    """Each cut geometry as varints: commands, each followed by its zigzag-coded steps of the pen."""
-    rings = Rings.from_arrow(geometry)
-    pen = np.where(np.diff(rings.feature, prepend=-1) > 0, 0, np.roll(rings.points, 1))
-    dx, dy = (part.astype(np.int64) for part in ((rings.points - pen).real, (rings.points - pen).imag))
-    size = np.diff(rings.ring_offsets)[rings.ring]
-    slots = np.column_stack(
-        [
-            np.where(rings.point_no == 1, 1 << 3 | _MOVE_TO, -1),
-            dx << 1 ^ dx >> 63,
-            dy << 1 ^ dy >> 63,
-            np.where(rings.point_no == 1, (size - 1) << 3 | _LINE_TO, -1),
-            np.where(rings.point_no == size, 1 << 3 | _CLOSE_PATH, -1),
-        ]
-    )
-    septets = slots[slots >= 0][:, None] >> np.arange(0, 32, 7)
-    used = (septets > 0) | (np.arange(5) == 0)
-    data = (septets & 0x7F | (septets > 0x7F) << 7)[used].astype(np.uint8)
-    offsets = offsets_of(used.sum(axis=1))[offsets_of((slots >= 0).sum(axis=1))[rings.point_offsets]]
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(geometry), buffers)
-
-
-def _varint(value: int) -> bytes:
-    return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
-
-
-def _encode(message: str, **fields: int | float | str | bytes) -> bytes:
-    """Fields of a message as protocol buffers. Results for the same message may be joined."""
-    data = b""
-    for name, value in fields.items():
-        tag = _FIELDS[message][name] << 3
-        if isinstance(value, int):
-            data += _varint(tag) + _varint(value % (1 << 64))
-        elif isinstance(value, float):
-            data += _varint(tag | 1) + struct.pack("<d", value)
-        else:
-            content = value.encode() if isinstance(value, str) else value
-            data += _varint(tag | 2) + _varint(len(content)) + content
-    return data
-
-
-def _layer(name: str, features: Iterable[dict], properties: Sequence[str]) -> bytes:
-    """A tile's layer. Features name their properties by place in the layer's lists of keys and values."""
-    parts, values = [_encode("layer", version=_VERSION, name=name, extent=TILE_EXTENT)], {}
-    for feature in features:
-        tags = b""
-        for key, column in enumerate(properties):
-            if (value := feature[column]) is not None:
-                encoded = _encode("value", **{type(value).__name__: value})
-                tags += _varint(key) + _varint(values.setdefault(encoded, len(values)))
-        shape = _encode("feature", tags=tags, type=_POLYGON, geometry=feature["commands"])
-        parts.append(_encode("layer", feature=shape))
-    parts += [_encode("layer", key=column) for column in properties]
-    parts += [_encode("layer", value=value) for value in values]
-    return _encode("tile", layer=b"".join(parts))
+from scoreatlas.tasks import arrow_schema, batch_udf
+
+_MANIFEST_SCHEMA = "zoom int, tile_x int, tile_y int, tile_path string, n_features bigint, n_bytes bigint"
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
+    """Slices that lie in one tile and hold either the heading of a layer or some of its records."""
+    for batch in batches:
+        tile = [batch[name].to_numpy() for name in TILE]
+        for start, stop in pairwise(run_offsets(*tile, batch["layer_bytes"].to_numpy())):
+            yield tuple(int(axis[start]) for axis in tile), batch[start:stop]
+
+
+def _write_tiles(batches: Iterator[pa.RecordBatch], path: str, preambles: Mapping[str, bytes]) -> Iterator[dict]:
+    target = Folder(path)
+    for tile, runs in groupby(_runs(batches), itemgetter(0)):
+        name, n_features, values_before = "{}/{}/{}.mvt".format(*tile), 0, 0
+        with target.replace(name, draft=f"{name}.{uuid.uuid4().hex}.draft") as file:
+            for _, run in runs:
+                if layer_bytes := run["layer_bytes"][0].as_py():
+                    file.write(layer_start(preambles[run["layer"][0].as_py()], layer_bytes))
+                    values_before = 0
+                else:
+                    n_values = run["n_values"].to_numpy()
+                    file.write(place_values(run["record"], n_values, values_before))
+                    n_features, values_before = n_features + len(run), values_before + n_values.sum()
+            n_bytes = file.tell()
+        yield dict(zip(TILE, tile), tile_path=name, n_features=n_features, n_bytes=n_bytes)
 
 
 def _describe(contents: Sequence[tuple[str, int]], fields: dict[str, str]) -> bytes:
@@ -106,39 +60,36 @@ def _describe(contents: Sequence[tuple[str, int]], fields: dict[str, str]) -> by
     return json.dumps(description, indent=2).encode()
 
 
-def write_vector_tiles(
-    shapes: DataFrame, folder: str, properties: Sequence[str], page_bytes: int = PAGE_BYTES
-) -> DataFrame:
-    """Publish cut shapes, tagged with their ``layer``, as tiles. Returns the stored manifest of files.
+def write_vector_tiles(shapes: DataFrame, folder: str, properties: Sequence[str]) -> DataFrame:
+    """Publish cut shapes, tagged with their ``layer``, as one file per tile. Returns the stored manifest.
 
-    A tile much larger than ``page_bytes`` is dealt over pages ``y.mvt``, ``y.1.mvt`` and so on, each a
-    valid tile, so that a crowded tile neither overloads one task nor loses features.
+    Features are encoded where they were cut, by all tasks. A tile's task only streams their bytes into its
+    file, in order of the first property, so a tile of any size is complete and is never held in memory.
     """
-    page_key = (*TILE, "page")
-    commands = batch_udf(_drawing_commands, "binary")("geometry").alias("commands")
-    encoded = shapes.select(*TILE, "layer", *properties, commands)
+    if len(properties) > MAX_PROPERTIES:
+        raise ValueError(f"A feature can have at most {MAX_PROPERTIES} properties")
+    encoded = shapes.select(
+        *TILE,
+        "layer",
+        F.struct(F.lit(0), *properties[:1]).alias("order"),
+        sum((F.isnotnull(name).cast("int") for name in properties), F.lit(0)).alias("n_values"),
+        batch_udf(encode_records, "binary")("geometry", *properties).alias("record"),
+    )
     encoded, contents = stage_measured(encoded, F.collect_set(F.struct("layer", "zoom")))
+    preambles = {layer: layer_preamble(layer, properties) for layer, _ in contents}
 
-    size = F.octet_length("commands") + F.octet_length(F.concat_ws("", *properties))
-    crowded = encoded.groupBy(*TILE).agg(F.ceil(F.sum(size) / page_bytes).alias("n_pages")).where("n_pages > 1")
-    page = F.coalesce(F.pmod(F.xxhash64("commands", *properties), "n_pages"), F.lit(0)).cast("int")
-    paged = encoded.join(crowded, list(TILE), "left").withColumn("page", page)
-    tasks = task_count(encoded, size)
+    # A layer starts with its length. That travels as a heading, which is sorted ahead of the layer's records.
+    headings = encoded.groupBy(*TILE, "layer").agg(F.sum(F.octet_length("record")).alias("layer_bytes"))
+    rows = encoded.withColumn("layer_bytes", F.lit(0)).unionByName(headings, allowMissingColumns=True)
+    dealt = rows.repartition(task_count(encoded, F.octet_length("record")), *TILE)
+    ordered, columns = dealt.sortWithinPartitions(*TILE, "layer", "order", "record"), arrow_schema(_MANIFEST_SCHEMA)
 
     with new_version(folder) as path:
 
-        def write(features: Iterator[dict]) -> Iterator[dict]:
-            target = Folder(path)
-            for (zoom, x, y, page_no), group in groupby(features, itemgetter(*page_key)):
-                rows = list(group)
-                layers = groupby(rows, itemgetter("layer"))
-                tile = b"".join(_layer(name, members, properties) for name, members in layers)
-                name = f"{zoom}/{x}/{y}.{page_no}.mvt" if page_no else f"{zoom}/{x}/{y}.mvt"
-                target.write(name, tile)
-                yield rows[0] | {"tile_path": name, "n_features": len(rows), "n_bytes": len(tile)}
-
-        ordered = paged.repartition(tasks, *page_key).sortWithinPartitions(*page_key, "layer", *properties)
-        manifest = write_table(map_rows(ordered, write, _MANIFEST_SCHEMA), f"{path}/manifest")
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.RecordBatch.from_pylist(list(_write_tiles(batches, path, preambles)), columns)
+
+        manifest = write_table(ordered.drop("order").mapInArrow(write, _MANIFEST_SCHEMA), f"{path}/manifest")
         fields = {name: "String" if kind == "string" else "Number" for name, kind in shapes.select(*properties).dtypes}
         Folder(path).write("tiles.json", _describe(contents, fields))
         return manifest

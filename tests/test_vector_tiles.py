@@ -13,7 +13,7 @@ from scoreatlas.plans.styling_sql import STYLED_FEATURES
 from scoreatlas.sinks.vector_tiles import write_vector_tiles
 from scoreatlas.storage.versions import require_version
 from tests.support.builders import box, features
-from tests.support.compare import grouped, rows_of, sql_rows
+from tests.support.compare import grouped, pick, rows_of, sql_rows
 from tests.support.plain_geometry import distance_to_segment, is_inside, mercator, rings_of, segments_of, signed_area
 from tests.support.tile_reader import tile_features
 
@@ -59,13 +59,21 @@ def test_tiles_show_every_feature_where_it_lies(spark, data_dir, tmp_path):
     assert not by_feature
 
 
-def test_a_crowded_tile_is_paged_without_loss(spark, tmp_path):
-    crowd = features(
-        spark, [[[box(1 + i / 50, 1, 2 + i / 50, 2)]] for i in range(200)]
-    ).withColumn("layer", F.lit("city"))
-    manifest = rows_of(write_vector_tiles(cut_tiles(crowd, 0.5, zooms=[4]), str(tmp_path), ["fid"], page_bytes=500))
-    assert len(manifest) > 3
-    assert {"4/8/7.mvt", "4/8/7.1.mvt"} <= {row["tile_path"] for row in manifest}
-    assert sorted(feature["fid"] for feature in read_back(manifest, tmp_path)) == list(range(1, 201))
-    description = json.loads(Path(require_version(str(tmp_path)).path, "tiles.json").read_text())
-    assert description["vector_layers"] == [{"id": "city", "fields": {"fid": "Number"}}]
+def test_a_client_finds_every_feature_of_a_crowded_tile(spark, tmp_path):
+    shape = cut_tiles(features(spark, [[[box(1, 1, 2, 2)]]]), 0.5, zooms=[4])
+    crowd = shape.withColumn("fid", F.expr("explode(sequence(-5, 30000))")).selectExpr(
+        "*",
+        "IF(fid % 9 = 0, 'state', 'city') AS layer",
+        "nullif(fid % 3, 0) / 2 AS score",
+        "lpad(fid, 300, 'é') AS popup",
+    )
+    write_vector_tiles(crowd, str(tmp_path), ["fid", "score", "popup"])
+
+    root = Path(require_version(str(tmp_path)).path)
+    description = json.loads((root / "tiles.json").read_text())
+    fields = {"fid": "Number", "score": "Number", "popup": "String"}
+    assert description["vector_layers"] == [{"id": "city", "fields": fields}, {"id": "state", "fields": fields}]
+    tile = (root / description["tiles"][0].format(z=4, x=8, y=7)).read_bytes()
+    assert len(tile) > 16 << 20
+    found = pick([{"score": None} | feature for feature in tile_features(tile)], "layer", *fields)
+    assert found == rows_of(crowd.select("layer", *fields).orderBy("layer", "fid"))
