@@ -1,98 +1,18 @@
-"""Models with one effect per category of each factor: least squares and logistic.
+"""What candidates' circumstances predict: a city's expected mean, and each candidate's chance of being absent."""
 
-Rows that agree in all factors are interchangeable, so the fit runs on *cells*: the combinations
-that occur, each with its number of rows ``n`` and the ``total`` of their responses.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreatlas.exam import ABSENT, AGE, ATTENDANCE, CANDIDATE, EXPELLED, INCOME, PRESENT, SCHOOL_TYPE, TRAINEE
+from scoreatlas.models.effects import fit_additive
 from scoreatlas.operators.columns import cast_flags, cast_measures
 from scoreatlas.operators.ranking import join_null_safe
-from scoreatlas.storage.scratch import stage, stage_measured
-
-# The largest matrix of cells by categories that one task solves directly.
-MAX_DESIGN_ENTRIES = 4_000_000
+from scoreatlas.storage.scratch import stage
 
 AGE_BAND_CUTS = (18, 20, 25, 30)
 
-# Log odds move by a limited step, and stop short of where a probability would round to 0 or 1.
-_MAX_STEP, _MAX_LOG_ODDS = 2.0, 30.0
-_NEWTON_STEPS = 60
-
-
-def _solve(cells: pa.Table, factors: Sequence[str], logistic: bool) -> np.ndarray:
-    """Fitted values by Newton's method. They are unique even where the effects are not."""
-    categories = [cells[factor].combine_chunks().dictionary_encode(null_encoding="encode") for factor in factors]
-    codes = [category.indices.to_numpy() for category in categories]
-    design = np.hstack([code[:, None] == np.arange(code.max() + 1) for code in codes]).astype(float)
-    n = cells["n"].to_numpy()
-    observed = cells["total"].to_numpy() / n
-
-    def project(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return design @ np.linalg.lstsq(design * np.sqrt(weights)[:, None], values * np.sqrt(weights))[0]
-
-    if not logistic:
-        return project(observed, n)
-    log_odds, chance = np.zeros(len(n)), np.full(len(n), 0.5)
-    for _ in range(_NEWTON_STEPS):
-        variance = chance * (1 - chance)
-        step = project((observed - chance) / variance, n * variance)
-        log_odds += step / max(1.0, np.abs(step).max() / _MAX_STEP)
-        chance = 1 / (1 + np.exp(-np.clip(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
-        if np.abs(step * variance).max() < 1e-9:
-            break
-    return chance
-
-
-def _backfit(cells: DataFrame, factors: Sequence[str], logistic: bool) -> DataFrame:
-    """Fitted values by joins alone: adjust one factor at a time until no category has a residual left."""
-    limited = f"least(greatest(effect, -{_MAX_LOG_ODDS}D), {_MAX_LOG_ODDS}D)"
-    fitted = f"1 / (1 + exp(-{limited}))" if logistic else "effect"
-    residual = "sum(total - n * fitted)"
-    newton_step = f"least(greatest({residual} / sum(n * fitted * (1 - fitted)), -1), 1)"
-    step = newton_step if logistic else f"{residual} / sum(n)"
-    tolerance = 1e-4 if logistic else 1e-10
-
-    columns = cells.columns
-    cells = cells.withColumn("effect", F.lit(0.0)).withColumn("fitted", F.expr(fitted))
-    movement = float("inf")
-    while movement > tolerance:
-        movement = 0.0
-        for factor in factors:
-            stepped = join_null_safe(cells, cells.groupBy(factor).agg(F.expr(f"{step} AS step")), [factor])
-            stepped = stepped.selectExpr(*columns, "effect + step AS effect", "fitted AS previous")
-            change = F.expr("max(abs(fitted - previous) / (1 + abs(fitted)))")
-            cells, moved = stage_measured(stepped.withColumn("fitted", F.expr(fitted)), change)
-            movement = max(movement, moved or 0.0)
-    return cells.select(*factors, "fitted")
-
-
-def fit_additive(
-    cells: DataFrame, factors: Sequence[str], logistic: bool = False, max_entries: int = MAX_DESIGN_ENTRIES
-) -> DataFrame:
-    """The ``fitted`` value of every cell. Null is a category like any other.
-
-    A small problem is solved directly in one task, and a larger one by distributed backfitting.
-    """
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            table = pa.Table.from_batches(held)
-            yield from table.select(factors).append_column("fitted", [_solve(table, factors, logistic)]).to_batches()
-
-    categories = sum(F.approx_count_distinct(factor) + 1 for factor in factors)
-    cells, entries = stage_measured(cells, F.count("*").cast("double") * categories)
-    if entries > max_entries:
-        return _backfit(cells, factors, logistic)
-    schema = cells.select(*factors, F.lit(None).cast("double").alias("fitted")).schema
-    return cells.coalesce(1).sortWithinPartitions(*factors).mapInArrow(solve, schema)
-
 
 def value_added(rows: DataFrame, value: str, factors: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, the ``observed_mean`` of ``value``, and the ``expected_mean`` given its rows' factors."""

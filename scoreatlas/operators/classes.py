@@ -1,19 +1,24 @@
 """Sorting values into a few legend classes. Equal values always share a class."""
 
-import math
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreatlas.operators.ranking import value_counts
+from scoreatlas.operators.ranking import running_totals, value_counts
 from scoreatlas.storage.scratch import stage_measured
 
 CLASSES = 5
 
-# The largest histogram that natural breaks are searched in. Scores from 0 to 1000 with one decimal
-# fill half of it at most.
-MAX_BINS = 20_000
+# Natural breaks cost at most this share more than the best cut.
+MAX_EXCESS = 0.01
+FIRST_BINS = 4096
+_SPLIT = 16
+# Stands in for a cost that overflows.
+_HUGE = 1e300
 
 
 def quantile_classes(table: DataFrame, value: str, classes: int = CLASSES) -> DataFrame:
@@ -26,56 +31,84 @@ def quantile_classes(table: DataFrame, value: str, classes: int = CLASSES) -> Da
     return table.join(described, value).select(*table.columns, "class_no", "class_min", "class_max")
 
 
-def _histogram(table: DataFrame, value: str, max_bins: int) -> DataFrame:
-    """Bins of ``low``, ``high``, ``rows`` and ``mean``: one per distinct value, or coarser if those are too many."""
-    counts = table.groupBy(value).count()
-    values = counts.selectExpr(f"{value} AS low", f"{value} AS high", "count AS rows", f"{value} AS mean")
-    bins, n_bins = stage_measured(values)
-    width = None
-    while n_bins > max_bins:
-        if width is None:
-            # Sized by the bulk of the values, so that a far outlier does not put all others in one bin.
-            quartiles = bins.approxQuantile("low", [0.25, 0.75], 0.01)
-            width = (quartiles[1] - quartiles[0]) / max_bins
-        merged = bins.groupBy(F.rint(F.col("low") / width)).agg(
-            F.min("low"), F.max("high"), F.sum("rows"), F.expr("sum(rows * mean) / sum(rows)")
-        )
-        bins, n_bins = stage_measured(merged.toDF("bin", *bins.columns).drop("bin"))
-        width *= math.ceil(n_bins / max_bins)
-    return bins
-
-
-def _best_starts(means: np.ndarray, rows: np.ndarray, classes: int) -> list[int]:
-    """The first bin of each class in the cut of least squared error (Fisher, 1958)."""
-    n = len(means)
-    cost = np.full((classes + 1, n + 1), np.inf)
-    cost[0, 0] = 0.0
-    start = np.zeros((classes + 1, n + 1), dtype=int)
-    for stop in range(1, n + 1):
+def _bins(ranked: DataFrame, spans: Sequence[tuple[int, int]], parts: int) -> pd.DataFrame:
+    """Cut each span of (first rank, number of values) into ``parts`` bins, and describe those."""
+    bin_no = F.lit(None)
+    for at, (first, size) in enumerate(spans):
+        within = F.expr(f"{at * parts} + (rank - {first}) * {parts} DIV {size}")
+        bin_no = F.when(F.col("rank").between(first, first + size - 1), within).otherwise(bin_no)
+    binned = ranked.withColumn("bin", bin_no).dropna(subset="bin")
+    # Measuring from the bin's own start keeps its spread precise, however large its values are.
+    binned = binned.withColumn("step", F.col("value") - F.min("value").over(Window.partitionBy("bin")))
+    described = binned.groupBy("bin").agg(
+        F.expr("min(rank) AS first_rank"),
+        F.expr("count(*) AS n_values"),
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+        F.expr("sum(count) AS rows"),
+        F.expr("min(value) + sum(count * step) / sum(count) AS centre"),
+        F.expr("sum(count * step * step) - pow(sum(count * step), 2) / sum(count) AS spread"),
+    )
+    return described.toArrow().to_pandas()
+
+
+def _best_cut(bins: pd.DataFrame, classes: int, free: np.ndarray) -> tuple[float, list[int], list[int]]:
+    """The least squared error of a cut between bins (Fisher, 1958), its classes' first bins, and the bins it skips.
+
+    Between two classes, one ``free`` bin may be skipped at no cost.
+    """
+    centres, rows, spreads = (bins[name].to_numpy() for name in ("centre", "rows", "spread"))
+    # For k classes that end before a bin: their cost, where the last begins, and whether a bin is skipped after it.
+    cost = np.full((classes + 1, len(bins) + 1), np.inf)
+    cost[:, 0] = 0.0
+    unskipped, start, skips = cost.copy(), np.zeros(cost.shape, int), np.zeros(cost.shape, bool)
+    for stop in range(1, len(bins) + 1):
         # Sums run back from the class's own end, so an outlier elsewhere costs them no precision.
-        offset, weight = means[stop - 1 :: -1] - means[stop - 1], rows[stop - 1 :: -1]
-        spread = np.cumsum(weight * offset**2) - np.cumsum(weight * offset) ** 2 / np.cumsum(weight)
-        totals = cost[:-1, :stop] + spread[::-1]
-        start[1:, stop], cost[1:, stop] = totals.argmin(axis=1), totals.min(axis=1)
-    starts = [n]
-    for class_no in range(min(classes, n), 0, -1):
-        starts.insert(0, start[class_no, starts[0]])
-    return starts[:-1]
+        offset, weight = centres[stop - 1 :: -1] - centres[stop - 1], rows[stop - 1 :: -1]
+        squares = np.cumsum(spreads[stop - 1 :: -1] + weight * offset**2)
+        totals = cost[:-1, :stop] + np.fmin(squares - np.cumsum(weight * offset) ** 2 / np.cumsum(weight), _HUGE)[::-1]
+        start[1:, stop], unskipped[1:, stop] = totals.argmin(axis=1), totals.min(axis=1)
+        skips[1:-1, stop] = free[stop - 1] & (unskipped[1:-1, stop - 1] < unskipped[1:-1, stop])
+        cost[:, stop] = np.where(skips[:, stop], unskipped[:, stop - 1], unskipped[:, stop])
+
+    used = classes - int(cost[::-1, -1].argmin())
+    least, starts, skipped, stop = cost[used, -1], [], [], len(bins)
+    for class_no in range(used, 0, -1):
+        if skips[class_no, stop]:
+            skipped.append(stop := stop - 1)
+        if stop:
+            starts.insert(0, stop := start[class_no, stop])
+    return least, starts, skipped
+
+
+def _class_limits(table: DataFrame, value: str, classes: int, first_bins: int) -> list[tuple[float, float]]:
+    counts = table.groupBy(F.col(value).alias("value")).count()
+    ranked, n_values = stage_measured(running_totals(counts, [], ["value"]).withColumnRenamed("rows_before", "rank"))
+    if not n_values:
+        return []
+    bins = _bins(ranked, [(0, n_values)], max(first_bins, classes))
+    while True:
+        bins = bins.sort_values("first_rank", ignore_index=True)
+        cost, starts, _ = _best_cut(bins, classes, free=np.zeros(len(bins), bool))
+        # Leaving out the bins that a cut runs through cannot raise its cost, so no cut at all costs less than this.
+        bound, _, doubtful = _best_cut(bins, classes, free=bins["n_values"].to_numpy() > 1)
+        if not doubtful or cost <= (1 + MAX_EXCESS) * bound:
+            return [(bins["low"][first], bins["high"][stop - 1]) for first, stop in pairwise([*starts, len(bins)])]
+        spans = bins.loc[doubtful, ["first_rank", "n_values"]].to_numpy().tolist()
+        bins = pd.concat([bins.drop(doubtful), _bins(ranked, spans, _SPLIT)])
 
 
-def natural_breaks(table: DataFrame, value: str, classes: int = CLASSES, max_bins: int = MAX_BINS) -> DataFrame:
+def natural_breaks(table: DataFrame, value: str, classes: int = CLASSES, first_bins: int = FIRST_BINS) -> DataFrame:
     """Add ``class_no``, ``class_min`` and ``class_max`` for the classes with the least spread inside them.
 
-    Spark reduces the values to a histogram of at most ``max_bins`` rows, and the best cut between its
-    bins is found exactly. Only with more distinct values than that do close ones share a bin.
+    Spark sums the distinct values up in ``first_bins`` bins, and the best cut between bins is set against a
+    lower bound on all cuts. The bins that leave room for doubt are split until the cut is proved to be within
+    ``MAX_EXCESS`` of the best.
     """
     table = table.dropna(subset=value)
-    bins = _histogram(table, value, max_bins).toArrow().sort_by("low")
-    low, high, rows, means = (column.to_numpy() for column in bins.columns)
-    starts = _best_starts(means, rows, classes)
     found = F.lit(None).cast("struct<class_no:int,class_min:double,class_max:double>")
-    for class_no, (first, stop) in enumerate(zip(starts, [*starts[1:], len(low)]), start=1):
-        limits = {"class_no": class_no, "class_min": float(low[first]), "class_max": float(high[stop - 1])}
+    for class_no, (low, high) in enumerate(_class_limits(table, value, classes, first_bins), start=1):
+        limits = {"class_no": class_no, "class_min": float(low), "class_max": float(high)}
         described = F.struct(*[F.lit(limit).alias(name) for name, limit in limits.items()])
         found = F.when(F.col(value) >= limits["class_min"], described).otherwise(found)
     return table.withColumn("_class", found).select(*table.columns, "_class.*")

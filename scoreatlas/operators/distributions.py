@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from scoreatlas.exam import SCORES, STATE, SUBJECTS
 from scoreatlas.operators.columns import by_subject
 from scoreatlas.operators.ranking import running_totals
+from scoreatlas.storage.scratch import stage
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -100,10 +101,11 @@ def approx_distinct_counts(records: DataFrame, columns: Mapping[str, str], preci
         F.expr(f"hll_sketch_agg(nvl2(`{column}`, xxhash64(`{column}`), NULL), {precision_bits}) AS {name}")
         for name, column in columns.items()
     ]
-    states = records.groupBy(STATE).agg(F.count("*").alias("n_rows"), *sketches)
-    estimates = [F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in columns]
-    merged = _by_state_and_country(states).agg(F.expr(_SCOPE), F.sum("n_rows").alias("n_rows"), *estimates)
-    return merged.select("scope", STATE, "n_rows", *columns)
+    states = stage(records.groupBy(STATE).agg(F.count("*").alias("n_rows"), *sketches))
+    merged = [F.hll_union_agg(name).alias(name) for name in columns]
+    country = states.agg(F.lit("country").alias("scope"), F.expr("coalesce(sum(n_rows), 0) AS n_rows"), *merged)
+    both = states.withColumn("scope", F.lit("state")).unionByName(country, allowMissingColumns=True)
+    return both.select("scope", STATE, "n_rows", *[F.hll_sketch_estimate(name).alias(name) for name in columns])
 
 
 def stratified_sample(
