@@ -83,3 +83,15 @@ def slices(offsets: np.ndarray, most_size: int = CHUNK, most_rows: int = CHUNK)
         stop = min(max(fitting, start + 1), start + most_rows)
         yield slice(start, stop)
         start = stop
+
+
+def lowest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and edges from ``a`` to ``b``, the lowest node that each is connected to."""
+    root = np.arange(n_nodes)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    return root

@@ -1,10 +1,37 @@
-"""The two local steps of merging polygons. Points are complex numbers on an integer grid."""
+"""From rings to directed edges and back, for a whole batch at once. Points are complex, on an integer grid."""
 
-from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 
-from scoreatlas.kernels.predicates import boxes, cross, overlapping_boxes
+from scoreatlas.kernels.arrays import expand_ranges, lowest_reachable, offsets_of, owners, run_offsets
+from scoreatlas.kernels.predicates import boxes, cross, overlapping_boxes, side
+from scoreatlas.kernels.rings import Rings
+
+# Grid points per degree. Products of two coordinate differences still fit a 64-bit integer.
+GRID = 10_000_000
+
+
+class Edges(NamedTuple):
+    """Segments from ``a`` to ``b``. Those of different groups have nothing to do with each other."""
+
+    group: np.ndarray
+    a: np.ndarray
+    b: np.ndarray
+
+    def take(self, which: np.ndarray) -> "Edges":
+        """Some of the edges."""
+        return Edges(*(values[which] for values in self))
+
+    def turned(self, which: np.ndarray) -> "Edges":
+        """The edges with the marked ones reversed."""
+        return Edges(self.group, np.where(which, self.b, self.a), np.where(which, self.a, self.b))
+
+
+def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts by the keys, and the offsets of equal keys in that order."""
+    order = np.lexsort(keys[::-1])
+    return order, run_offsets(*(key[order] for key in keys))
 
 
 def _nearest_to_crossing(a: complex, b: complex, c: complex, d: complex) -> complex:
@@ -14,21 +41,25 @@ def _nearest_to_crossing(a: complex, b: complex, c: complex, d: complex) -> comp
     return a + complex(*((2 * step * part + whole) // (2 * whole) for step in (ux, uy)))
 
 
-def cut_points(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cut_points(edges: Edges) -> tuple[np.ndarray, np.ndarray]:
     """Where to cut segments so that they meet only at their ends, as (segment index, point).
 
     This is snap rounding (Hobby, 1999): a segment is led through the centre of every unit square
     that it passes and that holds an end or a crossing. Rounding then makes no new crossings.
     """
-    crossings = []
-    for i, j in overlapping_boxes(np.zeros(len(a)), boxes(a, b)):
+    group, a, b = edges
+    groups, centres = [group, group], [a, b]
+    for i, j in overlapping_boxes(group, boxes(a, b)):
         ends = np.array([a[i], b[i], a[j], b[j]])
-        crossings += [_nearest_to_crossing(*four) for four in ends.T[cross(*ends)]]
-    centres = np.unique(np.concatenate([a, b, crossings]))
+        crossing = cross(*ends)
+        groups.append(group[i[crossing]])
+        centres.append([_nearest_to_crossing(*four) for four in ends.T[crossing]])
+    groups, centres = np.concatenate(groups), np.concatenate(centres)
+    order, runs = _runs(groups, centres)
+    groups, centres = groups[order[runs[:-1]]], centres[order[runs[:-1]]]
 
     segments, points = [np.empty(0, dtype=int)], [np.empty(0, dtype=complex)]
-    limits = np.hstack([boxes(a, b), boxes(centres, centres)])
-    for pair in overlapping_boxes(np.zeros(limits.shape[1]), limits):
+    for pair in overlapping_boxes(np.append(group, groups), np.hstack([boxes(a, b), boxes(centres, centres)])):
         i, j = np.minimum(*pair), np.maximum(*pair) - len(a)
         i, p = i[(i < len(a)) & (j >= 0)], centres[j[(i < len(a)) & (j >= 0)]]
         dx, dy, px, py = (part.astype(np.int64) for z in (b[i] - a[i], p - a[i]) for part in (z.real, z.imag))
@@ -40,21 +71,75 @@ def cut_points(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(segments), np.concatenate(points)
 
 
-def chain_rings(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
-    """Chain the directed edges around one connected area into closed rings that never touch themselves."""
-    leaving = defaultdict(list)
-    for start, end in zip(a.tolist(), b.tolist()):
-        leaving[start].append(end)
-    rings = []
-    for first in list(leaving):
-        path, place = [first], {first: 0}
-        while leaving[path[-1]]:
-            point = leaving[path[-1]].pop()
-            if point in place:
-                rings.append(np.array([*path[place[point] :], point]))
-                while path[-1] != point:
-                    del place[path.pop()]
-            else:
-                place[point] = len(path)
-                path.append(point)
-    return rings
+def _odd_edges(edges: Edges) -> Edges:
+    """The segments that occur an odd number of times, running northwards or, if level, eastwards."""
+    edges = edges.take(edges.a != edges.b)
+    step = edges.b - edges.a
+    edges = edges.turned((step.imag < 0) | ((step.imag == 0) & (step.real < 0)))
+    order, runs = _runs(*edges)
+    return edges.take(order[runs[:-1][np.diff(runs) % 2 == 1]])
+
+
+def _split(edges: Edges) -> Edges:
+    cut, points = cut_points(edges)
+    segment = np.concatenate([cut, *[np.arange(len(edges.a))] * 2])
+    points = np.concatenate([points, edges.a, edges.b])
+    along = points - edges.a[segment]
+    order = np.lexsort((np.abs(along.real) + np.abs(along.imag), segment))
+    segment, points = segment[order], points[order]
+    return Edges(edges.group[segment[1:]], points[:-1], points[1:]).take(segment[1:] == segment[:-1])
+
+
+def _inside_beyond(edges: Edges) -> np.ndarray:
+    """For northward edges whether the ground to their east is inside, and for level ones that to their north."""
+    group, a, b = edges
+    middles = (a + b) / 2
+    order = np.lexsort((middles.imag, group))
+    levels, crossings = (group + 1j * middles.imag)[order], np.zeros(len(a), np.int64)
+    for edge, place in expand_ranges(*(np.searchsorted(levels, group + 1j * end.imag) for end in (a, b))):
+        edge, probe = edge[edge != order[place]], order[place][edge != order[place]]
+        crossings += np.bincount(probe[side(a[edge], b[edge], middles[probe]) > 0], minlength=len(a))
+    return crossings % 2 == 1
+
+
+def outline_edges(rings: Rings) -> Edges:
+    """Each feature's outline on the grid: edges that meet only at their ends and have its inside on their right."""
+    points = np.round(rings.points * GRID)
+    edges = _odd_edges(_split(_odd_edges(Edges(rings.feature, points, points[rings.following]))))
+    return edges.turned(_inside_beyond(edges) == (edges.a.imag == edges.b.imag))
+
+
+def _following(edges: Edges, sharp_right: bool) -> np.ndarray:
+    """The edge that each outline edge leads into, by the sharpest turn to the right or to the left."""
+    group, a, b = edges
+    out_angle, in_angle = np.angle(b - a), np.angle(a - b)
+    leaving, arriving = np.lexsort((out_angle, a, group)), np.lexsort((in_angle, b, group))
+    runs = run_offsets(group[leaving], a[leaving])
+    first, size = runs[owners(runs)], np.diff(runs)[owners(runs)]
+    # Leaving and arriving edges alternate around a point, so their places differ by at most one.
+    leaves_first = out_angle[leaving[first]] < in_angle[arriving[first]]
+    following = np.empty(len(a), np.int64)
+    following[arriving] = leaving[first + (np.arange(len(a)) - first + leaves_first - (not sharp_right)) % size]
+    return following
+
+
+def separate_faces(edges: Edges) -> Edges:
+    """Regroup outline edges so that areas which only touch in points are apart. One of its edges names a group."""
+    every = np.arange(len(edges.a))
+    return edges._replace(group=lowest_reachable(every, _following(edges, sharp_right=True), len(every)))
+
+
+def chain_rings(edges: Edges) -> list[tuple[int, np.ndarray]]:
+    """The outlines of connected areas as (group, closed ring in degrees), no ring touching itself."""
+    every, following = np.arange(len(edges.a)), _following(edges, sharp_right=False)
+    first = lowest_reachable(every, following, len(every))
+    # Doubling the stride gives every edge its distance from the last of its ring in a few steps.
+    ahead, left = np.where(following == first, every, following), (following != first).astype(np.int64)
+    while (ahead[ahead] != ahead).any():
+        ahead, left = ahead[ahead], left + left[ahead]
+    order = np.lexsort((-left, first))
+    runs = run_offsets(first[order])
+    starts = order[runs[:-1]]
+    points = np.insert(edges.a[order], runs[1:], edges.a[starts])
+    rings = np.split(points.real / GRID + 1j * (points.imag / GRID), offsets_of(np.diff(runs) + 1)[1:-1])
+    return list(zip(edges.group[starts], rings))

@@ -2,14 +2,16 @@
 
 The work is done on a table of edges, so no task ever holds a group's features:
 
-1. Segments go onto an integer grid and are cut wherever they cross or touch, cell by cell.
-2. Sorting the edges around each point links their sides into *cycles*, each bordering one face.
-3. Along level scan lines, a running total tells which faces are covered. Every feature has a 64-bit
-   tag, and an edge holds the exclusive or of its features' tags. The running exclusive or is zero
-   where a line has entered each feature an even number of times, whatever the winding or overlap.
-4. Covered faces that share an edge form a *piece*. Only its outline is gathered, to become one row.
+1. Each feature becomes edges on an integer grid, with a ``weight`` of 1 if its inside is on their right and -1
+   if it is on their left. Equal edges add up, so a border between two members cancels at once.
+2. The remaining edges are cut wherever they cross or touch, cell by cell.
+3. Sorting the edges around each point links their sides into *cycles*, each bordering one face.
+4. Along level scan lines, the running total of the weights tells how many members cover a face.
+5. Covered faces that share an edge form a *piece*. Pieces are numbered, and only then is each one's outline
+   gathered, to become its row.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -18,17 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreatlas.functions.geometry import GEOMETRY_TYPE, signed_area_sql
-from scoreatlas.kernels.outlines import chain_rings, cut_points
+from scoreatlas.kernels.outlines import Edges, chain_rings, cut_points, outline_edges
 from scoreatlas.kernels.rings import Rings, twice_signed_area
 from scoreatlas.operators.graph import connected_components
 from scoreatlas.operators.ranking import running_totals
-from scoreatlas.operators.vertices import SEGMENT, explode_segments, orient_segments
+from scoreatlas.operators.vertices import NORTHWARD, SEGMENT, orient_segments
 from scoreatlas.storage.scratch import stage, stage_measured
 from scoreatlas.tasks import batch_udf
 
-# Grid points per degree. Products of two coordinate differences still fit a 64-bit integer.
-GRID = 10_000_000
-
 # Cells start 2^26 grid steps wide, about 7 degrees. One with too many segments is split 8 by 8.
 CELL_SEGMENTS = 100_000
 _FIRST_CELL_BITS, _SPLIT_BITS = 26, 3
@@ -38,7 +37,20 @@ _CELL = ["group", "bits", "cell_x", "cell_y"]
 
 
 def _merge_equal(ends: DataFrame) -> DataFrame:
-    return orient_segments(ends).groupBy(*_SEGMENT).agg(F.bit_xor("tag").alias("tag")).where("tag <> 0")
+    signed = ends.withColumn("weight", F.expr(f"IF({NORTHWARD}, weight, -weight)"))
+    return orient_segments(signed).groupBy(*_SEGMENT).agg(F.sum("weight").alias("weight")).where("weight <> 0")
+
+
+def _member_edges(members: DataFrame) -> DataFrame:
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            member, *ends = outline_edges(Rings.from_arrow(batch["geometry"]))
+            a, b = (pa.StructArray.from_arrays([np.int64(end.real), np.int64(end.imag)], ["x", "y"]) for end in ends)
+            yield pa.record_batch({"group": batch["group"].take(member), "a": a, "b": b})
+
+    point = F.lit(None).cast("struct<x:bigint,y:bigint>")
+    schema = members.select("group", point.alias("a"), point.alias("b")).schema
+    return members.mapInArrow(outline, schema).withColumn("weight", F.lit(1))
 
 
 def _into_cells(segments: DataFrame, bits: int) -> DataFrame:
@@ -70,7 +82,7 @@ def _ends(segments: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
 
 
 def _cuts_in_cell(cell: pa.Table) -> pa.Table:
-    segment, point = cut_points(*_ends(cell))
+    segment, point = cut_points(Edges(np.zeros(len(cell)), *_ends(cell)))
     x, y = (pa.array(part.astype(np.int64)) for part in (point.real, point.imag))
     return cell.select(_SEGMENT).take(segment).append_column("x", x).append_column("y", y)
 
@@ -83,11 +95,11 @@ def _planar_edges(segments: DataFrame, cell_segments: int) -> DataFrame:
     in_order = "sort_array(collect_set(struct(abs(x - x1) + y - y1 AS along, struct(x, y) AS point))).point AS cuts"
     paths = segments.join(cuts.groupBy(*_SEGMENT).agg(F.expr(in_order)), _SEGMENT, "left").selectExpr(
         "group",
-        "tag",
+        "weight",
         "concat(array((x1 AS x, y1 AS y)), coalesce(cuts, array())) AS a",
         "concat(coalesce(cuts, array()), array((x2 AS x, y2 AS y))) AS b",
     )
-    return _merge_equal(paths.selectExpr("group", "tag", "inline(arrays_zip(a, b))"))
+    return _merge_equal(paths.selectExpr("group", "weight", "inline(arrays_zip(a, b))"))
 
 
 def _with_cycles(edges: DataFrame) -> DataFrame:
@@ -119,15 +131,23 @@ def _covered_spans(edges: DataFrame, strip: int) -> DataFrame:
     strips = F.expr(f"explode(sequence(floor(y1 / {strip}), floor(y2 / {strip})))")
     crossings = edges.withColumn("strip", strips).join(lines, ["group", "strip"]).where("y1 <= y AND y < y2")
     run, rest = "(x2 - x1) * (y - y1)", "pmod((x2 - x1) * (y - y1), y2 - y1)"
-    position = [f"x1 + ({run} - {rest}) DIV (y2 - y1)", f"{rest} / (y2 - y1)", "(x2 - x1) / (y2 - y1)"]
-    eastwards = Window.partitionBy("group", "y").orderBy(*map(F.expr, position))
-    cover = F.bit_xor("tag").over(eastwards.rowsBetween(Window.unboundedPreceding, 0))
-    spans = crossings.select("right", F.lead("left").over(eastwards).alias("left"), cover.alias("cover"))
-    return spans.where("cover <> 0").select("left", "right").distinct()
+    position = f"(x1 + ({run} - {rest}) DIV (y2 - y1), {rest} / (y2 - y1), (x2 - x1) / (y2 - y1)) AS position"
+    # One line may cross a large share of the edges, so it is not walked by one task.
+    placed = crossings.selectExpr("group", "y", "left", "right", "weight", position)
+    walked = running_totals(placed, ["group", "y"], ["position"], {"rows": F.lit(1), "cover": F.col("weight")})
+    ends = walked.selectExpr(
+        "group",
+        "y",
+        """stack(2,
+            rows_before, cover_before, left,
+            rows_before + 1, cover_before + weight, right) AS (span, cover, cycle)""",
+    )
+    spans = ends.where("cover <> 0").groupBy("group", "y", "span")
+    return spans.agg(F.min("cycle").alias("left"), F.max("cycle").alias("right")).select("left", "right").distinct()
 
 
-def _outlines(edges: DataFrame, spans: DataFrame) -> DataFrame:
-    """Per ``group`` and ``piece``, the edges that have it on their right and open ground on their left."""
+def _outline_edges(edges: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each ``edge`` that has a ``piece`` of its ``group`` on its right and open ground on its left."""
     covered = spans.selectExpr("explode(array(left, right)) AS cycle").distinct()
     inner = edges.select("left", "right").distinct()
     for side in ("left", "right"):
@@ -135,44 +155,41 @@ def _outlines(edges: DataFrame, spans: DataFrame) -> DataFrame:
     pieces = connected_components(spans.unionByName(inner))
     for side in ("left", "right"):
         edges = edges.join(pieces.toDF(side, f"{side}_piece"), side, "left")
-    directed = "IF(left_piece IS NULL, (x1, y1, x2, y2), (x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2))"
-    return (
-        edges.where("isnull(left_piece) <> isnull(right_piece)")
-        .groupBy("group", F.coalesce("left_piece", "right_piece").alias("piece"))
-        .agg(F.expr(f"sort_array(collect_list({directed})) AS outline"))
+    return edges.where("isnull(left_piece) <> isnull(right_piece)").selectExpr(
+        "group",
+        "coalesce(left_piece, right_piece) AS piece",
+        "IF(left_piece IS NULL, (x1, y1, x2, y2), (x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2)) AS edge",
     )
 
 
 def _polygons(outlines: pa.Array) -> pa.Array:
-    features = []
-    for outline in outlines:
-        rings = sorted(chain_rings(*_ends(pa.RecordBatch.from_struct_array(outline.values))), key=twice_signed_area)
-        features.append([[ring.real / GRID + 1j * (ring.imag / GRID) for ring in rings]])
-    return Rings.from_lists(features).to_arrow()
+    ends = _ends(pa.RecordBatch.from_struct_array(outlines.flatten()))
+    edges = Edges(outlines.value_parent_indices().to_numpy(), *ends)
+    pieces = [[] for _ in range(len(outlines))]
+    for piece, ring in chain_rings(edges):
+        pieces[piece].append(ring)
+    return Rings.from_lists([[sorted(rings, key=twice_signed_area)] for rings in pieces]).to_arrow()
 
 
-def dissolve(features: DataFrame, by: str, key: str = "fid", cell_segments: int = CELL_SEGMENTS) -> DataFrame:
+def dissolve(features: DataFrame, by: str, cell_segments: int = CELL_SEGMENTS) -> DataFrame:
     """The union of each group's features, as ``piece_no``, ``area_deg2`` and a one-polygon ``geometry``.
 
-    Features join along borders and where they overlap, but not through a single point. ``key`` must
-    be unique, and features with a null group are left out. Borders move by less than 1e-7 degrees.
+    Features join along borders and where they overlap, but not through a single point. Those with a null
+    group are left out. Borders move by less than 3e-7 degrees.
     """
-    members = features.select(F.col(by).alias("group"), F.xxhash64(key).alias("tag"), "geometry").dropna()
-    on_grid = [
-        f"(bigint(rint(x{end} * {GRID})) AS x, bigint(rint(y{end} * {GRID})) AS y) AS {name}"
-        for end, name in ((1, "a"), (2, "b"))
-    ]
-    segments = stage(_merge_equal(explode_segments(members).selectExpr("group", "tag", *on_grid)))
-
+    segments = stage(_merge_equal(_member_edges(features.select(F.col(by).alias("group"), "geometry").dropna())))
     numbered = _planar_edges(segments, cell_segments).withColumn("id", F.monotonically_increasing_id())
     edges, mean_height = stage_measured(numbered, F.expr("avg(y2 - y1)"))
     edges = stage(_with_cycles(edges))
-    outlines = _outlines(edges, stage(_covered_spans(edges, strip=int(4 * (mean_height or 0)) + 1)))
+    outlines = stage(_outline_edges(edges, stage(_covered_spans(edges, strip=int(4 * (mean_height or 0)) + 1))))
 
-    pieces = running_totals(outlines.withColumn("first_edge", F.expr("outline[0]")), ["group"], ["first_edge"])
-    return pieces.withColumn("geometry", batch_udf(_polygons, GEOMETRY_TYPE)("outline")).selectExpr(
+    firsts = outlines.groupBy("group", "piece").agg(F.min("edge").alias("first_edge"))
+    numbers = running_totals(firsts, ["group"], ["first_edge"]).selectExpr("piece", "rows_before + 1 AS piece_no")
+    pieces = outlines.join(numbers, "piece").groupBy("group", "piece", "piece_no")
+    gathered = pieces.agg(F.sort_array(F.collect_list("edge")).alias("outline"))
+    return gathered.withColumn("geometry", batch_udf(_polygons, GEOMETRY_TYPE)("outline")).selectExpr(
         f"group AS `{by}`",
-        "rows_before + 1 AS piece_no",
+        "piece_no",
         f"aggregate(geometry[0], 0D, (area, ring) -> area - {signed_area_sql('ring')}) AS area_deg2",
         "geometry",
     )

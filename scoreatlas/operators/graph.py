@@ -12,24 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreatlas.kernels.arrays import lowest_reachable
 from scoreatlas.storage.scratch import stage, stage_measured
 
 # The most edges that one task connects in memory at a time.
 TASK_EDGES = 1_000_000
 
 
-def lowest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
-    """For nodes numbered from 0 and edges from ``a`` to ``b``, the lowest node that each is connected to."""
-    root = np.arange(n_nodes)
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root[root] != root).any():
-            root = root[root]
-        a, b = root[a], root[b]
-    return root
-
-
 def _roots(edges: pa.Table) -> pa.RecordBatch:
     """Each node of some edges with the lowest-ranked node that those edges connect it to."""
     nodes, ranks = (

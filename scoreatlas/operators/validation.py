@@ -1,17 +1,26 @@
 """Finding and repairing faults in each feature's geometry."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.functions.geometry import NEGLIGIBLE_AREA, is_open_sql, point_count, signed_area_sql
+from scoreatlas.functions.geometry import (
+    GEOMETRY_TYPE,
+    NEGLIGIBLE_AREA,
+    closed_sql,
+    is_open_sql,
+    point_count,
+    signed_area_sql,
+)
 from scoreatlas.kernels.arrays import owners
+from scoreatlas.kernels.nesting import nest_rings
+from scoreatlas.kernels.outlines import chain_rings, outline_edges, separate_faces
 from scoreatlas.kernels.predicates import locate, self_crossing
 from scoreatlas.kernels.rings import Rings
-from scoreatlas.operators.dissolve import dissolve
-from scoreatlas.operators.vertices import attribute_columns, collect_region_parts, replace_geometry
-from scoreatlas.storage.scratch import stage
+from scoreatlas.operators.vertices import attribute_columns
 from scoreatlas.tasks import batch_udf
 
 # Faults that one ring shows by itself. `place` is the ring's index in its polygon.
@@ -57,15 +66,37 @@ def validate_boundaries(features: DataFrame) -> DataFrame:
     return checked.select(*attribute_columns(features), "geometry", "no_points", *ring_flags, "faults.*")
 
 
-def repair_boundaries(features: DataFrame, key: str = "fid") -> DataFrame:
-    """Rebuild the features that have a fault from the area they enclose, and flag them as ``repaired``.
+def _tidied() -> str:
+    """SQL for a geometry whose rings are closed, repeat no point and run the right way."""
+    steps = (
+        "filter(ring, (point, i) -> NOT point <=> get(ring, i + 1))",
+        closed_sql("ring"),
+        f"IF({_RING_FAULTS['wrong_winding']}, reverse(ring), ring)",
+    )
+    polygon = reduce(lambda rings, step: f"transform({rings}, (ring, place) -> {step})", steps, "polygon")
+    return f"transform(geometry, polygon -> {polygon})"
+
+
+def _rebuilt(geometry: pa.Array) -> pa.Array:
+    edges = outline_edges(Rings.from_arrow(geometry))
+    features = [[] for _ in range(len(geometry))]
+    for edge, ring in chain_rings(separate_faces(edges)):
+        features[edges.group[edge]].append(ring)
+    return Rings.from_lists(list(map(nest_rings, features))).to_arrow()
+
+
+def repair_boundaries(features: DataFrame) -> DataFrame:
+    """Mend each feature that has a fault, by itself and without a shuffle, and flag it as ``repaired``.
 
-    A crossing splits a ring into lobes, a stray hole becomes an island, and whatever encloses nothing
-    goes. Sound features and those without points stay as they are.
+    Rings are closed, rid of repeated points and turned the right way. A feature with any other fault is rebuilt
+    from the area it encloses: a crossing splits a ring into lobes, a stray hole becomes an island, and whatever
+    encloses nothing goes. Sound features and those without points stay as they are.
     """
-    faulty = F.expr(" OR ".join([*_RING_FAULTS, "crossing", "stray_hole"])).alias("repaired")
-    checked = stage(validate_boundaries(features).select(*attribute_columns(features), faulty, "geometry"))
-    pieces = dissolve(checked.where("repaired"), by=key, key=key)
-    rebuilt = replace_geometry(checked.where("repaired"), collect_region_parts(pieces, key, "piece_no"), [key])
-    emptied = rebuilt.withColumn("geometry", F.coalesce("geometry", F.array()))
-    return checked.where("NOT repaired").unionByName(emptied)
+    faulty = F.expr(" OR ".join([*_RING_FAULTS, "crossing", "stray_hole"]))
+    checked = validate_boundaries(features).withColumn("repaired", faulty)
+    tidy = checked.withColumn("geometry", F.expr(f"IF(repaired, {_tidied()}, geometry)"))
+    still_short = f"repaired AND exists(flatten(geometry), ring -> {_RING_FAULTS['short_ring']})"
+    broken = F.expr(f"crossing OR stray_hole OR {still_short}")
+    rebuilt = tidy.withColumn("rebuilt", batch_udf(_rebuilt, GEOMETRY_TYPE)(F.when(broken, F.col("geometry"))))
+    geometry = F.when(broken, F.col("rebuilt")).otherwise(F.col("geometry"))
+    return rebuilt.select(*attribute_columns(features), "repaired", geometry.alias("geometry"))

@@ -10,6 +10,8 @@ from scoreatlas.operators.ranking import running_totals
 
 POSITION = ("polygon_no", "ring_no", "point_no")
 SEGMENT = ("x1", "y1", "x2", "y2")
+# Whether the way from point a to point b leads north, or east if it is level.
+NORTHWARD = "a.y < b.y OR (a.y = b.y AND a.x < b.x)"
 
 
 def attribute_columns(features: DataFrame) -> list[str]:
@@ -75,9 +77,8 @@ def explode_segments(features: DataFrame) -> DataFrame:
 
 def orient_segments(ends: DataFrame) -> DataFrame:
     """Turn points ``a`` and ``b`` into the columns of :func:`explode_segments`, dropping equal pairs."""
-    forward = "a.y < b.y OR (a.y = b.y AND a.x < b.x)"
-    first = {f"{axis}1": F.expr(f"IF({forward}, a.{axis}, b.{axis})") for axis in "xy"}
-    second = {f"{axis}2": F.expr(f"IF({forward}, b.{axis}, a.{axis})") for axis in "xy"}
+    first = {f"{axis}1": F.expr(f"IF({NORTHWARD}, a.{axis}, b.{axis})") for axis in "xy"}
+    second = {f"{axis}2": F.expr(f"IF({NORTHWARD}, b.{axis}, a.{axis})") for axis in "xy"}
     return ends.where("a.x <> b.x OR a.y <> b.y").withColumns(first | second).drop("a", "b")
 
 

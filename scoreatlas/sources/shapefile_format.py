@@ -9,9 +9,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from scoreatlas.kernels.arrays import expand_ranges, offsets_of
-from scoreatlas.kernels.predicates import locate, overlapping_boxes
-from scoreatlas.kernels.rings import Rings, twice_signed_area
+from scoreatlas.kernels.arrays import offsets_of
+from scoreatlas.kernels.nesting import nest_rings
+from scoreatlas.kernels.rings import Rings
 
 FILE_CODE = 9994
 FILE_HEADER_BYTES = 100
@@ -25,13 +25,25 @@ class UnreadableLayer(Exception):
     """A layer that gives no features. The message is the reason."""
 
 
+class Field(NamedTuple):
+    """A field of a ``.dbf`` file: its name as stored, its type letter and its place in a record."""
+
+    name: bytes
+    kind: str
+    place: slice
+
+
+def _text(stored: bytes, charset: str) -> str:
+    return stored.decode(charset, "replace").strip(" \0")
+
+
 class AttributeTable(NamedTuple):
-    """The header of a ``.dbf`` file. ``fields`` maps a name to its type letter and place in a record."""
+    """The header of a ``.dbf`` file."""
 
     n_records: int
     data_start: int
     record_bytes: int
-    fields: dict[str, tuple[str, slice]]
+    fields: list[Field]
 
     @classmethod
     def read(cls, file: pa.NativeFile) -> "AttributeTable":
@@ -40,13 +52,12 @@ class AttributeTable(NamedTuple):
         n_records, data_start, record_bytes = struct.unpack("<4xIHH", file.read_at(12, 0))
         if file.size() < data_start + n_records * record_bytes:
             raise UnreadableLayer("the .dbf file is cut off")
-        header, fields, position = file.read_at(data_start, 0), {}, 1
+        header, fields, position = file.read_at(data_start, 0), [], 1
         for start in range(32, data_start - 31, 32):
             name, kind, width = struct.unpack_from("<11sc4xB", header, start)
             if name.startswith(b"\r"):
                 break
-            name = name.split(b"\0")[0].decode(DEFAULT_CHARSET).strip().upper()
-            fields.setdefault(name, (kind.decode(DEFAULT_CHARSET), slice(position, position + width)))
+            fields.append(Field(name.split(b"\0")[0], kind.decode(DEFAULT_CHARSET), slice(position, position + width)))
             position += width
         return cls(n_records, data_start, record_bytes, fields)
 
@@ -56,12 +67,18 @@ class AttributeTable(NamedTuple):
 
     def texts(self, records: Sequence[bytes], names: Sequence[str], charset: str) -> list[str | None]:
         """Each record's value of the first of ``names`` that the table has; blank is ``None``."""
-        kind, place = next((self.fields[name] for name in names if name in self.fields), ("C", slice(0)))
-        values = [record[place].decode(charset, "replace").strip(" \0") for record in records]
+        named = (field for name in names for field in self.fields if _text(field.name, DEFAULT_CHARSET).upper() == name)
+        _, kind, place = next(named, Field(b"", "C", slice(0)))
+        values = [_text(record[place], charset) for record in records]
         if kind in "NF":
             values = [re.sub(r"\.0*$|^\*+$", "", value) for value in values]
         return [value or None for value in values]
 
+    def listed(self, records: Sequence[bytes], charset: str) -> list[list[tuple[str, str, str | None]]]:
+        """Each record as the (name, kind, value) of every field, numbers in their stored spelling."""
+        fields = [(name.decode(charset, "replace"), kind, place) for name, kind, place in self.fields]
+        return [[(name, kind, _text(record[at], charset) or None) for name, kind, at in fields] for record in records]
+
 
 def charset_of(code_page: bytes) -> str:
     """The codec that a ``.cpg`` file names, as in ``UTF-8``, ``ANSI 1252`` or ``88591``."""
@@ -117,42 +134,7 @@ def _rings(content: memoryview) -> list[np.ndarray] | None:
     return [points[start:stop] for start, stop in zip(starts, (*starts[1:], n_points))]
 
 
-def _owners(rings: list[np.ndarray]) -> np.ndarray:
-    """For each ring that is not clockwise, the smallest clockwise ring around it; otherwise the ring itself."""
-    points, offsets = np.concatenate(rings), offsets_of([len(ring) for ring in rings])
-    areas = np.array([twice_signed_area(ring) for ring in rings])
-    filled = np.flatnonzero(np.diff(offsets))
-    extremes = [
-        end.reduceat(axis, offsets[filled]) for end in (np.minimum, np.maximum) for axis in (points.real, points.imag)
-    ]
-    nested = []
-    for i, j in overlapping_boxes(np.zeros(len(filled)), np.array(extremes)):
-        pairs = filled[np.hstack([[i, j], [j, i]])]
-        hole, outer = pairs[:, (areas[pairs[0]] >= 0) & (areas[pairs[1]] < 0)]
-        inside = np.ones(len(hole), dtype=bool)
-        for pair, index in expand_ranges(offsets[hole], offsets[hole + 1]):
-            inside[pair[locate(points[index], points, offsets[outer[pair]], offsets[outer[pair] + 1]) < 0]] = False
-        nested += zip(areas[outer[inside]], hole[inside], outer[inside])
-    owners = np.arange(len(rings))
-    # Clockwise areas are negative, so the smallest ring comes last, and the first of equal ones.
-    for _, hole, outer in sorted(nested, key=lambda found: (found[0], -found[2])):
-        owners[hole] = outer
-    return owners
-
-
-def _polygons(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """Group a record's rings into polygons, keeping their order in the file."""
-    if len(rings) == 1:
-        return [rings]
-    owners = _owners(rings)
-    polygons = {i: [rings[i]] for i, owner in enumerate(owners) if owner == i}
-    for i, owner in enumerate(owners):
-        if owner != i:
-            polygons[owner].append(rings[i])
-    return list(polygons.values())
-
-
 def read_geometries(data: bytes, offsets: Sequence[int], wanted: Sequence[int]) -> pa.Array:
     """The geometry column for the ``wanted`` records of a stretch of ``.shp`` data."""
     shapes = [_rings(memoryview(data)[offsets[i] + RECORD_HEADER_BYTES : offsets[i + 1]]) for i in wanted]
-    return Rings.from_lists([rings and _polygons(rings) for rings in shapes]).to_arrow()
+    return Rings.from_lists([rings and nest_rings(rings) for rings in shapes]).to_arrow()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoreatlas.operators.dissolve import dissolve
-from scoreatlas.operators.validation import validate_boundaries
+from scoreatlas.operators.validation import repair_boundaries, validate_boundaries
 from scoreatlas.plans import geometry as geometry_queries
 from scoreatlas.plans import spatial
 from scoreatlas.plans.geometry_sql import BOUNDARY_FAULTS
@@ -17,6 +17,8 @@ from tests.support.builders import box, features, ring, square
 from tests.support.compare import grouped, rows_of, sql_rows
 from tests.support.plain_geometry import has_crossing, rings_of, segments_of, signed_area
 
+FAULTS = "short_ring OR open_ring OR repeated_point OR wrong_winding OR crossing OR stray_hole"
+
 # For each arrangement: its features, and the (area, number of holes) of the pieces that they make.
 ARRANGEMENTS = {
     "shared border": ([square(0, 0), square(1, 0)], [(2, 0)]),
@@ -134,13 +136,12 @@ def test_score_classes_are_the_union_of_their_sound_cities(spark, data_dir):
 
 
 def test_repaired_cities_have_no_faults_and_cover_the_same_ground(spark, data_dir):
-    faults = "short_ring OR open_ring OR repeated_point OR wrong_winding OR crossing OR stray_hole"
     repaired = geometry_queries.repair_boundaries(spark, data_dir)
-    assert validate_boundaries(repaired).where(faults).isEmpty()
+    assert validate_boundaries(repaired).where(FAULTS).isEmpty()
 
     rows = grouped(rows_of(repaired), "fid")
     stored = f"""
-        SELECT city_boundaries.*, {faults} AS repaired
+        SELECT city_boundaries.*, {FAULTS} AS repaired
         FROM city_boundaries JOIN ({BOUNDARY_FAULTS}) USING (fid) WHERE layer = 'city'"""
     for city in sql_rows(stored, data_dir):
         (row,) = rows.pop((city["fid"],))
@@ -148,3 +149,18 @@ def test_repaired_cities_have_no_faults_and_cover_the_same_ground(spark, data_di
             assert_same_ground([row.pop("geometry")], [city.pop("geometry")])
         assert row == city
     assert not rows
+
+
+def test_scribbles_are_repaired_one_by_one_without_a_shuffle(spark, capsys):
+    dice = random.Random(4)
+
+    def scribble():
+        return ring(*[(dice.randint(-4, 4), dice.randint(-4, 4)) for _ in range(dice.randint(1, 7))])
+
+    geometries = [[[scribble() for _ in range(dice.randint(1, 3))]] for _ in range(300)]
+    repaired = repair_boundaries(features(spark, geometries))
+    repaired.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert validate_boundaries(repaired).where(FAULTS).isEmpty()
+    for row in rows_of(repaired):
+        assert_same_ground([row["geometry"]], [geometries[row["fid"] - 1]])

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scoreatlas.kernels import rings as ring_arrays
+from scoreatlas.kernels import arrays
 from scoreatlas.kernels.rings import Rings
 from scoreatlas.kernels.thinning import refine, thin_soundly
 from scoreatlas.operators.shared_borders import simplify_shared_borders
@@ -106,9 +106,9 @@ def test_jagged_rings_with_islands_stay_sound(seed):
         assert_sound(rings_of(geometry), thinned_by_kernel(geometry, tolerance), tolerance)
 
 
-@pytest.mark.parametrize("chunk", [3, ring_arrays.CHUNK])
+@pytest.mark.parametrize("chunk", [3, arrays.CHUNK])
 def test_a_tight_spiral_does_not_cross_itself(monkeypatch, chunk):
-    monkeypatch.setattr(ring_arrays, "CHUNK", chunk)
+    monkeypatch.setattr(arrays, "CHUNK", chunk)
     turns = [i / 10 for i in range(250)]
     outward, inward = (
         [((width + t / 20) * math.cos(t), (width + t / 20) * math.sin(t)) for t in turns] for width in (1.1, 1.0)
