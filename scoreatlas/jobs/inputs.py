@@ -1,18 +1,24 @@
 """The first steps of the jobs: delivered folders in, tables out."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreatlas.exam import ANALYSIS_COLUMNS
+from scoreatlas.jobs.steps import concurrently
 from scoreatlas.operators.columns import typed_subset
 from scoreatlas.operators.simplify import simplify_boundaries
-from scoreatlas.sinks.reports import report_unreadable
-from scoreatlas.sources.archives import extract_archives, extracted_data_files
-from scoreatlas.sources.delimited import malformed_lines, read_delimited
+from scoreatlas.operators.vertices import attribute_columns
+from scoreatlas.sinks.reports import report
+from scoreatlas.sources.archives import unpack_archives, unpacked_data_files
+from scoreatlas.sources.crs import MAPPABLE, judge_layers, read_crs
+from scoreatlas.sources.delimited import malformed_lines, read_all_columns, read_delimited
 from scoreatlas.sources.folders import list_files
 from scoreatlas.sources.shapefiles import read_boundaries
-from scoreatlas.storage.scratch import scratch_folder, stage
-from scoreatlas.storage.versions import publish_table
+from scoreatlas.storage.scratch import scratch_folder, stage, workspace, write_table
+from scoreatlas.storage.versions import new_version, publish_table
 
 # The subfolders of a shapefile folder that hold city and state layers.
 CITY_LAYERS = "municipios/"
@@ -32,9 +38,9 @@ def typed_records(files: DataFrame, charset: str | None = None) -> DataFrame:
 def unpacked_records(spark: SparkSession, archive_folder: str, report_path: str) -> DataFrame:
     """:func:`raw_records` of the data files in a folder of archives. Unreadable archives are reported."""
     unpacked = scratch_folder(spark, "unpacked")
-    manifest = extract_archives(list_files(spark, archive_folder), unpacked)
-    report_unreadable(manifest.where("status = 'unreadable'"), "archives", report_path)
-    return raw_records(stage(extracted_data_files(manifest, unpacked)))
+    manifest = unpack_archives(list_files(spark, archive_folder), unpacked)
+    report(manifest.where("status = 'unreadable'"), "Unreadable archives", report_path)
+    return raw_records(stage(unpacked_data_files(manifest, unpacked)))
 
 
 def ingest_microdata(
@@ -54,16 +60,55 @@ def quarantine_malformed_lines(spark: SparkSession, csv_folder: str, output: str
     return publish_table(malformed_lines(list_files(spark, csv_folder)), output)
 
 
+def register_raw_table(spark: SparkSession, csv_folder: str, name: str) -> DataFrame:
+    """Register the records of delimited files as a view, with one text column for every name in any header."""
+    records = read_all_columns(list_files(spark, csv_folder))
+    records.createOrReplaceTempView(name)
+    return records
+
+
+def _report_layers(unreadable: DataFrame, layers: DataFrame, folder: str) -> list[Callable[[], None]]:
+    misfits = layers.where(~F.col("status").isin(*MAPPABLE))
+    return [
+        partial(report, unreadable, "Unreadable boundary layers", f"{folder}/unreadable_layers"),
+        partial(report, misfits, "Boundary layers that are not in degrees", f"{folder}/layers_not_in_degrees"),
+    ]
+
+
+def ingest_boundaries(spark: SparkSession, shape_folder: str, output: str, name: str = "boundaries") -> DataFrame:
+    """Load all layers of a shapefile folder, with every attribute and their coordinate system, and read them back.
+
+    ``<output>/<name>`` gets the tables ``features``, which is also registered as the view ``name``, and
+    ``set_aside`` for layers that are not in degrees, beside the reports. A rerun replaces them all together.
+    """
+    with workspace(spark), new_version(f"{output}/{name}") as path:
+        files = list_files(spark, shape_folder)
+        features, unreadable = read_boundaries(files, attributes=None)
+        layers = stage(judge_layers(features, read_crs(files)))
+        judged = features.join(layers, "source").select(*attribute_columns(features), *layers.columns[1:], "geometry")
+        stored, set_aside, *_ = concurrently(
+            spark,
+            partial(write_table, judged.where(F.col("status").isin(*MAPPABLE)), f"{path}/features"),
+            partial(write_table, judged.where(~F.col("status").isin(*MAPPABLE)), f"{path}/set_aside"),
+            *_report_layers(unreadable, layers, path),
+        )
+    stored.createOrReplaceTempView(name)
+    return stored.union(set_aside)
+
+
 def map_boundaries(
-    spark: SparkSession, shape_folder: str, tolerance: float, report_path: str
+    spark: SparkSession, shape_folder: str, tolerance: float, report_folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    """The simplified city and state features of a shapefile folder. Unreadable layers are reported."""
-    path = F.col("file_path")
+    """The city features of a shapefile folder, and its state features simplified at ``tolerance``.
+
+    Layers that are unreadable or not in degrees are reported.
+    """
+    path, source = F.col("file_path"), F.col("source")
     files = list_files(spark, shape_folder).where(path.startswith(CITY_LAYERS) | path.startswith(STATE_LAYERS))
-    features, unreadable = read_boundaries(files)
-    report_unreadable(unreadable, "boundary layers", report_path)
-    simplified = stage(simplify_boundaries(features, tolerance))
-    return (
-        simplified.where(F.col("source").startswith(CITY_LAYERS)).withColumn("geocodigo", F.col("code")),
-        simplified.where(F.col("source").startswith(STATE_LAYERS)).withColumn("sigla", F.col("code")),
-    )
+    readings = partial(read_boundaries, files), lambda: stage(read_crs(files))
+    (features, unreadable), systems = concurrently(spark, *readings)
+    states = simplify_boundaries(features.where(source.startswith(STATE_LAYERS)), tolerance)
+    reports = _report_layers(unreadable, judge_layers(features, systems), report_folder)
+    states, *_ = concurrently(spark, partial(stage, states), *reports)
+    cities = features.where(source.startswith(CITY_LAYERS))
+    return cities.withColumn("geocodigo", F.col("code")), states.withColumn("sigla", F.col("code"))

@@ -28,9 +28,9 @@ def build_interactive_maps(
         totals, (cities, states) = concurrently(
             spark,
             lambda: stage(city_totals(unpacked_records(spark, archive_folder, f"{path}/unreadable_archives"))),
-            lambda: map_boundaries(spark, shape_folder, tolerance, f"{path}/unreadable_layers"),
+            lambda: map_boundaries(spark, shape_folder, tolerance, path),
         )
-        maps = ScoreMaps(totals, cities, states)
+        maps = ScoreMaps(totals, cities, states, tolerance)
         scored = union_layers(city=maps.scored_cities(), state=maps.scored_states())
         city_map, state_map, _ = concurrently(
             spark,

@@ -57,9 +57,9 @@ def build_static_maps(
         totals, (cities, states) = concurrently(
             spark,
             lambda: stage(city_totals(raw_records(list_files(spark, csv_folder)))),
-            lambda: map_boundaries(spark, shape_folder, tolerance, f"{path}/unreadable_layers"),
+            lambda: map_boundaries(spark, shape_folder, tolerance, path),
         )
-        tables = _draw(ScoreMaps(totals, cities, states))._asdict()
+        tables = _draw(ScoreMaps(totals, cities, states, tolerance))._asdict()
         saved = concurrently(spark, *[partial(write_table, table, f"{path}/{name}") for name, table in tables.items()])
     return StaticMaps(*saved)
 

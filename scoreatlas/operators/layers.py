@@ -15,6 +15,7 @@ from scoreatlas.functions.labels import city_popup, state_popup
 from scoreatlas.operators.columns import cast_keys
 from scoreatlas.operators.profiles import city_totals, drop_unscored, merge_totals, profile_of_totals, round_composite
 from scoreatlas.operators.scales import color_scale
+from scoreatlas.operators.simplify import simplify_boundaries
 from scoreatlas.storage.scratch import stage
 
 
@@ -64,17 +65,22 @@ def _filled(scored: DataFrame) -> DataFrame:
 class ScoreMaps:
     """The city map and the state map of one set of candidates.
 
-    All tables keep the boundaries' own columns and name the row's state ``sg_uf``.
+    All tables keep the boundaries' own columns and name the row's state ``sg_uf``. With a ``city_tolerance``, cities
+    are simplified once the unscored ones are gone.
     """
 
     totals: DataFrame
     cities: DataFrame
     states: DataFrame
+    city_tolerance: float | None = None
 
     @classmethod
-    def of(cls, records: DataFrame, cities: DataFrame, states: DataFrame) -> "ScoreMaps":
+    def of(
+        cls, records: DataFrame, cities: DataFrame, states: DataFrame, tolerance: float | None = None
+    ) -> "ScoreMaps":
         """Scan the candidates once. Everything else is derived from their stored totals per city."""
-        return cls(stage(city_totals(records)), cities, states)
+        states = states if tolerance is None else simplify_boundaries(states, tolerance)
+        return cls(stage(city_totals(records)), cities, states, tolerance)
 
     def scored_cities(self) -> DataFrame:
         """The cities that have a composite, with it and their head count."""
@@ -92,7 +98,8 @@ class ScoreMaps:
 
     def styled_cities(self) -> DataFrame:
         """The scored cities with ``fill`` and ``popup``."""
-        return _filled(self.scored_cities()).withColumn("popup", city_popup())
+        styled = _filled(self.scored_cities()).withColumn("popup", city_popup())
+        return styled if self.city_tolerance is None else simplify_boundaries(styled, self.city_tolerance)
 
     def styled_states(self) -> DataFrame:
         """All states with ``fill`` and ``popup``; those without a score are grey."""

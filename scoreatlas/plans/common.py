@@ -9,7 +9,6 @@ from scoreatlas.exam import CITY, COMPOSITE, HEAD_COUNT
 from scoreatlas.jobs.steps import concurrently
 from scoreatlas.operators.layers import ScoreMaps, union_layers
 from scoreatlas.operators.profiles import drop_unscored, filter_cohort, profile_of_totals, round_composite, score_totals
-from scoreatlas.operators.simplify import simplify_boundaries
 from scoreatlas.sources.folders import land_files, list_files
 from scoreatlas.sources.tables import read_table, use_all_cores
 from scoreatlas.storage.scratch import scratch_folder, stage
@@ -45,9 +44,7 @@ def all_boundaries(spark: SparkSession, data_dir: str, spread: bool = False) ->
 def score_maps(spark: SparkSession, data_dir: str, tolerance: float | None = None, spread: bool = False) -> ScoreMaps:
     """The city and state maps, on boundaries simplified at ``tolerance`` if one is given."""
     layers = [cities(spark, data_dir, spread or tolerance is not None), states(spark, data_dir)]
-    if tolerance is not None:
-        layers = [simplify_boundaries(layer, tolerance) for layer in layers]
-    return ScoreMaps.of(microdata(spark, data_dir), *layers)
+    return ScoreMaps.of(microdata(spark, data_dir), *layers, tolerance)
 
 
 def scores_of_totals(totals: DataFrame, boundaries: DataFrame) -> DataFrame:

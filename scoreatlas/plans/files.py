@@ -5,20 +5,35 @@ as it would any other. Outputs go to a new shared folder unless ``output`` names
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoreatlas.exam import ANALYSIS_COLUMNS, CANDIDATE
 from scoreatlas.jobs import inputs
 from scoreatlas.operators import quality
 from scoreatlas.plans.common import landed_files, landed_folder
-from scoreatlas.sinks.reports import report_unreadable
+from scoreatlas.sinks.reports import report
 from scoreatlas.sources import archives, crs, delimited, shapefiles
 from scoreatlas.storage.scratch import scratch_folder
 
+RAW_TABLE = "raw_records"
+
+COLUMN_CONTENTS = f"""
+    WITH cells AS (SELECT posexplode(CAST(array(*) AS array<string>)) AS (place, value) FROM {RAW_TABLE}),
+    contents AS (
+        SELECT place, sum(nvl2(value, n, 0)) AS n_filled, sum(nvl2(value, 0, n)) AS n_null,
+               count(value) AS n_distinct, min(value) AS min_value, max(value) AS max_value
+        FROM (SELECT place, value, count(*) AS n FROM cells GROUP BY place, value)
+        GROUP BY place)
+    SELECT column_name, coalesce(n_filled, 0) AS n_filled, coalesce(n_null, 0) AS n_null,
+           coalesce(n_distinct, 0) AS n_distinct, min_value, max_value
+    FROM (SELECT posexplode(CAST(:columns AS array<string>)) AS (place, column_name)) LEFT JOIN contents USING (place)
+"""
+
 
 def extract_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack all archives into one folder, later deliveries winning, and return the manifest."""
-    target = output or scratch_folder(spark, "unpacked")
-    return archives.extract_archives(landed_files(spark, data_dir, "zip_archives"), target)
+    folder = output or scratch_folder(spark, "unpacked")
+    return archives.extract_archives(landed_files(spark, data_dir, "zip_archives"), folder)
 
 
 def profile_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +51,15 @@ def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.read_delimited(landed_files(spark, data_dir, "csv_files"))
 
 
+def register_raw_table(spark: SparkSession, data_dir: str, statement: str = COLUMN_CONTENTS) -> DataFrame:
+    """Answer a SQL statement on the view ``raw_records`` of all delivered columns; by default, what each one holds.
+
+    In the statement, ``:columns`` stands for the array of the columns' names.
+    """
+    records = inputs.register_raw_table(spark, landed_folder(spark, data_dir, "csv_files"), RAW_TABLE)
+    return spark.sql(statement, args={"columns": F.array(*map(F.lit, records.columns))})
+
+
 def ingest_microdata(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the delimited files as the typed table ``candidates``, and return it."""
     csv_folder = landed_folder(spark, data_dir, "csv_files")
@@ -58,10 +82,16 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of all readable polygon layers. The other layers are reported with their reasons."""
     features, unreadable = shapefiles.read_boundaries(landed_files(spark, data_dir, "shape_files"))
-    report_unreadable(unreadable, "boundary layers", scratch_folder(spark, "unreadable_layers"))
+    report(unreadable, "Unreadable boundary layers", scratch_folder(spark, "unreadable_layers"))
     return features
 
 
+def ingest_boundaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store all features with every attribute and their coordinate system, setting aside those not in degrees."""
+    shape_folder = landed_folder(spark, data_dir, "shape_files")
+    return inputs.ingest_boundaries(spark, shape_folder, output or scratch_folder(spark, "tables"))
+
+
 def unreadable_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapefile layers that give no features, each with its reason, to send back to the supplier."""
     return shapefiles.read_boundaries(landed_files(spark, data_dir, "shape_files")).unreadable

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoreatlas.functions.geometry import closed_sql, point_count, signed_area_sql
+from scoreatlas.functions.geometry import closed_sql, signed_area_sql
 from scoreatlas.storage.versions import new_version
 
+_GEOMETRY_KEY = ',"geometry":'
+
 
 def geojson_coordinates(geometry: str = "geometry") -> Column:
     """A geometry as MultiPolygon coordinates.
@@ -39,17 +41,19 @@ def geojson_lines(features: DataFrame, properties: Sequence[str]) -> DataFrame:
 
 def read_geojson(spark: SparkSession, path: str, properties: StructType) -> DataFrame:
     """Exported lines as their properties, ``n_polygons``, ``n_points`` and the ``feature`` text."""
-    geometry = StructType.fromDDL("coordinates array<array<array<array<double>>>>")
-    parsed = F.from_json("value", StructType().add("properties", properties).add("geometry", geometry))
-    return (
-        spark.read.text(path)
-        .withColumn("parsed", parsed)
-        .select(
-            "parsed.properties.*",
-            F.expr("coalesce(array_size(parsed.geometry.coordinates), 0) AS n_polygons"),
-            point_count("parsed.geometry.coordinates").alias("n_points"),
-            F.col("value").alias("feature"),
-        )
+    # The geometry ends the line. Its parts are counted by the brackets between them, so no coordinate is parsed.
+    lines = spark.read.text(path).withColumn("geometry", F.substring_index("value", _GEOMETRY_KEY, -1))
+    head = F.concat(F.expr(f"left(value, length(value) - length(geometry) - {len(_GEOMETRY_KEY)})"), F.lit("}"))
+
+    def parts(separator: str) -> Column:
+        gaps = f"(octet_length(geometry) - octet_length(replace(geometry, '{separator}'))) DIV {len(separator)}"
+        return F.expr(f"IF(startswith(geometry, 'null'), 0, {gaps} + 1)")
+
+    return lines.withColumn("parsed", F.from_json(head, StructType().add("properties", properties))).select(
+        "parsed.properties.*",
+        parts("]]],[[[").cast("int").alias("n_polygons"),
+        parts("],[").alias("n_points"),
+        F.col("value").alias("feature"),
     )
 
 

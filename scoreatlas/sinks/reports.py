@@ -1,4 +1,4 @@
-"""Reports of inputs that a job had to leave out."""
+"""Reports of inputs that a job had to leave out or has doubts about."""
 
 import logging
 
@@ -9,7 +9,7 @@ from scoreatlas.storage.scratch import write_table
 logger = logging.getLogger(__name__)
 
 
-def report_unreadable(inputs: DataFrame, what: str, path: str) -> None:
-    """Store the full list of unreadable inputs at a new path, and warn if it is not empty."""
+def report(inputs: DataFrame, what: str, path: str) -> None:
+    """Store the full list of inputs that need attention at a new path, and warn if it is not empty."""
     if count := write_table(inputs, path).count():
-        logger.warning("Unreadable %s: %d, listed in %s", what, count, path)
+        logger.warning("%s: %d, listed in %s", what, count, path)

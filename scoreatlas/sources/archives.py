@@ -4,22 +4,27 @@ Members, not archives, are the unit of work, and each is streamed, so neither a
 large member has to fit in memory. Spark decides which copy of a name wins before anything is written.
 """
 
+import codecs
 import hashlib
 import io
 import lzma
+import posixpath
 import shutil
 import zipfile
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import groupby
+from typing import IO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreatlas.sources.delimited import LATIN1, UTF8
 from scoreatlas.sources.folders import task_count
-from scoreatlas.storage.filesystem import Folder, escapes_folder
+from scoreatlas.storage.filesystem import Folder, escapes_folder, qualified
 from scoreatlas.storage.scratch import stage
+from scoreatlas.storage.versions import new_version
 from scoreatlas.tasks import map_rows
 
 # What damaged or unsupported content raises. Storage errors are not listed: they fail the task,
@@ -27,9 +32,10 @@ from scoreatlas.tasks import map_rows
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, RuntimeError, ValueError)
 
 _MEMBER_SCHEMA = (
-    "folder string, file_path string, delivered_at timestamp_ntz, entry int, member string, "
-    "n_bytes bigint, listed boolean, escapes boolean, sha256 string"
+    "folder string, file_path string, delivered_at timestamp_ntz, entry int, member string, path string, "
+    "n_bytes bigint, listed boolean, escapes boolean, sha256 string, charset string"
 )
+_CHUNK_BYTES = 1 << 20
 
 
 class _ArchiveFile(io.BufferedReader):
@@ -71,6 +77,7 @@ def _list_members(archives: Iterator[dict]) -> Iterator[dict]:
             yield archive | {
                 "entry": entry,
                 "member": info.filename,
+                "path": posixpath.normpath(info.filename),
                 "n_bytes": info.file_size,
                 "listed": last_of_name[info.filename] == entry and not info.is_dir(),
                 "escapes": escapes_folder(info.filename),
@@ -85,6 +92,20 @@ def _with_archive(members: Iterator[dict]) -> Iterator[tuple[dict, zipfile.ZipFi
                 yield member, archive
 
 
+def _inspect(content: IO[bytes]) -> dict:
+    """A member's digest and, from the same reading, the charset that it has if it is text."""
+    digest, decoder, charset = hashlib.sha256(), codecs.getincrementaldecoder(UTF8)(), UTF8
+    while True:
+        digest.update(chunk := content.read(_CHUNK_BYTES))
+        if charset == UTF8:
+            try:
+                decoder.decode(chunk, final=not chunk)
+            except UnicodeDecodeError:
+                charset = LATIN1
+        if not chunk:
+            return {"sha256": digest.hexdigest(), "charset": charset}
+
+
 def _digest_members(members: Iterator[dict]) -> Iterator[dict]:
     """Read each member to its end, which checks it. A damaged one gets no ``sha256``."""
     for has_entry, run in groupby(members, lambda member: member["entry"] is not None):
@@ -94,7 +115,7 @@ def _digest_members(members: Iterator[dict]) -> Iterator[dict]:
         for member, archive in _with_archive(run):
             try:
                 with archive.open(archive.infolist()[member["entry"]]) as content:
-                    member["sha256"] = hashlib.file_digest(content, "sha256").hexdigest()
+                    member |= _inspect(content)
             except _DAMAGE:
                 member["sha256"] = None
             yield member
@@ -104,22 +125,31 @@ def _spread(members: DataFrame, tasks: int) -> DataFrame:
     return members.repartition(tasks).sortWithinPartitions("folder", "file_path", "entry")
 
 
-def extract_archives(archives: DataFrame, target: str) -> DataFrame:
-    """Unpack the archives of a file table into ``target``, and return the manifest.
+def _winners(members: DataFrame) -> DataFrame:
+    """The last delivered member at each path, unless that path has to be a folder."""
+    # One name may be in every archive, so the maximum is taken in each task first.
+    latest = F.max(F.struct("delivered_at", "file_path", "folder", "entry")).alias("latest")
+    files = members.where("NOT escapes AND path <> '.'").groupBy("path").agg(latest).select("path", "latest.*")
+    depths = files.selectExpr("path", "explode(sequence(0, regexp_count(path, '/'))) AS depth").where("depth > 0")
+    folders = depths.selectExpr("substring_index(path, '/', depth) AS path").distinct()
+    return files.join(folders, "path", "left_anti")
+
+
+def unpack_archives(archives: DataFrame, target: str) -> DataFrame:
+    """Unpack the archives of a file table into the new folder ``target``.
 
-    A member's ``status`` is ``written``; ``overwritten`` if a later delivery has the same name; or
-    ``rejected`` if its name leads out of the folder. An archive with any damage writes nothing and is
-    listed once as ``unreadable``. Running again after a stop completes the same folder.
+    Returns the manifest of :func:`extract_archives`, with each member's ``path`` in the folder and its ``charset``.
     """
+    target = qualified(target)
 
     def write_members(members: Iterator[dict]) -> Iterator[dict]:
         folder = Folder(target)
         for member, archive in _with_archive(members):
             # The draft's name follows from the member's, so a retry reuses what a lost task left behind.
-            draft = f".{hashlib.sha256(member['member'].encode()).hexdigest()}.draft"
+            draft = f".{hashlib.sha256(member['path'].encode()).hexdigest()}.draft"
             with archive.open(archive.infolist()[member["entry"]]) as content:
-                with folder.replace(member["member"], draft) as file:
-                    shutil.copyfileobj(content, file, 1 << 20)
+                with folder.replace(member["path"], draft) as file:
+                    shutil.copyfileobj(content, file, _CHUNK_BYTES)
             yield member | {"written": True}
 
     tasks = task_count(archives)
@@ -127,24 +157,31 @@ def extract_archives(archives: DataFrame, target: str) -> DataFrame:
     checked = stage(map_rows(_spread(entries, tasks), _digest_members, _MEMBER_SCHEMA))
     unreadable = checked.where("sha256 IS NULL").select("file_path").distinct()
     members = checked.where("listed").join(unreadable, "file_path", "left_anti")
-
-    # One name may be in every archive: the maximum is taken in each task first, and winners are
-    # joined back by archive as well as by name.
-    latest = F.max(F.struct("delivered_at", "file_path", "folder", "entry")).alias("latest")
-    winners = members.where("NOT escapes").groupBy("member").agg(latest).select("member", "latest.*")
-    receipts = "file_path string, member string, written boolean"
-    written = stage(map_rows(_spread(winners, tasks), write_members, receipts))
+    receipts = "file_path string, entry int, written boolean"
+    written = stage(map_rows(_spread(_winners(members), tasks), write_members, receipts))
 
     status = "CASE WHEN escapes THEN 'rejected' WHEN written THEN 'written' ELSE 'overwritten' END AS status"
-    manifest = members.join(written, ["file_path", "member"], "left").selectExpr(
-        "file_path AS archive_path", "member", status, "n_bytes", "sha256"
+    manifest = members.join(written, ["file_path", "entry"], "left").selectExpr(
+        "file_path AS archive_path", "member", status, "n_bytes", "sha256", "path", "charset"
     )
     failures = unreadable.selectExpr("file_path AS archive_path", "'unreadable' AS status")
     return manifest.unionByName(failures, allowMissingColumns=True)
 
 
-def extracted_data_files(manifest: DataFrame, target: str) -> DataFrame:
-    """The file table of the ``.csv`` members, in any case, that were written to ``target``."""
+def extract_archives(archives: DataFrame, output: str) -> DataFrame:
+    """Publish the members of a file table's archives as a new version of ``output``, and return the manifest.
+
+    The version holds exactly the members whose ``status`` is ``written``. A member is ``rejected`` if its name
+    leads out of the folder. It is ``overwritten`` if a later one has the same path, however spelled, or if other
+    members need its path as a folder. An archive with any damage writes nothing and is listed once as
+    ``unreadable``.
+    """
+    with new_version(output) as target:
+        return unpack_archives(archives, target).drop("path", "charset")
+
+
+def unpacked_data_files(manifest: DataFrame, target: str) -> DataFrame:
+    """The file table, with charsets, of the ``.csv`` members in any case that were unpacked into ``target``."""
     return manifest.where(r"status = 'written' AND member RLIKE r'(?i)\.csv\z'").select(
-        F.lit(target).alias("folder"), F.col("member").alias("file_path"), "n_bytes"
+        F.lit(qualified(target)).alias("folder"), F.col("path").alias("file_path"), "n_bytes", "charset"
     )

@@ -5,11 +5,15 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreatlas.operators.measures import spatial_extent
 from scoreatlas.sources.folders import task_count
 from scoreatlas.sources.shapefiles import list_layers
 from scoreatlas.storage.filesystem import Folder
 from scoreatlas.tasks import map_rows
 
+# The statuses of layers that can be mapped as degrees.
+MAPPABLE = ("ok", "no_crs")
+
 # Well-known text is made of quoted names, brackets, and bare keywords or numbers.
 _TOKEN = r'"(?:[^"]++|"")*+"|[\[\]()]|[^\s\[\](),"]+'
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})?$"
@@ -66,3 +70,20 @@ def read_crs(files: DataFrame) -> DataFrame:
     """One row per ``.shp`` file of a file table, with its layer's coordinate system."""
     layers = list_layers(files).where("shp IS NOT NULL").repartition(task_count(files, F.lit(0)))
     return describe_crs(map_rows(layers, _fetch_wkt, "source string, wkt string"), "wkt")
+
+
+def judge_layers(features: DataFrame, systems: DataFrame) -> DataFrame:
+    """Per ``source`` with features: its ``crs_name``, ``datum`` and ``srid`` from :func:`read_crs`, and a ``status``.
+
+    That is ``projected``; else ``not_degrees`` if its unit or its coordinates say so; else ``no_crs`` if its
+    system is unknown; else ``ok``.
+    """
+    status = """CASE
+        WHEN projected THEN 'projected'
+        WHEN unit_name NOT RLIKE '(?i)degree' OR greatest(-x_min, x_max) > 180 OR greatest(-y_min, y_max) > 90
+            THEN 'not_degrees'
+        WHEN projected IS NULL THEN 'no_crs'
+        ELSE 'ok'
+    END AS status"""
+    layers = spatial_extent(features.select("source", "geometry"), ["source"]).join(systems, "source", "left")
+    return layers.selectExpr("source", "crs_name", "datum", "srid", status)

@@ -24,6 +24,7 @@ from scoreatlas.tasks import batch_udf
 
 ASCII, UTF8, LATIN1 = "US-ASCII", "UTF-8", "ISO-8859-1"
 BLOCK_BYTES = 2 << 20
+MAX_COLUMNS = 10_000
 
 
 def _whole_lines(folder: str, file_path: str, start: int, stop: int, starts_a_line: bool) -> bytes:
@@ -89,6 +90,8 @@ def _layouts(files: DataFrame, separator: str, charset: str | None, tasks: int,
     """Add ``charset``, ``header``, lower-case ``layout`` and ``data_start`` to the files that have a header."""
     if charset:
         known = files.withColumn("charset", F.lit(charset))
+    elif "charset" in files.columns:
+        known = files
     else:
         verdict = F.expr(f"IF(bool_and(is_valid_utf8(string(block))), '{UTF8}', '{LATIN1}') AS charset")
         known = _blocks(files, "0L", tasks, block_bytes).groupBy(*files.columns).agg(verdict)
@@ -111,6 +114,15 @@ def _data_lines(layouts: DataFrame, separator: str, tasks: int, block_bytes: int
     return records.withColumn("fields", F.explode(F.array(split_fields("line", separator))))
 
 
+def _records(
+    layouts: DataFrame, columns: Sequence[str], keep: Sequence[str], separator: str, tasks: int, block_bytes: int
+) -> DataFrame:
+    places = {f"place_{i}": F.array_position("layout", name.lower()).cast("int") - 1 for i, name in enumerate(columns)}
+    lines = _data_lines(layouts.withColumns(places).drop("header", "layout"), separator, tasks, block_bytes)
+    values = [F.expr(f"nullif(get(fields, {place}), '')").alias(name) for place, name in zip(places, columns)]
+    return lines.select(*keep, *values)
+
+
 def read_delimited(
     files: DataFrame,
     columns: Sequence[str] = RECORD_COLUMNS,
@@ -122,17 +134,29 @@ def read_delimited(
     """The records of a file table: the file columns in ``keep``, then ``columns`` as text.
 
     Columns are found by each file's header, ignoring case. Empty, missing and absent fields are null.
-    A file is UTF-8 if all of it is valid UTF-8, else ISO-8859-1; naming the ``charset`` saves the
-    pass that finds this out.
+    A file is UTF-8 if all of it is valid UTF-8, else ISO-8859-1; naming the ``charset``, here or
+    in a column of the file table, saves the pass that finds this out.
     """
     tasks = task_count(files)
-    places = {
-        f"place_{i}": F.array_position("layout", name.lower()).cast("int") - 1 for i, name in enumerate(columns)
-    }
-    layouts = _layouts(files, separator, charset, tasks, block_bytes).withColumns(places)
-    lines = _data_lines(layouts.drop("header", "layout"), separator, tasks, block_bytes)
-    values = [f"nullif(get(fields, {place}), '') AS `{name}`" for place, name in zip(places, columns)]
-    return lines.selectExpr(*keep, *values)
+    layouts = _layouts(files, separator, charset, tasks, block_bytes)
+    return _records(layouts, columns, keep, separator, tasks, block_bytes)
+
+
+def read_all_columns(
+    files: DataFrame, separator: str = ";", charset: str | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Like :func:`read_delimited`, with a column for every non-empty name in any header, in lower case.
+
+    Columns come in the order of their first place in a header. More than ``MAX_COLUMNS`` are an error, as they
+    mean that files without a header were delivered.
+    """
+    tasks = task_count(files)
+    layouts = stage(_layouts(files, separator, charset, tasks, block_bytes))
+    names = layouts.selectExpr("posexplode(layout) AS (place, name)").where("name <> ''")
+    found = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").head(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The headers name more than {MAX_COLUMNS} columns")
+    return _records(layouts, [column.name for column in found], (), separator, tasks, block_bytes)
 
 
 def malformed_lines(

@@ -32,6 +32,7 @@ RUN_BYTES = 4 << 20
 # Output columns, each with the attributes it may come from, in order of preference.
 BOUNDARY_ATTRIBUTES = {"code": ("GEOCODIGO", "SIGLA"), "nome": ("NOME",)}
 
+_ALL_ATTRIBUTES = "attributes array<struct<name:string,kind:string,value:string>>, "
 _RUN_SCHEMA = (
     "folder string, source string, shp string, dbf string, charset string, "
     "first_record int, offsets array<bigint>, reason string"
@@ -69,7 +70,7 @@ def _plan_runs(layer: dict, run_bytes: int) -> list[dict]:
     ]
 
 
-def _decode_run(run: dict, attributes: Mapping[str, Sequence[str]]) -> dict[str, pa.Array]:
+def _decode_run(run: dict, attributes: Mapping[str, Sequence[str]] | None) -> dict[str, pa.Array | list]:
     if run["reason"]:
         raise UnreadableLayer(run["reason"])
     folder, offsets = Folder(run["folder"]), run["offsets"]
@@ -79,22 +80,27 @@ def _decode_run(run: dict, attributes: Mapping[str, Sequence[str]]) -> dict[str,
         records = table.records(file, run["first_record"], len(offsets) - 1)
     live = [i for i, record in enumerate(records) if not record.startswith(b"*")]
     kept = [records[i] for i in live]
+    if attributes is None:
+        described = {"attributes": table.listed(kept, run["charset"])}
+    else:
+        described = {name: table.texts(kept, names, run["charset"]) for name, names in attributes.items()}
     return {
         "record_no": pa.array([run["first_record"] + i + 1 for i in live], pa.int32()),
-        **{name: pa.array(table.texts(kept, names, run["charset"]), pa.string()) for name, names in attributes.items()},
+        **described,
         "geometry": read_geometries(data, [offset - offsets[0] for offset in offsets], live),
     }
 
 
 def read_boundaries(
-    files: DataFrame, attributes: Mapping[str, Sequence[str]] = BOUNDARY_ATTRIBUTES, run_bytes: int = RUN_BYTES
+    files: DataFrame, attributes: Mapping[str, Sequence[str]] | None = BOUNDARY_ATTRIBUTES, run_bytes: int = RUN_BYTES
 ) -> Boundaries:
     """Read the layers of a file table into ``source``, ``record_no``, the attributes and ``geometry``.
 
     Deleted records are skipped but counted in ``record_no``. A layer that is incomplete, damaged
-    anywhere or not made of polygons gives no features at all.
+    anywhere or not made of polygons gives no features at all. With ``None`` for ``attributes``, one column of
+    that name lists every field that the layer has, as its ``name``, ``kind`` and ``value``.
     """
-    texts = "".join(f"`{name}` string, " for name in attributes)
+    texts = _ALL_ATTRIBUTES if attributes is None else "".join(f"`{name}` string, " for name in attributes)
     schema = f"source string, record_no int, {texts}geometry {GEOMETRY_TYPE}, reason string"
     arrow_columns = arrow_schema(schema)
 

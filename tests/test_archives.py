@@ -6,24 +6,29 @@ import os
 import zipfile
 
 from scoreatlas.plans import files as queries
-from scoreatlas.sources.archives import extract_archives
+from scoreatlas.sources.archives import extract_archives, unpack_archives
 from scoreatlas.sources.folders import list_files
+from scoreatlas.storage.versions import require_version
 from tests.support.builders import archive, files_in, write_files
 from tests.support.compare import assert_same_rows, rows_of, stored_rows
 from tests.support.plain_files import unpack
 
 
+def published(output):
+    return files_in(require_version(str(output)).path)
+
+
 def test_manifest_and_folder_match_unpacking_in_order_of_delivery(spark, data_dir, tmp_path):
     manifest, folder = unpack(stored_rows(data_dir, "zip_archives"))
     assert_same_rows(rows_of(queries.extract_archives(spark, data_dir, str(tmp_path / "target"))), manifest)
-    assert files_in(tmp_path) == {f"target/{name}": content for name, content in folder.items()}
+    assert published(tmp_path / "target") == folder and len(files_in(tmp_path)) == len(folder) + 1
 
 
 def test_rerun_after_a_stop_leaves_no_partial_file(spark, tmp_path):
     inbox = write_files(tmp_path / "inbox", {"a.zip": archive(("d/one.csv", b"1" * 100), ("two.csv", b"2"))})
     left_behind = {f".{hashlib.sha256(b'd/one.csv').hexdigest()}.draft": b"111", "two.csv": b"an older, longer copy"}
     target = write_files(tmp_path / "target", left_behind)
-    extract_archives(list_files(spark, inbox), target)
+    unpack_archives(list_files(spark, inbox), target)
     assert files_in(target) == {"d/one.csv": b"1" * 100, "two.csv": b"2"}
 
 
@@ -34,7 +39,7 @@ def test_without_an_inventory_the_last_modified_archive_wins(spark, tmp_path):
     inbox = write_files(tmp_path / "inbox", {"a.zip": wide.getvalue(), "b.zip": archive(("x", b"older"))})
     os.utime(f"{inbox}/b.zip", (1, 1))
     extract_archives(list_files(spark, inbox), str(tmp_path / "target"))
-    assert files_in(tmp_path / "target") == {"x": b"newer"}
+    assert published(tmp_path / "target") == {"x": b"newer"}
 
 
 def test_damage_at_any_byte_never_stops_the_job(spark, tmp_path):
@@ -45,4 +50,26 @@ def test_damage_at_any_byte_never_stops_the_job(spark, tmp_path):
         extract_archives(list_files(spark, write_files(tmp_path / "inbox", damaged)), str(tmp_path / "target"))
     )
     assert {row["sha256"] for row in manifest} == {None, hashlib.sha256(b"abc" * 50).hexdigest()}
-    assert files_in(tmp_path / "target") == {"a.csv": b"abc" * 50}
+    assert published(tmp_path / "target") == {"a.csv": b"abc" * 50}
+
+
+def test_clashing_paths_and_a_reused_output_leave_exactly_the_written_members(spark, tmp_path):
+    earlier = write_files(tmp_path / "earlier", {"a.zip": archive(("stale.csv", b"0"))})
+    first = archive(("DADOS/2021/x.csv", b"1"), ("x.csv", b"2"), ("a//b", b"3"), ("a/./b", b"4"))
+    second = archive(("DADOS", b"5"), ("./x.csv", b"6"), (".", b"7"))
+    inbox = write_files(tmp_path / "inbox", {"1.zip": first, "2.zip": second})
+    for folder in (earlier, inbox):
+        manifest = extract_archives(list_files(spark, folder), str(tmp_path / "target"))
+    statuses = dict(manifest.select("member", "status").collect())
+    assert published(tmp_path / "target") == {"DADOS/2021/x.csv": b"1", "x.csv": b"6", "a/b": b"4"}
+    assert statuses == {
+        **dict.fromkeys(["DADOS/2021/x.csv", "./x.csv", "a/./b"], "written"),
+        **dict.fromkeys(["DADOS", "x.csv", "a//b", "."], "overwritten"),
+    }
+
+
+def test_a_members_charset_is_found_while_it_is_checked(spark, tmp_path):
+    members = {"straddling": ("x" + "é" * 600_000).encode(), "late": b"x" * (1 << 21) + b"\xe9", "empty": b""}
+    inbox = write_files(tmp_path / "inbox", {"a.zip": archive(*members.items())})
+    charsets = unpack_archives(list_files(spark, inbox), str(tmp_path / "target")).select("member", "charset")
+    assert dict(charsets.collect()) == {"straddling": "UTF-8", "late": "ISO-8859-1", "empty": "UTF-8"}

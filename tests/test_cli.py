@@ -12,7 +12,7 @@ def test_archives_are_extracted_and_ingested(spark, tmp_path, capsys):
     content = delimited([candidate(1, "001", "AA", 512.5)])
     inbox = write_files(tmp_path / "inbox", {"a.zip": archive(("data/a.csv", content))})
     main(["extract", inbox, str(tmp_path / "raw")])
-    main(["ingest", str(tmp_path / "raw"), str(tmp_path / "tables")])
+    main(["ingest", capsys.readouterr().out.splitlines()[-1], str(tmp_path / "tables")])
     assert printed_table(spark, capsys).select("file_path", "nu_nota_mt").collect() == [("data/a.csv", 512.5)]
 
 

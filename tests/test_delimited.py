@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from scoreatlas.exam import ANALYSIS_COLUMNS, CANDIDATE
+from scoreatlas.operators.views import drop_table
 from scoreatlas.plans import files as queries
 from scoreatlas.plans.records_sql import TYPED_SUBSET
 from scoreatlas.sources.delimited import profile_encodings, read_delimited
@@ -116,3 +117,33 @@ def test_caller_may_name_columns_separator_and_charset(spark, tmp_path):
     files = list_files(spark, write_files(tmp_path, {"f.txt": 'b|A\n"x|y"|é\n1;2|3\n'.encode()}))
     records = read_delimited(files, ["a", "B"], separator="|", charset="ISO-8859-1", keep=[])
     assert_same_rows(rows_of(records), [{"a": "Ã©", "B": "x|y"}, {"a": "3", "B": "1;2"}])
+
+
+def plain_column_contents(contents):
+    names, records = set(), []
+    for header, *lines in filter(None, map(lines_of, contents.values())):
+        layout = [name.lower() for name in fields_of(header)]
+        names |= set(layout) - {""}
+        records += [dict(reversed(list(zip(layout, fields_of(line))))) for line in lines]
+    for name in names:
+        values = [record[name] for record in records if record.get(name)]
+        limits = min(values, default=None), max(values, default=None)
+        yield name, len(values), len(records) - len(values), len(set(values)), *limits
+
+
+def test_the_raw_table_has_every_delivered_column(spark, data_dir, contents):
+    assert sorted(queries.register_raw_table(spark, data_dir).collect()) == sorted(plain_column_contents(contents))
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [[], ["A;B\n"], ["a.b;`x`; Fields ;;A.B;file_path;place_0;it's\n1;2;3;4;5;6;7;8\n9", "ONLY;É\n", "é;`X`\n;b\n"]],
+    ids=len,
+)
+def test_the_raw_table_takes_any_names_and_any_statement(spark, tmp_path, texts):
+    contents = {f"{number}.csv": text.encode("latin-1") for number, text in enumerate(texts)}
+    tables = write_tables(tmp_path, csv_files=[{"file_path": path, "content": data} for path, data in contents.items()])
+    assert sorted(queries.register_raw_table(spark, tables).collect()) == sorted(plain_column_contents(contents))
+    counted = queries.register_raw_table(spark, tables, "SELECT count(*) FROM raw_records")
+    assert counted.first()[0] == sum(len(lines_of(content)) - 1 for content in contents.values())
+    assert drop_table(spark, "raw_records") and not spark.catalog.tableExists("raw_records")

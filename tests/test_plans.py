@@ -5,10 +5,12 @@ import re
 import pytest
 
 from scoreatlas.exam import ANALYSIS_COLUMNS
+from scoreatlas.jobs.inputs import unpacked_records
 from scoreatlas.operators.columns import typed_subset
 from scoreatlas.operators.profiles import filter_cohort
 from scoreatlas.operators.quality import with_failures
 from scoreatlas.plans import files, geometry, profiles, quality, rankings
+from scoreatlas.plans.common import landed_folder, score_maps
 from scoreatlas.sources.tables import read_table
 from tests.support.awkward import awkward_tables
 from tests.support.builders import write_tables
@@ -72,6 +74,18 @@ def test_boundaries_are_simplified_once_per_tolerance(explain):
     assert explain(geometry.simplify_boundaries).count("ArrowEvalPython") == 2
 
 
+def test_cities_are_simplified_after_the_unscored_ones_are_gone(explain):
+    plan = explain(lambda spark, tables: score_maps(spark, tables, 0.01).styled_cities())
+    assert plan.count("ArrowEvalPython") == 1 and "Join" not in plan.split("ArrowEvalPython")[0]
+
+
+def test_unpacked_files_are_read_only_once_more(explain, tmp_path):
+    def records(spark, tables):
+        return unpacked_records(spark, landed_folder(spark, tables, "zip_archives"), str(tmp_path / "report"))
+
+    assert explain(records).count("MapInArrow") == 1
+
+
 def test_the_best_schools_are_picked_before_the_shuffle(explain):
     assert re.search(r"WindowGroupLimit .*Partial", explain(rankings.school_ranking))
 

@@ -2,14 +2,16 @@
 
 import pytest
 
+from scoreatlas.jobs.inputs import ingest_boundaries, map_boundaries
 from scoreatlas.plans import files as queries
 from scoreatlas.sources.crs import read_crs
 from scoreatlas.sources.folders import list_files
 from scoreatlas.sources.shapefile_format import charset_of
 from scoreatlas.sources.shapefiles import read_boundaries
+from scoreatlas.storage.versions import load_table
 from tests.support.awkward import awkward_tables
 from tests.support.builders import box, ring, shapefile, write_files
-from tests.support.compare import assert_same_rows, rows_of, stored_files
+from tests.support.compare import assert_same_rows, pick, rows_of, stored_files
 from tests.support.plain_files import boundary_features
 
 
@@ -116,3 +118,51 @@ def test_only_the_outermost_unit_and_authority_count(awkward_files):
     assert found["municipios/a"] == ("Plana, [UNIT]", True, "São Tomé", 6378000.0, 298.25, "Meter", 31983)
     assert found["uf/all"] == ("Base", False, "D", 6378137.0, None, "Degree", 4000)
     assert found["municipios/cut"] == found["outros/lines"] == (None,) * 7
+
+
+def test_ingested_features_match_a_whole_file_read(spark, data_dir):
+    rows, names = rows_of(queries.ingest_boundaries(spark, data_dir)), ("source", "record_no", "nome", "geometry")
+    for row in rows:
+        row["nome"] = next((field["value"] for field in row["attributes"] if field["name"] == "NOME"), None)
+    assert_same_rows(pick(rows, *names), pick(boundary_features(stored_files(data_dir, "shape_files")), *names))
+
+
+@pytest.fixture
+def mixed_systems(tmp_path):
+    """One made-up layer for each way in which a layer can be in degrees or not."""
+    degrees = 'GEOGCS["G",DATUM["D",SPHEROID["S",6,2]],UNIT["Decimal_DEGREE",0.017],AUTHORITY["EPSG","4674"]]'
+    layers = {
+        "plain": (degrees, 90),
+        "metres": (f'PROJCS["P",{degrees},UNIT["Meter",1]]', 1),
+        "grads": ('GEOGCS["G",UNIT["Grad",0.015]]', 1),
+        "far": (degrees, 91),
+        "unknown": (None, 1),
+    }
+    fields = {"Nome": ["São", ""], "AREA": ["12.50", "3.0"], "AREA\0": ["again", ""]}
+    for name, (system, north) in layers.items():
+        files = shapefile(f"municipios/{name}", [[box(0, 0, 1, north)], None], fields, numeric=["AREA"])
+        write_files(tmp_path / "shapes", files | ({f"municipios/{name}.prj": system.encode()} if system else {}))
+    return str(tmp_path / "shapes")
+
+
+def test_layers_are_stored_with_all_attributes_or_set_aside_whole(spark, tmp_path, mixed_systems):
+    for _ in range(2):
+        rows = ingest_boundaries(spark, mixed_systems, str(tmp_path)).orderBy("source", "record_no").collect()
+    assert [(row.source[11:], row.crs_name, row.srid, row.status) for row in rows if row.record_no == 2] == [
+        ("far", "G", 4674, "not_degrees"),
+        ("grads", "G", None, "not_degrees"),
+        ("metres", "P", None, "projected"),
+        ("plain", "G", 4674, "ok"),
+        ("unknown", None, None, "no_crs"),
+    ]
+    assert rows[0].attributes == [("Nome", "C", "São"), ("AREA", "N", "12.50"), ("AREA", "C", "again")]
+    assert rows[1].attributes == [("Nome", "C", None), ("AREA", "N", "3.0"), ("AREA", "C", None)]
+    assert spark.table("boundaries").count() == 4
+    assert load_table(spark, str(tmp_path / "boundaries"), "set_aside").count() == 6
+
+
+def test_the_map_jobs_report_layers_that_are_not_in_degrees(spark, tmp_path, mixed_systems, caplog):
+    map_boundaries(spark, mixed_systems, 0.01, str(tmp_path))
+    reported = spark.read.parquet(str(tmp_path / "layers_not_in_degrees")).collect()
+    assert sorted(row.source[11:] for row in reported) == ["far", "grads", "metres"]
+    assert "not in degrees: 3" in caplog.text
