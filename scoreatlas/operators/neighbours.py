@@ -1,59 +1,43 @@
-"""Which regions border each other, and statistics over those borders.
+"""Statistics over the borders between regions. ``scores`` have one row per region, with its code and a ``score``."""
 
-``scores`` arguments have one row per region, with its code and a ``score``. ``pairs`` arguments come
-from :func:`adjacency`.
-"""
-
-from collections import defaultdict
-from functools import reduce
-from statistics import fmean
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.operators.graph import TASK_EDGES, connected_components
-from scoreatlas.operators.vertices import SEGMENT, explode_segments
-from scoreatlas.storage.scratch import stage, stage_measured
-from scoreatlas.tasks import arrow_schema
-
-_ESTIMATE_SCHEMA = "city string, hops int, estimate double"
-
-
-def _owned_segments(features: DataFrame, code: str) -> DataFrame:
-    """Each segment once per ``city`` that has it, however many copies of a feature there are."""
-    return explode_segments(features.select(F.col(code).alias("city"), "geometry").dropna()).distinct()
-
-
-def adjacency(features: DataFrame, code: str = "geocodigo") -> DataFrame:
-    """Pairs ``city_a`` < ``city_b`` with a segment in common, their ``n_segments`` and ``border_deg``.
-
-    It is an equi-join on the segments' ends, so the only pairs ever formed are those of the result.
-    """
-    segments = _owned_segments(features, code)
-    first, second = (segments.withColumnRenamed("city", name) for name in ("city_a", "city_b"))
-    # The hint keeps Spark from broadcasting segments on its estimate for the unexploded features.
-    shared = first.join(second.hint("merge"), list(SEGMENT)).where("city_a < city_b")
-    return shared.groupBy("city_a", "city_b").agg(
-        F.count("*").alias("n_segments"), F.expr("sum(hypot(x2 - x1, y2 - y1)) AS border_deg")
-    )
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("stack(2, city_a, city_b, city_b, city_a) AS (city, neighbour)")
+from scoreatlas.operators.borders import owned_segments, plots_of
+from scoreatlas.operators.graph import connected_components
+from scoreatlas.operators.vertices import SEGMENT
 
 
-def local_outliers(scores: DataFrame, pairs: DataFrame, code: str = "geocodigo") -> DataFrame:
+def local_outliers(scores: DataFrame, borders: DataFrame, code: str = "geocodigo") -> DataFrame:
     """Set each region beside its scored neighbours: it is a ``peak``, a ``pit``, ``between`` them or ``alone``."""
-    theirs = _both_ways(pairs).join(scores.select(F.col(code).alias("neighbour"), "score"), "neighbour")
-    around = theirs.groupBy(F.col("city").alias(code)).agg(
-        F.count("*").alias("n"), F.avg("score").alias("mean"), F.min("score").alias("low"), F.max("score").alias("high")
+    plots, links = plots_of(borders)
+    scored = scores.join(plots.select(F.col("city").alias(code), "plot"), code, "left")
+    own = scored.dropna(subset="plot").groupBy("plot").agg(
+        F.count("*").alias("n"),
+        F.sum("score").alias("total"),
+        F.min("score").alias("low"),
+        F.max("score").alias("high"),
+        F.expr(f"min((score, `{code}`)).`{code}` = max((-score, `{code}`)).`{code}` AS lone_low"),
+        F.expr(f"max((score, `{code}`)).`{code}` = min((-score, `{code}`)).`{code}` AS lone_high"),
     )
-    kind = """CASE
-        WHEN n IS NULL THEN 'alone' WHEN score > high THEN 'peak' WHEN score < low THEN 'pit' ELSE 'between'
-    END"""
-    return scores.join(around, code, "left").selectExpr(
-        code, "score", "coalesce(n, 0) AS n_neighbours", "mean AS neighbour_mean", f"{kind} AS kind"
+    theirs = links.join(own.withColumnRenamed("plot", "neighbour"), "neighbour").groupBy("plot")
+    around = theirs.agg(F.expr("(sum(n) AS n, sum(total) AS total, min(low) AS low, max(high) AS high) AS around"))
+    # A region's neighbours are those of the adjoining plots, and the others on its own.
+    return (
+        scored.join(own.join(around, "plot", "left"), "plot", "left")
+        .withColumn("n_neighbours", F.expr("coalesce(around.n, 0) + coalesce(n - 1, 0)"))
+        .selectExpr(
+            code,
+            "score",
+            "n_neighbours",
+            "try_divide(coalesce(around.total, 0) + (total - score), n_neighbours) AS neighbour_mean",
+            """CASE
+                WHEN n_neighbours = 0 THEN 'alone'
+                WHEN lone_high AND score = high AND coalesce(score > around.high, true) THEN 'peak'
+                WHEN lone_low AND score = low AND coalesce(score < around.low, true) THEN 'pit'
+                ELSE 'between'
+            END AS kind""",
+        )
     )
 
 
@@ -63,7 +47,7 @@ def contiguous_clusters(regions: DataFrame, features: DataFrame, code: str = "ge
     Adds ``cluster_id`` (the smallest code), ``cluster_cities`` and the summed ``cluster_head_count``.
     """
     # Linking every owner of a segment to its first owner connects as much as pairing them all would.
-    segments = _owned_segments(features.join(regions, code, "left_semi"), code)
+    segments = owned_segments(features.join(regions, code, "left_semi"), code)
     shared = segments.groupBy(*SEGMENT).agg(F.min("city").alias("first"), F.count("*").alias("n")).where("n > 1")
     links = segments.join(shared.hint("merge"), list(SEGMENT)).select("city", "first").distinct()
     components = connected_components(links).withColumnRenamed("node", code)
@@ -74,59 +58,3 @@ def contiguous_clusters(regions: DataFrame, features: DataFrame, code: str = "ge
         F.sum("head_count").alias("cluster_head_count"),
     )
     return members.join(clusters, "component").drop("component")
-
-
-def _advance(links: DataFrame, front: DataFrame, hops: int) -> DataFrame:
-    """The regions next to the front, each with the mean estimate of its neighbours there."""
-    reached = links.join(front.selectExpr("city AS neighbour", "estimate"), "neighbour").groupBy("city")
-    return reached.agg(F.lit(hops).alias("hops"), F.avg("estimate").alias("estimate"))
-
-
-def _fill_gap(links: list[dict]) -> list[dict]:
-    """Repeat :func:`_advance` across one small gap. Links from its rim carry the rim's ``estimate``."""
-    front = {link["neighbour"]: link["estimate"] for link in links if link["estimate"] is not None}
-    leads_to = defaultdict(list)
-    for link in links:
-        leads_to[link["neighbour"]].append(link["city"])
-    filled, hops = {}, 1
-    while front:
-        offers, hops = defaultdict(list), hops + 1
-        for neighbour, estimate in front.items():
-            for city in leads_to[neighbour]:
-                offers[city].append(estimate)
-        front = {city: fmean(estimates) for city, estimates in offers.items() if city not in filled}
-        filled |= {city: {"city": city, "hops": hops, "estimate": estimate} for city, estimate in front.items()}
-    return list(filled.values())
-
-
-def fill_unscored(
-    regions: DataFrame, scores: DataFrame, pairs: DataFrame, code: str = "geocodigo", task_edges: int = TASK_EDGES
-) -> DataFrame:
-    """Add ``hops`` to the nearest scored region, and an ``estimate`` that spreads inwards from those.
-
-    A region's estimate is the mean over its neighbours that are one hop nearer. Beyond the first hop,
-    unscored areas are independent of each other. Each small one is finished by one task, whatever
-    its depth; areas too large for that advance one hop per join until nothing more is reached.
-    """
-    scored = scores.select(F.col(code).alias("city"), F.lit(0).alias("hops"), F.col("score").alias("estimate"))
-    links = stage(_both_ways(pairs).join(scored, "city", "left_anti"))
-    rim = stage(_advance(links, scored, 1))
-    links = links.join(rim, "city", "left_anti")
-    links = links.join(connected_components(links).toDF("city", "gap"), "city")
-    large, n_large = stage_measured(links.groupBy("gap").count().where(F.col("count") > task_edges))
-
-    columns = arrow_schema(_ESTIMATE_SCHEMA)
-    small_gaps = (
-        links.join(large, "gap", "left_anti")
-        .join(rim.selectExpr("city AS neighbour", "estimate"), "neighbour", "left")
-        .groupBy("gap")
-        .applyInArrow(lambda gap: pa.Table.from_pylist(_fill_gap(gap.to_pylist()), columns), _ESTIMATE_SCHEMA)
-    )
-
-    found = [scored, rim, small_gaps]
-    links, front, hops, advancing = links.join(large, "gap", "left_semi"), rim, 1, n_large
-    while advancing:
-        links, hops = stage(links.join(front, "city", "left_anti")), hops + 1
-        front, advancing = stage_measured(_advance(links, front, hops))
-        found.append(front)
-    return regions.join(reduce(DataFrame.unionByName, found).withColumnRenamed("city", code), code, "left")

@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from scoreatlas.exam import CITY, COMPOSITE, HEAD_COUNT, STATE
 from scoreatlas.functions.geometry import first_point
+from scoreatlas.jobs.inputs import CITY_LAYERS
 from scoreatlas.operators import classes, neighbours
+from scoreatlas.operators.borders import adjacency, shared_borders
 from scoreatlas.operators.containment import locate_points, rasterize
 from scoreatlas.operators.dissolve import dissolve
+from scoreatlas.operators.filling import fill_unscored
+from scoreatlas.operators.overlay import overlay
+from scoreatlas.operators.pooling import MIN_HEAD_COUNT, pool_regions
 from scoreatlas.operators.profiles import merge_totals, profile_of_totals, round_composite, score_totals
 from scoreatlas.operators.ranking import top_per_group
 from scoreatlas.operators.validation import validate_boundaries
-from scoreatlas.plans.common import cities, city_scores, cohort, score_maps, scores_of_totals, states
+from scoreatlas.plans.common import cities, city_scores, cohort, landed_files, score_maps, scores_of_totals, states
+from scoreatlas.sources.shapefiles import read_boundaries
 from scoreatlas.storage.scratch import stage
 
 
@@ -31,14 +37,18 @@ def dissolve_score_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dissolve(validate_boundaries(classed).where("NOT (crossing OR stray_hole)"), "class_no")
 
 
+def _city_borders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shared_borders(cities(spark, data_dir, spread=True))
+
+
 def city_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cities border each other, and along how much border."""
-    return neighbours.adjacency(cities(spark, data_dir, spread=True))
+    return adjacency(_city_borders(spark, data_dir))
 
 
 def local_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored city beside its neighbours, to find lone peaks and pits."""
-    return neighbours.local_outliers(city_scores(spark, data_dir), city_adjacency(spark, data_dir))
+    return neighbours.local_outliers(city_scores(spark, data_dir), _city_borders(spark, data_dir))
 
 
 def high_score_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +62,27 @@ def high_score_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_unscored_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every city: its own, or an estimate that spreads inwards from scored neighbours."""
     codes = cities(spark, data_dir).select("geocodigo").dropna().distinct()
-    return neighbours.fill_unscored(codes, city_scores(spark, data_dir), city_adjacency(spark, data_dir))
+    return fill_unscored(codes, city_scores(spark, data_dir), _city_borders(spark, data_dir))
+
+
+def pool_small_cities(spark: SparkSession, data_dir: str, minimum: int = MIN_HEAD_COUNT) -> DataFrame:
+    """Each city's reporting area of at least ``minimum`` candidates, so that no map shows a lone one's scores.
+
+    An area that cannot grow that large gets no composite.
+    """
+    totals = stage(score_totals(cohort(spark, data_dir), [CITY]).withColumnRenamed(CITY, "geocodigo"))
+    codes = cities(spark, data_dir).select("geocodigo").dropna().distinct()
+    counted = codes.join(totals.select("geocodigo", HEAD_COUNT), "geocodigo", "left").fillna(0)
+    pooled = pool_regions(counted, _city_borders(spark, data_dir), minimum)
+    profiles = profile_of_totals(merge_totals(totals.join(pooled.drop(HEAD_COUNT), "geocodigo"), ["area_id"]))
+    shown = profiles.where(F.col(HEAD_COUNT) >= minimum).select("area_id", F.col(COMPOSITE).alias(f"area_{COMPOSITE}"))
+    return pooled.join(shown, "area_id", "left").select(*pooled.columns, f"area_{COMPOSITE}")
+
+
+def boundary_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area weights that carry statistics from the shapefiles' cities to the stored city boundaries."""
+    sheets = landed_files(spark, data_dir, "shape_files").where(F.col("file_path").startswith(CITY_LAYERS))
+    return overlay(read_boundaries(sheets).features.drop("nome"), cities(spark, data_dir, spread=True).drop("nome"))
 
 
 def locate_cities_in_states(spark: SparkSession, data_dir: str) -> DataFrame:
