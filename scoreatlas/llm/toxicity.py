@@ -1,32 +1,36 @@
 """Toxicity from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
 Both models back off to the continuation counts of the two classes together. An expression has counts of its own
-in a class only if the classes differ in it beyond chance. All others, which are mostly the rare ones, get their
-probability from the shared counts and so favour neither class. A text's score is a logistic function of the
-difference between its two log-likelihoods per word.
+only if it is clearly several times as common in one class, and is so in varied contexts, which copies of a text
+cannot bring about. All others, the rare ones above all, get their probability from the shared counts and so favour
+neither class. A text's score is a logistic function of the difference between its two log-likelihoods per word.
+
+The models' *words* are runs of letters cut into short pieces, so that a stem is known in forms never seen.
 """
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.kernels.arrays import find, run_offsets, sums
+from scoreatlas.kernels.arrays import find, offsets_of, ranges, run_offsets, sums
 from scoreatlas.llm.batches import text_slices, text_udf
 from scoreatlas.llm.skew import join_lookup
 from scoreatlas.llm.tables import doc_id, whole_text
-from scoreatlas.llm.words import find_spans, fold_letters, hash_spans
+from scoreatlas.llm.words import Spans, find_spans, fold_letters, hash_spans
 from scoreatlas.storage.scratch import stage
 
+WORD_LETTERS = 4
 # A word is a hash of this many bits, with 0 for the boundary of a text. A bigram is two of them.
 WORD_BITS = 31
 _N_CODES = 1 << WORD_BITS
 _COUNT_BYTES = 4 << 20
 _LEAST_BIGRAM_COUNT = 3
+# An n-gram tells the classes apart if it is over three times as common in one, at the 1% level of significance.
+_TELLING_RATIO, _LEAST_EVIDENCE = 3, 6.63
 # One training text in this many is kept out of the counts, to calibrate the score on.
 _CALIBRATION_PARTS = 5
 # Differences per word beyond this many nats enter the score by their logarithm.
@@ -71,43 +75,65 @@ class ToxicityModel(NamedTuple):
 
 
 def bigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bigrams of the texts' lower-cased runs of letters, from boundary to boundary, and the texts' offsets."""
+    """The bigrams of the texts' lower-cased words, from boundary to boundary, and the texts' offsets among them."""
     points, offsets = fold_letters(texts)
-    words = find_spans(points != 0, offsets)
-    codes = np.insert(np.maximum(hash_spans(points, words) >> 64 - WORD_BITS, 1).astype(np.int64), words.offsets, 0)
+    runs = find_spans(points != 0, offsets)
+    n_pieces = -((runs.starts - runs.ends) // WORD_LETTERS)
+    nth = ranges(0, n_pieces)
+    starts = np.repeat(runs.starts, n_pieces) + nth * WORD_LETTERS
+    ends = np.minimum(starts + WORD_LETTERS, np.repeat(runs.ends, n_pieces))
+    words = Spans(starts, ends, offsets_of(n_pieces)[runs.offsets])
+    codes = (hash_spans(points, words) >> 64 - WORD_BITS).astype(np.int64) ^ (nth > 0)
+    codes = np.insert(np.maximum(codes, 1), words.offsets, 0)
     return codes[:-1] << WORD_BITS | codes[1:], words.offsets + np.arange(len(offsets))
 
 
 def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per bigram and class: its count, and one of 64 bits for each word that it comes after."""
     for batch in text_slices(batches, _COUNT_BYTES):
         bigrams, offsets = bigrams_of(batch["text"])
-        labelled = np.sort(bigrams << 1 | np.repeat(batch["toxic"].to_numpy(), np.diff(offsets)))
-        runs = run_offsets(labelled >> 1)
-        toxic = sums(labelled & 1, runs)
-        yield pa.record_batch({"bigram": labelled[runs[:-1]] >> 1, "ordinary": np.diff(runs) - toxic, "toxic": toxic})
+        before = np.roll(bigrams, 1) >> WORD_BITS
+        before[offsets[:-1]] = 0
+        order = np.argsort(bigrams)
+        runs, bits = run_offsets(bigrams[order]), 1 << before[order] % 64
+        label = np.repeat(batch["toxic"].to_numpy(), np.diff(offsets))[order]
+        members = [(label == value).astype(np.int64) for value in (0, 1)]
+        counts = [sums(member, runs) for member in members]
+        masks = [np.bitwise_or.reduceat(bits * member, runs[:-1]) for member in members]
+        yield pa.record_batch([bigrams[order[runs[:-1]]], *counts, *masks], ["bigram", *_COUNTS, *_CONTINUATIONS])
 
 
 def _count_ngrams(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Words and frequent bigrams by ``key``, with their counts per class and the distinct words they come after."""
-    partial = labelled.mapInArrow(_count_bigrams, "bigram bigint, ordinary bigint, toxic bigint")
-    bigrams = partial.groupBy("bigram").agg(*[F.sum(name).alias(name) for name in _COUNTS])
-    n_orders = f"IF(ordinary + toxic < {_LEAST_BIGRAM_COUNT}, 1, 2)"
-    keyed = bigrams.selectExpr(*_COUNTS, f"posexplode(slice(array(bigram % {_N_CODES}, bigram), 1, {n_orders})) AS (n, key)")
+    partial = labelled.mapInArrow(_count_bigrams, " bigint, ".join(["bigram", *_COUNTS, *_CONTINUATIONS]) + " bigint")
+    bigrams = partial.groupBy("bigram").agg(
+        *[F.sum(name).alias(name) for name in _COUNTS],
+        *[F.bit_count(F.bit_or(name)).alias(name) for name in _CONTINUATIONS],
+    )
+    keys = f"slice(array(bigram % {_N_CODES}, bigram), 1, IF(ordinary + toxic < {_LEAST_BIGRAM_COUNT}, 1, 2))"
+    keyed = bigrams.selectExpr("*", f"posexplode({keys}) AS (n, key)").groupBy("n", "key")
     ngrams = stage(
-        keyed.groupBy("n", "key").agg(
+        keyed.agg(
             *[F.sum(name).alias(name) for name in _COUNTS],
-            *[F.count_if(F.col(name) > 0).alias(after) for name, after in zip(_COUNTS, _CONTINUATIONS)],
+            *[F.expr(f"sum(IF(n = 0, least({name}, 1), {name})) AS {name}") for name in _CONTINUATIONS],
         )
     )
-    return ngrams.where("n = 0").drop("n"), ngrams.where("n = 1").select("key", *_COUNTS)
+    return ngrams.where("n = 0").drop("n"), ngrams.where("n = 1").drop("n")
+
+
+def _evidence(counts: tuple[str, str], totals: dict[str, int]) -> Column:
+    """The likelihood-ratio statistic against an n-gram's two rates being within ``_TELLING_RATIO`` of each other."""
+    ordinary, toxic = map(F.col, counts)
+    seen, odds = ordinary + toxic, totals[counts[1]] / totals[counts[0]]
+    low, high = (F.lit(limit / (1 + limit)) for limit in (odds / _TELLING_RATIO, odds * _TELLING_RATIO))
+    expected = seen * F.least(F.greatest(toxic / seen, low), high)
+    terms = (n * F.log(F.greatest(n, F.lit(1)) / mean) for n, mean in ((toxic, expected), (ordinary, seen - expected)))
+    return 2 * sum(terms)
 
 
-def _telling(ngrams: DataFrame, counts: tuple[str, str], totals: dict[str, int], most: int) -> DataFrame:
-    """The n-grams whose counts split between the classes so unevenly that Schwarz's criterion grants them their own."""
-    seen, total = F.col(counts[0]) + F.col(counts[1]), sum(totals[name] for name in counts)
-    terms = [F.col(name) * F.log(F.greatest(name, F.lit(1)) / seen * (total / totals[name])) for name in counts]
-    evidence = 2 * (terms[0] + terms[1])
-    return ngrams.where(evidence > math.log(total)).orderBy(evidence.desc(), "key").limit(most)
+def _telling(ngrams: DataFrame, totals: dict[str, int], most: int) -> DataFrame:
+    evidence = F.least(_evidence(_COUNTS, totals), _evidence(_CONTINUATIONS, totals))
+    return ngrams.where(evidence > _LEAST_EVIDENCE).orderBy(evidence.desc(), "key").limit(most)
 
 
 def _pairs(table: pa.Table, names: tuple[str, str]) -> np.ndarray:
@@ -141,9 +167,9 @@ def fit_language_models(labelled: DataFrame, discount: float, max_ngrams: int) -
     # One unseen word in each class leaves room for words that training never met.
     totals = words.agg(*[F.expr(f"coalesce(sum({name}), 0) + 1 AS {name}") for name in _COUNTS + _CONTINUATIONS])
     totals = totals.first().asDict()
-    bigrams = stage(_telling(bigrams, _COUNTS, totals, max_ngrams))
+    bigrams = stage(_telling(bigrams, totals, max_ngrams))
     mentioned = bigrams.selectExpr(f"explode(array(key div {_N_CODES}, key % {_N_CODES})) AS key", "false AS own")
-    listed = mentioned.union(_telling(words, _CONTINUATIONS, totals, max_ngrams).selectExpr("key", "true"))
+    listed = mentioned.union(_telling(words, totals, max_ngrams).selectExpr("key", "true"))
     words = words.join(F.broadcast(listed.groupBy("key").agg(F.max("own").alias("own"))), "key")
     return _smooth(words.toArrow().sort_by("key"), bigrams.toArrow().sort_by("key"), totals, discount)
 
@@ -169,7 +195,7 @@ def _calibrate(compared: DataFrame) -> tuple[float, float]:
     design = np.column_stack((bins["margin"].to_numpy(), np.ones(len(bins))))
     toxic, n = bins["toxic"].to_numpy(), bins["count"].to_numpy()
     # A weak prior keeps the curve finite when the classes separate, or when there is little to go by.
-    prior, strength = np.array([2.0, -3.0]), 0.2
+    prior, strength = np.array([2.0, -3.0]), 0.05
     curve = np.zeros(2)
     for _ in range(50):
         chance = (1 + np.tanh(design @ curve / 2)) / 2
@@ -179,7 +205,9 @@ def _calibrate(compared: DataFrame) -> tuple[float, float]:
     return max(float(curve[0]), 0.01), float(curve[1])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, discount: float = 0.75, max_ngrams: int = 250_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, discount: float = 0.75, max_ngrams: int = 250_000
+) -> ToxicityModel:
     """Learn from all documents that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
     At most ``max_ngrams`` words and as many bigrams, the most telling, have counts of their own, which bounds
@@ -188,7 +216,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, discount: float = 0.75, max
     """
     known = labels.select(doc_id(), F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = join_lookup(docs.select(doc_id(), "text"), known, "doc_id", F.xxhash64("text")).select(whole_text(), "toxic")
+    joined = join_lookup(docs.select(doc_id(), "text"), known, "doc_id", F.xxhash64("text"))
+    labelled = joined.select(whole_text(), "toxic")
     # By text, so that no copy of a calibration text is in the counts.
     calibrating = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_PARTS)) == 0
     models = fit_language_models(labelled.where(~calibrating), discount, max_ngrams)
