@@ -59,11 +59,11 @@ def ngram_counts(texts: pa.Array) -> Vectors:
     points = np.insert(points, offsets, 0)
     # An n-gram belongs to the text of its second character, and the zero after a text belongs to that text.
     text = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, np.diff(offsets) + 1)
-    letter, hashes = points != 0, points[:-1] * _HASH_FACTOR
+    letter, hashes = points != 0, ~points[:-1] * _HASH_FACTOR
     keys, whole = [(text | hashes >> 32 - FEATURE_BITS)[letter[:-1]]], letter[:-1] | letter[1:]
     for n in range(2, LONGEST_NGRAM + 1):
         last = points[n - 1 :]
-        hashes = (hashes[: len(last)] + last + 1) * _HASH_FACTOR
+        hashes = (hashes[: len(last)] + last) * _HASH_FACTOR
         keys.append((text[: len(last)] | hashes >> 32 - FEATURE_BITS)[whole])
         whole = (whole & letter[n - 1 :])[:-1]
     keys = np.sort(np.concatenate(keys))
