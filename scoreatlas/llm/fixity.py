@@ -31,7 +31,7 @@ class Trees(NamedTuple):
 
     def name_of(self, replica: str) -> Column:
         """The name of the replica whose number is in a column."""
-        return F.lit(self.replicas)[F.col(replica)]
+        return F.get(F.lit(self.replicas), replica)
 
 
 def build_trees(
