@@ -7,9 +7,8 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from scoreatlas.kernels.arrays import find, offsets_of, owners, ranges, run_offsets, slices
+from scoreatlas.kernels.arrays import find, lowest_reachable, offsets_of, owners, ranges, run_offsets, slices
 from scoreatlas.llm.batches import groups
-from scoreatlas.operators.graph import lowest_reachable
 
 LINKS = "node bigint, root bigint, n_links bigint"
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from scoreatlas.storage.scratch import stage
 
-BITS_PER_ROW = 32
+# Only words that are not zero are stored, so a roomy filter costs no more than a tight one.
+BITS_PER_ROW = 256
 # The bound on what is broadcast: 32 MiB of bits, which hold 16 million hashes with 2% false hits.
 MAX_WORDS = 1 << 22
 

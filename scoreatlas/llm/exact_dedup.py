@@ -33,7 +33,8 @@ def find_duplicates(docs: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     Repeated rows count as copies of each other, other columns are ignored, and no rows give no rows.
     """
     # The serial numbers are stored, so they tell repeated rows apart in the same way on every read.
-    prints = stage(docs.select(doc_id(), _hash("text"), _digest("text"), F.monotonically_increasing_id().alias("serial")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    prints = stage(docs.select(doc_id(), _hash("text"), _digest("text"), serial))
     suspects, unique = filter_of_repeats(prints, max_words).split(prints)
 
     copies = suspects.groupBy("text_sha256").agg(

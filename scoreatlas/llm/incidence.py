@@ -46,7 +46,7 @@ def _scatter(docs: pa.RecordBatch, stripe: int, width: int, n_bands: int) -> Ite
     n_rows = np.diff(offsets)
 
     sizes = np.bincount(row, minlength=len(docs))
-    listed = pa.StructArray.from_arrays([docs["doc_id"], docs["text_hash"], sizes], ["doc_id", "text_hash", "n_shingles"])
+    listed = docs.select(["doc_id", "text_hash"]).append_column("n_shingles", pa.array(sizes)).to_struct_array()
     yield {
         "band": -1 - (mix(np.array([stripe])) % n_bands).astype(np.int64),
         "stripe": [stripe],
@@ -155,7 +155,8 @@ def shared_incidence(docs: DataFrame, width: int, threshold: Fraction, stripe_by
             for messages in _scatter(stripe, stripe["task"][0].as_py() << 24 | nth, width, n_bands):
                 yield pa.record_batch(messages).cast(schema)
 
-    texts = docs.select(doc_id(), F.xxhash64("text").alias("text_hash"), whole_text(), F.spark_partition_id().alias("task"))
+    task = F.spark_partition_id().alias("task")
+    texts = docs.select(doc_id(), F.xxhash64("text").alias("text_hash"), whole_text(), task)
     # A task that is run again must cut the same stripes, as some bands may already hold its first messages.
     sent = texts.sortWithinPartitions("doc_id", "text_hash").mapInArrow(scatter, _MESSAGE)
     by_band = sent.repartitionById(n_tasks, F.pmod("band", F.lit(n_tasks)).cast("int"))

@@ -48,9 +48,8 @@ def _distinct_rows(matrix: DataFrame, blocking: Blocking) -> DataFrame:
     )
     cost = F.greatest("n_shared", F.lit(blocking.block_entries // blocking.block_rows))
     ordered = running_totals(distinct, [], ["anchor", "n_shingles", "node"], {"rows": F.lit(1), "cost": cost})
-    return stage(
-        ordered.selectExpr(*distinct.columns, f"cost_before div {blocking.block_entries} AS block", "rows_before AS slot")
-    )
+    block = f"cost_before div {blocking.block_entries} AS block"
+    return stage(ordered.selectExpr(*distinct.columns, block, "rows_before AS slot"))
 
 
 def _visits(matrix: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
@@ -91,7 +90,8 @@ def _multiply(matrix: DataFrame, rows: DataFrame, threshold: Fraction, blocking:
         .selectExpr("node", "weight", "host", "explode(sequence(0, coalesce(n_turns, 1) - 1))", "0")
     )
     tiles = visitors.union(residents).withColumn("tile", F.expr("shiftleft(host, 24) + turn"))
-    dealt = tiles.join(matrix.select("node", "n_shingles", "columns"), "node").repartition(shuffle_partitions(rows), "tile")
+    shipped = tiles.join(matrix.select("node", "n_shingles", "columns"), "node")
+    dealt = shipped.repartition(shuffle_partitions(rows), "tile")
     return dealt.sortWithinPartitions("tile", "visiting").mapInArrow(
         lambda batches: multiply_tiles(batches, threshold, blocking.block_entries, blocking.block_rows), LINKS
     )
@@ -158,7 +158,9 @@ def drop_similar(docs: DataFrame, width: int = 5, threshold: float = 0.8, blocki
     key = F.struct("doc_id", "hash").alias("key")
     dropped = judged.where("n_links > 0").groupBy(key).agg(F.max("kept").alias("kept")).where("NOT kept")
 
-    rows = docs.select(whole_row(), doc_id(), F.when(F.col("text").rlike(WORD_PATTERN), F.xxhash64("text")).alias("hash"))
+    # Texts without words link with nothing, so they get no hash and stay even where a row is repeated.
+    text_hash = F.when(F.col("text").rlike(WORD_PATTERN), F.xxhash64("text"))
+    rows = docs.select(whole_row(), doc_id(), text_hash.alias("hash"))
     suspects, clear = filter_of(judged.where("NOT kept")).split(rows)
     survivors = top_per_group(suspects.select("row", key), ["key"], ["key"], 1).join(dropped, "key", "left_anti")
     return survivors.select("row").union(clear.select("row")).select("row.*")

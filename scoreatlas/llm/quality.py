@@ -26,7 +26,8 @@ from scoreatlas.storage.scratch import stage
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WIDTH = 5
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_non_letters")
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = (*BASE_COUNTS, "n_lines", "n_capitals", "n_non_letters")
 
 # Buckets grow by this factor, which gives quantiles within 1%. Smaller values than the least share its bucket.
 _GROWTH = 1.02
@@ -50,7 +51,6 @@ RULES = (
     Rule("word_length", "word_chars / n_words", 0.8, two_sided=True),
     Rule("symbols", "n_symbols / n_words", 0.03),
     Rule("duplicate_lines", "n_dup_lines / n_lines", 0.13),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.06),
     Rule("capitals", "n_capitals / word_chars", 0.06),
     Rule("non_letters", "n_non_letters / word_chars", 0.08),
 )
@@ -176,7 +176,7 @@ def judge_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     measures = stage(measure(docs, doc_id()))
     judged = _judge(measures, group_quartiles(sketch(measures, policy.rules), policy), policy, F.xxhash64("doc_id"))
-    return judged.select("doc_id", *COUNTS[:5], "base_failed", "kept", "failed_rules")
+    return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", "failed_rules")
 
 
 def filter_quality(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:

@@ -4,7 +4,8 @@ URL_VERDICTS = """
 WITH rules(verdict, rule_host, rule_path) AS (VALUES
     ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
     ('block', 'net', '/es/'), ('block', 'net', '/fr/')),
-parts AS (SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS url FROM pages),
+parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS url FROM pages),
 urls AS (
     SELECT row_number() OVER () AS serial, page_id, url.path AS path,
            translate(url.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host

@@ -95,5 +95,9 @@ def judge_urls(
         F.count_if(F.isnull("digest")).alias("n_rows"),
     )
     return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
-        F.col("key").alias(key), "host", "path", "ruling.rule", F.coalesce("ruling.verdict", F.lit(default)).alias("verdict")
+        F.col("key").alias(key),
+        "host",
+        "path",
+        "ruling.rule",
+        F.coalesce("ruling.verdict", F.lit(default)).alias("verdict"),
     )
