@@ -1,7 +1,8 @@
-"""Multiplying blocks of the incidence matrix with each other, inside a task."""
+"""Multiplying blocks of the incidence matrix with each other inside a task, a *panel* of rows at a time."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from itertools import combinations_with_replacement
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -14,10 +15,11 @@ LINKS = "node bigint, root bigint, n_links bigint"
 
 # A column that adds to more than one cell in this many is cheaper as part of a dense product.
 _SPARSE_LIMIT = 512
+_PANEL_ENTRIES = 1 << 17
 _DENSE_COLUMNS = 2048
 
 
-class Block(NamedTuple):
+class Panel(NamedTuple):
     """Rows of the matrix, stored by column. A row stands for ``weights`` documents that have ``sizes`` shingles."""
 
     nodes: np.ndarray
@@ -33,8 +35,9 @@ class Block(NamedTuple):
         columns = batch["columns"].flatten().to_numpy()
         order = np.argsort(columns)
         offsets = run_offsets(columns[order])
-        about = (batch[name].to_numpy() for name in ("node", "weight", "n_shingles"))
-        return cls(*about, columns[order[offsets[:-1]]], offsets, owners(_row_offsets(batch))[order])
+        nodes, weights, sizes = (batch[name].to_numpy() for name in ("node", "weight", "n_shingles"))
+        rows = owners(_row_offsets(batch))[order]
+        return cls(nodes, weights.astype(float), sizes, columns[order[offsets[:-1]]], offsets, rows)
 
     def entries(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows that have each of some columns, and how many they are per column."""
@@ -53,8 +56,8 @@ def _row_offsets(batch: pa.RecordBatch) -> np.ndarray:
     return offsets_of(batch["columns"].value_lengths().to_numpy())
 
 
-def overlaps(left: Block, right: Block) -> np.ndarray:
-    """The product of one block with the transpose of another: the number of columns that two rows share."""
+def overlaps(left: Panel, right: Panel) -> np.ndarray:
+    """The product of one panel with the transpose of another: the number of columns that two rows share."""
     shape = len(left.nodes), len(right.nodes)
     in_left, in_right = find(right.columns, left.columns)
     n_cells = np.diff(left.offsets)[in_left] * np.diff(right.offsets)[in_right]
@@ -72,30 +75,50 @@ def overlaps(left: Block, right: Block) -> np.ndarray:
     return counts
 
 
-def _links(left: Block, right: Block, threshold: Fraction) -> pa.RecordBatch:
-    """Each linked row with its number of partners and one row that it is connected to, instead of every pair."""
-    shared = overlaps(left, right)
-    linked = shared * threshold.denominator >= (left.sizes[:, None] + right.sizes - shared) * threshold.numerator
-    a, b = np.nonzero(np.triu(linked, 1) if left is right else linked)
-    nodes, b = np.concatenate((left.nodes, right.nodes)), b if left is right else b + len(left.nodes)
-    weights = np.concatenate((left.weights, right.weights))
-    n_links = (np.bincount(a, weights[b], len(nodes)) + np.bincount(b, weights[a], len(nodes))).astype(np.int64)
-    found = pa.record_batch({"node": nodes, "root": nodes[lowest_reachable(a, b, len(nodes))], "n_links": n_links})
-    return found.filter(n_links > 0)
+def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The lowest node that each is connected to, where ``left`` and ``right`` number a matrix's rows and columns."""
+    a = np.flatnonzero(linked.any(axis=1))
+    # Each row's first link already connects most of a large group. Only links that join its parts are listed.
+    roots = lowest_reachable(left[a], right[linked.argmax(axis=1)[a]], right[-1] + 1)
+    b = np.flatnonzero(linked.any(axis=0))
+    roots = lowest_reachable(roots[left[linked.argmax(axis=0)[b]]], roots[right[b]], len(roots))[roots]
+    a, b = np.nonzero(linked & (roots[left][:, None] != roots[right]))
+    return lowest_reachable(roots[left[a]], roots[right[b]], len(roots))[roots]
 
 
-def multiply_tiles(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction, block_entries: int, block_rows: int
-) -> Iterator[pa.RecordBatch]:
+def _links(left: Panel, right: Panel, threshold: Fraction) -> np.ndarray:
+    """Each linked node over one that it is connected to and its number of partners, instead of every pair."""
+    p, q = threshold.as_integer_ratio()
+    linked = overlaps(left, right) * (p + q) >= (p * left.sizes)[:, None] + p * right.sizes
+    if left is right:
+        np.fill_diagonal(linked, False)
+        nodes, n_links = left.nodes, linked @ right.weights
+    else:
+        nodes, n_links = np.append(left.nodes, right.nodes), np.append(linked @ right.weights, left.weights @ linked)
+    roots = _roots(linked, np.arange(len(left.nodes)), np.arange(len(nodes) - len(right.nodes), len(nodes)))
+    return np.array([nodes, nodes[roots], n_links.astype(np.int64)])[:, n_links > 0]
+
+
+def _merged(links: list[np.ndarray]) -> pa.RecordBatch:
+    """The links of several products, with one row per node."""
+    stacked = np.hstack(links)
+    nodes, (node, root) = np.unique(stacked[:2], return_inverse=True)
+    n_links = np.bincount(node, stacked[2], len(nodes)).astype(np.int64)
+    return pa.record_batch({"node": nodes, "root": nodes[lowest_reachable(node, root, len(nodes))], "n_links": n_links})
+
+
+def _panels(batches: Iterable[pa.RecordBatch], panel_rows: int) -> Iterator[Panel]:
+    for batch in batches:
+        yield from (Panel.of(batch[rows]) for rows in slices(_row_offsets(batch), _PANEL_ENTRIES, panel_rows))
+
+
+def multiply_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction, panel_rows: int) -> Iterator[pa.RecordBatch]:
     """Hold the block of each ``tile``, and stream the ``visiting`` rows past it. Turn 0 also pairs it with itself."""
     for _, tile in groups(batches, "tile"):
-        for visiting, parts in groups(tile, "visiting"):
-            if visiting:
-                for part in parts:
-                    for rows in slices(_row_offsets(part), block_entries, block_rows):
-                        yield _links(Block.of(part[rows]), home, threshold)
-            else:
-                residents = pa.concat_batches(list(parts))
-                home = Block.of(residents)
-                if residents["turn"][0].as_py() == 0:
-                    yield _links(home, home, threshold)
+        parts = (part for _, part in groups(tile, "visiting"))
+        residents = list(next(parts))
+        home = list(_panels(residents, panel_rows))
+        if residents[0]["turn"][0].as_py() == 0:
+            yield _merged([_links(*pair, threshold) for pair in combinations_with_replacement(home, 2)])
+        for visitors in _panels(next(parts, ()), panel_rows):
+            yield _merged([_links(visitors, panel, threshold) for panel in home])

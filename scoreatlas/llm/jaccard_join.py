@@ -6,8 +6,9 @@
    columns (Xiao et al., 2008), so a passage that many documents share brings none of them together.
 4. Tasks multiply blocks with their visitors, and keep the overlaps that reach the bound for the two sizes.
 
-A large group of near copies spreads over many blocks and tasks. All its links are counted, in dense products,
-but none is listed: a task reports only how its rows are connected.
+A large group of near copies spreads over many blocks and tasks. None of its links is listed: a task reports only
+how many each row has and how its rows are connected. Counting them all takes dense products that grow with the
+square of the group's distinct rows. Where only the groups are wanted, rows known to be connected are not compared.
 """
 
 from fractions import Fraction
@@ -26,6 +27,10 @@ from scoreatlas.operators.graph import connected_components
 from scoreatlas.operators.ranking import running_totals, top_per_group
 from scoreatlas.storage.scratch import scratch_folder, stage, workspace, write_table
 
+_NO_CROWD = -1
+# Rows that have more blocks than this to visit are a sign of a large group.
+_CROWDED_VISITS = 4
+
 
 class Blocking(NamedTuple):
     """How much a task holds at a time. None of these changes the result."""
@@ -33,23 +38,28 @@ class Blocking(NamedTuple):
     # Bytes of text per stripe of rows, and per band of columns. Larger ones pack the first shuffle more tightly.
     stripe_bytes: int = 4 << 20
     band_bytes: int = 12 << 20
-    block_rows: int = 512
-    block_entries: int = 1 << 17
+    block_rows: int = 1 << 13
+    block_entries: int = 1 << 20
+    panel_rows: int = 512
     # A block with more visitors is multiplied in several tasks.
-    visitors: int = 1 << 16
+    visitors: int = 1 << 14
 
 
-def _distinct_rows(matrix: DataFrame, blocking: Blocking) -> DataFrame:
-    """One ``node`` per pattern with its ``weight`` in documents, the ``first`` of those, its ``block`` and ``slot``."""
-    distinct = matrix.groupBy("pattern", "anchor", "n_shingles", "n_shared").agg(
+def _distinct_rows(matrix: DataFrame) -> DataFrame:
+    """One ``node`` per pattern, with its ``weight`` in documents and the ``first`` of those."""
+    return matrix.groupBy("pattern", "anchor", "n_shingles", "n_shared").agg(
         F.min("node").alias("node"),
         F.count("*").alias("weight"),
         F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash", "node")).alias("first"),
     )
+
+
+def _lay_out(rows: DataFrame, blocking: Blocking) -> DataFrame:
+    """Give rows a ``slot`` and a ``block``. Those of one ``crowd`` are known to be connected, and stay together."""
     cost = F.greatest("n_shared", F.lit(blocking.block_entries // blocking.block_rows))
-    ordered = running_totals(distinct, [], ["anchor", "n_shingles", "node"], {"rows": F.lit(1), "cost": cost})
+    ordered = running_totals(rows, [], ["crowd", "anchor", "n_shingles", "node"], {"rows": F.lit(1), "cost": cost})
     block = f"cost_before div {blocking.block_entries} AS block"
-    return stage(ordered.selectExpr(*distinct.columns, block, "rows_before AS slot"))
+    return stage(ordered.selectExpr(*rows.columns, block, "rows_before AS slot"))
 
 
 def _visits(matrix: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
@@ -59,54 +69,74 @@ def _visits(matrix: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFram
     entries = rows.join(rarest, "node").select("*", F.posexplode("rarest").alias("passed", "column"))
     # If two rows first meet in this column, the columns from here on are all that they can share.
     largest_partner = f"(n_shared - passed) * {p + q} div {p} - n_shingles"
+    one_crowd = F.expr(f"IF(min(crowd) = max(crowd), min(crowd), {_NO_CROWD})")
     teams = entries.groupBy("column", "block", F.expr("slot div 64 AS team")).agg(
         F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS int))) AS mask"),
         F.expr("min(n_shingles) AS size"),
         F.expr(f"max({largest_partner}) AS reach"),
+        one_crowd.alias("crowd"),
     )
     teams = stage(teams)
     hosts = teams.groupBy("column", F.col("block").alias("host")).agg(
-        F.min("size").alias("host_size"), F.max("reach").alias("host_reach")
+        F.min("size").alias("host_size"), F.max("reach").alias("host_reach"), one_crowd.alias("host_crowd")
     )
-    # Which of two blocks is the host alternates, so that each block of a large group hosts half of the others.
-    meetings = teams.join(hosts, "column").where(
-        "block <> host AND (block < host) = ((block + host) % 2 = 0) AND size <= host_reach AND host_size <= reach"
+    meetings = (
+        teams.join(hosts, "column")
+        .where(f"size <= host_reach AND host_size <= reach AND (crowd <> host_crowd OR crowd = {_NO_CROWD})")
+        # Which of two blocks is the host alternates, so that each block of a large group hosts half of the others.
+        .where("block <> host AND (block < host) = ((block + host) % 2 = 0)")
     )
     return stage(meetings.groupBy("block", "team", "host").agg(F.bit_or("mask").alias("mask")))
 
 
-def _multiply(matrix: DataFrame, rows: DataFrame, threshold: Fraction, blocking: Blocking) -> DataFrame:
-    visits = _visits(matrix, rows, threshold)
+def _multiply(matrix: DataFrame, rows: DataFrame, visits: DataFrame, bound: Fraction, blocking: Blocking) -> DataFrame:
     turns = visits.groupBy("host").agg(F.expr(f"ceil(sum(bit_count(mask)) / {blocking.visitors}) AS n_turns"))
     visitors = (
         rows.withColumn("team", F.expr("slot div 64"))
         .join(visits.join(turns, "host"), ["block", "team"])
         .where("getbit(mask, CAST(slot % 64 AS int)) = 1")
-        .selectExpr("node", "weight", "host", "pmod(xxhash64(node), n_turns) AS turn", "1 AS visiting")
+        .selectExpr("node", "slot", "weight", "host", "pmod(xxhash64(node), n_turns) AS turn", "1 AS visiting")
     )
     residents = (
         rows.withColumnRenamed("block", "host")
         .join(turns, "host", "left")
-        .selectExpr("node", "weight", "host", "explode(sequence(0, coalesce(n_turns, 1) - 1))", "0")
+        .selectExpr("node", "slot", "weight", "host", "explode(sequence(0, coalesce(n_turns, 1) - 1))", "0")
     )
     tiles = visitors.union(residents).withColumn("tile", F.expr("shiftleft(host, 24) + turn"))
     shipped = tiles.join(matrix.select("node", "n_shingles", "columns"), "node")
     dealt = shipped.repartition(shuffle_partitions(rows), "tile")
-    return dealt.sortWithinPartitions("tile", "visiting").mapInArrow(
-        lambda batches: multiply_tiles(batches, threshold, blocking.block_entries, blocking.block_rows), LINKS
-    )
+    ordered = dealt.sortWithinPartitions("tile", "visiting", "slot")
+    return stage(ordered.mapInArrow(lambda batches: multiply_tiles(batches, bound, blocking.panel_rows), LINKS))
+
+
+def _links(matrix: DataFrame, rows: DataFrame, bound: Fraction, blocking: Blocking, count_all: bool) -> DataFrame:
+    """All links or, without ``count_all``, enough of them to give the same components."""
+    visits = _visits(matrix, rows, bound)
+    if count_all or visits.groupBy("block", "team").count().where(F.col("count") > _CROWDED_VISITS).isEmpty():
+        return _multiply(matrix, rows, visits, bound, blocking)
+    # Two visits per row are enough to connect most of a large group. Its rows then need not meet each other again.
+    first_visits = top_per_group(visits, ["block", "team"], [F.bit_count("mask").desc(), "host"], 2)
+    scouted = _multiply(matrix, rows, first_visits, bound, blocking)
+    groups = _components(scouted).toDF("node", "crowd")
+    large = groups.groupBy("crowd").count().where(F.col("count") > blocking.panel_rows)
+    rows = rows.drop("crowd", "block", "slot").join(groups.join(large, "crowd", "left_semi"), "node", "left")
+    rows = _lay_out(rows.fillna(_NO_CROWD, "crowd"), blocking)
+    return scouted.union(_multiply(matrix, rows, _visits(matrix, rows, bound), bound, blocking))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("node <> root").select("node", "root").distinct())
 
 
 def _linked_patterns(rows: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
     """For each pattern with links: their number per document, and the ``leader`` and size of its component."""
     p, q = threshold.as_integer_ratio()
     to_own_kind = f"IF({q} * n_shared >= {p} * (2 * n_shingles - n_shared), weight - 1, 0)"
-    components = connected_components(links.where("node <> root").select("node", "root").distinct())
     linked = stage(
         rows.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .withColumn("n_links", F.expr(f"coalesce(n_links, 0) + {to_own_kind}"))
         .where("n_links > 0")
-        .join(components, "node", "left")
+        .join(_components(links), "node", "left")
         .selectExpr("pattern", "weight", "first", "n_links", "coalesce(component, node) AS component")
     )
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"), F.sum("weight").alias("component_size"))
@@ -114,7 +144,7 @@ def _linked_patterns(rows: DataFrame, links: DataFrame, threshold: Fraction) ->
     return led.select("pattern", "n_links", "leader", "component_size")
 
 
-def _join(docs: DataFrame, width: int, threshold: float, blocking: Blocking) -> DataFrame:
+def _join(docs: DataFrame, width: int, threshold: float, blocking: Blocking, count_all: bool) -> DataFrame:
     bound = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < bound <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
@@ -123,8 +153,8 @@ def _join(docs: DataFrame, width: int, threshold: float, blocking: Blocking) ->
         every_row = shared_incidence(docs, width, bound, blocking.stripe_bytes, blocking.band_bytes)
         every_row = stage(every_row, compression="zstd")
         matrix = every_row.where("n_shared > 0")
-        rows = _distinct_rows(matrix, blocking)
-        patterns = _linked_patterns(rows, stage(_multiply(matrix, rows, bound, blocking)), bound)
+        rows = _lay_out(_distinct_rows(matrix).withColumn("crowd", F.lit(_NO_CROWD)), blocking)
+        patterns = _linked_patterns(rows, _links(matrix, rows, bound, blocking, count_all), bound)
         joined = join_salted(matrix, patterns, "pattern", F.xxhash64("node"), "left")
         documents = joined.unionByName(every_row.where("n_shared = 0"), allowMissingColumns=True).selectExpr(
             "doc_id",
@@ -149,12 +179,12 @@ def find_similar(docs: DataFrame, width: int = 5, threshold: float = 0.8, blocki
     copies. A null ``doc_id`` names a component only if it has no other. Further columns are ignored, and no
     rows give no rows.
     """
-    return _join(docs, width, threshold, blocking).drop("text_hash")
+    return _join(docs, width, threshold, blocking, count_all=True).drop("text_hash")
 
 
 def drop_similar(docs: DataFrame, width: int = 5, threshold: float = 0.8, blocking: Blocking = Blocking()) -> DataFrame:
     """The rows that :func:`find_similar` keeps, with all their columns. Only texts that may go are shuffled."""
-    judged = _join(docs, width, threshold, blocking).withColumnRenamed("text_hash", "hash")
+    judged = _join(docs, width, threshold, blocking, count_all=False).withColumnRenamed("text_hash", "hash")
     key = F.struct("doc_id", "hash").alias("key")
     dropped = judged.where("n_links > 0").groupBy(key).agg(F.max("kept").alias("kept")).where("NOT kept")
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from scoreatlas.llm.block_product import Block, overlaps
+from scoreatlas.llm.block_product import Panel, overlaps
 from scoreatlas.llm.jaccard_join import Blocking, drop_similar, find_similar
 from tests.llm.corpus import (
     documents,
@@ -23,7 +23,7 @@ from tests.llm.corpus import (
 )
 from tests.support.compare import stored_rows
 
-TINY = Blocking(stripe_bytes=3000, band_bytes=10_000, block_rows=8, block_entries=600, visitors=16)
+TINY = Blocking(stripe_bytes=3000, band_bytes=10_000, block_rows=8, block_entries=600, panel_rows=3, visitors=16)
 
 
 def plain_join(rows, width=5, threshold=Fraction(4, 5)):
@@ -60,7 +60,7 @@ def test_a_block_product_counts_shared_columns(density):
 
     def block(matrix):
         about = dict.fromkeys(("node", "weight", "n_shingles"), np.arange(len(matrix)))
-        return Block.of(pa.record_batch(about | {"columns": [np.flatnonzero(row) for row in matrix]}))
+        return Panel.of(pa.record_batch(about | {"columns": [np.flatnonzero(row) for row in matrix]}))
 
     assert np.array_equal(overlaps(block(left), block(right)), left.astype(float) @ right.T)
 
@@ -80,10 +80,11 @@ def test_the_given_documents_against_all_pairs(spark):
     assert Counter(tuples(find_similar(spark.read.parquet(f"{folder}/documents.parquet")))) == Counter(plain_join(rows))
 
 
-def test_one_row_of_each_component_stays(spark, capsys):
+@pytest.mark.parametrize("blocking", [Blocking(), TINY])
+def test_one_row_of_each_component_stays(spark, capsys, blocking):
     rows = [*awkward_corpus(), (2, ""), (2, "")]
     docs = with_clashing_columns(documents(spark, rows))
-    kept = drop_similar(docs)
+    kept = drop_similar(docs, blocking=blocking)
     assert kept.schema == docs.schema and not re.search("NestedLoop|Cartesian", plan_of(kept, capsys))
     expected = [row[:2] for row, verdict in zip(rows, plain_join(rows)) if verdict[-1]]
     assert Counter(tuples(kept, "doc_id", "text")) == Counter(expected)
