@@ -2,8 +2,12 @@
 
 Each stage takes all that the one before it kept, and its result is stored as Parquet before the next begins. All
 but the last return the columns they are given, whatever those are, and all turn no rows into no rows.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,9 @@ from scoreatlas.llm.quality import filter_quality
 from scoreatlas.llm.queries import PACKING_END_ID, PACKING_TOKENIZER, SOURCE_WEIGHTS
 from scoreatlas.llm.tables import read_table
 from scoreatlas.llm.tokens import tokenizer_file
-from scoreatlas.storage.scratch import stage
+from scoreatlas.session import build_session
+from scoreatlas.storage.scratch import stage, workspace
+from scoreatlas.storage.versions import publish_table, require_version
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Publish the packed pieces of a corpus, release the scratch data, and print where the pieces are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder to publish the packed pieces in")
+    folders, spark = parser.parse_args(), build_session("corpus_pipeline")
+    with workspace(spark):
+        publish_table(run(spark, folders.data_dir), folders.output)
+    print(require_version(folders.output).path)
+
+
+if __name__ == "__main__":
+    main()
