@@ -10,14 +10,16 @@ from tests.llm.test_packing import assert_every_id_is_packed_once, sequence_leng
 from tests.support.compare import rows_of
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+def test_every_stage_takes_effect(spark, tmp_path, monkeypatch, capsys):
     good = [(n, prose(n, 100), "en", "large" if n < 50 else "small") for n in range(60)]
     junk = [(100, "too short", "en", "small"), (101, prose(101, 100).replace(" ", "### "), "en", "small")]
     copies = [(200, good[50][1], "en", "small"), (201, edited(good[51][1], 0, 1), "en", "small")]
     rows = [dict(zip(DOCUMENTS.names, row)) for row in good + junk + copies]
     pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), tmp_path / "documents.parquet")
 
-    pieces = rows_of(corpus_pipeline.run(spark, str(tmp_path)))
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "packed")])
+    corpus_pipeline.main()
+    pieces = rows_of(spark.read.parquet(capsys.readouterr().out.splitlines()[-1]))
     taken = Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0)
     # The small source would get two thirds of 6,000 words, but stops at three times its 1,000.
     assert {doc_id: n for doc_id, n in taken.items() if doc_id >= 50} == dict.fromkeys([*range(51, 60), 200], 3)
