@@ -16,6 +16,7 @@ from scoreatlas.operators.pooling import MIN_HEAD_COUNT, pool_regions
 from scoreatlas.operators.profiles import merge_totals, profile_of_totals, round_composite, score_totals
 from scoreatlas.operators.ranking import top_per_group
 from scoreatlas.operators.validation import validate_boundaries
+from scoreatlas.operators.vertices import replace_geometry
 from scoreatlas.plans.common import cities, city_scores, cohort, landed_files, score_maps, scores_of_totals, states
 from scoreatlas.sources.shapefiles import read_boundaries
 from scoreatlas.storage.scratch import stage
@@ -79,10 +80,25 @@ def pool_small_cities(spark: SparkSession, data_dir: str, minimum: int = MIN_HEA
     return pooled.join(shown, "area_id", "left").select(*pooled.columns, f"area_{COMPOSITE}")
 
 
+def _surveyed_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    sheets = landed_files(spark, data_dir, "shape_files").where(F.col("file_path").startswith(CITY_LAYERS))
+    return read_boundaries(sheets).features.drop("nome")
+
+
 def boundary_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The area weights that carry statistics from the shapefiles' cities to the stored city boundaries."""
-    sheets = landed_files(spark, data_dir, "shape_files").where(F.col("file_path").startswith(CITY_LAYERS))
-    return overlay(read_boundaries(sheets).features.drop("nome"), cities(spark, data_dir, spread=True).drop("nome"))
+    return overlay(_surveyed_cities(spark, data_dir), cities(spark, data_dir, spread=True).drop("nome"))
+
+
+def resurveyed_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored city features with the lines of the shapefiles' survey, to redraw a map without changing its keys.
+
+    Each takes the geometry of the surveyed feature with its code that overlaps it most, or null if none does.
+    """
+    surveyed, stored = _surveyed_cities(spark, data_dir), cities(spark, data_dir)
+    matches = overlay(surveyed, cities(spark, data_dir, spread=True).drop("nome")).where("code = geocodigo")
+    best = top_per_group(matches, ["fid"], [F.round("target_share", 9).desc(), "source", "record_no"], 1)
+    return replace_geometry(stored, best.join(surveyed, ["source", "record_no"]))
 
 
 def locate_cities_in_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from scoreatlas.operators.overlay import overlay
 from scoreatlas.plans import spatial
-from tests.support.builders import box, features, ring, square
+from tests.support.builders import box, features, ring, shapefile, square, write_tables
 from tests.support.compare import rows_of, stored_files, stored_rows
 from tests.support.plain_files import boundary_features
 from tests.support.plain_geometry import is_inside, rings_of, segments_of
@@ -87,3 +87,13 @@ def test_the_crosswalk_weighs_every_overlapping_pair_of_cities(spark, data_dir):
     targets = {(row["fid"], row["geocodigo"]): row["geometry"] for row in stored_rows(data_dir, "city_boundaries")}
     rows = [tuple(row.values()) for row in rows_of(spatial.boundary_crosswalk(spark, data_dir))]
     assert {(row[:3], row[3:5]): list(row[5:]) for row in rows} == plain_overlay(sources, targets)
+
+
+def test_a_city_takes_the_surveyed_outline_with_its_code_that_overlaps_it_most(spark, tmp_path):
+    outlines = [[box(0.9, 0, 2, 1)], [box(0, 0, 0.9, 1)], [box(0, 0, 1, 1)]]
+    sheet = shapefile("municipios/sheet", outlines, {"GEOCODIGO": ["a", "a", "b"]})
+    stored = [(1, "a", "A", square(0, 0)), (2, "b", "B", square(5, 5))]
+    redrawn = spatial.resurveyed_cities(
+        spark, write_tables(tmp_path, shape_files=sheet.items(), city_boundaries=stored)
+    )
+    assert {row["nome"]: row["geometry"] for row in rows_of(redrawn)} == {"A": [outlines[1]], "B": None}
