@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from scoreatlas.jobs.inputs import ingest_microdata
+from scoreatlas.jobs.inputs import ingest_boundaries, ingest_microdata
 from scoreatlas.jobs.interactive_maps import build_interactive_maps
 from scoreatlas.jobs.static_maps import build_static_maps
 from scoreatlas.session import build_session
@@ -29,6 +29,12 @@ def ingest(spark: SparkSession, csv_folder: str, output: str) -> None:
     print(require_version(f"{output}/candidates").path)
 
 
+def boundaries(spark: SparkSession, shape_folder: str, output: str) -> None:
+    """load shapefiles, with all their attributes, into the tables under OUTPUT/boundaries"""
+    ingest_boundaries(spark, shape_folder, output, "boundaries")
+    print(require_version(f"{output}/boundaries").path)
+
+
 def static_maps(spark: SparkSession, csv_folder: str, shape_folder: str, output: str) -> None:
     """save the tables behind the printed city and state maps"""
     build_static_maps(spark, csv_folder, shape_folder, output)
@@ -50,6 +56,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
 COMMANDS = {
     extract: ("archive_folder", "output"),
     ingest: ("csv_folder", "output"),
+    boundaries: ("shape_folder", "output"),
     static_maps: ("csv_folder", "shape_folder", "output"),
     interactive_maps: ("archive_folder", "shape_folder", "output"),
     query: ("name", "data_dir", "output"),

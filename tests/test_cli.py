@@ -1,7 +1,7 @@
 """The command line."""
 
 from scoreatlas.cli import main
-from tests.support.builders import archive, candidate, delimited, write_files, write_tables
+from tests.support.builders import archive, box, candidate, delimited, shapefile, write_files, write_tables
 
 
 def printed_table(spark, capsys):
@@ -16,6 +16,13 @@ def test_archives_are_extracted_and_ingested(spark, tmp_path, capsys):
     assert printed_table(spark, capsys).select("file_path", "nu_nota_mt").collect() == [("data/a.csv", 512.5)]
 
 
+def test_shapefiles_are_loaded(spark, tmp_path, capsys):
+    shapes = write_files(tmp_path / "shapes", shapefile("lakes", [[box(0, 0, 1, 1)]], {"DEPTH": ["12"]}))
+    main(["boundaries", shapes, str(tmp_path / "tables")])
+    stored = spark.read.parquet(capsys.readouterr().out.splitlines()[-1] + "/features")
+    assert stored.select("attributes", "status").collect() == [([("DEPTH", "C", "12")], "no_crs")]
+
+
 def test_a_stored_result_outlives_the_scratch_data_behind_it(spark, tmp_path, capsys):
     tables = write_tables(tmp_path, microdata=[candidate(1, "001", "AA"), candidate(2, "002", "AA", 600)])
     main(["query", "rankings.candidate_ranks", tables, str(tmp_path / "ranks")])
