@@ -5,25 +5,27 @@ the ids of each piece are remembered. A tokenizer that merges across such cuts i
 """
 
 import os
+from array import array
 from collections.abc import Callable
 from itertools import batched
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from scoreatlas.kernels.arrays import from_binary, to_binary
-from scoreatlas.llm.words import in_range
+from scoreatlas.kernels.arrays import from_binary, offsets_of, ranges, to_binary
+from scoreatlas.llm.words import Spans, hash_spans, in_range
 
 # In a DataFrame, ids are one binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 ENCODE_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_LENGTH = 48
+# Words are remembered by their 64-bit hash, one per slot, with their ids in a pool: about 100 MB in all.
+_ENTRY = np.dtype([("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
+_TABLE_SLOTS = 1 << 22
+_POOL_IDS = 1 << 23
 # Has every kind of place at which texts are cut.
 _SAMPLE = " It's a test,\tof  words.\n\nAnd 1,234.5 more...\r\n ΟΔΟΣ. é, é  　\n中文 'll.'s a.b,c (x)\n\n "
 
@@ -51,10 +53,13 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._forget()
         self._space_endings = _space_endings()
         self.by_word = True
-        self.by_word = self.encode(pa.array([_SAMPLE]), 0)[0][:-1].tobytes() == self._ids([_SAMPLE])[0]
+        self.by_word = self.encode(pa.array([_SAMPLE]), 0)[0][:-1].tolist() == self._tokenize([_SAMPLE])[0].tolist()
+
+    def _forget(self) -> None:
+        self._table, self._pool = np.zeros(_TABLE_SLOTS, _ENTRY), np.empty(0, ID_TYPE)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Between texts, where white space begins, and between an ASCII letter and a comma or full stop."""
@@ -65,28 +70,38 @@ class Encoder:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        for unknown in batched([at for at, ids in enumerate(found) if ids is None], 64):
-            encodings = self._tokenizer.encode_batch_fast([words[at] for at in unknown], add_special_tokens=False)
-            for at, encoding in zip(unknown, encodings):
-                found[at] = pack(f"<{len(encoding)}I", *encoding.ids)
-                if len(words[at]) <= _REMEMBERED_LENGTH:
-                    self._known[words[at]] = found[at]
-        return found
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, and how many each has."""
+        ids, sizes = array("I"), []
+        for some in batched(words, 32):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                sizes.append(len(encoding))
+        return np.array(ids, ID_TYPE), np.array(sizes, np.int64)
+
+    def _look_up(self, data: np.ndarray, words: Spans) -> np.ndarray:
+        """Each word's entry: where its ids lie in the pool. Words that are not there yet are added."""
+        if len(self._pool) > _POOL_IDS:
+            self._forget()
+        hashes = hash_spans(data, words)
+        entries = self._table.take(hashes.view(np.int64) & _TABLE_SLOTS - 1)
+        missed = np.flatnonzero(entries["hash"] != hashes)
+        _, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        new, spelled = missed[firsts], to_binary(data, np.append(words.starts, len(data))).view(pa.string())
+        ids, sizes = self._tokenize(spelled.take(new).to_numpy(zero_copy_only=False).tolist())
+        added = np.rec.fromarrays((hashes[new], len(self._pool) + offsets_of(sizes)[:-1], sizes), _ENTRY)
+        self._pool = np.append(self._pool, ids)
+        self._table[hashes[new] % _TABLE_SLOTS], entries[missed] = added, added[which]
+        return entries
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offsets of the texts among them."""
         data, offsets = from_binary(texts)
         cuts = self._cuts(data, offsets) if self.by_word else np.unique(offsets)
-        words = to_binary(data, cuts).view(pa.string()).dictionary_encode()
-        ids_of_word = pa.array([*self._ids(words.dictionary.to_pylist()), pack("<I", end_id)], pa.large_binary())
-        first_words = np.searchsorted(cuts, offsets)
-        spelled = np.insert(words.indices.to_numpy(), first_words[1:], len(words.dictionary))
-        ids, word_offsets = from_binary(ids_of_word.take(spelled), ID_TYPE)
-        return ids, word_offsets[first_words + np.arange(len(offsets))]
+        words = Spans(cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets))
+        entries = self._look_up(data, words)
+        ids, offsets = self._pool[ranges(entries["start"], entries["size"])], offsets_of(entries["size"])[words.offsets]
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
 def task_encoder(spark: SparkSession, tokenizer: str, end_id: int) -> Encode:
