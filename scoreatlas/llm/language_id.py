@@ -108,14 +108,14 @@ def _spherical_kmeans(vectors: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]
 def fit_languages(
     docs: DataFrame, n_centroids: int = 4, sample_size: int = 1000, coverage: float = 0.995, seed: int = 0
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of the documents that have a language and a letter.
+    """Learn from the ``text`` and ``lang`` of the documents that have a language.
 
     Document frequencies count all of them. A language's centroids are fitted, in one task, on a seeded sample
-    of at most ``sample_size`` of its documents. Its radius is the cosine distance that holds ``coverage`` of
-    that sample. Without any such document, the model knows no language.
+    of at most ``sample_size`` of its documents that have a letter. Its radius is the cosine distance that holds
+    ``coverage`` of that sample. Without any such document, the model knows no language.
     """
-    known = docs.select("lang", whole_text(), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
-    known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
+    known = docs.dropna(subset="lang").select("lang", whole_text(), draw)
     counts = dict(known.groupBy("lang").count().orderBy("lang").head(MAX_CENTROIDS + 1))
     if len(counts) * n_centroids > MAX_CENTROIDS:
         raise ValueError(f"There are too many languages for {n_centroids} centroids each; the limit is {MAX_CENTROIDS}")
@@ -133,7 +133,7 @@ def fit_languages(
     numbered = known.withColumn("language", (F.array_position(F.lit(languages).cast("array<string>"), known.lang) - 1))
     # Only about twice the sample is shuffled.
     rate = F.lit([2 * sample_size / n for n in counts.values()]).cast("array<double>")[F.col("language").cast("int")]
-    likely = numbered.where(F.col("draw") / 2.0**64 + 0.5 <= rate)
+    likely = numbered.where(F.col("draw") / 2.0**64 + 0.5 <= rate).where(F.col("text").rlike(r"\p{L}"))
     sample = top_per_group(likely, ["language"], ["draw"], sample_size).sortWithinPartitions("language", "draw")
     fitted = sample.select("language", "text").mapInArrow(cluster, "language bigint, radius double, centroid binary")
     fitted = fitted.toArrow().sort_by("language")
