@@ -56,8 +56,12 @@ def nonnegative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.ndar
             break
         free = np.append(free, gains.argmax())
         while True:
-            columns = matrix[:, free]
-            best, now = np.linalg.solve(columns.T @ columns, target @ columns), solution[free]
+            columns, now = matrix[:, free], solution[free]
+            try:
+                best = np.linalg.solve(columns.T @ columns, target @ columns)
+            except np.linalg.LinAlgError:
+                # The new column depends on the others, so what it seemed to gain was rounding error.
+                return solution
             if (best >= 0).all():
                 solution[free] = best
                 break
