@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"([a-z][a-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
@@ -21,8 +22,11 @@ def qualified(folder: str) -> str:
     """
     if _URI.fullmatch(folder):
         return folder
-    spark = SparkSession.getActiveSession()
-    default = spark.sql("SET fs.defaultFS").first().value if spark else "file:///"
+    try:
+        spark = SparkSession.active()
+    except PySparkRuntimeError:
+        return os.path.abspath(folder)
+    default = spark.sql("SET fs.defaultFS").first().value
     if default.startswith("file:"):
         return os.path.abspath(folder)
     if not folder.startswith("/"):

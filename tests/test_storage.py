@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from scoreatlas.jobs.steps import concurrently
 from scoreatlas.storage.filesystem import Folder, path_of, qualified
 from scoreatlas.storage.scratch import SHARED_FOLDER_SETTING, shared_folder, stage, workspace
 from scoreatlas.storage.versions import current_version, new_part, new_version, superseded_versions
@@ -62,6 +63,7 @@ def test_a_path_without_a_scheme_is_on_the_file_system_that_spark_uses(spark):
     spark.conf.set("fs.defaultFS", "hdfs://name:8020/")
     try:
         assert [qualified(path) for path in ("/data/out", "s3a://b/c")] == ["hdfs://name:8020/data/out", "s3a://b/c"]
+        assert concurrently(spark, lambda: qualified("/in")) == ["hdfs://name:8020/in"]
         with pytest.raises(ValueError, match="absolute path"):
             current_version("out")
     finally:
@@ -69,7 +71,7 @@ def test_a_path_without_a_scheme_is_on_the_file_system_that_spark_uses(spark):
 
 
 def test_a_growing_output_keeps_few_parts_and_rewrites_little(tmp_path):
-    folder, n_written = str(tmp_path), 0
+    folder, n_written = f"file:{tmp_path}", 0
     for number in range(200):
         with new_part(folder) as (path, merged):
             content = b"".join(Folder(part).read("data") for part in merged) + bytes([number])
