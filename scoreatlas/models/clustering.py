@@ -44,34 +44,44 @@ def _add_centres(points: DataFrame, centres: Centres, k: int) -> Centres:
     return centres
 
 
-def k_means(table: DataFrame, features: Sequence[str], order: Sequence[Column | str], k: int = 5) -> DataFrame:
-    """Add ``type_no`` and the ``centre_distance`` to the mean of that type.
-
-    Types are numbered by the ascending sum of their centre. There are ``k``, or one per distinct point
-    if those are fewer. ``order`` gives the starting groups and should tell all rows apart.
-    """
-    ordered = running_totals(table.dropna(subset=list(features)), [], order)
-    small, spare = f"(rows_total DIV {k})", f"(rows_total % {k})"
-    group = f"""IF(rows_before < {spare} * ({small} + 1),
-        rows_before DIV ({small} + 1),
-        (rows_before - {spare}) DIV {small})"""
-    points = stage(ordered.select(*table.columns, F.array(*features).alias("point"), F.expr(f"int({group}) AS type")))
+def _lloyd(points: DataFrame, dimensions: int, k: int) -> tuple[Column, list[Row]]:
+    """The expression that gives a point its final type, and the means of those types."""
     k = points.select("point").distinct().limit(k).count()
-
     assignment = F.col("type")
-    means = _means(points, len(features), F.lit(True))
+    means = _means(points, dimensions, F.lit(True))
     tried = []
     # Only rounding can bring centres back, among points that differ in their last bits.
     while (centres := [mean.centre for mean in means]) not in tried:
         tried.append(centres)
         following = _nearest(_add_centres(points, centres, k))
         reassigned = points.select("point", assignment.alias("earlier"), following.alias("type"))
-        next_means = _means(reassigned, len(features), F.expr("type <> earlier"))
+        next_means = _means(reassigned, dimensions, F.expr("type <> earlier"))
         settled = sum(mean.moved for mean in next_means) <= MAX_MISPLACED * sum(mean.size for mean in next_means)
         if settled and len(means) == k:
             break
         assignment, means = following, next_means
+    return assignment, means
+
+
+def k_means(table: DataFrame, features: Sequence[str], order: Sequence[Column | str], k: int = 5) -> DataFrame:
+    """Add ``type_no`` and the ``centre_distance`` to the mean of that type.
+
+    Types are numbered by the ascending sum of their centre. There are ``k``, or one per distinct point
+    if those are fewer. ``order`` gives the starting groups and should tell all rows apart.
+    """
+    ordered = running_totals(table.dropna(subset=list(features)), [], order)
+    small, spare = f"(rows_total DIV {k})", f"(rows_total % {k})"
+    group = f"""IF(rows_before < {spare} * ({small} + 1),
+        rows_before DIV ({small} + 1),
+        (rows_before - {spare}) DIV {small})"""
+    points = stage(ordered.select(*table.columns, F.array(*features).alias("point"), F.expr(f"int({group}) AS type")))
+    held = points.select("point", "type").persist()
+    try:
+        assignment, means = _lloyd(held, len(features), k)
+    finally:
+        held.unpersist()
 
+    centres = [mean.centre for mean in means]
     type_no = F.array_position(F.lit([mean.type for mean in means]).cast("array<int>"), assignment).cast("int")
     distance = F.expr(f"sqrt({_squared_distances(centres)}[type_no - 1]) AS centre_distance")
     return points.withColumn("type_no", type_no).select(*table.columns, "type_no", distance)

@@ -26,6 +26,9 @@ MAX_PASSES = 1000
 _MEMORY = 20
 # Log odds move by a limited step, and are reported short of where a probability would round to 0 or 1.
 _MAX_STEP, _MAX_LOG_ODDS = 4.0, 30.0
+# A category whose rows all agree has no finite best log odds. A faint ridge gives it some, and a logistic fit also
+# ends when so many steps together gain less than this share of the loss.
+_RIDGE, _STALL_STEPS, _STALL_GAIN = 3e-6, 20, 1e-5
 
 
 class _Slopes(NamedTuple):
@@ -36,6 +39,10 @@ class _Slopes(NamedTuple):
     diagonal: np.ndarray
     block: np.ndarray
 
+    def with_ridge(self, effects: np.ndarray) -> "_Slopes":
+        ridge = effects @ effects / 2, effects, 1, np.eye(len(self.block))
+        return _Slopes(*(part + _RIDGE * added for part, added in zip(self, ridge)))
+
 
 def _with_codes(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Add ``codes``: the numbers of a cell's categories, which count from 0 by descending number of rows."""
@@ -78,7 +85,8 @@ def _measure(cells: DataFrame, effects: np.ndarray, logistic: bool, n_common: in
     partial = cells.select("codes", "n", "total").mapInArrow(add_up, "place bigint, amount double")
     places, amounts = partial.groupBy("place").sum("amount").toArrow().columns
     loss, *others, block = np.split(np.bincount(places.to_numpy(), amounts.to_numpy(), sections[-1]), sections[:-1])
-    return _Slopes(loss[0], *others, block.reshape(n_common, n_common))
+    slopes = _Slopes(loss[0], *others, block.reshape(n_common, n_common))
+    return slopes.with_ridge(effects) if logistic else slopes
 
 
 def _direction(here: _Slopes, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -97,16 +105,20 @@ def _direction(here: _Slopes, history: Sequence[tuple[np.ndarray, np.ndarray]])
     return -direction
 
 
-def _minimise(measure: Callable[[np.ndarray], _Slopes], size: int, tolerance: float, max_step: float) -> np.ndarray:
+def _minimise(measure: Callable[[np.ndarray], _Slopes], size: int, tolerance: float, logistic: bool) -> np.ndarray:
     """The effects at which a further step promises to lower the loss by less than ``tolerance``."""
-    effects, history, step = np.zeros(size), deque(maxlen=_MEMORY), None
+    effects, step = np.zeros(size), None
     here = measure(effects)
+    # Earlier steps only have to make up for the categories that the exact block leaves out.
+    history, losses = deque(maxlen=min(_MEMORY, size - len(here.block))), deque([np.inf], maxlen=_STALL_STEPS)
     for _ in range(MAX_PASSES):
         if step is None:
             step = _direction(here, history)
-            if -step @ here.gradient <= tolerance:
+            if -step @ here.gradient <= tolerance or logistic and losses[0] < here.loss * (1 + _STALL_GAIN):
                 return effects
-            step /= max(1, np.abs(step).max() / max_step)
+            losses.append(here.loss)
+            if logistic:
+                step /= max(1, np.abs(step).max() / _MAX_STEP)
         there = measure(effects + step)
         descent, ascent = -step @ here.gradient, step @ there.gradient
         # Near the end, the slopes show an overshoot that the losses are too close to show.
@@ -123,15 +135,14 @@ def fit_additive(
     cells: DataFrame, factors: Sequence[str], logistic: bool = False, n_common: int = COMMON_CATEGORIES
 ) -> DataFrame:
     """The ``fitted`` value of every cell. Null is a category like any other."""
-    # Least squares ends with fitted values right to about ten digits, and the likelihood within 1e-8 a row.
-    tolerance = "1e-8 * sum(n)" if logistic else "1e-21 * sum(pow(total, 2) / n)"
+    # Least squares ends with fitted values right to about ten digits, and the likelihood within 1e-10 a row.
+    tolerance = "1e-10 * sum(n)" if logistic else "1e-21 * sum(pow(total, 2) / n)"
     cells, (size, tolerance) = stage_measured(
         _with_codes(cells, factors), F.expr(f"(max(array_max(codes)) + 1, {tolerance})")
     )
     effects = np.empty(0)
     if size:
-        max_step = _MAX_STEP if logistic else np.inf
-        effects = _minimise(lambda at: _measure(cells, at, logistic, min(n_common, size)), size, tolerance, max_step)
+        effects = _minimise(lambda at: _measure(cells, at, logistic, min(n_common, size)), size, tolerance, logistic)
 
     def predict(codes: pa.Array) -> pa.Array:
         linear = effects[_codes(codes)].sum(axis=0)
