@@ -39,7 +39,7 @@ def unpacked_records(spark: SparkSession, archive_folder: str, report_path: str)
     """:func:`raw_records` of the data files in a folder of archives. Unreadable archives are reported."""
     unpacked = scratch_folder(spark, "unpacked")
     manifest = unpack_archives(list_files(spark, archive_folder), unpacked)
-    report(manifest.where("status = 'unreadable'"), "Unreadable archives", report_path)
+    report(manifest.where("status = 'unreadable'").drop("path", "charset"), "Unreadable archives", report_path)
     return raw_records(stage(unpacked_data_files(manifest, unpacked)))
 
 
