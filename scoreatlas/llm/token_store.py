@@ -22,7 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreatlas.kernels.arrays import offsets_of, ranges, slices, to_binary
@@ -32,7 +32,8 @@ from scoreatlas.llm.hashing import mix
 from scoreatlas.llm.perfect_hash import DISPLACEMENT, bucket_count, bucket_of, slot_of
 from scoreatlas.llm.skew import shuffle_partitions
 from scoreatlas.llm.tables import doc_id, whole_text
-from scoreatlas.llm.tokens import ENCODE_BYTES, ID_TYPE, Encode, largest_id, task_encoder
+from scoreatlas.llm.tokens import ID_TYPE, Encode, largest_id, task_encoder
+from scoreatlas.operators.ranking import running_totals
 from scoreatlas.storage.filesystem import Folder
 from scoreatlas.storage.scratch import stage
 from scoreatlas.storage.versions import new_version, require_version
@@ -45,7 +46,8 @@ PART_KEYS = 1 << 19
 _HEADER_BYTES = 8
 _READ_IDS = 1 << 20
 _KEYS = "doc_id bigint, copy bigint"
-_PLACES = f"{_KEYS}, shard bigint, offset bigint, n_tokens bigint"
+_PLACE = "shard bigint, offset bigint, n_tokens bigint"
+_WRITTEN = f"doc_id bigint, {_PLACE}"
 
 
 def _shard_name(shard: int) -> str:
@@ -111,7 +113,7 @@ class TokenStore(NamedTuple):
         copy = F.coalesce(F.col("copy") if "copy" in keys.columns else F.lit(0), F.lit(0)).cast("long")
         wanted = _with_parts(keys.select(doc_id(), copy.alias("copy")).distinct(), self.n_parts)
         by_part = wanted.repartitionById(shuffle_partitions(keys), "part").sortWithinPartitions("part")
-        places = by_part.mapInArrow(self._locate, _PLACES)
+        places = by_part.mapInArrow(self._locate, f"{_KEYS}, {_PLACE}")
         by_shard = places.repartitionById(max(len(self.shard_starts), 1), F.col("shard").cast("int"))
         documents = f"{_KEYS}, start bigint, n_tokens bigint, ids binary"
         return by_shard.sortWithinPartitions("shard", "offset").mapInArrow(self._fetch, documents)
@@ -157,17 +159,20 @@ def _write_shards(docs: DataFrame, path: str, encode: Encode, id_bytes: int) ->
         for shard, parts in groups(batches, "shard"):
             with Folder(path).replace(_shard_name(shard), draft=f"shards/.{uuid.uuid4().hex}.draft") as file:
                 written = 0
-                for batch in text_slices(parts, ENCODE_BYTES):
+                for batch in text_slices(parts):
                     ids, offsets = encode(batch["text"])
                     file.write(ids.astype(f"<u{id_bytes}").tobytes())
                     place = {"offset": written + offsets[:-1], "n_tokens": np.diff(offsets)}
-                    yield pa.record_batch({name: batch[name] for name in ("doc_id", "copy", "shard")} | place)
+                    yield pa.record_batch({"doc_id": batch["doc_id"], "shard": batch["shard"], **place})
                     written += len(ids)
 
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")).cast("long") - 1
-    ranged = docs.select(doc_id(), whole_text()).repartitionByRange("doc_id").withColumn("copy", copy)
-    ordered = ranged.sortWithinPartitions("doc_id", "text").withColumn("shard", F.spark_partition_id().cast("long"))
-    return stage(ordered.mapInArrow(write, _PLACES))
+    # The last two keys spread a much repeated id, or row, over several shards.
+    order = F.struct("doc_id", F.xxhash64("text"), F.spark_partition_id())
+    ordered = docs.select(doc_id(), whole_text()).withColumn("order", order)
+    shards = ordered.repartitionByRange("order").sortWithinPartitions("order").drop("order")
+    places = stage(shards.withColumn("shard", F.spark_partition_id().cast("long")).mapInArrow(write, _WRITTEN))
+    numbered = running_totals(places, ["doc_id"], ["shard", "offset"])
+    return stage(numbered.withColumnRenamed("rows_before", "copy").drop("rows_total"))
 
 
 def _write_index(places: DataFrame, path: str, n_parts: int) -> None:
@@ -189,8 +194,8 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
 
     Files are renamed into place when complete, so a task may be run again, and the store replaces an earlier
     one in ``folder`` all at once. A null or empty text is just ``end_id``. Every row is stored: null ids come
-    first, and rows with one id are in order of their texts, numbered by ``copy``. Other columns are ignored,
-    and no rows give an empty store.
+    first, and rows with one id are in order of their texts' hashes, numbered by ``copy``. Other columns are
+    ignored, and no rows give an empty store.
     """
     id_bytes = 2 if max(largest_id(tokenizer), end_id) < 1 << 16 else 4
     with new_version(folder) as path:

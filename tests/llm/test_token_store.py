@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from scoreatlas.llm import perfect_hash
 from scoreatlas.llm.token_store import open_token_store, write_token_store
@@ -41,12 +42,12 @@ def many_shards(spark):
 
 @pytest.mark.parametrize(("end_id", "id_type"), [(0, "<u2"), (70_000, "<u4")])
 def test_odd_rows_make_a_round_trip_through_shards_and_index(spark, tmp_path, many_shards, end_id, id_type):
-    rows = [*odd_rows(), *[(1000 - 3 * n, prose(n, n % 30)) for n in range(200)]]
+    rows = [*odd_rows(), *[(1000 - 3 * n, prose(n, n % 30)) for n in range(200)], *[(500, "again")] * 100]
     docs = with_clashing_columns(documents(spark, rows))
     write_token_store(docs, str(tmp_path), tokenizer_file(VOCABULARY), end_id)
     store = open_token_store(str(tmp_path))
 
-    rows.sort(key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    rows = tuples(docs.orderBy("doc_id", F.expr("xxhash64(coalesce(text, ''))")), "doc_id", "text")
     ids = [ids_of(row[1], VOCABULARY, end_id) for row in rows]
     keys = [(row[0], [other[0] for other in rows[:at]].count(row[0])) for at, row in enumerate(rows)]
     shards = sorted(Path(path_of(store.path), "shards").iterdir())
