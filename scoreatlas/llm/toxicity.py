@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from scoreatlas.kernels.arrays import find, offsets_of, ranges, run_offsets, sums
 from scoreatlas.llm.batches import text_slices, text_udf
+from scoreatlas.llm.bloom import filter_of
 from scoreatlas.llm.skew import join_lookup
 from scoreatlas.llm.tables import doc_id, whole_text
 from scoreatlas.llm.words import Spans, find_spans, fold_letters, hash_spans
@@ -216,8 +217,10 @@ def fit_toxicity(
     """
     known = labels.select(doc_id(), F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    joined = join_lookup(docs.select(doc_id(), "text"), known, "doc_id", F.xxhash64("text"))
-    labelled = joined.select(whole_text(), "toxic")
+    # Even with too many labels to broadcast, the unlabelled texts stay out of the shuffle.
+    id_hash = F.xxhash64(doc_id()).alias("hash")
+    likely, _ = filter_of(known.select(id_hash)).split(docs.select(doc_id(), "text", id_hash))
+    labelled = join_lookup(likely, known, "doc_id", F.xxhash64("text")).select(whole_text(), "toxic")
     # By text, so that no copy of a calibration text is in the counts.
     calibrating = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_PARTS)) == 0
     models = fit_language_models(labelled.where(~calibrating), discount, max_ngrams)
