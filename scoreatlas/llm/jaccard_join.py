@@ -89,7 +89,10 @@ def _visits(matrix: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFram
     return stage(meetings.groupBy("block", "team", "host").agg(F.bit_or("mask").alias("mask")))
 
 
-def _multiply(matrix: DataFrame, rows: DataFrame, visits: DataFrame, bound: Fraction, blocking: Blocking) -> DataFrame:
+def _multiply(
+    matrix: DataFrame, rows: DataFrame, visits: DataFrame, threshold: Fraction, blocking: Blocking
+) -> DataFrame:
+    """Send every row to its own block and to those it visits. A block takes its visitors in bounded *turns*."""
     turns = visits.groupBy("host").agg(F.expr(f"ceil(sum(bit_count(mask)) / {blocking.visitors}) AS n_turns"))
     visitors = (
         rows.withColumn("team", F.expr("slot div 64"))
@@ -106,22 +109,22 @@ def _multiply(matrix: DataFrame, rows: DataFrame, visits: DataFrame, bound: Frac
     shipped = tiles.join(matrix.select("node", "n_shingles", "columns"), "node")
     dealt = shipped.repartition(shuffle_partitions(rows), "tile")
     ordered = dealt.sortWithinPartitions("tile", "visiting", "slot")
-    return stage(ordered.mapInArrow(lambda batches: multiply_tiles(batches, bound, blocking.panel_rows), LINKS))
+    return stage(ordered.mapInArrow(lambda batches: multiply_tiles(batches, threshold, blocking.panel_rows), LINKS))
 
 
-def _links(matrix: DataFrame, rows: DataFrame, bound: Fraction, blocking: Blocking, count_all: bool) -> DataFrame:
+def _links(matrix: DataFrame, rows: DataFrame, threshold: Fraction, blocking: Blocking, count_all: bool) -> DataFrame:
     """All links or, without ``count_all``, enough of them to give the same components."""
-    visits = _visits(matrix, rows, bound)
+    visits = _visits(matrix, rows, threshold)
     if count_all or visits.groupBy("block", "team").count().where(F.col("count") > _CROWDED_VISITS).isEmpty():
-        return _multiply(matrix, rows, visits, bound, blocking)
+        return _multiply(matrix, rows, visits, threshold, blocking)
     # Two visits per row are enough to connect most of a large group. Its rows then need not meet each other again.
     first_visits = top_per_group(visits, ["block", "team"], [F.bit_count("mask").desc(), "host"], 2)
-    scouted = _multiply(matrix, rows, first_visits, bound, blocking)
+    scouted = _multiply(matrix, rows, first_visits, threshold, blocking)
     groups = _components(scouted).toDF("node", "crowd")
     large = groups.groupBy("crowd").count().where(F.col("count") > blocking.panel_rows)
     rows = rows.drop("crowd", "block", "slot").join(groups.join(large, "crowd", "left_semi"), "node", "left")
     rows = _lay_out(rows.fillna(_NO_CROWD, "crowd"), blocking)
-    return scouted.union(_multiply(matrix, rows, _visits(matrix, rows, bound), bound, blocking))
+    return scouted.union(_multiply(matrix, rows, _visits(matrix, rows, threshold), threshold, blocking))
 
 
 def _components(links: DataFrame) -> DataFrame:
