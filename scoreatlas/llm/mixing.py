@@ -83,7 +83,8 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0
 def _targets(histogram: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's size and target: its weight times a common level, but at most its cap."""
     sizes = histogram.groupBy("origin").agg(F.expr("sum(size * n_docs) AS source_size"))
-    given = weights.where("weight > 0").groupBy(F.struct("source").alias("origin")).agg(F.max("weight").alias("weight"))
+    origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
+    given = weights.where("weight > 0").groupBy(origin).agg(F.max("weight").alias("weight"))
     sources = sizes.join(given, "origin", "left").withColumn("cap", F.col("source_size") * recipe.max_repeats)
     order = [F.expr("cap / weight").asc_nulls_last(), "origin"]
     amounts = {"cap": F.col("cap"), "weight": F.col("weight").cast("double"), "size": F.col("source_size")}
@@ -114,8 +115,9 @@ def _quotas(lanes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _sized(docs: DataFrame, carried: Column, recipe: Recipe) -> DataFrame:
     size = F.greatest(F.expr(recipe.size).cast("long"), F.lit(0))
-    # Inside a struct, a null source joins like any other.
-    cell = F.struct(F.struct("source").alias("origin"), size.alias("size"))
+    # Inside a struct, a null source joins like any other. The type is spelled out as Parquet will return it:
+    # a cast within the join would shuffle the rows a second time.
+    cell = F.struct(F.struct("source"), size).cast("struct<origin:struct<source:string>,size:bigint>")
     return docs.select(carried, cell.alias("cell"), F.xxhash64(F.lit(recipe.seed), doc_id(), "text").alias("draw"))
 
 

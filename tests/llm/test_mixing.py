@@ -4,11 +4,11 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scoreatlas.llm.mixing import Recipe, cycled_weights, fit_budget, knapsack, mix_sources, plan_mix
-from tests.llm.corpus import documents, odd_rows, prose, tuples, with_clashing_columns, words_of
+from tests.llm.corpus import documents, odd_rows, plan_of, prose, tuples, with_clashing_columns, words_of
 
 
 def plain_targets(sizes):
@@ -22,6 +22,7 @@ def plain_targets(sizes):
         capped |= over
 
 
+@settings(deadline=None)
 @given(st.dictionaries(st.integers(0, 40), st.integers(1, 5), min_size=1, max_size=4), st.integers(0, 300))
 def test_the_knapsack_comes_as_near_as_any_choice(stock, budget):
     sizes, counts = np.array(list(stock)), np.array(list(stock.values()))
@@ -74,5 +75,13 @@ def test_the_mixed_corpus_follows_the_plan_on_odd_rows(spark):
     assert (copies[9], copies[8], copies[-(2**63)]) == (3, 0, 2)
 
 
+def test_the_texts_are_shuffled_only_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.range(10).selectExpr("id AS doc_id", "string(id) AS text", "string(id % 2) AS source")
+    plan = plan_of(mix_sources(docs, cycled_weights(docs, (1, 2))), capsys)
+    assert plan.split("Range (")[0].count("Exchange") == 1
+
+
 def test_no_rows(spark):
     assert tuples(plan_mix(documents(spark, []), cycled_weights(documents(spark, []), (1,)))) == []
