@@ -16,7 +16,7 @@ from scoreatlas.llm.batches import text_slices
 from scoreatlas.llm.pack_plan import Slot, lay_out, plan_packs
 from scoreatlas.llm.skew import count_lanes, rank_by_draw
 from scoreatlas.llm.tables import doc_id, whole_text
-from scoreatlas.llm.tokens import ENCODE_BYTES, ID_TYPE, Encode, task_encoder
+from scoreatlas.llm.tokens import ID_TYPE, Encode, task_encoder
 from scoreatlas.storage.scratch import stage, stage_measured
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary, full_before bigint"
@@ -29,7 +29,7 @@ def _cut(docs: DataFrame, encode: Encode, window: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_full = 0
-        for batch in text_slices(batches, ENCODE_BYTES):
+        for batch in text_slices(batches):
             ids, offsets = encode(batch["text"])
             n_tokens = np.diff(offsets)
             n_pieces = -(-n_tokens // window)

@@ -20,7 +20,6 @@ from scoreatlas.llm.words import Spans, hash_spans, in_range
 
 # In a DataFrame, ids are one binary value of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-ENCODE_BYTES = 4 << 20
 
 # Words are remembered by their 64-bit hash, one per slot, with their ids in a pool: about 100 MB in all.
 _ENTRY = np.dtype([("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
@@ -59,7 +58,7 @@ class Encoder:
         self.by_word = self.encode(pa.array([_SAMPLE]), 0)[0][:-1].tolist() == self._tokenize([_SAMPLE])[0].tolist()
 
     def _forget(self) -> None:
-        self._table, self._pool = np.zeros(_TABLE_SLOTS, _ENTRY), np.empty(0, ID_TYPE)
+        self._table, self._pool = np.zeros(_TABLE_SLOTS, _ENTRY), array("I")
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Between texts, where white space begins, and between an ASCII letter and a comma or full stop."""
@@ -70,14 +69,14 @@ class Encoder:
         cut[offsets] = True
         return np.flatnonzero(cut)
 
-    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _tokenize(self, words: list[str]) -> tuple[array, np.ndarray]:
         """The ids of some words, and how many each has."""
         ids, sizes = array("I"), []
         for some in batched(words, 32):
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 ids.fromlist(encoding.ids)
                 sizes.append(len(encoding))
-        return np.array(ids, ID_TYPE), np.array(sizes, np.int64)
+        return ids, np.array(sizes, np.int64)
 
     def _look_up(self, data: np.ndarray, words: Spans) -> np.ndarray:
         """Each word's entry: where its ids lie in the pool. Words that are not there yet are added."""
@@ -90,7 +89,7 @@ class Encoder:
         new, spelled = missed[firsts], to_binary(data, np.append(words.starts, len(data))).view(pa.string())
         ids, sizes = self._tokenize(spelled.take(new).to_numpy(zero_copy_only=False).tolist())
         added = np.rec.fromarrays((hashes[new], len(self._pool) + offsets_of(sizes)[:-1], sizes), _ENTRY)
-        self._pool = np.append(self._pool, ids)
+        self._pool.extend(ids)
         self._table[hashes[new] % _TABLE_SLOTS], entries[missed] = added, added[which]
         return entries
 
@@ -100,7 +99,8 @@ class Encoder:
         cuts = self._cuts(data, offsets) if self.by_word else np.unique(offsets)
         words = Spans(cuts[:-1], cuts[1:], np.searchsorted(cuts, offsets))
         entries = self._look_up(data, words)
-        ids, offsets = self._pool[ranges(entries["start"], entries["size"])], offsets_of(entries["size"])[words.offsets]
+        ids = np.asarray(self._pool, ID_TYPE)[ranges(entries["start"], entries["size"])]
+        offsets = offsets_of(entries["size"])[words.offsets]
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
