@@ -6,7 +6,7 @@ the ids of each piece are remembered. A tokenizer that merges across such cuts i
 
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import batched
 from pathlib import Path
 
@@ -25,8 +25,10 @@ ID_TYPE = np.dtype("<u4")
 _ENTRY = np.dtype([("hash", np.uint64), ("start", np.int32), ("size", np.int32)])
 _TABLE_SLOTS = 1 << 22
 _POOL_IDS = 1 << 23
+_MARKS = "!#$%&)*,.:;?"
 # Has every kind of place at which texts are cut.
-_SAMPLE = " It's a test,\tof  words.\n\nAnd 1,234.5 more...\r\n ΟΔΟΣ. é, é  　\n中文 'll.'s a.b,c (x)\n\n "
+_SAMPLE = " It's a test,\tof  words.\n\nAnd 1,234.5 more...\r\n ΟΔΟΣ. é, e\u0301\xa0 \u3000\n中文 'll.'s (x)\n\n "
+_SAMPLE += "word".join(f" {_MARKS} ")
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -36,11 +38,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _space_endings() -> np.ndarray:
-    """For each pair of bytes, whether a white-space character may end in it."""
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes, whether one of some characters ends in it."""
     endings = np.zeros((256, 256), bool)
-    for space in (chr(point).encode() for point in range(0x3001) if chr(point).isspace()):
-        endings[space[-2] if len(space) > 1 else slice(None), space[-1]] = True
+    for code in map(str.encode, characters):
+        endings[code[-2] if len(code) > 1 else slice(None), code[-1]] = True
     return endings
 
 
@@ -53,7 +55,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self._forget()
-        self._space_endings = _space_endings()
+        self._space_endings = _endings(filter(str.isspace, map(chr, range(0x3001))))
+        # Only a character of one or two bytes can be known for a letter by its last two.
+        self._letter_endings = _endings(filter(str.isalpha, map(chr, range(0x800))))
         self.by_word = True
         self.by_word = self.encode(pa.array([_SAMPLE]), 0)[0][:-1].tolist() == self._tokenize([_SAMPLE])[0].tolist()
 
@@ -61,11 +65,13 @@ class Encoder:
         self._table, self._pool = np.zeros(_TABLE_SLOTS, _ENTRY), array("I")
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Between texts, where white space begins, and between an ASCII letter and a comma or full stop."""
+        """Between texts, where white space begins, and between a letter and a punctuation mark."""
         cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
-        cut[2:-1] = in_range(data[1:-1], "a", "z") & ((data[2:] == ord(",")) | (data[2:] == ord(".")))
         cut[spaces + 2] = ~self._space_endings[data[spaces], data[spaces + 1]]
+        marks = np.flatnonzero(in_range(data[2:], "!", "?"))
+        marks = marks[np.isin(data[marks + 2], list(_MARKS.encode()))]
+        cut[marks + 2] = self._letter_endings[data[marks], data[marks + 1]]
         cut[offsets] = True
         return np.flatnonzero(cut)
 

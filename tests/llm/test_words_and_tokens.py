@@ -12,6 +12,7 @@ from scoreatlas.llm.words import find_words, lower_case_shingles
 from tests.llm.corpus import ids_of, plain_tokenizer, prose, shingles_of, words_of
 
 FRAGMENTS = [*" \n\t\r\x0b\x0c\x1c\x85\xa0  　.,'aAséÉΣ́1中😀\x00!", "  ", "'ll", "<|endoftext|>", "longer-word"]
+FRAGMENTS += "#$%&)*:;?×”ªя"
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1, max_size=5)
 
 
