@@ -6,8 +6,6 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 
-from scoreatlas.sources.tables import SCHEMAS
-
 
 def rows_of(frame):
     return frame.toArrow().to_pylist()
@@ -19,9 +17,9 @@ def stored_rows(data_dir, table):
 
 def sql_table(statement, data_dir):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if (path := Path(data_dir, f"{name}.parquet")).exists():
-                connection.register(name, pq.read_table(path))
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.register(path.stem, pq.read_table(path))
         return connection.sql(statement).to_arrow_table()
 
 
