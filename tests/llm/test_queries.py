@@ -1,17 +1,15 @@
 import zlib
 from itertools import accumulate
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from scoreatlas.llm import queries, queries_sql
-from scoreatlas.llm.tables import SCHEMAS
 from tests.llm.corpus import given_tables, ids_of, tuples
 from tests.llm.test_packing import sequence_lengths
-from tests.support.compare import assert_same_rows, rows_of, stored_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, stored_rows
 
 
 def checksum(ids):
@@ -24,10 +22,7 @@ def checksum(ids):
     ids=["urls", "duplicates"],
 )
 def test_query_matches_its_sql(spark, query, statement):
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.register(name, pq.read_table(f"{given_tables()}/{name}.parquet"))
-        assert_same_rows(rows_of(query(spark, given_tables())), connection.sql(statement).to_arrow_table().to_pylist())
+    assert_matches_sql(query(spark, given_tables()), statement, given_tables())
 
 
 def test_packed_pieces_have_the_right_checksums_and_little_padding(spark):
