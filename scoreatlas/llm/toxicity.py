@@ -1,71 +1,25 @@
-"""Toxicity from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
+"""Toxicity from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
-Both models back off to the continuation counts of the two classes together. An expression has counts of its own
-only if it is clearly several times as common in one class, and is so in varied contexts, which copies of a text
-cannot bring about. All others, the rare ones above all, get their probability from the shared counts and so favour
-neither class. A text's score is a logistic function of the difference between its two log-likelihoods per word.
-
-The models' *words* are runs of letters cut into short pieces, so that a stem is known in forms never seen.
+A text's score is a logistic function of the difference between its two log-likelihoods per word. The models are
+those of :mod:`scoreatlas.llm.kneser_ney`, and the curve is fitted on labelled texts that they have not counted.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreatlas.kernels.arrays import find, offsets_of, ranges, run_offsets, sums
-from scoreatlas.llm.batches import text_slices, text_udf
 from scoreatlas.llm.bloom import filter_of
+from scoreatlas.llm.kneser_ney import KneserNey, fit_language_models, log_likelihoods
 from scoreatlas.llm.skew import join_lookup
 from scoreatlas.llm.tables import doc_id, whole_text
-from scoreatlas.llm.words import Spans, find_spans, fold_letters, hash_spans
-from scoreatlas.storage.scratch import stage
-
-WORD_LETTERS = 4
-# A word is a hash of this many bits, with 0 for the boundary of a text. A bigram is two of them.
-WORD_BITS = 31
-_N_CODES = 1 << WORD_BITS
-_COUNT_BYTES = 4 << 20
-_LEAST_BIGRAM_COUNT = 3
-# An n-gram tells the classes apart if it is over three times as common in one, at the 1% level of significance.
-_TELLING_RATIO, _LEAST_EVIDENCE = 3, 6.63
+
 # One training text in this many is kept out of the counts, to calibrate the score on.
 _CALIBRATION_PARTS = 5
 # Differences per word beyond this many nats enter the score by their logarithm.
 _LINEAR_RANGE = 0.01
 
-_COUNTS, _CONTINUATIONS = ("ordinary", "toxic"), ("ordinary_after", "toxic_after")
-
-
-class KneserNey(NamedTuple):
-    """Both models as sorted keys, each with a row of two logarithms: the ordinary and the toxic one.
-
-    ``word_logs`` has a last row for all unlisted words. A bigram that is not listed has the probability of its
-    second word, times the back-off weight of its first if that is among the ``contexts``.
-    """
-
-    words: np.ndarray
-    word_logs: np.ndarray
-    contexts: np.ndarray
-    backoff_logs: np.ndarray
-    bigrams: np.ndarray
-    bigram_logs: np.ndarray
-
-    def log_probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        """For each bigram, the logarithm of its second word's probability after its first, in both classes."""
-        word = np.full(len(bigrams), len(self.words))
-        found, places = find(self.words, bigrams % _N_CODES)
-        word[found] = places
-        logs = self.word_logs[word]
-        found, places = find(self.contexts, bigrams >> WORD_BITS)
-        logs[found] += self.backoff_logs[places]
-        found, places = find(self.bigrams, bigrams)
-        logs[found] = self.bigram_logs[places]
-        return logs
-
 
 class ToxicityModel(NamedTuple):
     """The two language models, and the logistic curve that turns their difference into a score."""
@@ -75,119 +29,10 @@ class ToxicityModel(NamedTuple):
     intercept: float
 
 
-def bigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bigrams of the texts' lower-cased words, from boundary to boundary, and the texts' offsets among them."""
-    points, offsets = fold_letters(texts)
-    runs = find_spans(points != 0, offsets)
-    n_pieces = -((runs.starts - runs.ends) // WORD_LETTERS)
-    nth = ranges(0, n_pieces)
-    starts = np.repeat(runs.starts, n_pieces) + nth * WORD_LETTERS
-    ends = np.minimum(starts + WORD_LETTERS, np.repeat(runs.ends, n_pieces))
-    words = Spans(starts, ends, offsets_of(n_pieces)[runs.offsets])
-    codes = (hash_spans(points, words) >> 64 - WORD_BITS).astype(np.int64) ^ (nth > 0)
-    codes = np.insert(np.maximum(codes, 1), words.offsets, 0)
-    return codes[:-1] << WORD_BITS | codes[1:], words.offsets + np.arange(len(offsets))
-
-
-def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bigram and class: its count, and one of 64 bits for each word that it comes after."""
-    for batch in text_slices(batches, _COUNT_BYTES):
-        bigrams, offsets = bigrams_of(batch["text"])
-        before = np.roll(bigrams, 1) >> WORD_BITS
-        before[offsets[:-1]] = 0
-        order = np.argsort(bigrams)
-        runs, bits = run_offsets(bigrams[order]), 1 << before[order] % 64
-        label = np.repeat(batch["toxic"].to_numpy(), np.diff(offsets))[order]
-        members = [(label == value).astype(np.int64) for value in (0, 1)]
-        counts = [sums(member, runs) for member in members]
-        masks = [np.bitwise_or.reduceat(bits * member, runs[:-1]) for member in members]
-        yield pa.record_batch([bigrams[order[runs[:-1]]], *counts, *masks], ["bigram", *_COUNTS, *_CONTINUATIONS])
-
-
-def _count_ngrams(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Words and frequent bigrams by ``key``, with their counts per class and the distinct words they come after."""
-    partial = labelled.mapInArrow(_count_bigrams, " bigint, ".join(["bigram", *_COUNTS, *_CONTINUATIONS]) + " bigint")
-    bigrams = partial.groupBy("bigram").agg(
-        *[F.sum(name).alias(name) for name in _COUNTS],
-        *[F.bit_count(F.bit_or(name)).alias(name) for name in _CONTINUATIONS],
-    )
-    keys = f"slice(array(bigram % {_N_CODES}, bigram), 1, IF(ordinary + toxic < {_LEAST_BIGRAM_COUNT}, 1, 2))"
-    keyed = bigrams.selectExpr("*", f"posexplode({keys}) AS (n, key)").groupBy("n", "key")
-    ngrams = stage(
-        keyed.agg(
-            *[F.sum(name).alias(name) for name in _COUNTS],
-            *[F.expr(f"sum(IF(n = 0, least({name}, 1), {name})) AS {name}") for name in _CONTINUATIONS],
-        )
-    )
-    return ngrams.where("n = 0").drop("n"), ngrams.where("n = 1").drop("n")
-
-
-def _evidence(counts: tuple[str, str], totals: dict[str, int]) -> Column:
-    """The likelihood-ratio statistic against an n-gram's two rates being within ``_TELLING_RATIO`` of each other."""
-    ordinary, toxic = map(F.col, counts)
-    seen, odds = ordinary + toxic, totals[counts[1]] / totals[counts[0]]
-    low, high = (F.lit(limit / (1 + limit)) for limit in (odds / _TELLING_RATIO, odds * _TELLING_RATIO))
-    expected = seen * F.least(F.greatest(toxic / seen, low), high)
-    terms = (n * F.log(F.greatest(n, F.lit(1)) / mean) for n, mean in ((toxic, expected), (ordinary, seen - expected)))
-    return 2 * sum(terms)
-
-
-def _telling(ngrams: DataFrame, totals: dict[str, int], most: int) -> DataFrame:
-    evidence = F.least(_evidence(_COUNTS, totals), _evidence(_CONTINUATIONS, totals))
-    return ngrams.where(evidence > _LEAST_EVIDENCE).orderBy(evidence.desc(), "key").limit(most)
-
-
-def _pairs(table: pa.Table, names: tuple[str, str]) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in names]).astype(float)
-
-
-def _smooth(words: pa.Table, bigrams: pa.Table, totals: dict[str, int], discount: float) -> KneserNey:
-    after = _pairs(words, _CONTINUATIONS)
-    after = np.vstack((after, [totals[name] for name in _CONTINUATIONS] - after.sum(axis=0)))
-    own = np.append(words["own"].to_numpy(), False).astype(bool)
-    shared = after.sum(axis=1, keepdims=True) / after.sum()
-    # The words without counts of their own divide their class's total in proportion to the shared counts.
-    pooled = after[~own].sum(axis=0) * shared / shared[~own].sum()
-    counts = np.where(own[:, None], np.maximum(after - discount, 0), pooled)
-    total = after.sum(axis=0) + discount
-    unigrams = (counts + (total - counts.sum(axis=0)) * shared) / total
-
-    codes, keys = words["key"].to_numpy(), bigrams["key"].to_numpy()
-    first, second = np.searchsorted(codes, keys >> WORD_BITS), np.searchsorted(codes, keys % _N_CODES)
-    direct = np.maximum(_pairs(bigrams, _COUNTS) - discount, 0) / np.maximum(_pairs(words, _COUNTS)[first], 1)
-    contexts, context = np.unique(keys >> WORD_BITS, return_inverse=True)
-    backoffs = np.ones((len(contexts), 2))
-    np.subtract.at(backoffs, context, direct)
-    interpolated = direct + backoffs[context] * unigrams[second]
-    return KneserNey(codes, np.log(unigrams), contexts, np.log(backoffs), keys, np.log(interpolated))
-
-
-def fit_language_models(labelled: DataFrame, discount: float, max_ngrams: int) -> KneserNey:
-    """Count every bigram of rows of ``text`` and ``toxic`` on the cluster, and collect the bounded model."""
-    words, bigrams = _count_ngrams(labelled)
-    # One unseen word in each class leaves room for words that training never met.
-    totals = words.agg(*[F.expr(f"coalesce(sum({name}), 0) + 1 AS {name}") for name in _COUNTS + _CONTINUATIONS])
-    totals = totals.first().asDict()
-    bigrams = stage(_telling(bigrams, totals, max_ngrams))
-    mentioned = bigrams.selectExpr(f"explode(array(key div {_N_CODES}, key % {_N_CODES})) AS key", "false AS own")
-    listed = mentioned.union(_telling(words, totals, max_ngrams).selectExpr("key", "true"))
-    words = words.join(F.broadcast(listed.groupBy("key").agg(F.max("own").alias("own"))), "key")
-    return _smooth(words.toArrow().sort_by("key"), bigrams.toArrow().sort_by("key"), totals, discount)
-
-
 def _compare(texts: DataFrame, models: KneserNey) -> DataFrame:
     """Replace ``text`` by its log-likelihood per word under both models, and the ``margin`` between them."""
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(models))
-    names = [f"{name}_log_likelihood" for name in _COUNTS]
-
-    def likelihoods(batch: pa.Array) -> pa.StructArray:
-        bigrams, offsets = bigrams_of(batch)
-        logs = np.add.reduceat(KneserNey(*shared.value).log_probabilities(bigrams), offsets[:-1])
-        return pa.StructArray.from_arrays(list(logs.T / np.diff(offsets)), names)
-
-    both = text_udf(likelihoods, ", ".join(f"{name} double" for name in names))(F.col("text"))
-    scored = texts.withColumn("text", both).select("*", "text.*").drop("text")
-    return scored.withColumn("margin", F.asinh((F.col(names[1]) - F.col(names[0])) / _LINEAR_RANGE))
+    difference = F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
+    return log_likelihoods(texts, models).withColumn("margin", F.asinh(difference / _LINEAR_RANGE))
 
 
 def _calibrate(compared: DataFrame) -> tuple[float, float]:
@@ -206,14 +51,11 @@ def _calibrate(compared: DataFrame) -> tuple[float, float]:
     return max(float(curve[0]), 0.01), float(curve[1])
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, discount: float = 0.75, max_ngrams: int = 250_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, discount: float = 0.75) -> ToxicityModel:
     """Learn from all documents that ``labels`` marks, by ``doc_id``, with ``toxic`` 0 or 1.
 
-    At most ``max_ngrams`` words and as many bigrams, the most telling, have counts of their own, which bounds
-    the model. Labels with a null are ignored, and a document labelled both ways is toxic. Without labels of
-    both kinds, the model has nothing to tell texts apart by.
+    Labels with a null are ignored, and a document labelled both ways is toxic. Without labels of both kinds,
+    the model has nothing to tell texts apart by.
     """
     known = labels.select(doc_id(), F.col("toxic").cast("int")).dropna().where("toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -223,12 +65,12 @@ def fit_toxicity(
     labelled = join_lookup(likely, known, "doc_id", F.xxhash64("text")).select(whole_text(), "toxic")
     # By text, so that no copy of a calibration text is in the counts.
     calibrating = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_PARTS)) == 0
-    models = fit_language_models(labelled.where(~calibrating), discount, max_ngrams)
+    models = fit_language_models(labelled.where(~calibrating), discount)
     return ToxicityModel(models, *_calibrate(_compare(labelled.where(calibrating), models)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row per document, from its whole text alone and without a shuffle.
+    """One row per document, from its whole text alone. Only a model too large to broadcast causes a shuffle.
 
     Returns ``doc_id``, a ``score`` from 0 to 1 that estimates the chance of being toxic, and the log-likelihood
     per word under each model. A null, empty or letterless text is scored as a text of no words. Equal texts get

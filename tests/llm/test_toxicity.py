@@ -4,9 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from scoreatlas.llm import kneser_ney
+from scoreatlas.llm.kneser_ney import BASE_TERM, WORD_BITS, bigrams_of, term_keys
 from scoreatlas.llm.queries import toxicity_scores
-from scoreatlas.llm.toxicity import WORD_BITS, bigrams_of, fit_toxicity, score_toxicity
-from tests.llm.corpus import documents, given_tables, odd_rows, prose, tuples, with_clashing_columns
+from scoreatlas.llm.toxicity import fit_toxicity, score_toxicity
+from tests.llm.corpus import documents, given_tables, odd_rows, plan_of, prose, tuples, with_clashing_columns
 from tests.support.compare import stored_rows
 
 
@@ -18,14 +20,18 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, toxic int")
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def fitted(spark):
     # The insults are made up: one word, and two words that offend only in this order.
     expressions = ["zorkle", "mud head", "head mud", "", "mud", "head", "", ""]
     rows = [(n, text_with(n, expressions[n % 8])) for n in range(800)]
     return fit_toxicity(documents(spark, rows), labels(spark, [(n, int(n % 8 < 2)) for n in range(800)]))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark)
+
+
 def test_words_and_word_order_decide(spark, model):
     texts = [text_with("new", expression) for expression in ("ZORKLE!", "mud, head", "head mud", "unheard words", "")]
     scored = score_toxicity(documents(spark, enumerate(texts)), model)
@@ -33,15 +39,47 @@ def test_words_and_word_order_decide(spark, model):
     assert min(scores[:2]) > 0.7 and max(scores[2:]) < 0.3
 
 
-def test_both_models_are_distributions_after_any_word(model):
-    models = model.language_models
-    unlisted = np.setdiff1d(np.arange(len(models.words) + 1), models.words)[0]
-    assert len(models.bigrams) and len(models.contexts)
-    for context in [*models.contexts, unlisted]:
-        chances = np.exp(models.log_probabilities(context << WORD_BITS | np.append(models.words, unlisted)))
+@pytest.fixture(scope="module")
+def terms(model):
+    return {key: np.array(logs) for key, *logs in tuples(model.language_models.terms)}
+
+
+def log_probabilities(terms, bigrams):
+    return np.array([sum(terms.get(key, 0) for key in (BASE_TERM, *keys)) for keys in zip(*term_keys(bigrams))])
+
+
+def test_both_models_are_distributions_after_any_word(terms):
+    words = [~key for key in terms if 0 <= ~key < 1 << WORD_BITS]
+    contexts = {key >> WORD_BITS for key in terms if key >= 0}
+    unlisted = np.setdiff1d(np.arange(len(words) + 1), words)[0]
+    assert words and contexts
+    for context in [*contexts, unlisted]:
+        chances = np.exp(log_probabilities(terms, context << WORD_BITS | np.append(words, unlisted)))
         assert chances.sum(axis=0) == pytest.approx([1, 1])
 
 
+def test_a_likelihood_is_the_mean_over_the_words_of_its_text(spark, model, terms):
+    texts = ["", "zorkle", "mud head mud head", text_with("new", "zorkle mud head")]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model)
+    for doc_id, *found in tuples(scored, "doc_id", "ordinary_log_likelihood", "toxic_log_likelihood"):
+        assert found == pytest.approx(log_probabilities(terms, bigrams_of(pa.array([texts[doc_id]]))[0]).mean(axis=0))
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model, monkeypatch, capsys):
+    rows = [*odd_rows(), *[(n, text_with(n, "zorkle mud head " * (n % 3))) for n in range(100, 130)]]
+    docs = with_clashing_columns(documents(spark, rows))
+    broadcast = tuples(score_toxicity(docs, model))
+    monkeypatch.setattr(kneser_ney, "BROADCAST_TERMS", 0)
+    joined = score_toxicity(docs, model)
+    assert "lane" in plan_of(joined, capsys) and Counter(tuples(joined)) == Counter(broadcast)
+    assert tuples(score_toxicity(documents(spark, []), model)) == []
+
+
+def test_a_model_too_large_to_broadcast_gets_the_same_curve(spark, model, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "BROADCAST_TERMS", 0)
+    assert fitted(spark)[1:] == pytest.approx(model[1:])
+
+
 def test_bigrams_run_from_boundary_to_boundary_of_each_text():
     bigrams, offsets = bigrams_of(pa.array(["A b", "", "a, B!"]))
     assert offsets.tolist() == [0, 3, 4, 7] and bigrams[3] == 0 and bigrams[:3].tolist() == bigrams[4:].tolist()
