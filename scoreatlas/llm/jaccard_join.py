@@ -14,7 +14,7 @@ square of the group's distinct rows. Where only the groups are wanted, rows know
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreatlas.llm.block_product import LINKS, multiply_tiles
@@ -28,8 +28,8 @@ from scoreatlas.operators.ranking import running_totals, top_per_group
 from scoreatlas.storage.scratch import scratch_folder, stage, workspace, write_table
 
 _NO_CROWD = -1
-# Rows that have more blocks than this to visit are a sign of a large group.
-_CROWDED_VISITS = 4
+# A column that is among the rarest of rows in more blocks than this is a sign of a large group.
+_CROWDED_BLOCKS = 8
 
 
 class Blocking(NamedTuple):
@@ -62,31 +62,58 @@ def _lay_out(rows: DataFrame, blocking: Blocking) -> DataFrame:
     return stage(ordered.selectExpr(*rows.columns, block, "rows_before AS slot"))
 
 
-def _visits(matrix: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Which rows must meet which ``host`` block, as a ``mask`` over each ``team`` of 64 slots in a block."""
+def _teams(matrix: DataFrame, rows: DataFrame, threshold: Fraction) -> DataFrame:
+    """Which rows have a ``column`` among their rarest, as a ``mask`` over each ``team`` of 64 slots in a block."""
     p, q = threshold.as_integer_ratio()
     rarest = matrix.selectExpr("node", f"slice(columns, 1, n_shared - ({p} * n_shingles - 1) div {q}) AS rarest")
     entries = rows.join(rarest, "node").select("*", F.posexplode("rarest").alias("passed", "column"))
     # If two rows first meet in this column, the columns from here on are all that they can share.
     largest_partner = f"(n_shared - passed) * {p + q} div {p} - n_shingles"
-    one_crowd = F.expr(f"IF(min(crowd) = max(crowd), min(crowd), {_NO_CROWD})")
-    teams = entries.groupBy("column", "block", F.expr("slot div 64 AS team")).agg(
+    teams = entries.groupBy("column", "block", F.expr("slot div 64 AS team"), "crowd").agg(
         F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS int))) AS mask"),
         F.expr("min(n_shingles) AS size"),
         F.expr(f"max({largest_partner}) AS reach"),
-        one_crowd.alias("crowd"),
     )
-    teams = stage(teams)
-    hosts = teams.groupBy("column", F.col("block").alias("host")).agg(
-        F.min("size").alias("host_size"), F.max("reach").alias("host_reach"), one_crowd.alias("host_crowd")
+    return stage(teams)
+
+
+def _hosts(teams: DataFrame) -> DataFrame:
+    """The teams of each column and crowd, taken together per ``host`` block."""
+    return teams.groupBy("column", F.col("crowd").alias("host_crowd"), F.col("block").alias("host")).agg(
+        F.min("size").alias("host_size"), F.max("reach").alias("host_reach")
+    )
+
+
+def _as_visits(meetings: DataFrame) -> DataFrame:
+    """Of teams paired with hosts, those whose sizes allow a link, with one ``mask`` per team and host."""
+    fitting = meetings.where("size <= host_reach AND host_size <= reach")
+    return stage(fitting.groupBy("block", "team", "host").agg(F.bit_or("mask").alias("mask")))
+
+
+def _all_visits(teams: DataFrame) -> DataFrame:
+    """Every visit that may find a link, unless that link lies within one crowd."""
+    # A team first meets each crowd of its column as a whole, so it is never paired with the blocks of its own.
+    party = F.struct("column", "host_crowd").alias("party")
+    parties = teams.groupBy("column", F.col("crowd").alias("host_crowd")).agg(
+        F.min("block").alias("first_host"), F.max("block").alias("last_host")
+    )
+    callers = (
+        teams.join(parties, "column")
+        .where(f"(crowd <> host_crowd OR crowd = {_NO_CROWD}) AND (block <> first_host OR block <> last_host)")
+        .select(party, "block", "team", "mask", "size", "reach")
     )
-    meetings = (
-        teams.join(hosts, "column")
-        .where(f"size <= host_reach AND host_size <= reach AND (crowd <> host_crowd OR crowd = {_NO_CROWD})")
-        # Which of two blocks is the host alternates, so that each block of a large group hosts half of the others.
-        .where("block <> host AND (block < host) = ((block + host) % 2 = 0)")
+    meetings = join_salted(stage(callers), _hosts(teams).withColumn("party", party), "party", F.xxhash64("team"))
+    # Which of two blocks is the host alternates, so that each block of a large group hosts half of the others.
+    return _as_visits(meetings.where("block <> host AND (block < host) = ((block + host) % 2 = 0)"))
+
+
+def _scouting_visits(teams: DataFrame) -> DataFrame:
+    """In crowded columns, one visit to the block before. That chain is enough to connect most of a large group."""
+    column = Window.partitionBy("column")
+    chained = _hosts(teams).withColumns(
+        {"block": F.lead("host").over(column.orderBy("host")), "n_blocks": F.count("*").over(column)}
     )
-    return stage(meetings.groupBy("block", "team", "host").agg(F.bit_or("mask").alias("mask")))
+    return _as_visits(teams.join(chained.where(F.col("n_blocks") > _CROWDED_BLOCKS), ["column", "block"]))
 
 
 def _multiply(
@@ -114,17 +141,17 @@ def _multiply(
 
 def _links(matrix: DataFrame, rows: DataFrame, threshold: Fraction, blocking: Blocking, count_all: bool) -> DataFrame:
     """All links or, without ``count_all``, enough of them to give the same components."""
-    visits = _visits(matrix, rows, threshold)
-    if count_all or visits.groupBy("block", "team").count().where(F.col("count") > _CROWDED_VISITS).isEmpty():
-        return _multiply(matrix, rows, visits, threshold, blocking)
-    # Two visits per row are enough to connect most of a large group. Its rows then need not meet each other again.
-    first_visits = top_per_group(visits, ["block", "team"], [F.bit_count("mask").desc(), "host"], 2)
-    scouted = _multiply(matrix, rows, first_visits, threshold, blocking)
+    teams = _teams(matrix, rows, threshold)
+    if count_all or (scouts := _scouting_visits(teams)).isEmpty():
+        return _multiply(matrix, rows, _all_visits(teams), threshold, blocking)
+    crowded = rows.join(scouts.selectExpr("explode(array(block, host)) AS block").distinct(), "block", "left_semi")
+    scouted = _multiply(matrix, crowded, scouts, threshold, blocking)
+    # Rows that the scouts connected form a crowd, and need not meet each other again.
     groups = _components(scouted).toDF("node", "crowd")
     large = groups.groupBy("crowd").count().where(F.col("count") > blocking.panel_rows)
     rows = rows.drop("crowd", "block", "slot").join(groups.join(large, "crowd", "left_semi"), "node", "left")
     rows = _lay_out(rows.fillna(_NO_CROWD, "crowd"), blocking)
-    return scouted.union(_multiply(matrix, rows, _visits(matrix, rows, threshold), threshold, blocking))
+    return scouted.union(_multiply(matrix, rows, _all_visits(_teams(matrix, rows, threshold)), threshold, blocking))
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from scoreatlas.llm import jaccard_join
 from scoreatlas.llm.block_product import Panel, overlaps
 from scoreatlas.llm.jaccard_join import Blocking, drop_similar, find_similar
 from tests.llm.corpus import (
@@ -90,6 +91,20 @@ def test_one_row_of_each_component_stays(spark, capsys, blocking):
     assert Counter(tuples(kept, "doc_id", "text")) == Counter(expected)
 
 
+def test_dropping_a_large_group_never_pairs_all_its_blocks(spark, monkeypatch):
+    as_visits, most_hosts = jaccard_join._as_visits, []
+
+    def watched(meetings):
+        hosts = Counter(tuples(meetings, "column", "block", "team"))
+        most_hosts.append(max(hosts.values(), default=0))
+        return as_visits(meetings)
+
+    monkeypatch.setattr(jaccard_join, "_as_visits", watched)
+    rows = [(n, edited(prose("template", 120), n, 1)) for n in range(300)]
+    assert tuples(drop_similar(documents(spark, rows), blocking=TINY), "doc_id") == [(0,)]
+    assert most_hosts == [1, 0]
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         find_similar(documents(spark, []), threshold=0)
