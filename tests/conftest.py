@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
         # The tables are tiny, so the JVM's optimising compiler would cost more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        # The recovery tests must see the progress of a stage at once.
+        "spark.ui.liveUpdate.period": "0",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
