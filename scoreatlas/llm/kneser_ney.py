@@ -80,31 +80,45 @@ def _per_class(template: str) -> list[Column]:
 
 
 def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bigram and class: its count, and one of 64 bits for each word that it comes after."""
+    """The count of each bigram in each class."""
     for batch in text_slices(batches, _COUNT_BYTES):
         bigrams, offsets = bigrams_of(batch["text"])
-        before = np.roll(bigrams, 1) >> WORD_BITS
-        before[offsets[:-1]] = 0
         order = np.argsort(bigrams)
-        runs, bits = run_offsets(bigrams[order]), 1 << before[order] % 64
+        runs = run_offsets(bigrams[order])
         label = np.repeat(batch["toxic"].to_numpy(), np.diff(offsets))[order]
-        members = [(label == value).astype(np.int64) for value in (0, 1)]
-        counts = [sums(member, runs) for member in members]
-        masks = [np.bitwise_or.reduceat(bits * member, runs[:-1]) for member in members]
-        yield pa.record_batch([bigrams[order[runs[:-1]]], *counts, *masks], ["bigram", *CLASSES, *_CONTINUATIONS])
+        counts = [sums((label == value).astype(np.int64), runs) for value in (0, 1)]
+        yield pa.record_batch([bigrams[order[runs[:-1]]], *counts], ["bigram", *CLASSES])
 
 
 def _count_ngrams(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Words and frequent bigrams by ``key``, with their counts per class and the distinct words they come after."""
-    partial = labelled.mapInArrow(_count_bigrams, " bigint, ".join(["bigram", *CLASSES, *_CONTINUATIONS]) + " bigint")
-    bigrams = partial.groupBy("bigram").agg(
-        *_per_class("sum({0})"), *[F.bit_count(F.bit_or(name)).alias(name) for name in _CONTINUATIONS]
-    )
+    """Words and frequent bigrams by ``key``, counted per class. Words also count the distinct words they come after."""
+    partial = labelled.mapInArrow(_count_bigrams, " bigint, ".join(["bigram", *CLASSES]) + " bigint")
+    bigrams = partial.groupBy("bigram").agg(*_per_class("sum({0})"))
     keys = f"slice(array(bigram % {_N_CODES}, bigram), 1, IF(ordinary + toxic < {_LEAST_BIGRAM_COUNT}, 1, 2))"
     keyed = bigrams.selectExpr("*", f"posexplode({keys}) AS (n, key)").groupBy("n", "key")
-    continuations = [F.expr(f"sum(IF(n = 0, least({name}, 1), {name})) AS {name}") for name in _CONTINUATIONS]
+    continuations = [F.expr(f"count_if({name} > 0) AS {name}_after") for name in CLASSES]
     ngrams = stage(keyed.agg(*_per_class("sum({0})"), *continuations))
-    return ngrams.where("n = 0").drop("n"), ngrams.where("n = 1").drop("n")
+    return ngrams.where("n = 0").drop("n"), ngrams.where("n = 1").select("key", *CLASSES)
+
+
+def _words_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each use of a bigram, with the word that it comes after and the class of its text."""
+    for batch in text_slices(batches):
+        bigrams, offsets = bigrams_of(batch["text"])
+        before = np.roll(bigrams, 1) >> WORD_BITS
+        before[offsets[:-1]] = 0
+        label = np.repeat(batch["toxic"].to_numpy(), np.diff(offsets))
+        yield pa.record_batch({"key": bigrams, "before": before, "label": label.astype(np.int8)})
+
+
+def _with_continuations(bigrams: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add to stored bigrams the number of distinct words that each comes after in each class."""
+    uses = labelled.mapInArrow(_words_before, "key bigint, before bigint, label tinyint")
+    # The filter keeps most other bigrams out of the shuffle, and the join drops the rest of them.
+    key_hash = F.xxhash64("key").alias("hash")
+    likely, _ = filter_of(bigrams.select(key_hash)).split(uses.select("*", key_hash))
+    counts = [F.count_if(F.col("label") == value).alias(name) for value, name in enumerate(_CONTINUATIONS)]
+    return bigrams.join(likely.drop("hash").distinct().groupBy("key").agg(*counts), "key")
 
 
 def _evidence(counts: tuple[str, ...], totals: dict[str, int]) -> Column:
@@ -163,6 +177,8 @@ def fit_language_models(labelled: DataFrame, discount: float = 0.75) -> KneserNe
     totals = totals.first().asDict()
     telling = F.least(_evidence(CLASSES, totals), _evidence(_CONTINUATIONS, totals)) > _LEAST_EVIDENCE
 
+    # A bigram must be telling by both counts, so its contexts matter only if it is so by the plain one.
+    bigrams = _with_continuations(stage(bigrams.where(_evidence(CLASSES, totals) > _LEAST_EVIDENCE)), labelled)
     bigrams = bigrams.where(telling).selectExpr("*", f"key div {_N_CODES} AS context", f"key % {_N_CODES} AS word")
     bigrams = stage(bigrams)
     predicted = bigrams.selectExpr("word", "true AS predicted").distinct()

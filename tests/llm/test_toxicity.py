@@ -1,11 +1,12 @@
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from scoreatlas.llm import kneser_ney
-from scoreatlas.llm.kneser_ney import BASE_TERM, WORD_BITS, bigrams_of, term_keys
+from scoreatlas.llm.kneser_ney import BASE_TERM, WORD_BITS, bigrams_of, fit_language_models, term_keys
 from scoreatlas.llm.queries import toxicity_scores
 from scoreatlas.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, given_tables, odd_rows, plan_of, prose, tuples, with_clashing_columns
@@ -80,6 +81,30 @@ def test_a_model_too_large_to_broadcast_gets_the_same_curve(spark, model, monkey
     assert fitted(spark)[1:] == pytest.approx(model[1:])
 
 
+def key_of(phrase):
+    return int(bigrams_of(pa.array([phrase]))[0][1])
+
+
+@pytest.fixture(scope="module")
+def many_contexts(spark):
+    # The insults are made up: one comes after thousands of different words, the other only in copies of one text.
+    words = list(map("".join, product("qrstuvwxyz", repeat=4)))
+    rows = [(f"{word} mud head", toxic) for toxic, n in ((1, 5000), (0, 300)) for word in words[:n]] * 2
+    rows += [("you bog nose", 1)] * 1000 + [(prose(n, 100), 0) for n in range(250)]
+    return spark.createDataFrame(rows, "text string, toxic int").repartition(3)
+
+
+def test_a_phrase_with_many_contexts_in_both_classes_stays_in_the_model(many_contexts):
+    keys = {key for key, *_ in tuples(fit_language_models(many_contexts).terms)}
+    assert key_of("mud head") in keys and key_of("bog nose") not in keys
+
+
+def test_each_word_before_a_bigram_counts_once_per_class(spark, many_contexts):
+    wanted = spark.createDataFrame([(key_of(text), text) for text in ("mud head", "bog nose")], ["key", "phrase"])
+    counted = tuples(kneser_ney._with_continuations(wanted, many_contexts), "phrase", "ordinary_after", "toxic_after")
+    assert sorted(counted) == [("bog nose", 0, 1), ("mud head", 300, 5000)]
+
+
 def test_bigrams_run_from_boundary_to_boundary_of_each_text():
     bigrams, offsets = bigrams_of(pa.array(["A b", "", "a, B!"]))
     assert offsets.tolist() == [0, 3, 4, 7] and bigrams[3] == 0 and bigrams[:3].tolist() == bigrams[4:].tolist()
