@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreatlas.kernels.arrays import from_binary, offsets_of, owners, run_offsets, sums
@@ -20,6 +20,7 @@ from scoreatlas.llm.batches import groups, text_slices, text_udf
 from scoreatlas.llm.tables import doc_id, whole_text
 from scoreatlas.llm.words import fold_letters
 from scoreatlas.operators.ranking import top_per_group
+from scoreatlas.storage.scratch import stage
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -105,14 +106,26 @@ def _spherical_kmeans(vectors: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]
     return centroids, 1 - cosines.max(axis=1)
 
 
+def _lowest_draws(texts: DataFrame, sample_size: int) -> DataFrame:
+    """The ``sample_size`` rows of each ``language`` with the lowest ``draw``, or all its rows if it has fewer."""
+    # Each band of draws is twice as wide as the one below it. Only the bands that it takes to fill a sample are
+    # shuffled, which is up to about twice the sample.
+    banded = texts.withColumn("band", F.length(F.bin(F.col("draw").bitwiseXOR(-(1 << 63)))))
+    so_far = F.sum("count").over(Window.partitionBy("language").orderBy("band"))
+    bands = banded.groupBy("language", "band").count().withColumn("rows_before", so_far - F.col("count"))
+    needed = stage(bands.where(F.col("rows_before") < sample_size))
+    likely = banded.join(F.broadcast(needed), ["language", "band"], "left_semi")
+    return top_per_group(likely, ["language"], ["draw"], sample_size)
+
+
 def fit_languages(
     docs: DataFrame, n_centroids: int = 4, sample_size: int = 1000, coverage: float = 0.995, seed: int = 0
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the documents that have a language.
 
     Document frequencies count all of them. A language's centroids are fitted, in one task, on a seeded sample
-    of at most ``sample_size`` of its documents that have a letter. Its radius is the cosine distance that holds
-    ``coverage`` of that sample. Without any such document, the model knows no language.
+    of ``sample_size`` of its documents that have a letter, or on all if it has fewer. Its radius is the cosine
+    distance that holds ``coverage`` of that sample. Without any such document, the model knows no language.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
     known = docs.dropna(subset="lang").select("lang", whole_text(), draw)
@@ -131,10 +144,8 @@ def fit_languages(
             yield pa.RecordBatch.from_pylist([about | {"centroid": centroid.tobytes()} for centroid in centroids])
 
     numbered = known.withColumn("language", (F.array_position(F.lit(languages).cast("array<string>"), known.lang) - 1))
-    # Only about twice the sample is shuffled.
-    rate = F.lit([2 * sample_size / n for n in counts.values()]).cast("array<double>")[F.col("language").cast("int")]
-    likely = numbered.where(F.col("draw") / 2.0**64 + 0.5 <= rate).where(F.col("text").rlike(r"\p{L}"))
-    sample = top_per_group(likely, ["language"], ["draw"], sample_size).sortWithinPartitions("language", "draw")
+    lettered = numbered.where(F.col("text").rlike(r"\p{L}"))
+    sample = _lowest_draws(lettered, sample_size).sortWithinPartitions("language", "draw")
     fitted = sample.select("language", "text").mapInArrow(cluster, "language bigint, radius double, centroid binary")
     fitted = fitted.toArrow().sort_by("language")
     centroids = from_binary(fitted["centroid"].combine_chunks(), np.float32)[0].reshape(-1, N_FEATURES)

@@ -47,6 +47,21 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
     assert again.languages == model.languages and np.allclose(again.centroids, model.centroids)
 
 
+def test_rows_without_letters_do_not_thin_the_sample_of_their_language(spark):
+    def fitted(lang):
+        letterless = [(1000 + n, (None, "", "12 !")[n % 3], lang) for n in range(20_000)]
+        return fit_languages(documents(spark, TRAINING + letterless), sample_size=30)
+
+    crowded, apart = fitted("aa"), fitted("zz")
+    assert "aa" in crowded.languages and crowded.languages == apart.languages
+    assert np.allclose(crowded.centroids, apart.centroids)
+
+
+def test_a_repeated_row_does_not_empty_the_sample_of_its_language(spark):
+    repeated = [(1000, "abc def", "aa")] * 20_000
+    assert "aa" in fit_languages(documents(spark, TRAINING + repeated), sample_size=30).languages
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = tuples(identify_languages(docs, fit_languages(docs)))
