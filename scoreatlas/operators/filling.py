@@ -49,12 +49,13 @@ def _nearest(offers: DataFrame) -> DataFrame:
     return stage(nearest.select("district", "plot", "offer.*"))
 
 
-def _spread(rim: DataFrame, links: DataFrame) -> DataFrame:
+def _spread(rim: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
     inner, outer = links.where("district = home"), links.where("district <> home")
     offers = rim = _nearest(rim)
     while True:
-        districts = offers.unionByName(inner, allowMissingColumns=True).groupBy("district")
-        found = stage(districts.applyInArrow(_sweep, "plot string, hops int, estimate double"))
+        # Dealt out by number, or Spark would merge the districts into one task for their few input bytes.
+        dealt = offers.unionByName(inner, allowMissingColumns=True).repartitionById(tasks, "district")
+        found = stage(dealt.groupBy("district").applyInArrow(_sweep, "plot string, hops int, estimate double"))
         passed = outer.join(found.withColumnRenamed("plot", "neighbour"), "neighbour")
         passed = passed.selectExpr("district", "plot", "hops + 1", "weight", "weight * estimate")
         before, offers = offers.selectExpr("plot", "hops", "weight", "total AS before"), _nearest(rim.union(passed))
@@ -70,8 +71,9 @@ def fill_unscored(
 ) -> DataFrame:
     """Add ``hops`` to the nearest region with a ``score``, and an ``estimate``; both are null if there is none.
 
-    A region's estimate is the mean over its neighbours that are one hop nearer. A district has about
-    ``task_edges`` links, which bounds a task's memory and does not change the result.
+    A region's estimate is the mean over its neighbours that are one hop nearer. The links are divided into a
+    district per shuffle partition, or into more where one would exceed about ``task_edges`` links. That bounds
+    a task's memory, and neither number changes the result.
     """
     plots, links = plots_of(borders)
     members = plots.join(scores.select(F.col(code).alias("city"), "score"), "city", "left")
@@ -86,10 +88,12 @@ def fill_unscored(
     links = stage(links.join(summary.drop("place").withColumnRenamed("plot", "neighbour"), "neighbour"))
 
     ordered = running_totals(links.groupBy("plot", "place").count(), [], ["place", "plot"], {"links": F.col("count")})
-    districts = ordered.selectExpr("plot", f"links_before DIV {task_edges} AS district")
+    tasks = int(borders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    district_links = f"least({task_edges}, ceil(links_total / {tasks}))"
+    districts = ordered.selectExpr("plot", f"int(links_before DIV {district_links}) AS district")
     links = stage(links.join(districts, "plot").join(districts.toDF("neighbour", "home"), "neighbour", "left"))
     rim = links.where("n_scored > 0").selectExpr("district", "plot", "1 AS hops", "n_scored AS weight", "total")
-    found = _spread(rim, links.selectExpr("district", "plot", "home", "neighbour", "n_blank AS weight"))
+    found = _spread(rim, links.selectExpr("district", "plot", "home", "neighbour", "n_blank AS weight"), tasks)
 
     filled = members.where("score IS NULL").join(found, "plot").select("city", "hops", "estimate")
     return regions.join(scores.selectExpr(code, "0 AS hops", "score AS estimate").union(filled), code, "left")

@@ -6,9 +6,11 @@ from itertools import permutations
 from statistics import fmean
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from scoreatlas.exam import CITY, SCORES
+from scoreatlas.operators import filling
 from scoreatlas.operators.borders import adjacency, plots_of, shared_borders
 from scoreatlas.operators.filling import fill_unscored
 from scoreatlas.operators.neighbours import local_outliers
@@ -82,6 +84,21 @@ def test_a_deep_gap_takes_a_round_per_district_and_not_per_hop(spark):
     assert filled(spark, chain, {"0000": 500.0}, task_edges=4000)["3000"] == (3000, 500)
 
 
+def test_the_gaps_of_a_small_map_are_swept_by_all_tasks(spark, monkeypatch, tmp_path):
+    sweep = filling._sweep
+
+    def noting_its_task(district):
+        (tmp_path / str(TaskContext.get().partitionId())).touch()
+        return sweep(district)
+
+    monkeypatch.setattr(filling, "_sweep", noting_its_task)
+    scores = {f"{gap:02d}": float(gap) for gap in range(40)}
+    borders = [(code + "x" * hops, code + "x" * (hops + 1)) for code in scores for hops in range(2)]
+    expected = {code + "x" * hops: (hops, score) for code, score in scores.items() for hops in range(3)}
+    assert filled(spark, borders, scores) == expected
+    assert len(list(tmp_path.iterdir())) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_estimates_count_every_city_of_a_shared_plot(spark):
     borders = random_borders(1)
     neighbours = neighbours_of(borders)
