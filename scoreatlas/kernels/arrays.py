@@ -19,10 +19,10 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
-def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def expand_ranges(starts: np.ndarray, stops: np.ndarray, chunk: int = CHUNK) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Chunks of (range number, index) that together list every index of every range."""
     offsets = offsets_of(stops - starts)
-    cuts = np.unique([*np.searchsorted(offsets, np.arange(0, offsets[-1], CHUNK)), len(starts)])
+    cuts = np.unique([*np.searchsorted(offsets, np.arange(0, offsets[-1], chunk)), len(starts)])
     for low, high in zip(cuts, cuts[1:]):
         which = low + owners(offsets[low : high + 1])
         yield which, np.arange(offsets[low], offsets[high]) - offsets[which] + starts[which]

@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 from scoreatlas.kernels.arrays import expand_ranges, lowest_reachable, offsets_of, owners, run_offsets
-from scoreatlas.kernels.predicates import boxes, cross, overlapping_boxes, side
+from scoreatlas.kernels.predicates import SEGMENT_PAIRS, boxes, cross, overlapping_boxes, side
 from scoreatlas.kernels.rings import Rings
 
 # Grid points per degree. Products of two coordinate differences still fit a 64-bit integer.
@@ -96,9 +96,10 @@ def _inside_beyond(edges: Edges) -> np.ndarray:
     middles = (a + b) / 2
     order = np.lexsort((middles.imag, group))
     levels, crossings = (group + 1j * middles.imag)[order], np.zeros(len(a), np.int64)
-    for edge, place in expand_ranges(*(np.searchsorted(levels, group + 1j * end.imag) for end in (a, b))):
+    low, high = (np.searchsorted(levels, group + 1j * end.imag) for end in (a, b))
+    for edge, place in expand_ranges(low, high, SEGMENT_PAIRS):
         edge, probe = edge[edge != order[place]], order[place][edge != order[place]]
-        crossings += np.bincount(probe[side(a[edge], b[edge], middles[probe]) > 0], minlength=len(a))
+        np.add.at(crossings, probe[side(a[edge], b[edge], middles[probe]) > 0], 1)
     return crossings % 2 == 1
 
 

@@ -14,6 +14,9 @@ _CROSS_PRODUCT_ERROR = 4e-16
 # Borders often follow a meridian or a parallel. Sweeping at a slant keeps their segments apart.
 _SWEEP_SLANT = 0.618
 
+# Testing a pair of segments takes a few hundred bytes, so about this many pairs are tested at a time.
+SEGMENT_PAIRS = 1 << 16
+
 
 def _exact_side(a: complex, b: complex, p: complex) -> int:
     ax, ay, bx, by, px, py = map(Fraction, (a.real, a.imag, b.real, b.imag, p.real, p.imag))
@@ -49,7 +52,7 @@ def overlapping_boxes(group: np.ndarray, limits: np.ndarray) -> Iterator[tuple[n
     leaves = group + 1j * (east + _SWEEP_SLANT * north)
     order = np.argsort(enters)
     reach = np.searchsorted(enters[order], leaves[order], side="right")
-    for first, second in expand_ranges(np.arange(len(order)) + 1, reach):
+    for first, second in expand_ranges(np.arange(len(order)) + 1, reach, SEGMENT_PAIRS):
         i, j = order[first], order[second]
         touch = (west[i] <= east[j]) & (west[j] <= east[i]) & (south[i] <= north[j]) & (south[j] <= north[i])
         yield i[touch], j[touch]

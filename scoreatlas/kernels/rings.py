@@ -1,13 +1,16 @@
 """A batch of nested geometries as flat arrays, so that NumPy can treat all its rings at once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from scoreatlas.kernels.arrays import offsets_of, owners
+from scoreatlas.kernels.arrays import offsets_of, owners, slices
+
+# Work on outlines takes some forty times the size of their points, so it is done on about this many at a time.
+SLICE_POINTS = 1 << 15
 
 
 def twice_signed_area(ring: np.ndarray) -> float:
@@ -19,6 +22,24 @@ def _unnest(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return offsets_of(lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
 
 
+def point_slices(nested: pa.Array) -> Iterator[slice]:
+    """Cut a column of lists into slices with few innermost points or edges. A larger row is a slice by itself."""
+    offsets = np.arange(len(nested) + 1)
+    while pa.types.is_list(nested.type):
+        inner, nested = _unnest(nested)
+        offsets = inner[offsets]
+    return slices(offsets, SLICE_POINTS)
+
+
+def in_slices(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """Make a function that treats each geometry by itself work through a batch slice by slice."""
+
+    def sliced(geometry: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(geometry[rows]) for rows in point_slices(geometry)])
+
+    return sliced
+
+
 @dataclass
 class Rings:
     """Points as complex numbers, with the offsets that group them into rings, polygons and features."""

@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 
 from scoreatlas.functions.geometry import GEOMETRY_TYPE, signed_area_sql
 from scoreatlas.kernels.outlines import Edges, chain_rings, cut_points, outline_edges
-from scoreatlas.kernels.rings import Rings, twice_signed_area
+from scoreatlas.kernels.rings import Rings, point_slices, twice_signed_area
 from scoreatlas.operators.graph import connected_components
 from scoreatlas.operators.ranking import running_totals
 from scoreatlas.operators.vertices import NORTHWARD, SEGMENT, orient_segments
 from scoreatlas.storage.scratch import stage, stage_measured
-from scoreatlas.tasks import batch_udf
 
 # Cells start 2^26 grid steps wide, about 7 degrees. One with too many segments is split 8 by 8.
 CELL_SEGMENTS = 100_000
 _FIRST_CELL_BITS, _SPLIT_BITS = 26, 3
 
+# Sides are linked in order of position, so a short run of links already holds nearly all of its cycles whole.
+_CYCLE_LINKS = 1 << 17
+
 _SEGMENT = ["group", *SEGMENT]
 _CELL = ["group", "bits", "cell_x", "cell_y"]
 
@@ -41,9 +43,13 @@ def _merge_equal(ends: DataFrame) -> DataFrame:
     return orient_segments(signed).groupBy(*_SEGMENT).agg(F.sum("weight").alias("weight")).where("weight <> 0")
 
 
+def _sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in point_slices(batch[column]))
+
+
 def _member_edges(members: DataFrame) -> DataFrame:
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _sliced(batches, "geometry"):
             member, *ends = outline_edges(Rings.from_arrow(batch["geometry"]))
             a, b = (pa.StructArray.from_arrays([np.int64(end.real), np.int64(end.imag)], ["x", "y"]) for end in ends)
             yield pa.record_batch({"group": batch["group"].take(member), "a": a, "b": b})
@@ -114,7 +120,7 @@ def _with_cycles(edges: DataFrame) -> DataFrame:
     spokes = spokes.repartitionByRange("group", "x", "y")
     around = Window.partitionBy("group", "x", "y").orderBy("angle")
     following = F.coalesce(F.lead("left_side").over(around), F.first("left_side").over(around))
-    cycles = connected_components(spokes.select("left_side", following.bitwiseXOR(1)))
+    cycles = connected_components(spokes.select("left_side", following.bitwiseXOR(1)), _CYCLE_LINKS)
     for name, side in (("left", "2 * id"), ("right", "2 * id + 1")):
         edges = edges.withColumn("node", F.expr(side)).join(cycles.toDF("node", name), "node")
     return edges.drop("node", "id")
@@ -171,6 +177,17 @@ def _polygons(outlines: pa.Array) -> pa.Array:
     return Rings.from_lists([[sorted(rings, key=twice_signed_area)] for rings in pieces]).to_arrow()
 
 
+def _with_geometry(pieces: DataFrame) -> DataFrame:
+    """Replace each piece's ``outline`` by its polygon."""
+
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _sliced(batches, "outline"):
+            yield batch.drop_columns("outline").append_column("geometry", _polygons(batch["outline"]))
+
+    schema = pieces.drop("outline").withColumn("geometry", F.lit(None).cast(GEOMETRY_TYPE)).schema
+    return pieces.mapInArrow(chain, schema)
+
+
 def dissolve(features: DataFrame, by: str, cell_segments: int = CELL_SEGMENTS) -> DataFrame:
     """The union of each group's features, as ``piece_no``, ``area_deg2`` and a one-polygon ``geometry``.
 
@@ -187,7 +204,7 @@ def dissolve(features: DataFrame, by: str, cell_segments: int = CELL_SEGMENTS) -
     numbers = running_totals(firsts, ["group"], ["first_edge"]).selectExpr("piece", "rows_before + 1 AS piece_no")
     pieces = outlines.join(numbers, "piece").groupBy("group", "piece", "piece_no")
     gathered = pieces.agg(F.sort_array(F.collect_list("edge")).alias("outline"))
-    return gathered.withColumn("geometry", batch_udf(_polygons, GEOMETRY_TYPE)("outline")).selectExpr(
+    return _with_geometry(gathered).selectExpr(
         f"group AS `{by}`",
         "piece_no",
         f"aggregate(geometry[0], 0D, (area, ring) -> area - {signed_area_sql('ring')}) AS area_deg2",

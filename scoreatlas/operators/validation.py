@@ -19,7 +19,7 @@ from scoreatlas.kernels.arrays import owners
 from scoreatlas.kernels.nesting import nest_rings
 from scoreatlas.kernels.outlines import chain_rings, outline_edges, separate_faces
 from scoreatlas.kernels.predicates import locate, self_crossing
-from scoreatlas.kernels.rings import Rings
+from scoreatlas.kernels.rings import Rings, in_slices
 from scoreatlas.operators.vertices import attribute_columns
 from scoreatlas.tasks import batch_udf
 
@@ -60,7 +60,7 @@ def validate_boundaries(features: DataFrame) -> DataFrame:
     def in_some_ring(fault: str) -> str:
         return f"exists(geometry, polygon -> size(filter(polygon, (ring, place) -> {fault})) > 0)"
 
-    between_segments = batch_udf(_faults_between_segments, "crossing boolean, stray_hole boolean")
+    between_segments = batch_udf(in_slices(_faults_between_segments), "crossing boolean, stray_hole boolean")
     checked = features.withColumns({"no_points": point_count() == 0, "faults": between_segments("geometry")})
     ring_flags = [F.expr(f"NOT no_points AND {in_some_ring(fault)} AS {name}") for name, fault in _RING_FAULTS.items()]
     return checked.select(*attribute_columns(features), "geometry", "no_points", *ring_flags, "faults.*")
@@ -97,6 +97,7 @@ def repair_boundaries(features: DataFrame) -> DataFrame:
     tidy = checked.withColumn("geometry", F.expr(f"IF(repaired, {_tidied()}, geometry)"))
     still_short = f"repaired AND exists(flatten(geometry), ring -> {_RING_FAULTS['short_ring']})"
     broken = F.expr(f"crossing OR stray_hole OR {still_short}")
-    rebuilt = tidy.withColumn("rebuilt", batch_udf(_rebuilt, GEOMETRY_TYPE)(F.when(broken, F.col("geometry"))))
+    rebuild = batch_udf(in_slices(_rebuilt), GEOMETRY_TYPE)
+    rebuilt = tidy.withColumn("rebuilt", rebuild(F.when(broken, F.col("geometry"))))
     geometry = F.when(broken, F.col("rebuilt")).otherwise(F.col("geometry"))
     return rebuilt.select(*attribute_columns(features), "repaired", geometry.alias("geometry"))
