city_score_spread: shuffle small cities once, as whole records

Symptom: Exact quartiles of a 46 MB table wrote 214 MB of shuffle and read 296 MB.
Evidence: Records were split into a row per score, and scores rarely repeat within a city, so 3.4 to 4 million rows crossed three exchanges (81, 60 and 63 MB). Range sampling read the first one twice.
Fix: Cities that fit in a task are shuffled once with five scores to a row, then split by subject and sorted in place. Cities with more than a task's share still take the running totals over ranges. Telling them apart costs two more scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 676 -> 557 s, shuffle 2.00 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.35 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 504 -> 117 MB; at 6 GB of input CPU 3223 -> 1320 s, shuffle 10.74 -> 1.42 GB, spill 2.53 -> 0.00 GB, read 2.59 -> 2.09 GB, longest task 45 -> 9 s, peak JVM execution memory of a task 885 -> 201 MB; with hot keys, at 1 GB of input CPU 623 -> 468 s, shuffle 1.75 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.35 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 470 -> 105 MB.

@@ -41,8 +41,9 @@ def typed_subset(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def by_subject(table: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per non-null score column of each row, as ``keys``, ``subject`` and ``value``."""
-    scores = [F.col(score).alias(subject) for subject, score in zip(SUBJECTS, SCORES)]
-    return table.unpivot(list(keys), scores, "subject", value).where(F.col(value).isNotNull())
+    # Unlike unpivot, an explode lets Spark know that the rows are still partitioned as they were.
+    scores = table.select(*keys, F.posexplode(F.array(*SCORES)).alias("subject", value))
+    return scores.withColumn("subject", F.lit(list(SUBJECTS))[F.col("subject")]).where(F.col(value).isNotNull())
 
 
 def decode_labels(table: DataFrame, dictionary: DataFrame, labels: Mapping[str, str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scoreatlas.exam import SCORES, STATE, SUBJECTS
 from scoreatlas.operators.columns import by_subject
+from scoreatlas.operators.partitions import has_hot_key, shuffle_partitions
 from scoreatlas.operators.ranking import running_totals
 from scoreatlas.storage.scratch import stage
 
@@ -20,15 +21,31 @@ def _by_state_and_country(table: DataFrame, keys: Sequence[str] = ()) -> Grouped
     return table.groupingSets([[STATE, *keys], list(keys)], STATE, *keys)
 
 
-def score_spread(cohort: DataFrame, keys: Sequence[str], percentiles: Sequence[int] = (25, 50, 75)) -> DataFrame:
-    """Per group and subject: count, mean, standard deviation and error, and exact percentiles.
-
-    Percentiles are read off running counts of the distinct scores, so no group is ever gathered.
-    """
+def _place_across_tasks(cohort: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and subject, each distinct score with its ``rows``, the ``rows_before`` it and the group's totals."""
     group = [*keys, "subject"]
     counts = by_subject(cohort, keys, "score").groupBy(*group, "score").agg(F.count("*").alias("rows"))
-    placed = running_totals(counts, group, ["score"], {"rows": F.col("rows"), "points": F.expr("rows * score")})
+    return running_totals(counts, group, ["score"], {"rows": F.col("rows"), "points": F.expr("rows * score")})
+
+
+def _place_within_tasks(cohort: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """The same for groups that fit in a task. A record is shuffled once, with its five scores on one row."""
+    whole = Window.partitionBy(*keys, "subject")
+    ascending = whole.orderBy("score")
+    numbered = by_subject(cohort.repartition(tasks, *keys), keys, "score").withColumns(
+        {
+            "rows_before": F.rank().over(ascending) - 1,
+            "place": F.row_number().over(ascending),
+            "next_score": F.lead("score").over(ascending),
+        }
+    )
+    counts = numbered.where("next_score IS DISTINCT FROM score").withColumn("rows", F.expr("place - rows_before"))
+    return counts.withColumns(
+        {"rows_total": F.sum("rows").over(whole), "points_total": F.expr("sum(rows * score)").over(whole)}
+    )
+
 
+def _spread(placed: DataFrame, group: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
     def percentile(percent: int) -> Column:
         place = f"{percent / 100}D * (rows_total - 1)"
         below, above = (f"max(IF(rows_before <= {end}({place}), score, NULL))" for end in ("floor", "ceil"))
@@ -45,6 +62,20 @@ def score_spread(cohort: DataFrame, keys: Sequence[str], percentiles: Sequence[i
     )
 
 
+def score_spread(cohort: DataFrame, keys: Sequence[str], percentiles: Sequence[int] = (25, 50, 75)) -> DataFrame:
+    """Per group and subject: count, mean, standard deviation and error, and exact percentiles.
+
+    Percentiles are read off running counts of the distinct scores. A group with more than one task's share of the
+    rows is never gathered. The cohort is read three times, so stage it first if it is costly.
+    """
+    # After the shuffle every record turns into a row per subject.
+    tasks = shuffle_partitions(cohort.sparkSession) * len(SUBJECTS)
+    is_large, group = has_hot_key(cohort, keys, tasks), [*keys, "subject"]
+    large = _place_across_tasks(cohort.where(is_large), keys)
+    small = _place_within_tasks(cohort.where(~is_large), keys, tasks)
+    return _spread(large, group, percentiles).unionByName(_spread(small, group, percentiles))
+
+
 def score_histogram(cohort: DataFrame, keys: Sequence[str], width: float = 20.0) -> DataFrame:
     """Per group, subject and occupied bin: ``bin_start``, ``n_scores`` and the ``cumulative_share``."""
     nearest = f"rint(score / {width}D) * {width}D"
