upsert_corrections: shuffle the records once, by candidate

Symptom: Storing and correcting 48 MB of tables wrote 159 MB of shuffle and read 164 MB, and one task held 403 MB.
Evidence: All records were shuffled to drop copies (79 MB) and again to fill the buckets (68 MB). Once the log is too large to broadcast, every read shuffles them a third time for the anti join.
Fix: One shuffle by candidate drops copies and fills the buckets, and the files are stored with Spark's bucketing, so the join moves only the log. Much repeated records are thinned first. This needs a short-lived external table in the default database; tables stored earlier stay usable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 458 -> 423 s, shuffle 1.69 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.55 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 503 -> 105 MB; at 6 GB of input CPU 1698 -> 1449 s, shuffle 10.28 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.36 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 460 -> 425 s, shuffle 1.68 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.54 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 503 -> 105 MB.

@@ -3,8 +3,12 @@
 The table is a first load, which is written once in buckets of candidates, and a log of the corrections merged since.
 A merge appends to the log, so it costs as much as its corrections and not as much as the table. Every state is a
 published version: a stop leaves the last one readable.
+
+A clustered first load is shuffled once, by candidate. That brings copies together and fills the buckets, and the files
+keep this partitioning, so that only the log has to be shuffled when the two are joined.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 
 from scoreatlas.exam import ANALYSIS_COLUMNS, CANDIDATE, CITY, HEAD_COUNT, SCORES, STATE
 from scoreatlas.operators.corrections import apply_corrections, deciding_corrections
+from scoreatlas.operators.partitions import has_hot_key, shuffle_partitions
 from scoreatlas.operators.profiles import (
     city_totals,
     filter_cohort,
@@ -23,10 +28,13 @@ from scoreatlas.operators.profiles import (
     total_columns,
 )
 from scoreatlas.sources.tables import SCHEMAS
+from scoreatlas.storage.clustered import read_clustered, write_clustered
 from scoreatlas.storage.scratch import stage_measured, workspace, write_table
 from scoreatlas.storage.versions import current_version, new_part, new_version, require_version
 
 BUCKET_RECORDS = 2_000_000
+# A task holds the records of one file in memory while it drops their copies.
+MIN_BUCKET_FILES = 8
 # Subtracting a score beyond this from a sum would cost the remaining scores their precision.
 MAX_SUBTRACTED_SCORE = 1e6
 
@@ -34,8 +42,10 @@ _RECORDS = f"{CANDIDATE} bigint, {', '.join(f'{name} string' for name in ANALYSI
 _LOG = f"{SCHEMAS['corrections']}, bucket int"
 
 
-def _bucket(n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(CANDIDATE), F.lit(n_buckets)).cast("int")
+def _bucket(n_buckets: int, n_files: int | None) -> Column:
+    # Spark deals rows over files by ``hash``, so with it every file lies within one bucket.
+    hashed = F.hash(F.col(CANDIDATE).cast("bigint")) if n_files else F.xxhash64(CANDIDATE)
+    return F.pmod(hashed, F.lit(n_buckets)).cast("int")
 
 
 def _read_log(spark: SparkSession, parts: Sequence[str]) -> DataFrame:
@@ -46,9 +56,13 @@ def _read_log(spark: SparkSession, parts: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class CandidateTable:
-    """One state of a stored candidate table. Its ``records`` and its ``log`` both have a ``bucket``."""
+    """One state of a stored candidate table. Its ``records`` and its ``log`` both have a ``bucket``.
+
+    ``n_files`` is a multiple of ``n_buckets``, or ``None`` if the first load is not clustered.
+    """
 
     n_buckets: int
+    n_files: int | None
     records: DataFrame
     log: DataFrame
 
@@ -57,12 +71,16 @@ class CandidateTable:
         """The state published in a folder."""
         version = require_version(folder)
         first_load, *merges = version.parts
-        records = spark.read.schema(_RECORDS).parquet(f"{first_load}/records")
-        return cls(version.notes["n_buckets"], records, _read_log(spark, merges))
+        if n_files := version.notes.get("n_files"):
+            records = read_clustered(spark, f"{first_load}/records", _RECORDS, CANDIDATE, n_files)
+        else:
+            records = spark.read.schema(_RECORDS).parquet(f"{first_load}/records")
+        return cls(version.notes["n_buckets"], n_files, records, _read_log(spark, merges))
 
     def touched_by(self, corrections: DataFrame) -> "CandidateTable":
         """The part of the table that holds the corrections' candidates. Other buckets are not read."""
-        in_reach = F.col("bucket").isin(corrections.select(F.collect_set(_bucket(self.n_buckets))).first()[0])
+        buckets = corrections.select(F.collect_set(_bucket(self.n_buckets, self.n_files))).first()[0]
+        in_reach = F.col("bucket").isin(buckets)
         records, log = (
             part.where(in_reach).join(corrections, CANDIDATE, "left_semi") for part in (self.records, self.log)
         )
@@ -70,25 +88,42 @@ class CandidateTable:
 
     def entries(self, corrections: DataFrame) -> DataFrame:
         """Corrections as rows of the log."""
-        return corrections.withColumn("bucket", _bucket(self.n_buckets)).select(self.log.columns)
+        return corrections.withColumn("bucket", _bucket(self.n_buckets, self.n_files)).select(self.log.columns)
 
     def rows(self) -> DataFrame:
         """The current record of every candidate."""
         return apply_corrections(self.records.drop("bucket"), deciding_corrections(self.log))
 
 
+def _distinct_per_file(records: DataFrame, n_files: int) -> DataFrame:
+    """The distinct records, partitioned as they are in a clustered table."""
+    # A number's hash depends on its type, which must be the one that it is read back with.
+    rows = records.withColumn(CANDIDATE, F.col(CANDIDATE).cast("bigint"))
+    # The copies of a much repeated record are dropped where they lie, or they would all meet in one task.
+    is_hot = has_hot_key(rows, [CANDIDATE], n_files)
+    return rows.where(~is_hot).union(rows.where(is_hot).distinct()).repartition(n_files, CANDIDATE).distinct()
+
+
 @contextmanager
-def _first_load(records: DataFrame, folder: str, bucket_records: int) -> Iterator[str]:
+def _first_load(records: DataFrame, folder: str, bucket_records: int, clustered: bool) -> Iterator[str]:
     n_buckets = records.count() // bucket_records + 1
-    distinct = records.select(CANDIDATE, *ANALYSIS_COLUMNS).distinct().withColumn("bucket", _bucket(n_buckets))
-    with new_version(folder, n_buckets=n_buckets) as path:
-        distinct.repartitionById(n_buckets, "bucket").write.partitionBy("bucket").parquet(f"{path}/records")
+    # Spark would shuffle a table of fewer files than shuffle partitions for a join after all.
+    bucket_files = max(MIN_BUCKET_FILES, math.ceil(shuffle_partitions(records.sparkSession) / n_buckets))
+    n_files = n_buckets * bucket_files if clustered else None
+    rows, bucket = records.select(CANDIDATE, *ANALYSIS_COLUMNS), _bucket(n_buckets, n_files)
+    with new_version(folder, n_buckets=n_buckets, n_files=n_files) as path:
+        if clustered:
+            distinct = _distinct_per_file(rows, n_files).withColumn("bucket", bucket)
+            write_clustered(distinct, f"{path}/records", CANDIDATE, n_files, partition_by="bucket")
+        else:
+            distinct = rows.distinct().withColumn("bucket", bucket)
+            distinct.repartitionById(n_buckets, "bucket").write.partitionBy("bucket").parquet(f"{path}/records")
         yield path
 
 
 @contextmanager
 def _merge(table: CandidateTable, corrections: DataFrame, folder: str) -> Iterator[str]:
-    with new_part(folder, n_buckets=table.n_buckets) as (path, merged):
+    with new_part(folder, n_buckets=table.n_buckets, n_files=table.n_files) as (path, merged):
         entries = _read_log(corrections.sparkSession, merged).unionByName(table.entries(corrections)).distinct()
         # In this order, Parquet's statistics let a reader skip the buckets that it does not need.
         entries.sort("bucket", CANDIDATE, "correction_id").write.parquet(f"{path}/corrections")
@@ -97,7 +132,7 @@ def _merge(table: CandidateTable, corrections: DataFrame, folder: str) -> Iterat
 
 def store_candidates(records: DataFrame, folder: str, bucket_records: int = BUCKET_RECORDS) -> None:
     """Start a candidate table from raw records, copies counting once."""
-    with _first_load(records, folder, bucket_records):
+    with _first_load(records, folder, bucket_records, clustered=True):
         pass
 
 
@@ -115,7 +150,8 @@ def load_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_city_profile(records: DataFrame, folder: str, bucket_records: int = BUCKET_RECORDS) -> None:
     """Start a candidate table that has a city profile. Change it only by :func:`apply_batch`."""
-    with _first_load(records, folder, bucket_records) as path:
+    # Scores are summed in stored order, so another layout would change the last digits of published means.
+    with _first_load(records, folder, bucket_records, clustered=False) as path:
         stored = records.sparkSession.read.schema(_RECORDS).parquet(f"{path}/records")
         write_table(city_totals(stored), f"{path}/profile")
 
