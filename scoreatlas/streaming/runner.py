@@ -19,6 +19,9 @@ from scoreatlas.storage.versions import current_version, publish_table
 REPLAY_BATCHES = 3
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Counting the state's rows for the progress report costs RocksDB a second lookup for every row that it writes.
+COUNT_STATE_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+STATE_SETTINGS = {STATE_STORE_SETTING: ROCKSDB, COUNT_STATE_SETTING: "false"}
 
 # A function of (batch, table folder, batch id) that publishes a version noting that ``batch_id``.
 Publisher = Callable[[DataFrame, str, int], object]
@@ -36,15 +39,15 @@ def publish_whole(result: DataFrame, folder: str, batch_id: int) -> None:
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give a stream started in this block RocksDB as its state store, unless the session has chosen a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    """Keep the state of a stream started in this block in RocksDB. What the session has set itself stays in force."""
+    missing = [name for name in STATE_SETTINGS if not spark.conf.get(name, None)]
+    for name in missing:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in missing:
+            spark.conf.unset(name)
 
 
 def start_publishing(

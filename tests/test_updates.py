@@ -154,6 +154,41 @@ def test_a_correction_stream_keeps_the_sessions_partitions_on_disk_and_writes_on
     assert sorted(latest.collect()) == [(n, 100 if n == 7 else n) for n in range(100)]
 
 
+def stream_delivery(session, folder, name, rows):
+    """Add a file to the feed in ``folder``, and track the latest corrections until they have caught up."""
+    Path(folder, "inbox").mkdir(exist_ok=True)
+    pq.write_table(arrow_table("corrections", rows), folder / "inbox" / name)
+    feed = session.readStream.schema(SCHEMAS["corrections"]).parquet(str(folder / "inbox"))
+    (stream := track_latest_corrections(feed, str(folder / "output"))).awaitTermination()
+    return stream.lastProgress.stateOperators
+
+
+def test_a_stream_writes_its_state_without_counting_it(spark, tmp_path):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    states = stream_delivery(session, tmp_path, "first", [correction(n, n, 1) for n in range(100)])
+    assert {(state.numRowsUpdated, state.numRowsTotal) for state in states} == {(100, 0)}
+    assert session.conf.getAll == settings
+
+
+def test_a_stream_of_odd_rows_resumes_whether_or_not_its_state_is_counted(spark, tmp_path):
+    counting = spark.newSession()
+    counting.conf.set(runner.COUNT_STATE_SETTING, "true")
+    first = [correction(1, candidate(1, None, None), 5), correction(2, 2, 5) | {"nu_inscricao": None}]
+    second = [correction(3, 1, 9) | {"issued_at": None}, correction(None, 3, 1) | {"change_type": None}]
+
+    stream_delivery(counting, tmp_path, "first", first * 2)
+    stream_delivery(spark, tmp_path, "second", first + second)
+    stream_delivery(spark, tmp_path, "empty", [])
+    states = stream_delivery(counting, tmp_path, "third", [*first, *second, correction(4, 1, 2)])
+    assert sorted(state.numRowsTotal for state in states) == [3, 5]
+    assert set(load_latest_corrections(spark, str(tmp_path / "output")).collect()) == {
+        (1, 1, "upsert", True, 3),
+        (None, 2, "delete", False, 1),
+        (3, None, None, False, 1),
+    }
+
+
 def test_each_arriving_file_is_ingested_once_whatever_its_name(spark, tmp_path, monkeypatch):
     content, names = delimited([candidate(1, "001", "AA")]), [".b.csv", "_a.csv", "_d/c.csv", "first.csv", "k=v/e.csv"]
     inbox, output = write_files(tmp_path / "in box", dict.fromkeys(names[:2], content)), str(tmp_path / "output")
